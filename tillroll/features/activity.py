@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillroll.features.counters import total_increments
 from tillroll.features.devices import DEVICE_FEATURES, device_features
@@ -69,6 +70,11 @@ def activity_features(spark: SparkSession, source: Source, cutoff: date = CUTOFF
     return wide.select(CUSTOMER, lifetime, *PROFILE_COLUMNS.values(), *FEATURES)
 
 
+def numeric_features(wide: DataFrame) -> list[str]:
+    """The columns of the wide table that measure something, as opposed to ids, labels and times."""
+    return [name for name in ("customerLifetime", *FEATURES) if isinstance(wide.schema[name].dataType, NumericType)]
+
+
 def point_in_time_features(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -> DataFrame:
     """All features as they stood on the cutoff day, safe for training models.
 

@@ -22,8 +22,17 @@ def is_placeholder(retailer_id: Column) -> Column:
 
 def list_stores(retailers: DataFrame) -> DataFrame:
     """Every store and both placeholders, with the two columns that `with_category` turns into a name."""
+    stored = _decode(retailers.where(~is_placeholder(F.col("id"))))
+    placeholders = (
+        {"retailerId": retailer_id, "retailerName": label, "fixedCategory": label}
+        for retailer_id, label in PLACEHOLDER_RETAILERS.items()
+    )
+    return stack([stored, literal_rows(retailers.sparkSession, placeholders)])
+
+
+def _decode(retailers: DataFrame) -> DataFrame:
     category_ids = parse_id_list(F.col("retailer_category_id"))
-    stored = retailers.where(~is_placeholder(F.col("id"))).select(
+    return retailers.select(
         F.col("id").alias("retailerId"),
         F.col("retailer_name").alias("retailerName"),
         F.col("mall_id").alias("retailerMallId"),
@@ -31,11 +40,6 @@ def list_stores(retailers: DataFrame) -> DataFrame:
         F.get(category_ids, 0).alias("categoryId"),
         F.when(F.size(category_ids) == 0, NO_CATEGORY).alias("fixedCategory"),
     )
-    placeholders = (
-        {"retailerId": retailer_id, "retailerName": label, "fixedCategory": label}
-        for retailer_id, label in PLACEHOLDER_RETAILERS.items()
-    )
-    return stack([stored, literal_rows(retailers.sparkSession, placeholders)])
 
 
 def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def find_retailer_faults(retailers: DataFrame, categories: DataFrame) -> DataFra
         .otherwise("unnamed_category")
     )
     return (
-        list_stores(retailers)
+        _decode(retailers)
         .join(_category_names(categories).withColumn("known", F.lit(True)), "categoryId", "left")
         .where(F.col("fixedCategory").isNull() & F.col("categoryName").isNull())
         .select(

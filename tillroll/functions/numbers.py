@@ -1,6 +1,7 @@
 """Sums, rates and medians that do not depend on the order of the rows."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -54,3 +55,8 @@ def array_median(numbers: Column) -> Column:
 def log_scale(number: Column) -> Column:
     """ln(1 + x) for long-tailed counts and amounts. Null, negative and non-finite values give 0."""
     return F.log1p(F.greatest(finite(number.cast("double")), F.lit(0.0)))
+
+
+def weighted_sum(terms: Iterable[Column], weights: Iterable[float]) -> Column:
+    """The sum of each term times its weight, for as many terms as there are weights."""
+    return sum((term * float(weight) for term, weight in zip(terms, weights)), F.lit(0.0))

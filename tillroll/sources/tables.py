@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import through
-from tillroll.sources.schemas import conform, ddl
+from tillroll.sources.schemas import conform
 
 
 class Sources:
@@ -56,6 +56,7 @@ def open_sources(spark: SparkSession, source: Source) -> Sources:
     return source if isinstance(source, Sources) else Sources.from_folder(spark, source)
 
 
-def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of `table` as a stream of the Parquet files that land in `folder`."""
-    return spark.readStream.schema(ddl(table)).options(maxFilesPerTrigger=files_per_batch or 2**31 - 1).parquet(folder)
+def read_stream(spark: SparkSession, schema: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that land in `folder`, read against a declared `schema`."""
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
