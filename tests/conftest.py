@@ -11,7 +11,9 @@ from tillroll.session import build_session
 def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-Xmn384m -XX:+UseParallelGC -XX:ReservedCodeCacheSize=400m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

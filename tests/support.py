@@ -6,10 +6,11 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillroll.definitions import definition
+from tillroll.definitions import definition, standalone
 from tillroll.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {
@@ -112,3 +113,27 @@ def settings(spark, changes):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def frame(spark, rows, schema):
+    """A DataFrame of tuples, passed through Arrow so that local times stay as they are."""
+    names, kinds = zip(*(column.split() for column in schema.split(", ")))
+    types = {**ARROW_TYPES, "double": pa.float64(), "boolean": pa.bool_()}
+    columns = [pa.array([row[index] for row in rows], types[kind]) for index, kind in enumerate(kinds)]
+    return spark.createDataFrame(pa.table(columns, names=names), schema)
+
+
+def query(statement, folder):
+    """The rows of a statement that may select from `kept_scans` and `store_purchases`."""
+    return rows_of(run_sql(standalone(f"-- uses: store_purchases\n{statement}"), folder))
+
+
+def exact_page_rank(edges, damping=0.85):
+    """PageRank of (origin, destination, weight) edges, by solving its equations directly."""
+    index = {node: place for place, node in enumerate({node for edge in edges for node in edge[:2]})}
+    moves = np.zeros((len(index), len(index)))
+    for origin, destination, weight in edges:
+        moves[index[destination], index[origin]] += weight
+    moves[:, moves.sum(axis=0) == 0] = 1
+    equations = np.eye(len(index)) - damping * moves / moves.sum(axis=0)
+    return dict(zip(index, np.linalg.solve(equations, np.full(len(index), (1 - damping) / len(index)))))

@@ -1,34 +1,185 @@
-"""The feature families against their SQL definitions."""
+"""The feature families on small tables whose answers were worked out by hand."""
+
+from datetime import date
 
 import pytest
 
-from tests.support import assert_matches_definition
-from tillroll.features import activity, devices, engagement, offers, preferences, retailers, scan_activity, scans, visits
-
-QUERIES = [
-    retailers.retailer_dimension,
-    retailers.retailer_category_bridge,
-    scans.kept_scans,
-    scans.scan_calendar,
-    visits.visit_day_gaps,
-    visits.repeat_visitor_intervals,
-    visits.accepted_scan_gaps,
-    visits.shopping_regularity,
-    preferences.ranked_preferences,
-    scan_activity.scan_features,
-    devices.device_features,
-    offers.coupon_features,
-    offers.reward_features,
-    engagement.game_features,
-    engagement.contest_features,
-    engagement.engagement_features,
-    engagement.gem_features,
-    engagement.referral_features,
-    activity.activity_features,
-    activity.point_in_time_features,
+from tests.support import at, by_key, rows_of, scan, store
+from tillroll.features.activity import activity_features, point_in_time_features
+from tillroll.features.devices import device_features
+from tillroll.features.engagement import contest_features, game_features, gem_features
+from tillroll.features.offers import coupon_features
+from tillroll.features.retailers import retailer_dimension
+from tillroll.features.scan_activity import SCAN_FEATURES, scan_features
+from tillroll.features.scans import kept_scans
+from tillroll.sources.strict import SourceFaultError
+
+CATEGORIES = [{"id": number, "category_name": name} for number, name in enumerate(["Apparel", "Books", "Cafe"], 1)]
+STORES = [
+    store(10, "Alder", "[1]"),
+    store(11, "Birch", "[1,2]"),
+    store(12, "Cedar", "[2, 1]"),
+    store(13, "Dune", "[]"),
+    store(14, "Alder", "3"),
+]
+SCANS = [
+    scan(1, 1, "2022-08-01 09:00", 1, "100", "10", 1),
+    scan(2, 1, "2022-08-01 18:00", 3, "", "11", 1),
+    scan(3, 1, "2022-08-03 10:00", 5, "50.5", "12", 2),
+    scan(4, 1, "2022-08-06 10:00", 1, "49.5", "14", 2),
+    scan(5, 1, "2022-08-06 11:00", 1, None, "", None),
+    scan(6, 1, "2022-08-07 10:00", 6, "999", "10", 1),
+    scan(7, 1, "2022-08-08 10:00", 1, "999", "555", 1),
+    scan(8, 1, "2022-08-09 10:00", None, "999", "10", 1),
+    scan(9, 1, "2022-08-18 00:00", 1, "999", "10", 1),
+    scan(10, 2, "2022-08-17 08:00", 4, "10", "10", 1),
+    scan(11, 2, "2022-08-17 09:00", 2, "10", None, 1),
+    scan(12, 2, "2022-08-17 10:00", 0, "10", "10", 1),
+    scan(13, 2, "2022-08-17 23:59:59", 2, "10", "10", 1),
+    scan(14, 3, "2022-08-01 12:00", 4, "5", "10", 1),
+    scan(15, 3, "2022-08-02 12:00", 1, "20", "13", 2),
+    scan(16, 3, "2022-08-06 12:00", 1, "30", "99999998", 2),
+    scan(17, 3, "2022-08-11 12:00", 7, "5", "10", 1),
+]
+
+
+def test_scan_features(spark, tables):
+    features = by_key(scan_features(spark, tables(categories=CATEGORIES, retailers=STORES, customer_scans=SCANS)))
+    assert {name: [features[customer][name] for customer in sorted(features)] for name in SCAN_FEATURES} == {
+        "refute": [0, 1, 0],
+        "directSuccess": [3, 0, 2],
+        "directReject": [0, 2, 0],
+        "refuteSuccess": [1, 0, 0],
+        "refuteReject": [0, 1, 1],
+        "manualSuccess": [1, 0, 0],
+        "userVisitCount": [3, 1, 4],
+        "scanCount": [5, 4, 4],
+        "shoppingInterval": [2, 0, 4],
+        "firstScan": [at("2022-08-01 09:00"), at("2022-08-17 08:00"), at("2022-08-01 12:00")],
+        "lastScan": [at("2022-08-06 11:00"), at("2022-08-17 23:59:59"), at("2022-08-11 12:00")],
+        "numberMalls": [2, 0, 1],
+        "totalCategories": [4, 0, 1],
+        "totalRetailers": [5, 0, 2],
+        "totalScanAmount": [200, 0, 50],
+        "averageScanAmount": [40, 0, 25],
+        "isRisky": [0, 1, 0],
+        "refuteSuccessRate": [0.2, 0, 0],
+        "refuteRejectPercent": [0, 0.25, 0.25],
+        "preferredCategory1": ["Apparel", None, "No_Category"],
+        "preferredCategory2": ["Books", None, "Promotional"],
+        "preferredCategory3": ["Cafe", None, None],
+        "preferredretailer1": ["Alder", None, "Dune"],
+        "preferredretailer2": ["Birch", None, "Promotional"],
+        "preferredretailer3": ["Cedar", None, None],
+    }
+
+
+def test_the_risk_flag_uses_the_rounded_share(spark, tables):
+    responses = [(1, 4)] * 13 + [(1, 1)] * 40 + [(2, 4)] * 49 + [(2, 1)] * 151
+    scans = [scan(number, customer, "2022-08-01", response) for number, (customer, response) in enumerate(responses)]
+    features = scan_features(spark, tables(retailers=[store(1)], customer_scans=scans))
+    assert rows_of(features.select("customerId", "refuteRejectPercent", "isRisky")) == [(1, 0.25, 1), (2, 0.24, 0)]
+
+
+def test_the_cutoff_can_be_moved(spark, tables):
+    source = tables(retailers=STORES, customer_scans=SCANS)
+    assert sorted(by_key(kept_scans(spark, source, date(2022, 8, 1)), "id")) == [1, 2, 14]
+
+
+def unlock(number, customer, coupon, time, redeemed=None):
+    return {
+        "id": number,
+        "customer_id": customer,
+        "coupon_id": coupon,
+        "created_at": at(time),
+        "coupon_redeem_date_time": redeemed and at(redeemed),
+    }
+
+
+COUPONS = [
+    {"id": 1, "categorization": 1, "end_date": date(2022, 9, 1)},
+    {"id": 2, "categorization": 1, "end_date": date(2022, 9, 2)},
+    {"id": 3, "categorization": 2, "end_date": date(2022, 1, 1)},
+    {"id": 4, "categorization": 1},
 ]
+UNLOCKS = [
+    unlock(1, 1, 1, "2022-08-01"),
+    unlock(2, 1, 1, "2022-08-02", redeemed="2022-08-25"),
+    unlock(3, 1, 2, "2022-08-03"),
+    unlock(4, 2, 4, "2022-08-04"),
+    unlock(5, 3, 3, "2022-08-05"),
+    unlock(6, 3, 1, "2022-08-18"),
+    unlock(7, 3, 9, "2022-08-06"),
+]
+
+
+def test_coupon_funnel(spark, tables):
+    source = tables(coupons=COUPONS, coupon_transactions=UNLOCKS)
+    assert rows_of(coupon_features(spark, source)) == [(1, 3, 1, 1), (2, 1, None, None)]
+    assert rows_of(coupon_features(spark, source, today=date(2022, 9, 2))) == [(1, 3, 1, 2), (2, 1, None, None)]
+
+
+def test_point_in_time_features_undo_later_redemptions_and_drop_later_clicks(spark, tables):
+    source = tables(
+        customer_users=[{"id": 1, "created_at": at("2022-08-07 12:00")}, {"id": 2, "created_at": at("2022-08-18")}],
+        coupons=COUPONS,
+        coupon_transactions=UNLOCKS,
+        app_activity=[{"user_id": 1, "kind": "notification_click", "created_at": at("2022-08-20")}],
+    )
+    columns = ["customerId", "customerLifetime", "couponUsedCount", "couponExpired", "notificationClicked"]
+    assert rows_of(point_in_time_features(spark, source).select(columns)) == [(1, 10, None, None, None)]
+
+
+def test_small_families_tell_none_from_zero(spark, tables):
+    day = {"customer_id": 1, "created_at": at("2022-08-01")}
+    gems = [(2, 2, 5), (2, 1, 7), (2, None, 9), (1, 2, 11)]
+    source = tables(
+        customer_fcm=[{**day, "device": "a"}, {**day, "device": "a"}, {**day, "reason": "Token Invalidated By Script"}],
+        game_plays=[{**day, "game": "scratch_card", "id": 1}] * 2 + [{**day, "game": "scan_win"}] * 2,
+        ledger_entries=[
+            {**day, "ledger": "gems", "entry_type": kind, "debit_type": debit, "entry_value": value}
+            for kind, debit, value in gems
+        ],
+    )
+    assert rows_of(device_features(spark, source)) == [(1, 1, 1, 0)]
+    assert rows_of(game_features(spark, source)) == [(1, 2, None)]
+    assert rows_of(contest_features(spark, source)) == [(1, 2, None)]
+    assert rows_of(gem_features(spark, source)) == [(1, 5)]
+
+
+def test_the_wide_table_needs_a_profile_and_activity_and_holds_no_infinity(spark, tables):
+    source = tables(
+        customer_users=[{"id": 1}, {"id": 3, "is_active": 0}, {"id": 4}, {"id": 5}],
+        app_activity=[{"user_id": customer, "kind": "notification_click"} for customer in (2, 3)],
+        ledger_entries=[{"customer_id": 4, "ledger": "gems", "entry_type": 2, "debit_type": 2}],
+        retailers=[store(1)],
+        customer_scans=[scan(number, 5, "2022-08-01", total="1.5e308") for number in (1, 2)],
+    )
+    wide = activity_features(spark, source)
+    rows = by_key(wide)
+    assert len(wide.columns) == 56
+    assert sorted(rows) == [3, 4, 5]
+    assert rows[3].notificationClicked == 1 and all(rows[3][name] is None for name in SCAN_FEATURES)
+    assert set(rows[4]) == {4, None}
+    assert (rows[5].scanCount, rows[5].totalScanAmount) == (2, None)
+
+
+# The unreadable lists, amounts and ids below are made up for the tests.
+@pytest.mark.parametrize("categories", [None, "[ ]", "[1,]", "[1,x]", '["1"]', "[99]"])
+def test_strict_mode_names_a_store_without_a_category(spark, tables, categories):
+    source = tables(categories=CATEGORIES, retailers=[*STORES, store(4711, categories=categories)])
+    with pytest.raises(SourceFaultError, match="retailers row 4711"):
+        retailer_dimension(spark, source, strict=True)
+
+
+@pytest.mark.parametrize("fault", [{"total": "1,250"}, {"retailer": "12.0"}])
+def test_strict_mode_stops_on_an_unreadable_scan(spark, tables, fault):
+    source = tables(retailers=STORES, customer_scans=[*SCANS, scan(4711, 1, "2022-08-01", **fault)])
+    with pytest.raises(SourceFaultError, match="customer_scans row 4711"):
+        kept_scans(spark, source, strict=True)
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_matches_its_definition(spark, any_source, query):
-    assert_matches_definition(query(spark, any_source), query.__name__, any_source)
+def test_strict_mode_passes_clean_sources(spark, tables):
+    source = tables(categories=CATEGORIES, retailers=STORES, customer_scans=SCANS)
+    assert retailer_dimension(spark, source, strict=True).count() == 7
+    assert kept_scans(spark, source, strict=True).count() == 13

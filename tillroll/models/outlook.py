@@ -47,12 +47,17 @@ def describe_customers(days: DataFrame, *origins: date) -> DataFrame:
     )
 
 
-def history_inputs() -> list[Column]:
-    """Model inputs over `describe_customers`. They are 0 for a customer without history."""
-    measures = ("daysAway", "daysKnown", "visits", "recentVisits", "fadedVisits", "spend", "recentSpend")
+def cadence_inputs() -> list[Column]:
+    """Model inputs over `describe_customers` that tell whether a customer is still coming."""
     visits_missed = F.col("daysAway") * F.col("visits") / (F.col("daysKnown") - F.col("daysAway") + 30)
+    freshness = F.exp(-F.col("daysAway") / HORIZON.days)
+    return [*map(log_scale, (F.col("daysKnown"), F.col("visits"), F.col("fadedVisits"), visits_missed)), freshness]
+
+
+def spend_inputs() -> list[Column]:
+    """Model inputs over `describe_customers` that tell how much a customer spends when they do come."""
     accepted_share = F.try_divide("acceptedScans", "scans")
-    return [log_scale(value) for value in (*map(F.col, measures), visits_missed, accepted_share)]
+    return [*map(log_scale, (F.col("spend"), F.col("recentSpend"), F.col("recentVisits"), accepted_share))]
 
 
 def _learning_and_current(spark: SparkSession, source: Source, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +72,7 @@ def churn_scores(spark: SparkSession, source: Source, cutoff: date = CUTOFF) ->
     """Each customer's learned chance of not scanning in the next 90 days, beside whether they did stay away."""
     learning, current = _learning_and_current(spark, source, cutoff)
     churned = F.col("nextVisits") == 0
-    score = fit_probability(learning, history_inputs(), churned)
+    score = fit_probability(learning, cadence_inputs(), churned)
     return current.select(CUSTOMER, "daysAway", churned.cast("int").alias("churned"), score.alias("churnScore"))
 
 
@@ -78,9 +83,9 @@ def spend_forecast(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -
     a small relative error per customer, and so understates the total over all customers.
     """
     learning, current = _learning_and_current(spark, source, cutoff)
-    inputs, spends = history_inputs(), F.col("nextSpend") > 0
-    chance = fit_probability(learning, inputs, spends)
-    size = fit_value(learning.where(spends), inputs, log_scale(F.col("nextSpend")))
+    spends = F.col("nextSpend") > 0
+    chance = fit_probability(learning, cadence_inputs(), spends)
+    size = fit_value(learning.where(spends), cadence_inputs() + spend_inputs(), log_scale(F.col("nextSpend")))
     return current.select(
         CUSTOMER,
         F.col("recentSpend").alias("previousAmount"),

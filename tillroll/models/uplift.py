@@ -11,7 +11,7 @@ from tillroll.features.scans import read_kept
 from tillroll.features.visits import tally_visit_days
 from tillroll.functions.dates import day_of, through
 from tillroll.functions.numbers import log_scale
-from tillroll.models.outlook import HORIZON, describe_customers, history_inputs
+from tillroll.models.outlook import HORIZON, cadence_inputs, describe_customers, spend_inputs
 from tillroll.models.regression import fit_probability
 from tillroll.rules import CUSTOMER, CUTOFF
 from tillroll.sources.folders import materialise
@@ -58,7 +58,7 @@ def coupon_uplift(spark: SparkSession, source: Source, cutoff: date = CUTOFF) ->
     members = materialise(_study_members(open_sources(spark, source), cutoff), "uplift-members")
     user = F.col("uses") > 0
     interest = [log_scale(F.col(name)) for name in ("memberDays", "earlierUnlocks", "earlierUses", "unlocks")]
-    propensity = fit_probability(members, [*history_inputs(), *interest, F.col("unlocks") > 0], user)
+    propensity = fit_probability(members, [*cadence_inputs(), *spend_inputs(), *interest, F.col("unlocks") > 0], user)
     band = F.least(F.floor(propensity * PROPENSITY_BANDS) + 1, F.lit(PROPENSITY_BANDS))
 
     def mean(group: Column, column: str) -> Column:

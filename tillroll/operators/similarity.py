@@ -77,9 +77,10 @@ def _match_within_blocks(ordered: DataFrame, neighbours: int, min_similarity: fl
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, block):
-                ids = batch["id"].slice(start, block).to_numpy()
-                similarity = similarities(batch["items"].slice(start, block))
-                similarity[ids[:, None] == ids] = -1
+                # Where one ordering ends and the next begins, a block can hold a set twice.
+                ids, places = np.unique(batch["id"].slice(start, block).to_numpy(), return_index=True)
+                similarity = similarities(batch["items"].take(start + places))
+                np.fill_diagonal(similarity, -1)
                 nearest = np.argsort(-similarity, axis=1, kind="stable")[:, :neighbours]
                 scores = np.take_along_axis(similarity, nearest, axis=1)
                 rows, places = np.nonzero(scores >= min_similarity)

@@ -59,7 +59,7 @@ class LoopState:
         self._folder = new_folder(spark, label)
         self._steps = 0
 
-    def save(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    def save(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """Write the next step, measuring it on the way, and remove the step that this object wrote before it."""
         observation = Observation()
         measured = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))

@@ -40,6 +40,7 @@ def load_scan_export(spark: SparkSession, export: str, target: Target = None) ->
     and the reason. A header that names other columns stops the load.
 
     Values may hold line breaks, so Spark cannot split a file: a large export should come as many files.
+    In a file whose lines end in CR LF, Spark reads that pair inside a value as LF.
     """
     raw = _read_as_text(spark, export)
     typed = {
