@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.features.retailers import list_stores, with_category
 from tillroll.features.scans import read_accepted
+from tillroll.functions.arrays import count_different, heaviest_first
 from tillroll.functions.dates import weekday_name
 from tillroll.operators.ranking import count_labels, rank_labels
 from tillroll.rules import CUSTOMER, CUTOFF, PREFERENCE_DEPTH
@@ -15,10 +16,11 @@ from tillroll.sources.tables import Source, open_sources
 # Published counts of distinct values, and the column that each counts. Categories count as raw list texts.
 BREADTH_COLUMNS = {"numberMalls": "mallId", "totalCategories": "retailerCategoryId", "totalRetailers": "retailerId"}
 
-# Published favourites, each with the column that it ranks and its place. The irregular spelling is the table's.
+# The columns whose favourites are published, and how those are named. The irregular spelling is the table's.
+PREFERENCE_PREFIXES = {"retailerCategory": "preferredCategory", "retailerName": "preferredretailer"}
 PREFERENCE_COLUMNS = {
     f"{prefix}{place}": (column, place)
-    for prefix, column in (("preferredCategory", "retailerCategory"), ("preferredretailer", "retailerName"))
+    for column, prefix in PREFERENCE_PREFIXES.items()
     for place in range(1, PREFERENCE_DEPTH + 1)
 }
 
@@ -38,17 +40,24 @@ def merge_store_visits(visits: DataFrame) -> DataFrame:
 def summarise_stores(visits: DataFrame, retailers: DataFrame, categories: DataFrame) -> DataFrame:
     """The scan features that follow from a customer's store tallies: breadth and favourites.
 
-    The tallies are shuffled by customer once; counting, ranking and spreading then stay in place.
+    A customer's tallies are gathered into one row, which the store catalogue keeps small however many scans
+    lie behind them. That takes half the work of counting and ranking each kind of label in its own pass.
     """
-    columns = [*BREADTH_COLUMNS.values(), *(column for column, _ in PREFERENCE_COLUMNS.values())]
-    described = with_category(visits.join(list_stores(retailers), "retailerId"), categories).repartition(CUSTOMER)
-    counts = count_labels(described, [CUSTOMER], {column: F.col(column) for column in columns}, F.col("scans"))
-    breadth = [F.count_if(F.col("level") == column).alias(name) for name, column in BREADTH_COLUMNS.items()]
-    favourites = [
-        F.max(F.when((F.col("level") == column) & (F.col("rank") == place), F.col("label"))).alias(name)
-        for name, (column, place) in PREFERENCE_COLUMNS.items()
-    ]
-    return rank_labels(counts, [CUSTOMER]).groupBy(CUSTOMER).agg(*breadth, *favourites)
+    ranked = list(PREFERENCE_PREFIXES)
+    tallies = F.col("tallies")
+    return (
+        with_category(visits.join(list_stores(retailers), "retailerId"), categories)
+        .repartition(CUSTOMER)
+        .groupBy(CUSTOMER)
+        .agg(F.collect_list(F.struct(*BREADTH_COLUMNS.values(), *ranked, "scans")).alias("tallies"))
+        .select(
+            CUSTOMER,
+            *(count_different(tallies[column]).alias(name) for name, column in BREADTH_COLUMNS.items()),
+            *(heaviest_first(tallies[column], tallies["scans"]).alias(column) for column in ranked),
+        )
+        .withColumns({name: F.get(column, place - 1) for name, (column, place) in PREFERENCE_COLUMNS.items()})
+        .drop(*ranked)
+    )
 
 
 def ranked_preferences(

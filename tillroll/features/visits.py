@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.features.scans import accepted_amount, read_accepted, read_kept
+from tillroll.functions.arrays import array_median
 from tillroll.functions.dates import month_of
-from tillroll.functions.numbers import array_median, money_sum, rounded_rate
+from tillroll.functions.numbers import money_sum, rounded_rate
 from tillroll.rules import CUSTOMER, CUTOFF, OUTCOME_COLUMNS, RISKY_LOST_SHARE, RISKY_MAX_VISITS
 from tillroll.sources.tables import Source, open_sources
 

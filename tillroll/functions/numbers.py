@@ -46,12 +46,6 @@ def rounded_rate(part: Column, whole: Column) -> Column:
     return F.rint(part / whole * 100) / 100
 
 
-def array_median(numbers: Column) -> Column:
-    """The median of a sorted array, averaging the middle two; null if it is empty."""
-    size = F.size(numbers)
-    return (F.get(numbers, F.shiftright(size - 1, 1)) + F.get(numbers, F.shiftright(size, 1))) / 2
-
-
 def log_scale(number: Column) -> Column:
     """ln(1 + x) for long-tailed counts and amounts. Null, negative and non-finite values give 0."""
     return F.log1p(F.greatest(finite(number.cast("double")), F.lit(0.0)))
