@@ -111,15 +111,18 @@ def test_recommendations_beat_the_most_popular_brands(spark, large_sample):
     assert hits > 1.15 * baseline
 
 
-@pytest.mark.parametrize("folder", ["awkward", "small_sample"])
-def test_recommendations_are_untried_and_fill_every_list(spark, request, folder):
+@pytest.mark.parametrize(("folder", "votes_per_tile"), [("awkward", 5), ("small_sample", 20_000)])
+def test_recommendations_are_the_untried_brands_with_most_votes(spark, request, monkeypatch, folder, votes_per_tile):
+    monkeypatch.setattr("tillroll.models.recommendations.VOTES_PER_TILE", votes_per_tile)
     source = request.getfixturevalue(folder)
     tried, _, popular = brand_history(source)
+    shared = Counter((brand, other) for own in tried.values() for brand in own for other in own)
     lists = recommended(spark, source)
     assert lists.keys() <= tried.keys()
     for customer, own in tried.items():
-        untried = set(popular) - own
-        assert len(lists[customer]) == len(untried.intersection(lists[customer])) == min(5, len(untried))
+        untried = [brand for brand in popular if brand not in own]
+        votes = {new: sum(round(shared[old, new] / shared[old, old] * 1e6) for old in own) for new in untried}
+        assert lists[customer] == sorted(untried, key=votes.get, reverse=True)[:5]
 
 
 def test_traffic_forecast_beats_repeating_last_week(spark, realistic):

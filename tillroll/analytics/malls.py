@@ -28,13 +28,15 @@ def mall_category_rollup(spark: SparkSession, source: Source, cutoff: date = CUT
     return (
         with_category(read_accepted(tables, cutoff), tables["categories"])
         .withColumn("scanMonth", month_of(F.col("visitDate")))
+        .groupBy(*levels, CUSTOMER)
+        .agg(F.count("*").alias("scans"), F.count("amount").alias("pricedScans"), total.alias("amount"))
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("groupLevel"),
-            F.count("*").alias("scans"),
+            F.sum("scans").alias("scans"),
             F.count_distinct(CUSTOMER).alias("customers"),
             total.alias("totalAmount"),
-            F.zeroifnull(F.try_divide(total, F.count("amount"))).alias("meanAmount"),
+            F.zeroifnull(F.try_divide(total, F.sum("pricedScans"))).alias("meanAmount"),
         )
         .select("groupLevel", *levels, "scans", "customers", "totalAmount", "meanAmount")
     )

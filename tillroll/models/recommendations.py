@@ -1,15 +1,18 @@
 """Brands that a customer has not tried yet but is likely to."""
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.brands import brand_baskets, count_brand_customers
 from tillroll.models.outlook import HORIZON
 from tillroll.operators.baskets import count_pairs
-from tillroll.operators.frames import fan_out
-from tillroll.operators.quantiles import rank_values
+from tillroll.operators.frames import fan_out, stack
 from tillroll.operators.ranking import top_rows
 from tillroll.rules import CUSTOMER, CUTOFF
 from tillroll.sources.folders import materialise
@@ -18,67 +21,88 @@ from tillroll.sources.tables import Source, open_sources
 # By default the last 90 days are held out, so that the recommendations can be tested on them.
 HISTORY_CUTOFF = CUTOFF - HORIZON
 
-# The model keeps this many of each brand's closest brands.
-NEIGHBOURS = 40
+# One task scores about this many customers against about this many votes, which bounds its memory.
+CUSTOMERS_PER_BLOCK = 200_000
+VOTES_PER_TILE = 4_000_000
 
 
-def _number_by_popularity(brands: DataFrame) -> DataFrame:
-    """Add `place`, from 1 for the brand with the most customers, without sorting all brands in one task."""
-    ranks = rank_values(brands.select(F.lit(0).alias("all"), "customers"), ["all"], "customers").select(
-        F.col("value").cast("bigint").alias("customers"),
-        (F.col("total") - F.col("below") - F.col("copies")).alias("above"),
+def brand_recommendations(
+    spark: SparkSession, source: Source, cutoff: date = HISTORY_CUTOFF, depth: int = 5
+) -> DataFrame:
+    """The five untried brands that best fit each customer's accepted scans through `cutoff`, best first.
+
+    Each tried brand votes for every other with the share of its customers who shop there too. Ties, brands
+    without votes among them, go to the more popular brand, so a list is short only when brands run out.
+
+    Adding up the votes is a product of two matrices, customers by brands and brands by brands. Spark cuts it
+    into blocks of customers and tiles of brands, and each task returns only the best of its tile.
+    """
+    baskets = brand_baskets(open_sources(spark, source), cutoff)
+    brands = materialise(count_brand_customers(baskets), "brands")
+    blocks = max(math.ceil(baskets.count() / CUSTOMERS_PER_BLOCK), spark.sparkContext.defaultParallelism)
+    tiles = max(math.ceil(brands.count() ** 2 / VOTES_PER_TILE), 1)
+    customers = baskets.withColumns({"block": _one_of(blocks, CUSTOMER), "tile": _each_of(tiles)})
+    votes = (
+        _count_votes(baskets, brands)
+        .groupBy("candidate")
+        .agg(F.max("customers").alias("customers"), F.collect_list(F.struct("brand", "vote")).alias("votes"))
+        .withColumns({"block": _each_of(blocks), "tile": _one_of(tiles, "candidate")})
     )
-    among_equals = F.row_number().over(Window.partitionBy("customers").orderBy("brand"))
-    return brands.join(ranks, "customers").select("brand", "customers", (F.col("above") + among_equals).alias("place"))
+    order = [F.desc("score"), F.desc("customers"), "brand"]
+    best = top_rows(_best_of_each_tile(customers, votes, depth), [CUSTOMER], order, depth)
+    return best.select(CUSTOMER, F.col("rank").alias("recRank"), "brand")
+
+
+def _one_of(parts: int, column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
+
 
+def _each_of(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-def _closest_brands(baskets: DataFrame, brands: DataFrame) -> DataFrame:
-    """Per brand, its `votes`: for each close brand's place, the share of its customers who shop there too.
 
-    Shares are whole millionths, so their sums do not depend on the order of the rows. A brand's own place
-    gets a vote of minus infinity, which rules it out for whoever has tried it.
+def _count_votes(baskets: DataFrame, brands: DataFrame) -> DataFrame:
+    """The `vote` of each `brand` for each `candidate`, in whole millionths so that sums do not depend on order.
+
+    A brand's vote for itself is minus infinity, which rules it out for whoever has tried it. Only that row
+    carries the candidate's `customers`.
     """
     first, second = F.col("first"), F.col("second")
-    pairs = (
+    for_others = (
         count_pairs(baskets, min_baskets=1)
-        .select("baskets", fan_out({"brand": first, "other": second}, {"brand": second, "other": first}))
-        .join(brands.select(F.col("brand").alias("other"), "place"), "other")
-    )
-    closest = (
-        top_rows(pairs, ["brand"], [F.desc("baskets"), "place"], NEIGHBOURS)
-        .join(brands.drop("place"), "brand")
-        .select("brand", "place", F.rint(F.col("baskets") / F.col("customers") * 1e6).alias("vote"))
+        .select("baskets", fan_out({"brand": first, "candidate": second}, {"brand": second, "candidate": first}))
+        .join(brands, "brand")
+        .select("brand", "candidate", F.rint(F.col("baskets") / F.col("customers") * 1e6).alias("vote"))
     )
-    itself = brands.select("brand", "place", F.lit(float("-inf")).alias("vote"))
-    return closest.union(itself).groupBy("brand").agg(F.collect_list(F.struct("place", "vote")).alias("votes"))
+    return stack([for_others, brands.withColumns({"candidate": F.col("brand"), "vote": F.lit(-math.inf)})])
 
 
-def brand_recommendations(
-    spark: SparkSession, source: Source, cutoff: date = HISTORY_CUTOFF, depth: int = 5
-) -> DataFrame:
-    """The five untried brands that best fit each customer's accepted scans through `cutoff`, best first.
+def _best_of_each_tile(customers: DataFrame, votes: DataFrame, depth: int) -> DataFrame:
+    """For each customer and tile, the `depth` untried candidates with the highest sum of votes."""
 
-    Each tried brand votes for the brands that its other customers also use. The most popular brands stand
-    as candidates too, as many as the customer has tried plus `depth`, so every list is filled whenever
-    enough untried brands exist.
-    """
-    baskets = brand_baskets(open_sources(spark, source), cutoff)
-    brands = materialise(_number_by_popularity(count_brand_customers(baskets)), "brands")
-    closest = materialise(_closest_brands(baskets, brands), "closest-brands")
-    position = F.col("position").cast("bigint")
-    popular_places = F.sequence(F.when(position == 0, 1).otherwise(position + depth + 1), position + depth + 1)
-    popular = F.transform(popular_places, lambda place: F.struct(place.alias("place"), F.lit(0.0).alias("vote")))
-    candidates = (
-        baskets.repartition(CUSTOMER)
-        .select(CUSTOMER, F.posexplode("basket").alias("position", "brand"))
-        .join(closest, "brand")
-        .select(CUSTOMER, F.inline(F.concat("votes", popular)))
-        .groupBy(CUSTOMER, "place")
-        .agg(F.sum("vote").alias("score"))
-        .where(F.col("score") >= 0)
-    )
-    return (
-        top_rows(candidates, [CUSTOMER], [F.desc("score"), "place"], depth)
-        .join(brands, "place")
-        .select(CUSTOMER, F.col("rank").alias("recRank"), "brand")
-    )
+    def score(block: pa.Table, tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("customers", "descending"), ("candidate", "ascending")])
+        baskets, ballots = block["basket"].combine_chunks(), tile["votes"].combine_chunks()
+        voters, weights = ballots.flatten().flatten()
+        names = pc.unique(pa.concat_arrays([voters, baskets.flatten()]))
+        matrix = np.zeros((len(names), tile.num_rows))
+        matrix[pc.index_in(voters, names).to_numpy(), pc.list_parent_indices(ballots).to_numpy()] = weights.to_numpy()
+        ends = np.cumsum(baskets.value_lengths().to_numpy())
+        places = np.zeros((block.num_rows, min(depth, tile.num_rows)), int)
+        scores = np.zeros(places.shape)
+        for row, tried in enumerate(np.split(pc.index_in(baskets.flatten(), names).to_numpy(), ends)[:-1]):
+            totals = matrix[tried].sum(axis=0)
+            places[row] = np.argsort(-totals, kind="stable")[:depth]
+            scores[row] = totals[places[row]]
+        untried = scores >= 0
+        return pa.table(
+            {
+                CUSTOMER: block[CUSTOMER].take(np.nonzero(untried)[0]),
+                "brand": tile["candidate"].take(places[untried]),
+                "customers": tile["customers"].take(places[untried]),
+                "score": scores[untried],
+            }
+        )
+
+    parts = customers.groupBy("block", "tile").cogroup(votes.groupBy("block", "tile"))
+    return parts.applyInArrow(score, f"{CUSTOMER} bigint, brand string, customers bigint, score double")

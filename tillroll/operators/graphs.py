@@ -1,7 +1,6 @@
 """Graph algorithms as repeated joins and aggregations.
 
-No step gathers a node's neighbours into a list. Minima and sums are combined before the shuffle, and
-nothing after a join relies on its partitioning, which leaves Spark free to split the partition of a hub.
+No step gathers a node's neighbours into a list, and minima and sums are combined before the shuffle.
 Every step is written to shared storage, so a lost executor costs part of one step.
 """
 
@@ -33,26 +32,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014)
     never add edges, and they fold a chain in a number of steps near the logarithm of its length.
     """
-
-    def with_smallest_neighbour(links: DataFrame, end: str) -> DataFrame:
-        smallest = links.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", end)
-        return links.join(smallest, end, "left")
-
     high, low, smallest = F.col("high"), F.col("low"), F.col("smallest")
+    both_ways = fan_out({"node": high, "neighbour": low}, {"node": low, "neighbour": high})
+    node, neighbour = F.col("node"), F.col("neighbour")
     state = LoopState(edges.sparkSession, "components")
-    edges, measured = state.save(edges.select("high", "low").distinct(), moved=F.count("*"))
+    edges, measured = state.save(edges.select(high, low).distinct(), moved=F.count("*"))
     while measured["moved"]:
-        large_stars = with_smallest_neighbour(edges, "low").select(
-            high, F.coalesce(smallest, low).alias("low"), smallest.isNotNull().alias("moved")
+        large_stars = (
+            with_group_totals(edges.select(both_ways), ["node"], {"smallest": F.min(F.least(node, neighbour))})
+            .where(neighbour > node)
+            .select(neighbour.alias("high"), smallest.alias("low"), (smallest < node).alias("moved"))
         )
-        small_stars = with_smallest_neighbour(large_stars, "high").select(
+        small_stars = with_group_totals(large_stars, ["high"], {"smallest": F.min(low)}).select(
             F.when(low == smallest, high).otherwise(low).alias("high"),
             smallest.alias("low"),
-            (F.col("moved") | (low != smallest)).alias("moved"),
+            (F.col("moved") | (smallest < low)).alias("moved"),
         )
-        distinct = small_stars.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        distinct = small_stars.groupBy(high, low).agg(F.bool_or("moved").alias("moved"))
         edges, measured = state.save(distinct, moved=F.count_if("moved"))
-    return edges.select(fan_out({"node": high, "component": low}, {"node": low, "component": low})).distinct()
+    return edges.select(F.explode(F.array(high, low)).alias("node"), low.alias("component")).distinct()
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
@@ -60,7 +58,8 @@ def trace_roots(parents: DataFrame) -> DataFrame:
 
     Takes one row per node that has a parent. Returns `node`, `parent`, `root` and `depth` for those and
     for the roots; `root` and `depth` are null where the path runs into a circle. Each step jumps along
-    the pointers of the step before, so the reach multiplies.
+    the pointers of the step before, so the reach multiplies. The jumps are joins of two plain shuffles, the
+    form in which adaptive execution splits the partition of an ancestor with very many descendants.
     """
     ends = fan_out({"node": F.col("node"), "parent": F.col("parent")}, {"node": F.col("parent"), "parent": None})
     has_parent = F.col("parent").isNotNull()

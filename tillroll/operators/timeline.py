@@ -61,7 +61,10 @@ def _as_of(probes, events, key, probe_time, event_time, values, best, toward_pro
 
 
 def consecutive_pairs(rows: DataFrame, keys: Sequence[str], time: str, tie_break: str, value: str) -> DataFrame:
-    """One row for each two neighbours on a timeline: the keys, and their values as `origin` and `destination`."""
+    """One row for each two neighbours on a timeline: the keys, and their values as `origin` and `destination`.
+
+    Times and values must not be null.
+    """
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, tie_break)
     placed = rows.withColumn("_slice", time_slice(F.col(time), SLICE)).select(
         *keys,
@@ -71,13 +74,15 @@ def consecutive_pairs(rows: DataFrame, keys: Sequence[str], time: str, tie_break
         F.lag(time).over(in_slice).isNull().alias("_first"),
         F.lead(time).over(in_slice).isNull().alias("_last"),
     )
-    along_slices = Window.partitionBy(*keys).orderBy("_slice", F.desc("_first"))
-    between_slices = (
-        placed.where(F.col("_first") | F.col("_last"))
-        .withColumns({"origin": F.lag("destination").over(along_slices), "_place": F.row_number().over(along_slices)})
-        .where(F.col("_first") & (F.col("_place") > 1))
+    # Only the rows at the ends of the slices meet. The others stay with their slice, their origin already known.
+    first, inner_slice = F.col("_first"), F.when(~F.col("_first") & ~F.col("_last"), F.col("_slice"))
+    along_slices = Window.partitionBy(*keys, "_inner").orderBy("_slice", "_last")
+    return (
+        placed.withColumn("_inner", inner_slice)
+        .withColumn("origin", F.when(first, F.lag("destination").over(along_slices)).otherwise(F.col("origin")))
+        .where(F.col("origin").isNotNull())
+        .select(*keys, "origin", "destination")
     )
-    return stack([placed.where(~F.col("_first")), between_slices]).select(*keys, "origin", "destination")
 
 
 def number_sessions(spans: DataFrame, key: str, start: str, end: str, gap: timedelta) -> DataFrame:
