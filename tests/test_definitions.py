@@ -21,6 +21,7 @@ def test_results_do_not_depend_on_session_settings(spark, awkward):
     other_settings = {
         "spark.sql.ansi.enabled": "false",
         "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.sql.parquet.inferTimestampNTZ.enabled": "false",
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "3",

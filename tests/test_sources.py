@@ -87,10 +87,9 @@ def test_a_folded_log_keeps_its_totals(spark, tmp_path):
 
 def test_a_loop_keeps_only_its_latest_step(spark):
     state = LoopState(spark, "loop")
-    first, _ = state.save(spark.range(3), rows=F.count("*"))
-    second, measured = state.save(first.where("id > 0"), rows=F.count("*"))
+    second = state.save(state.save(spark.range(3)).where("id > 0"))
     step = Path(urlparse(second.inputFiles()[0]).path).parent
-    assert measured == {"rows": 2} and list(step.parent.iterdir()) == [step]
+    assert second.count() == 2 and list(step.parent.iterdir()) == [step]
 
 
 def session_on(master, configured):

@@ -21,24 +21,35 @@ def mall_category_rollup(spark: SparkSession, source: Source, cutoff: date = CUT
     """Accepted bills, distinct customers and spend by mall, month and category, with subtotals.
 
     `groupLevel` counts the columns that a row is grouped by, which tells a subtotal from a real null.
+
+    A distinct count per level would shuffle every customer once per level. Instead each customer's first row
+    within a group is marked, and the marks add up like any other count.
     """
     tables = open_sources(spark, source)
     levels = ("mallId", "scanMonth", "retailerCategory")
-    total = money_sum(F.col("amount"))
+    groups = {f"customers{depth}": F.struct(CUSTOMER, *levels[:depth]) for depth in range(len(levels) + 1)}
+    in_order = Window.partitionBy(CUSTOMER).orderBy(*levels)
+    marks = {name: (~group.eqNullSafe(F.lag(group).over(in_order))).cast("int") for name, group in groups.items()}
+    amount = money_sum(F.col("amount")).alias("amount")
+    sums = [amount, *(F.sum(name).alias(name) for name in ("scans", "pricedScans", *marks))]
     return (
         with_category(read_accepted(tables, cutoff), tables["categories"])
         .withColumn("scanMonth", month_of(F.col("visitDate")))
         .groupBy(*levels, CUSTOMER)
-        .agg(F.count("*").alias("scans"), F.count("amount").alias("pricedScans"), total.alias("amount"))
+        .agg(F.count("*").alias("scans"), F.count("amount").alias("pricedScans"), amount)
+        .withColumns(marks)
+        .groupBy(*levels)
+        .agg(*sums)
         .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("groupLevel"),
-            F.sum("scans").alias("scans"),
-            F.count_distinct(CUSTOMER).alias("customers"),
-            total.alias("totalAmount"),
-            F.zeroifnull(F.try_divide(total, F.sum("pricedScans"))).alias("meanAmount"),
+        .agg((len(levels) - F.bit_count(F.grouping_id())).alias("groupLevel"), *sums)
+        .select(
+            "groupLevel",
+            *levels,
+            "scans",
+            F.get(F.array(*marks), "groupLevel").alias("customers"),
+            F.col("amount").alias("totalAmount"),
+            F.zeroifnull(F.try_divide("amount", "pricedScans")).alias("meanAmount"),
         )
-        .select("groupLevel", *levels, "scans", "customers", "totalAmount", "meanAmount")
     )
 
 

@@ -19,6 +19,7 @@ FEATURE_REPORTS = (
     preferences.ranked_preferences,
     scan_activity.scan_features,
     devices.device_features,
+    offers.offer_unlocks,
     offers.coupon_features,
     offers.reward_features,
     engagement.game_features,
@@ -26,6 +27,7 @@ FEATURE_REPORTS = (
     engagement.engagement_features,
     engagement.gem_features,
     engagement.referral_features,
+    activity.customer_profiles,
     activity.activity_features,
     activity.point_in_time_features,
     history.activity_snapshot_diff,

@@ -62,12 +62,16 @@ def assemble(profiles: DataFrame, families: list[DataFrame]) -> DataFrame:
     return wide.where(F.coalesce(*markers)).drop(*markers).withColumns(cleaned)
 
 
+def customer_profiles(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
+    """Every profile as it is published, with the days since sign-up, whether or not the customer has any activity."""
+    lifetime = F.datediff(F.lit(today), day_of(F.col("signupAt"))).cast("bigint").alias("customerLifetime")
+    return read_profiles(open_sources(spark, source)).select(CUSTOMER, lifetime, *PROFILE_COLUMNS.values())
+
+
 def activity_features(spark: SparkSession, source: Source, cutoff: date = CUTOFF, today: date = TODAY) -> DataFrame:
     """The 56 columns of the wide activity table, for each profile with any activity, without publishing them."""
     tables = open_sources(spark, source)
-    lifetime = F.datediff(F.lit(today), day_of(F.col("signupAt"))).cast("bigint").alias("customerLifetime")
-    wide = assemble(read_profiles(tables), feature_families(spark, tables, cutoff, today))
-    return wide.select(CUSTOMER, lifetime, *PROFILE_COLUMNS.values(), *FEATURES)
+    return assemble(customer_profiles(spark, tables, today), feature_families(spark, tables, cutoff, today))
 
 
 def numeric_features(wide: DataFrame) -> list[str]:

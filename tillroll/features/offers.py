@@ -71,6 +71,13 @@ def funnel_increments(tables: Sources, kind: str, cutoff: date, today: date) ->
     return increments(read_unlocks(tables, cutoff, (kind,)), CUSTOMER, counters)
 
 
+def offer_unlocks(spark: SparkSession, source: Source, cutoff: date = CUTOFF, today: date = TODAY) -> DataFrame:
+    """Every eligible unlock with its `status`, 'used', 'expired' or 'open': the rows behind the funnel counts."""
+    status = F.when(is_used(), "used").when(is_expired(today), "expired").otherwise("open").alias("status")
+    unlocks = read_unlocks(open_sources(spark, source), cutoff)
+    return unlocks.select("offerKind", "offerId", "unlockId", CUSTOMER, "unlockedAt", "redeemedAt", "endDate", status)
+
+
 def coupon_features(spark: SparkSession, source: Source, cutoff: date = CUTOFF, today: date = TODAY) -> DataFrame:
     """Each customer's unlocked, used and expired coupons. None used or expired is null, not 0."""
     return total_increments([funnel_increments(open_sources(spark, source), "coupon", cutoff, today)])

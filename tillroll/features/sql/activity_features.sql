@@ -1,10 +1,6 @@
--- uses: aligned_families
-SELECT u.id AS customerId, DATE '2022-09-01' - u.created_at::DATE AS customerLifetime,
-       u.preferred_mall_id AS preferredMallId, u.user_name AS userName, u.first_name AS firstName,
-       u.last_name AS lastName, u.last_login AS lastLogin, u.email, u.gender, u.dob,
-       u.signup_source AS source, u.tier_id AS tierId, u.is_active AS isActive,
-       f.* EXCLUDE (customerId) REPLACE (
-           CASE WHEN isfinite(totalScanAmount) THEN totalScanAmount END AS totalScanAmount,
-           CASE WHEN isfinite(averageScanAmount) THEN averageScanAmount END AS averageScanAmount
-       )
-FROM customer_users u JOIN aligned_families f ON f.customerId = u.id
+-- uses: customer_profiles, aligned_families
+SELECT * REPLACE (
+    CASE WHEN isfinite(totalScanAmount) THEN totalScanAmount END AS totalScanAmount,
+    CASE WHEN isfinite(averageScanAmount) THEN averageScanAmount END AS averageScanAmount
+)
+FROM customer_profiles JOIN aligned_families USING (customerId)

@@ -36,8 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both_ways = fan_out({"node": high, "neighbour": low}, {"node": low, "neighbour": high})
     node, neighbour = F.col("node"), F.col("neighbour")
     state = LoopState(edges.sparkSession, "components")
-    edges, measured = state.save(edges.select(high, low).distinct(), moved=F.count("*"))
-    while measured["moved"]:
+    edges = state.save(edges.select(high, low, F.lit(True).alias("moved")).distinct())
+    while edges.agg(F.bool_or("moved")).first()[0]:
         large_stars = (
             with_group_totals(edges.select(both_ways), ["node"], {"smallest": F.min(F.least(node, neighbour))})
             .where(neighbour > node)
@@ -48,8 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             smallest.alias("low"),
             (F.col("moved") | (smallest < low)).alias("moved"),
         )
-        distinct = small_stars.groupBy(high, low).agg(F.bool_or("moved").alias("moved"))
-        edges, measured = state.save(distinct, moved=F.count_if("moved"))
+        edges = state.save(small_stars.groupBy(high, low).agg(F.bool_or("moved").alias("moved")))
     return edges.select(F.explode(F.array(high, low)).alias("node"), low.alias("component")).distinct()
 
 
@@ -72,11 +71,12 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     state = LoopState(parents.sparkSession, "ancestry")
     open_before = None
     while True:
-        paths, measured = state.save(paths, open=F.count_if("open"))
+        paths = state.save(paths)
+        still_open = paths.where("open").count()
         # Depths leave no gaps, so once a step brings no path to its root, the rest never get there.
-        if measured["open"] in (0, open_before):
+        if still_open in (0, open_before):
             break
-        open_before = measured["open"]
+        open_before = still_open
         onward = paths.select("node", "ancestor", "depth", "open").toDF("ancestor", "further", "links", "open")
         moving = paths.where("open")
         for _ in range(_HOPS_PER_STEP):
@@ -103,21 +103,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     links = materialise(_transition_links(edges, damping), "rank-links")
     walks = [f"walk{length}" for length in range(_WALKS_PER_STEP + 1)]
-    products = {f"{one}_{other}": F.expr(f"sum({one} * {other})") for one in walks for other in walks if one <= other}
     state = LoopState(edges.sparkSession, "rank")
     nodes = links.where("own").select("node", F.lit(0.0).alias("value"), F.lit(1.0).alias(walks[0]))
-    while True:
-        walked, measured = state.save(_walk(nodes, links, walks), nodes=F.count("*"))
-        if not measured["nodes"]:
-            return walked.select("node", F.col("value").alias("score"))
-        sums = walked.agg(*products.values()).toDF(*products).first()
-        mix = _best_mix(np.array([[sums[f"{min(one, other)}_{max(one, other)}"] for other in walks] for one in walks]))
+    total, error = 0.0, float(nodes.count())
+    while 2 * error > tolerance * (1 - damping) * total:
+        walked = state.save(_walk(nodes, links, walks))
+        mix = _best_mix(_inner_products(walked, walks))
         value = F.col("value") + weighted_sum(map(F.col, walks), mix)
         residual = weighted_sum(map(F.col, walks), np.append(1, mix) - np.append(mix, 0))
-        total, error = walked.agg(F.sum(value), F.sum(F.abs(residual))).first()
-        if 2 * error <= tolerance * (1 - damping) * total:
-            return walked.select("node", (value / total).alias("score"))
         nodes = walked.select("node", value.alias("value"), residual.alias(walks[0]))
+        total, error = nodes.agg(F.sum("value"), F.sum(F.abs(walks[0]))).first()
+    return nodes.select("node", F.try_divide("value", F.lit(total)).alias("score"))
 
 
 def _transition_links(edges: DataFrame, damping: float) -> DataFrame:
@@ -142,6 +138,13 @@ def _walk(nodes: DataFrame, links: DataFrame, walks: Sequence[str]) -> DataFrame
     return nodes
 
 
+def _inner_products(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """For each two of a few `columns`, the sum of their products."""
+    entries = rows.select(*columns, F.posexplode(F.array(*columns)).alias("position", "entry"))
+    sums = entries.groupBy("position").agg(*(F.sum(F.col("entry") * F.col(column)) for column in columns))
+    return np.array([products for _, *products in sorted(sums.collect())])
+
+
 def _best_mix(products: np.ndarray) -> np.ndarray:
     """The weights of the walks that leave the smallest residual, from their inner products.
 

@@ -31,15 +31,16 @@ def similar_sets(
     whole pass raises the summed similarity by less than the share `min_gain`.
     """
     state = LoopState(sets.sparkSession, "similar-sets")
-    known, total = [], 0.0
+    known, known_total = [], 0.0
     for first in count(0, _ORDERINGS_PER_PASS):
         ordered = _sort_by_signature(sets, range(first, first + _ORDERINGS_PER_PASS))
         matches = _match_within_blocks(ordered, neighbours, min_similarity, block)
         best = top_rows(stack([matches, *known]).distinct(), ["id"], [F.desc("similarity"), "other"], neighbours)
-        best, measured = state.save(best.drop("rank"), total=F.zeroifnull(F.sum("similarity")))
-        if measured["total"] <= total * (1 + min_gain):
+        best = state.save(best.drop("rank"))
+        total = best.agg(F.sum("similarity")).first()[0] or 0.0
+        if total <= known_total * (1 + min_gain):
             return best
-        known, total = [best], measured["total"]
+        known, known_total = [best], total
 
 
 def _sort_by_signature(sets: DataFrame, orderings: range) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Handing a group's totals back to its rows when one group may be huge."""
+"""Handing a value back to all rows of its group when one group may be huge.
+
+Rows are salted by their content, and a group's value is copied once for each salt that its rows use. The
+join on group and salt then spreads a huge group over many tasks, at no cost to the small groups.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,7 +11,12 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import named
 
-SALTS = 256
+SALTS = 1024
+
+
+def salt_of(rows: DataFrame) -> Column:
+    """Each row's salt. It depends on the content alone, so a task that is run again gives the same."""
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))
 
 
 def with_group_totals(
@@ -15,11 +24,10 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates over each group to its rows, like a window but without bringing the group together.
 
-    Rows are salted by their content, and a group's totals are copied once for each salt that it uses. A
-    huge group thus spreads over many tasks at no cost to the small ones. Rows with a null key get null
-    totals. With `keep`, a condition on the totals, only the rows of the groups that meet it are returned.
+    Rows with a null key get null totals. With `keep`, a condition on the totals, only the rows of the
+    groups that meet it are returned.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", salt_of(rows))
     groups = salted.groupBy(*keys).agg(*named(totals), F.collect_set("_salt").alias("_salt"))
     if keep is not None:
         groups = groups.where(keep)

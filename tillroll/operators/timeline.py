@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import interval, time_slice
 from tillroll.operators.frames import named, stack
+from tillroll.operators.skew import salt_of
 
 SLICE = timedelta(hours=1)
 
@@ -25,39 +26,53 @@ def least_since(
     With a value that starts with the event's time, this is an as-of join looking forward. A probe
     without a time, or without such an event, gets nulls.
     """
-    return _as_of(probes, events, key, probe_time, event_time, values, F.min, F.desc)
+    return _as_of(probes, events, key, probe_time, event_time, values, forward=True)
 
 
 def greatest_until(
     probes: DataFrame, events: DataFrame, key: str, probe_time: str, event_time: str, values: Mapping[str, Column]
 ) -> DataFrame:
     """The mirror of `least_since`: the greatest of each value among the events at or before the probe."""
-    return _as_of(probes, events, key, probe_time, event_time, values, F.max, F.asc)
+    return _as_of(probes, events, key, probe_time, event_time, values, forward=False)
 
 
-def _as_of(probes, events, key, probe_time, event_time, values, best, toward_probe) -> DataFrame:
-    events = events.dropna(subset=[key, event_time]).select(key, F.col(event_time).alias("_time"), *named(values))
-    probing = probes.withColumns({"_time": F.col(probe_time), "_probe": F.lit(True)})
-    rows = stack([probing, events]).withColumn("_slice", time_slice(F.col("_time"), SLICE))
-
-    def best_so_far(window) -> dict[str, Column]:
-        return {name: best(name).over(window) for name in values}
-
+def _as_of(
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    probe_time: str,
+    event_time: str,
+    values: Mapping[str, Column],
+    forward: bool,
+) -> DataFrame:
+    """Work out the answer once per key, instant and salt, then hand it to the probes."""
+    best, better, toward_probe = (F.min, F.least, F.desc) if forward else (F.max, F.greatest, F.asc)
+    bests, asked = [best(name).alias(name) for name in values], F.col("_salt").isNotNull()
+    asking = probes.withColumns({"_time": F.col(probe_time), "_salt": salt_of(probes)})
+    happening = events.select(key, F.col(event_time).alias("_time"), *named(values))
+    instants = (
+        stack([asking.select(key, "_time", "_salt"), happening])
+        .where(F.col(key).isNotNull() & F.col("_time").isNotNull())
+        .groupBy(key, "_time", "_salt")
+        .agg(*bests)
+        .withColumn("_slice", F.zeroifnull(time_slice(F.col("_time"), SLICE)))
+    )
     slices_passed = Window.partitionBy(key).orderBy(toward_probe("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        rows.where(F.col("_time").isNotNull())
-        .groupBy(key, "_slice")
-        .agg(F.max("_probe").alias("_wanted"), *(best(name).alias(name) for name in values))
-        .withColumns(best_so_far(slices_passed))
-        .where("_wanted")
+        instants.groupBy(key, "_slice")
+        .agg(F.bool_or(asked).alias("_asked"), *bests)
+        .withColumn("_carried", F.struct(*(best(name).over(slices_passed).alias(name) for name in values)))
+        .where("_asked")
+        .select(key, "_slice", "_carried")
     )
-    rows_passed = (
-        Window.partitionBy(key, "_slice")
-        .orderBy(F.col("_time").isNotNull(), toward_probe("_time"), F.asc_nulls_first("_probe"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_slice = Window.partitionBy(key, "_slice").orderBy(toward_probe("_time"))
+    answers = (
+        instants.withColumns({name: best(name).over(in_slice) for name in values})
+        .where(asked)
+        .join(carried_in, [key, "_slice"])
+        .select(key, "_time", "_salt", *(better(name, F.col("_carried")[name]).alias(name) for name in values))
     )
-    answered = stack([rows, carried_in]).withColumns(best_so_far(rows_passed))
-    return answered.where("_probe").select(*probes.columns, *values)
+    return asking.join(answers, [key, "_time", "_salt"], "left").select(*probes.columns, *values)
 
 
 def consecutive_pairs(rows: DataFrame, keys: Sequence[str], time: str, tie_break: str, value: str) -> DataFrame:

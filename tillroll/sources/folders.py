@@ -6,7 +6,7 @@ Intermediate tables are written under `spark.checkpoint.dir`, where they outlive
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -59,13 +59,11 @@ class LoopState:
         self._folder = new_folder(spark, label)
         self._steps = 0
 
-    def save(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-        """Write the next step, measuring it on the way, and remove the step that this object wrote before it."""
-        observation = Observation()
-        measured = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-        saved = _write_and_read(measured, f"{self._folder}/step-{self._steps}")
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write the next step and return it, removing the step that this object wrote before it."""
+        saved = _write_and_read(rows, f"{self._folder}/step-{self._steps}")
         if self._steps:
             storage, previous = _locate(self._spark, f"{self._folder}/step-{self._steps - 1}")
             storage.delete(previous, True)
         self._steps += 1
-        return saved, observation.get
+        return saved

@@ -22,7 +22,7 @@ class Sources:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Tables stored as `<folder>/<table>.parquet`, each a file or a folder of files."""
-        return cls(lambda table: spark.read.parquet(f"{folder}/{table}.parquet"))
+        return cls(lambda table: _read_parquet(spark, f"{folder}/{table}.parquet"))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> Sources:
@@ -47,6 +47,15 @@ class Sources:
         return Sources(rewind)
 
 
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.parquet(path)
+    if spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled").lower() == "true":
+        return rows
+    # This session would take the files' local times for instants.
+    columns = (f"`{name}` {'timestamp_ntz' if kind == 'timestamp' else kind}" for name, kind in rows.dtypes)
+    return spark.read.schema(", ".join(columns)).parquet(path)
+
+
 # What every job reads from: a folder of Parquet tables, or tables opened some other way.
 Source = str | Sources
 

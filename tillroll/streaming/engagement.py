@@ -9,11 +9,12 @@ from tillroll.features.counters import total_increments
 from tillroll.features.engagement import engagement_increments
 from tillroll.features.offers import eligible_unlocks, funnel_columns
 from tillroll.features.scans import keep_scans
-from tillroll.functions.dates import day_of, interval
+from tillroll.functions.dates import interval, time_slice
 from tillroll.operators.frames import named, stack
 from tillroll.operators.timeline import greatest_until
 from tillroll.rules import CUSTOMER, CUTOFF, TODAY
 from tillroll.sources.batch_tables import BatchLog
+from tillroll.sources.folders import LoopState
 from tillroll.sources.tables import Sources
 from tillroll.streaming.live_table import LiveTable, for_each_batch, keyed_table, live_aggregate
 
@@ -21,7 +22,7 @@ from tillroll.streaming.live_table import LiveTable, for_each_batch, keyed_table
 COUPON_EVENT_SCHEMA = "event string, id bigint, customer_id bigint, coupon_id bigint, created_at timestamp_ntz"
 
 # How long after a click a purchase is credited to it.
-CONVERSION_WINDOW = timedelta(days=1)
+CONVERSION_WINDOW = timedelta(hours=24)
 
 
 def live_engagement_counters(
@@ -73,24 +74,24 @@ def live_click_conversions(
     """Each accepted scan with the customer's last notification click in the day before it, if there is one.
 
     A stream-to-stream join would pair every purchase with every click of that day. Here both go to a log,
-    and each batch repeats an as-of join over just the customer days that it touches.
+    and each batch runs an as-of join for its own purchases and for the stored ones that its clicks can reach.
     """
     table = keyed_table(scans.sparkSession, target, ["scanId"])
     log = BatchLog(scans.sparkSession, f"{target}/purchases_and_clicks")
-    day, is_click, reach = F.col("day"), F.col("scanId").isNull(), CONVERSION_WINDOW.days
+    working = LoopState(scans.sparkSession, "conversion-candidates")
+    time, is_click = F.col("createdAt"), F.col("scanId").isNull()
 
     def apply(arrived: DataFrame, batch: int) -> None:
         log.append(arrived, batch)
-        recent = log.read().where(day >= arrived.agg(F.min(day) - reach).scalar())
-
-        def near_arrivals(rows: DataFrame, days_before: int) -> DataFrame:
-            days = F.sequence(day - days_before, day + F.when(is_click, reach).otherwise(0))
-            touched = arrived.select(CUSTOMER, F.explode(days).alias("day")).distinct()
-            return rows.join(touched, [CUSTOMER, "day"], "left_semi")
-
-        purchases, clicks = near_arrivals(recent.where(~is_click), 0), near_arrivals(recent.where(is_click), reach)
-        matched = greatest_until(purchases, clicks, CUSTOMER, "createdAt", "createdAt", {"clickAt": F.col("createdAt")})
-        converted = matched.where(F.col("createdAt") - F.col("clickAt") <= interval(CONVERSION_WINDOW))
+        recent = F.col("slice") >= F.lit(arrived.agg(F.min("slice") - 1).first()[0])
+        clicks = log.read().where(is_click & recent)
+        purchases = _soon_after(arrived.where(~is_click), clicks)
+        if log.last_batch(before=batch) is not None:
+            stored = log.read(before=batch).where(~is_click & recent)
+            purchases = stack([_soon_after(stored, arrived.where(is_click)), purchases])
+        candidates = working.save(purchases)
+        matched = greatest_until(candidates, clicks, CUSTOMER, "createdAt", "createdAt", {"clickAt": time})
+        converted = matched.where(time - F.col("clickAt") <= interval(CONVERSION_WINDOW))
         table.upsert(converted.select("scanId", CUSTOMER, "createdAt", "clickAt", "amount"), batch)
 
     accepted = keep_scans(scans, tables["retailers"], cutoff).where("accepted")
@@ -100,5 +101,18 @@ def live_click_conversions(
             accepted.select(F.col("id").alias("scanId"), CUSTOMER, "createdAt", "amount"),
             clicked.toDF(CUSTOMER, "createdAt"),
         ]
-    ).withColumn("day", F.unix_date(day_of(F.col("createdAt"))))
+    ).withColumn("slice", time_slice(time, CONVERSION_WINDOW))
     return LiveTable([for_each_batch(arrivals, target, apply)], table.read)
+
+
+def _soon_after(purchases: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The purchases that follow one of their customer's `clicks` within the same slice of time or the next."""
+    reach = (
+        clicks.groupBy(CUSTOMER, "slice")
+        .agg(F.min("createdAt").alias("firstClick"))
+        .select(F.col(CUSTOMER).alias("clicker"), "firstClick", "slice")
+        .withColumn("reached", F.explode(F.array("slice", F.col("slice") + 1)))
+        .drop("slice")
+    )
+    same_slice = (F.col(CUSTOMER) == F.col("clicker")) & (F.col("slice") == F.col("reached"))
+    return purchases.join(reach, same_slice & (F.col("createdAt") >= F.col("firstClick")), "left_semi")
