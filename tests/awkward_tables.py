@@ -23,7 +23,10 @@ TIMES = [
         *("03:30:00", "04:30:00.000002", "12:00:00.25", "22:00:00", "23:30:00", "23:59:59.999999"),
     )
 ]
-AMOUNTS = ["10", "10", "25.5", "99.99", "0.1", "0.2", "1200", "0", "-5.", ".5", "+7", " 12 ", "1.25e3", "1E-2", "0.0001"]
+AMOUNTS = [
+    *("10", "10", "25.5", "99.99", "0.1", "0.2", "1200", "0"),
+    *("-5.", ".5", "+7", " 12 ", "1.25e3", "1E-2", "0.0001"),
+]
 BAD_AMOUNTS = [None, "", " ", "1,250", "45f", "2d", "NaN", "Infinity", "1e999", "0x1p3", "7\n", "\t7", "٣", ".", "1e"]
 BAD_RETAILERS = [None, "", " ", "99999998", "099999999", "12.0", "undefined", "777", "3\n", "9" * 20, "٣", "+", "1_0"]
 CATEGORY_LISTS = [

@@ -1,8 +1,10 @@
 """Building source tables for a test, and comparing results."""
 
 import math
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -115,6 +117,20 @@ def settings(spark, changes):
             spark.conf.set(name, value)
 
 
+def plan_of(rows):
+    """The physical plan of a DataFrame, as text."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}), redirect_stdout(StringIO()) as out:
+        rows.explain()
+    return out.getvalue()
+
+
+def assert_distributed(rows):
+    """No cross join, no row-wise Python, and nothing but partial totals sent to a single task."""
+    plan = plan_of(rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Exchange SinglePartition.*\n(?!.*Aggregate)", plan)
+
+
 def frame(spark, rows, schema):
     """A DataFrame of tuples, passed through Arrow so that local times stay as they are."""
     names, kinds = zip(*(column.split() for column in schema.split(", ")))

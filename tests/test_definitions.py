@@ -2,14 +2,16 @@
 
 import pytest
 
-from tests.support import assert_matches_definition, settings
+from tests.support import assert_distributed, assert_matches_definition, settings
 from tillroll.catalogue import ANALYSES, AUDITS, ESTIMATES, FEATURE_REPORTS, MODELS
 from tillroll.features.activity import activity_features
 
 
 @pytest.mark.parametrize("report", [*FEATURE_REPORTS, *AUDITS, *ANALYSES])
-def test_matches_its_definition(spark, any_source, report):
-    assert_matches_definition(report(spark, any_source), report.__name__, any_source)
+def test_is_distributed_and_matches_its_definition(spark, any_source, report):
+    rows = report(spark, any_source)
+    assert_distributed(rows)
+    assert_matches_definition(rows, report.__name__, any_source)
 
 
 @pytest.mark.parametrize("report", [*ESTIMATES, *MODELS])

@@ -106,14 +106,17 @@ def test_lookalikes_are_true_and_nearly_the_best(spark, source):
     assert max(Counter(customer for customer, _, _ in found).values()) <= 5
     assert len({row[:2] for row in found}) == len(found)
     for one, other, similarity in found:
-        assert one != other and 0.25 <= similarity == len(stores[one] & stores[other]) / len(stores[one] | stores[other])
+        assert one != other
+        assert 0.25 <= similarity == len(stores[one] & stores[other]) / len(stores[one] | stores[other])
     assert sum(similarity for _, _, similarity in found) >= 0.95 * best_total
 
 
 def test_retailer_flow_rank(spark, source):
     edges = query(
         """SELECT origin, retailerId, count(*) FROM (
-               SELECT *, lag(retailerId) OVER (PARTITION BY customerId, createdAt::DATE ORDER BY createdAt, id) AS origin
+               SELECT retailerId,
+                      lag(retailerId) OVER (PARTITION BY customerId, createdAt::DATE ORDER BY createdAt, id)
+                          AS origin
                FROM store_purchases
            ) WHERE origin <> retailerId GROUP BY ALL""",
         source,

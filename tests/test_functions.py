@@ -89,9 +89,10 @@ def test_calendar_columns(check):
     new_year = [date(2021, 1, 1), "13:05:09", 2021, "January", "January-2021", 53, "Friday"]
     skipped_hour = [date(2022, 3, 13), "02:30:00.000250", 2022, "March", "March-2022", 10, "Sunday"]
     names = ["Date", "Time", "Year", "Month_Number", "Month_Year", "Week_Number", "Day_of_Week"]
+    cases = {"2021-01-01 13:05:09": new_year, "2022-03-13 02:30:00.00025": skipped_hour}
     check(
         lambda text: F.struct(*named(dates.calendar_columns(as_time(text)))),
-        {"2021-01-01 13:05:09": dict(zip(names, new_year)), "2022-03-13 02:30:00.00025": dict(zip(names, skipped_hour))},
+        {text: dict(zip(names, values)) for text, values in cases.items()},
     )
 
 

@@ -139,18 +139,20 @@ def test_traffic_forecast_reports_the_facts_exactly(spark, awkward):
     assert all(0 <= row[4] < math.inf for row in found)
 
 
-def test_segments_are_tight_and_repeatable(spark, realistic):
-    features = run_sql(definition("scan_features"), realistic).sort_by("customerId")
+@pytest.mark.parametrize("folder", ["sample", "large_sample", "awkward"])
+def test_segments_are_tight_and_repeatable(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    features = run_sql(definition("scan_features"), source).sort_by("customerId")
     points = on_log_scale([features[name].to_numpy() for name in SEGMENT_FEATURES]).T
     points = (points - points.mean(axis=0)) / points.std(axis=0)
-    found = rows_of(customer_segments(spark, realistic))
+    found = rows_of(customer_segments(spark, source))
     customers, segments = map(np.array, zip(*found))
     assert np.array_equal(customers, features["customerId"]) and set(segments) == set(range(6))
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(6)])
     assert np.mean(((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == segments) >= 0.95
     assert ((points - means[segments]) ** 2).sum() <= 0.3 * (points**2).sum()
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert rows_of(customer_segments(spark, realistic)) == found
+        assert rows_of(customer_segments(spark, source)) == found
 
 
 def test_equal_customers_share_a_segment(spark, tables):
@@ -187,7 +189,8 @@ def test_held_out_days_do_not_leak_into_predictions(spark, tables, model, column
 @pytest.mark.parametrize("model", MODELS)
 def test_a_single_customer_is_enough_to_run(spark, tables, model):
     scans = [scan(1, 1, "2022-01-01"), scan(2, 1, "2022-05-01", response=0), scan(3, 1, "2022-08-01", total="1e300")]
-    source = tables(retailers=[store(1)], customer_scans=scans, customer_users=[{"id": 1, "created_at": at("2021-01-01")}])
+    member = {"id": 1, "created_at": at("2021-01-01")}
+    source = tables(retailers=[store(1)], customer_scans=scans, customer_users=[member])
     for row in rows_of(model(spark, source)):
         assert all(math.isfinite(value) for value in row if isinstance(value, float))
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from itertools import combinations, pairwise
+from operator import ge, le
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +52,7 @@ def random_time(rng):
     return at("2022-03-12") + timedelta(minutes=20 * rng.randrange(200), microseconds=rng.choice([0, 0, -1, 1]))
 
 
-@pytest.mark.parametrize(
-    ("as_of", "best", "counts"),
-    [(least_since, min, lambda event, probe: event >= probe), (greatest_until, max, lambda event, probe: event <= probe)],
-)
+@pytest.mark.parametrize(("as_of", "best", "counts"), [(least_since, min, ge), (greatest_until, max, le)])
 def test_as_of_aggregates(spark, rng, as_of, best, counts):
     events = [(rng.choice([1, 1, 2, None]), random_time(rng), rng.choice([None, number])) for number in range(150)]
     events += [(1, None, -1), (1, None, 999)]
@@ -66,14 +64,17 @@ def test_as_of_aggregates(spark, rng, as_of, best, counts):
     )
 
     def answer(key, asked):
-        seen = [(time, x) for owner, time, x in events if key and asked and time and owner == key and counts(time, asked)]
+        own = [(time, x) for owner, time, x in events if key and time and owner == key]
+        seen = [(time, x) for time, x in own if asked and counts(time, asked)]
         return best((x for _, x in seen if x is not None), default=None), best((time for time, _ in seen), default=None)
 
     assert rows_of(found) == [(number, key, asked, *answer(key, asked)) for number, key, asked in probes]
 
 
-def test_consecutive_pairs_cross_the_slices(spark, rng):
-    rows = [(rng.choice([1, 1, 1, 2, 3]), random_time(rng), number) for number in range(300)] + [(4, at("2022-01-01"), 0)]
+def test_consecutive_pairs_cross_slices_and_blocks_of_ids(spark, rng):
+    ids = rng.sample(range(-200_000, 200_000), 401)
+    rows = [(rng.choice([1, 1, 1, 2, 3]), random_time(rng), number) for number in ids[:300]]
+    rows += [(1, at("2022-03-13 02:20"), number) for number in ids[300:400]] + [(4, at("2022-01-01"), ids[400])]
     pairs = consecutive_pairs(frame(spark, rows, "key int, time timestamp_ntz, id int"), ["key"], "time", "id", "id")
     assert rows_of(pairs) == sorted((a[0], a[2], b[2]) for a, b in pairwise(sorted(rows)) if a[0] == b[0])
 

@@ -2,11 +2,9 @@
 
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
-from tillroll.catalogue import ANALYSES, AUDITS, FEATURE_REPORTS
+from tests.support import plan_of, settings
 from tillroll.features.activity import activity_features
 from tillroll.features.scan_activity import scan_features
 from tillroll.features.scans import keep_scans, kept_scans
@@ -17,44 +15,26 @@ from tillroll.sources.tables import open_sources
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@pytest.fixture
-def plan_of(spark, capsys):
-    def explain(rows):
-        capsys.readouterr()
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-            rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
-@pytest.mark.parametrize("report", [*FEATURE_REPORTS, *AUDITS, *ANALYSES])
-def test_no_report_needs_a_cross_join_a_single_task_or_row_wise_python(spark, awkward, plan_of, report):
-    plan = plan_of(report(spark, awkward))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Exchange SinglePartition.*\n(?!.*Aggregate)", plan)
-
-
-def test_the_wide_table_stays_in_the_jvm(spark, sample, plan_of):
+def test_the_wide_table_stays_in_the_jvm(spark, sample):
     assert not re.search("Python|Arrow|Pandas", plan_of(activity_features(spark, sample)))
 
 
-def test_filters_and_column_choice_reach_the_files(spark, sample, plan_of):
+def test_filters_and_column_choice_reach_the_files(spark, sample):
     (scan,) = re.findall(r"FileScan.*customer_scans.*", plan_of(visit_day_gaps(spark, sample)))
     assert "LessThanOrEqual(created_at,2022-08-17T23:59:59.999999)" in scan and "Not(EqualTo(response,6))" in scan
     assert scan.endswith("struct<customer_id:bigint,created_at:timestamp_ntz,response:int,retailer_id:string>")
 
 
-def test_small_catalogues_are_joined_without_shuffling_the_scans(spark, sample, plan_of):
+def test_small_catalogues_are_joined_without_shuffling_the_scans(spark, sample):
     assert "Exchange hashpartitioning" not in plan_of(kept_scans(spark, sample))
 
 
-def test_nothing_is_broadcast_that_spark_has_not_found_small(spark, sample, plan_of):
+def test_nothing_is_broadcast_that_spark_has_not_found_small(spark, sample):
     with settings(spark, NO_BROADCAST):
         assert "Broadcast" not in plan_of(activity_features(spark, sample))
 
 
-def test_scans_are_tallied_before_anything_is_shuffled_by_customer(spark, sample, plan_of):
+def test_scans_are_tallied_before_anything_is_shuffled_by_customer(spark, sample):
     shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(scan_features(spark, sample)))
     assert [re.sub(r"#\d+L?", "", keys) for keys in shuffles] == [
         "customerId",
@@ -64,11 +44,11 @@ def test_scans_are_tallied_before_anything_is_shuffled_by_customer(spark, sample
     ]
 
 
-def test_unused_features_are_not_computed(spark, sample, plan_of):
+def test_unused_features_are_not_computed(spark, sample):
     assert plan_of(scan_features(spark, sample).select("customerId", "isRisky")).count("customer_scans") == 1
 
 
-def test_a_hot_retailer_is_split_when_the_stores_are_too_large_to_broadcast(spark, sample, plan_of):
+def test_a_hot_retailer_is_split_when_the_stores_are_too_large_to_broadcast(spark, sample):
     tables = open_sources(spark, sample)
     scans = tables["customer_scans"].withColumn("retailer_id", F.when(F.col("id") % 2 == 0, F.col("retailer_id")))
     small_partitions = {

@@ -18,7 +18,7 @@ from tillroll.plans.incremental import restate_daily_mall_totals, upsert_scan_ac
 from tillroll.plans.publish import publish_full_activity, publish_scan_activity
 from tillroll.quality.source_audits import source_faults
 from tillroll.sources.databases import Database
-from tillroll.sources.operational import STORED_TABLES
+from tillroll.sources.operational import STORED_TABLES, operational_sources
 from tillroll.sources.schemas import SchemaError
 from tillroll.sources.sinks import CatalogSink
 from tillroll.sources.strict import SourceFaultError
@@ -110,9 +110,25 @@ def test_publishing_between_databases(spark, awkward, new_database, tmp_path):
     assert_matches_definition(target.read(spark, "sourceFaults"), "source_faults", awkward)
 
 
+def test_database_columns_are_cast_and_missing_ones_stop_the_job(spark, new_database):
+    database = new_database()
+    scans = """SELECT 1 AS id, 2 AS customerId, '03/04/2022 10:00:00' AS createdAt, 1S AS response,
+                      12.50 AS billTotal, 7 AS retailerId, 3 AS MALLID"""
+    database.overwrite("customerScans", spark.sql(scans))
+    database.overwrite("categories", spark.range(1))
+    sources = operational_sources(spark, database)
+    assert rows_of(sources["customer_scans"]) == [(1, 2, at("2022-04-03 10:00"), 1, "12.50", "7", 3, None, None)]
+    with pytest.raises(SchemaError, match="categories: categoryName is missing"):
+        sources["categories"]
+
+
 def test_a_database_write_that_doubled_rows_is_repeated(spark, new_database, monkeypatch):
     overwrite, extra = Database.overwrite, [spark.range(0), spark.range(2)]
-    monkeypatch.setattr(Database, "overwrite", lambda self, table, rows: overwrite(self, table, rows.union(extra.pop())))
+
+    def overwrite_with_doubles(database, table, rows):
+        overwrite(database, table, rows.union(extra.pop()))
+
+    monkeypatch.setattr(Database, "overwrite", overwrite_with_doubles)
     assert rows_of(new_database().replace("numbers", spark.range(3))) == [(0,), (1,), (2,)]
 
 
@@ -141,7 +157,8 @@ def test_merges_write_only_changed_customers_and_can_be_repeated(spark, tables,
     source, target = tables(retailers=[store(1)], customer_scans=ARRIVALS), str(tmp_path)
 
     def merge(**dates):
-        return rows_of(upsert_scan_activity(spark, source, target, **dates).select("customerId", "scanCount", "changeType"))
+        table = upsert_scan_activity(spark, source, target, **dates)
+        return rows_of(table.select("customerId", "scanCount", "changeType"))
 
     merged = [(1, 1, "unchanged"), (2, 2, "updated"), (3, 1, "inserted"), (4, 1, "unchanged"), (5, 1, "inserted")]
     assert merge() == merged
@@ -170,7 +187,8 @@ def test_restating_touches_only_days_with_late_scans_and_can_be_repeated(spark,
 
 
 def test_month_ends():
-    assert month_ends(date(2023, 12, 31), date(2024, 3, 30)) == [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)]
+    ends = month_ends(date(2023, 12, 31), date(2024, 3, 30))
+    assert ends == [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)]
 
 
 def test_a_backfill_resumes_and_redoes_single_cutoffs(spark, awkward, tmp_path):

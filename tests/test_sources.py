@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
-from tillroll.sources.batch_tables import BatchLog, KeyedTable
+from tillroll.sources.batch_tables import BatchLog, KeyedTable, superseded_folders
 from tillroll.sources.folders import LoopState, new_folder
 from tillroll.sources.text_export import QUARANTINE_TABLE, load_scan_export
 
@@ -65,6 +65,7 @@ def test_a_keyed_table_follows_upserts_and_removals_across_new_bases(spark, tmp_
         assert batch == 0 or rows_of(table.read(before=batch)) == before
     assert [path.name.endswith("base") for path in sorted(tmp_path.iterdir())] == [True, False] * 3
     assert rows_of(KeyedTable(spark, str(tmp_path), ["key"]).read()) == [(1, 12)]
+    assert superseded_folders(spark, str(tmp_path)) == [str(path) for path in sorted(tmp_path.iterdir())[:4]]
 
 
 def test_a_batch_that_fails_stays_invisible(spark, tmp_path):

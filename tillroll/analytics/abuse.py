@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.features.activity import read_profiles
@@ -122,11 +122,11 @@ def scan_velocity(spark: SparkSession, source: Source, cutoff: date = CUTOFF) ->
     micros, own_hour = F.col("micros"), time_slice(F.col("createdAt"), timedelta(hours=1))
     hour = Window.partitionBy(CUSTOMER, "hour")
 
-    def scans_until(offset: int):
+    def scans_until(offset: int) -> Column:
         return F.zeroifnull(F.sum("scans").over(hour.orderBy(micros).rangeBetween(Window.unboundedPreceding, offset)))
 
     load = F.when(F.col("hour") == own_hour, scans_until(0) - scans_until(-MICROS_PER_HOUR))
-    moment = F.struct(F.col("load").alias("peakScans"), (-micros).alias("earliness"), F.col("createdAt").alias("peakAt"))
+    moment = F.struct(*named({"peakScans": F.col("load"), "earliness": -micros, "peakAt": F.col("createdAt")}))
     age_at_peak = -F.col("peak.earliness") - micros
     return (
         read_kept(open_sources(spark, source), cutoff)

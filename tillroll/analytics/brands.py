@@ -62,7 +62,9 @@ def frequent_brand_sets(spark: SparkSession, source: Source, cutoff: date = CUTO
     baskets = brand_baskets(open_sources(spark, source), cutoff)
     needed = max(MIN_SHARED_CUSTOMERS, math.ceil(baskets.count() * MIN_BUNDLE_SHARE))
     return frequent_sets(baskets, needed).select(
-        F.array_join("items", "|").alias("brands"), F.size("items").alias("setSize"), F.col("baskets").alias("customers")
+        F.array_join("items", "|").alias("brands"),
+        F.size("items").alias("setSize"),
+        F.col("baskets").alias("customers"),
     )
 
 

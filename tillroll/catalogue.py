@@ -2,7 +2,17 @@
 
 from tillroll.analytics import abuse, brands, customers, estimates, ledgers, lifecycle, malls
 from tillroll.analytics import offers as offer_reports
-from tillroll.features import activity, devices, engagement, offers, preferences, retailers, scan_activity, scans, visits
+from tillroll.features import (
+    activity,
+    devices,
+    engagement,
+    offers,
+    preferences,
+    retailers,
+    scan_activity,
+    scans,
+    visits,
+)
 from tillroll.models import anomalies, disputes, outlook, recommendations, segments, traffic, uplift
 from tillroll.plans import history
 from tillroll.quality import source_audits, table_audits

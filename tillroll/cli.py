@@ -56,7 +56,9 @@ _OPTIONS = {
 logger = logging.getLogger(__name__)
 
 
-def publish_database(spark: SparkSession, config: str, cutoff: date, today: date, strict: bool, full: bool) -> DataFrame:
+def publish_database(
+    spark: SparkSession, config: str, cutoff: date, today: date, strict: bool, full: bool
+) -> DataFrame:
     """Read the operational database and replace the activity table in a second database."""
     return publish.publish_from_database(spark, *read_database_config(config), cutoff, today, strict, full)
 
@@ -108,7 +110,7 @@ COMMANDS = {
 def _call(function: Callable, *arguments, **options):
     """Call `function` with those of the options that are set and that it takes."""
     taken = inspect.signature(function).parameters
-    return function(*arguments, **{name: value for name, value in options.items() if name in taken and value is not None})
+    return function(*arguments, **{name: options[name] for name in taken if options.get(name) is not None})
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -36,7 +36,7 @@ def describe_customers(days: DataFrame, *origins: date) -> DataFrame:
             F.max(F.when(past, age)).alias("daysKnown"),
             F.count_if(past).alias("visits"),
             F.count_if(recent).alias("recentVisits"),
-            F.sum(F.when(past, F.exp(-age / horizon))).alias("fadedVisits"),
+            F.round(F.sum(F.when(past, F.exp(-age / horizon))), 6).alias("fadedVisits"),
             F.sum(F.when(past, F.col("scans"))).alias("scans"),
             F.sum(F.when(past, F.col("acceptedScans"))).alias("acceptedScans"),
             money_sum(F.when(past, F.col("spend"))).alias("spend"),

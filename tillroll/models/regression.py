@@ -15,6 +15,9 @@ _RIDGE = 0.01
 # With fewer examples than this per input, a constant predicts better than a fit.
 _EXAMPLES_PER_INPUT = 3
 
+# The last bits of a fit depend on the order in which tasks finish. Without them, a rerun gives the same model.
+_DECIMALS = 8
+
 
 def fit_probability(examples: DataFrame, inputs: Sequence[Column], outcome: Column) -> Column:
     """The learned probability of the condition `outcome`, as an expression over the non-null `inputs`.
@@ -31,7 +34,9 @@ def fit_value(examples: DataFrame, inputs: Sequence[Column], outcome: Column) ->
     return F.lit(mean) if score is None else score
 
 
-def _fit(examples: DataFrame, inputs: Sequence[Column], outcome: Column, family: str) -> tuple[Column | None, int, float]:
+def _fit(
+    examples: DataFrame, inputs: Sequence[Column], outcome: Column, family: str
+) -> tuple[Column | None, int, float]:
     """The linear score, or None if nothing can be learned, with the number of examples and their mean outcome."""
     inputs = [value.cast("double") for value in inputs]
     vector = array_to_vector(F.array(*inputs))
@@ -41,6 +46,7 @@ def _fit(examples: DataFrame, inputs: Sequence[Column], outcome: Column, family:
         if not varies or count < _EXAMPLES_PER_INPUT * len(inputs):
             return None, count, mean or 0.0
         model = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(training)
-        return weighted_sum(inputs, model.coefficients) + model.intercept, count, mean
+        weights = model.coefficients.toArray().round(_DECIMALS)
+        return weighted_sum(inputs, weights) + round(model.intercept, _DECIMALS), count, mean
     finally:
         training.unpersist()

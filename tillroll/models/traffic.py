@@ -50,7 +50,7 @@ def mall_traffic_forecast(spark: SparkSession, source: Source, cutoff: date = CU
         .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .join(weekdays, ["mallId", "weekday"], "left")
         .fillna(0, ["onWeekday", "naiveScans"])
-        .withColumn("predictedScans", F.zeroifnull(F.col("level") * share))
+        .withColumn("predictedScans", F.zeroifnull(F.round(F.col("level") * share, 4)))
         .withColumn("age", F.explode(F.sequence(F.col("weekday") - 7, F.lit(-FORECAST_DAYS), F.lit(-7))))
         .join(daily, ["mallId", "age"], "left")
         .select(

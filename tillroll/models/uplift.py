@@ -22,7 +22,7 @@ PROPENSITY_BANDS = 10
 
 
 def _study_members(tables: Sources, cutoff: date) -> DataFrame:
-    """Everyone who was a member when the last 90 days began: their earlier habits, and their coupons and spend since."""
+    """Everyone who was a member when the last 90 days began: their habits before, their coupons and spend since."""
     origin = cutoff - HORIZON
     redeemed = F.col("redeemedAt")
     coupons = (

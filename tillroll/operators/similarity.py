@@ -6,7 +6,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import stack
@@ -46,7 +46,7 @@ def similar_sets(
 def _sort_by_signature(sets: DataFrame, orderings: range) -> DataFrame:
     """The sets once per ordering, each time sorted by another MinHash signature."""
 
-    def min_hash(position: int):
+    def min_hash(position: int) -> Column:
         return F.array_min(F.transform("items", lambda item: F.hash("ordering", F.lit(position), item)))
 
     signature = {f"hash{position}": min_hash(position) for position in range(_SIGNATURE_LENGTH)}

@@ -16,6 +16,7 @@ from tillroll.operators.frames import named, stack
 from tillroll.operators.skew import salt_of
 
 SLICE = timedelta(hours=1)
+_ID_BLOCK_BITS = 16
 
 
 def least_since(
@@ -78,26 +79,19 @@ def _as_of(
 def consecutive_pairs(rows: DataFrame, keys: Sequence[str], time: str, tie_break: str, value: str) -> DataFrame:
     """One row for each two neighbours on a timeline: the keys, and their values as `origin` and `destination`.
 
-    Times and values must not be null.
+    Times and values must not be null, and `tie_break` is a unique integer. Neighbours are linked within ever
+    wider stretches: a block of ids at one instant, a slice, and the whole timeline. Only the first and last row
+    of a stretch take part in the next, so not even a flood of copies in one second meets in one task.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, tie_break)
-    placed = rows.withColumn("_slice", time_slice(F.col(time), SLICE)).select(
-        *keys,
-        "_slice",
-        F.lag(value).over(in_slice).alias("origin"),
-        F.col(value).alias("destination"),
-        F.lag(time).over(in_slice).isNull().alias("_first"),
-        F.lead(time).over(in_slice).isNull().alias("_last"),
-    )
-    # Only the rows at the ends of the slices meet. The others stay with their slice, their origin already known.
-    first, inner_slice = F.col("_first"), F.when(~F.col("_first") & ~F.col("_last"), F.col("_slice"))
-    along_slices = Window.partitionBy(*keys, "_inner").orderBy("_slice", "_last")
-    return (
-        placed.withColumn("_inner", inner_slice)
-        .withColumn("origin", F.when(first, F.lag("destination").over(along_slices)).otherwise(F.col("origin")))
-        .where(F.col("origin").isNotNull())
-        .select(*keys, "origin", "destination")
-    )
+    origin, last, tie = F.col("origin"), F.col("_last"), F.col(tie_break)
+    stretches = ([time, F.shiftright(tie, _ID_BLOCK_BITS)], [time_slice(F.col(time), SLICE)], [])
+    pairs = rows.select(*keys, time, tie, *named({"origin": None, "destination": F.col(value), "_last": True}))
+    for stretch in stretches:
+        alone_if_linked = F.when(origin.isNotNull() & ~last, tie)
+        in_order = Window.partitionBy(*keys, *stretch, alone_if_linked).orderBy(time, tie)
+        before, after = F.lag("destination").over(in_order), F.lead("destination").over(in_order)
+        pairs = pairs.withColumns({"origin": F.coalesce(origin, before), "_last": last & after.isNull()})
+    return pairs.where(origin.isNotNull()).select(*keys, "origin", "destination")
 
 
 def number_sessions(spans: DataFrame, key: str, start: str, end: str, gap: timedelta) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +76,9 @@ def backfill_monthly_snapshots(
             snapshot(cutoff).write.parquet(f"{target}/cutoff={cutoff}", mode="overwrite")
 
         with ThreadPoolExecutor(_SNAPSHOTS_AT_ONCE) as pool:
-            list(pool.map(write, missing))
+            writes = [pool.submit(inheritable_thread_target(spark)(write), cutoff) for cutoff in missing]
+        for finished_write in writes:
+            finished_write.result()
     partitions = (f"{target}/{folder}" for folder in finished_folders(spark, target))
     history = spark.read.option("basePath", target).parquet(*partitions)
     return history.select(F.col("cutoff").cast("date"), CUSTOMER, *SCAN_FEATURES)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.features.activity import activity_features, feature_families, numeric_features, read_profiles
@@ -38,7 +38,7 @@ def profile_columns(table: DataFrame, columns: list[str]) -> DataFrame:
     counts = materialise(cells.groupBy("feature", "value").agg(F.count("*").alias("copies")), "value-counts")
     value, copies = F.col("value"), F.col("copies")
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, copies).otherwise(0))
 
     every_column = literal_rows(table.sparkSession, ({"feature": name, "copies": 0} for name in columns))
@@ -58,7 +58,9 @@ def profile_columns(table: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def feature_column_profile(spark: SparkSession, source: Source, cutoff: date = CUTOFF, today: date = TODAY) -> DataFrame:
+def feature_column_profile(
+    spark: SparkSession, source: Source, cutoff: date = CUTOFF, today: date = TODAY
+) -> DataFrame:
     """A profile of every numeric feature of the wide table, to check before others rely on it."""
     wide = activity_features(spark, source, cutoff, today)
     return profile_columns(wide, numeric_features(wide))

@@ -5,7 +5,7 @@ midway is invisible, and writing the same number again replaces it, so increment
 replayed without loss or doubles. A batch costs what it changes, not the size of the table.
 
 To keep reads short, a batch is now and then written as a new *base* that holds the whole table. Older
-folders are no longer read from then on, and the storage's retention rule may expire them.
+folders are no longer read from then on; `superseded_folders` lists them for housekeeping.
 """
 
 from collections.abc import Callable, Sequence
@@ -59,8 +59,7 @@ class BatchLog:
     def _folders(self, before: int | None = None) -> list[str]:
         """The finished folders from the latest base on."""
         names = [name for name in finished_folders(self._spark, self._path) if before is None or _number(name) < before]
-        base = max((index for index, name in enumerate(names) if name.endswith("-base")), default=0)
-        return names[base:]
+        return names[_latest_base(names) :]
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -73,6 +72,16 @@ def _number(folder: str) -> int:
     return int(folder.partition("-")[0])
 
 
+def _latest_base(folders: Sequence[str]) -> int:
+    return max((index for index, name in enumerate(folders) if name.endswith("-base")), default=0)
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the table at `path` that neither a reader nor a replay of the latest batch needs any more."""
+    earlier = finished_folders(spark, path)[:-1]
+    return [f"{path}/{name}" for name in earlier[: _latest_base(earlier)]]
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts. The row of the latest batch is the current one."""
 

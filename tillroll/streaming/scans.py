@@ -33,7 +33,7 @@ TRIP_GAP = timedelta(hours=2)
 
 
 def live_kept_scans(scans: DataFrame, tables: Sources, target: str, cutoff: date = CUTOFF) -> LiveTable:
-    """Append each kept scan once to `<target>/table`, by month, and each other with its fate to `<target>/quarantine`."""
+    """Append kept scans to `<target>/table`, by month, and the others with their fate to `<target>/quarantine`."""
     kept = with_category(keep_scans(scans, tables["retailers"], cutoff), tables["categories"])
     kept = kept.select(*KEPT_COLUMNS, month_label(F.col("createdAt")).alias("scanMonth"))
     dropped = with_fate(scans, tables["retailers"], cutoff).where(~F.col("fate").isin(*KEPT_FATES))
@@ -95,7 +95,7 @@ def live_mall_hours(scans: DataFrame, tables: Sources, target: str, cutoff: date
 
 
 def live_first_claims(scans: DataFrame, tables: Sources, target: str, cutoff: date = CUTOFF) -> LiveTable:
-    """A register of who claimed each bill first and how often it was claimed. An earlier scan that is late takes over."""
+    """Who claimed each bill first, and how often it was claimed. An earlier scan that arrives late takes over."""
     register = (
         bill_claims(keep_scans(scans, tables["retailers"], cutoff))
         .groupBy(*BILL)
