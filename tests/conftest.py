@@ -9,7 +9,7 @@ from tillroll.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A local session that retries a failed task, in a zone with daylight saving so that any dependence on it shows."""
     settings = {
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-Xmn384m -XX:+UseParallelGC -XX:ReservedCodeCacheSize=400m",
@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tillroll-tests", "local[*]", settings)
+    session = build_session("tillroll-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -108,11 +108,12 @@ def test_roots_of_deep_trees_and_none_for_circles(spark, rng):
     assert found == [(node, parents.get(node), *trace(node)) for node in sorted({*parents, *parents.values()})]
 
 
-@pytest.mark.parametrize("shape", ["single edge", "two-way edge", "tangle"])
+@pytest.mark.parametrize("shape", ["single edge", "two-way edge", "tangle", "funnel"])
 def test_page_rank_is_the_fixed_point(spark, rng, shape):
     tangle = {(rng.randrange(40), rng.randrange(50)): rng.randint(1, 9) for _ in range(90)}
-    edges = {"single edge": {(1, 2): 3}, "two-way edge": {(1, 2): 1, (2, 1): 5}, "tangle": tangle}[shape]
-    rows = [(*ends, weight) for ends, weight in edges.items()]
+    funnel = {(node, min(node - 1, 30)): 1 for node in range(1, 500)}
+    shapes = {"single edge": {(1, 2): 3}, "two-way edge": {(1, 2): 1, (2, 1): 5}, "tangle": tangle, "funnel": funnel}
+    rows = [(*ends, weight) for ends, weight in shapes[shape].items()]
     found = dict(rows_of(page_rank(frame(spark, rows, "origin bigint, destination bigint, weight bigint"))))
     assert found == pytest.approx(exact_page_rank(rows), abs=1e-9, rel=0)
 

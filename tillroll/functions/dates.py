@@ -20,7 +20,7 @@ def local_time(moment: date | datetime) -> Column:
 
 
 def through(time: Column, day: date) -> Column:
-    """Whether `time` is on or before `day`, as a plain bound that reaches the file or database scan."""
+    """Whether `time` is on or before `day`, as a plain bound that Spark can push to the source."""
     return time <= local_time(datetime.combine(day, datetime.max.time()))
 
 

@@ -108,11 +108,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     total, error = 0.0, float(nodes.count())
     while 2 * error > tolerance * (1 - damping) * total:
         walked = state.save(_walk(nodes, links, walks))
-        mix = _best_mix(_inner_products(walked, walks))
-        value = F.col("value") + weighted_sum(map(F.col, walks), mix)
-        residual = weighted_sum(map(F.col, walks), np.append(1, mix) - np.append(mix, 0))
-        nodes = walked.select("node", value.alias("value"), residual.alias(walks[0]))
-        total, error = nodes.agg(F.sum("value"), F.sum(F.abs(walks[0]))).first()
+        # Plain iteration is sure to shrink the error by this much, so it stands in when the mix does worse.
+        sure_error = error * damping**_WALKS_PER_STEP
+        for mix in (_best_mix(_inner_products(walked, walks)), np.ones(_WALKS_PER_STEP)):
+            value = F.col("value") + weighted_sum(map(F.col, walks), mix)
+            residual = weighted_sum(map(F.col, walks), np.append(1, mix) - np.append(mix, 0))
+            nodes = walked.select("node", value.alias("value"), residual.alias(walks[0]))
+            total, error = nodes.agg(F.sum("value"), F.sum(F.abs(walks[0]))).first()
+            if error <= sure_error:
+                break
     return nodes.select("node", F.try_divide("value", F.lit(total)).alias("score"))
 
 
@@ -149,7 +153,7 @@ def _best_mix(products: np.ndarray) -> np.ndarray:
     """The weights of the walks that leave the smallest residual, from their inner products.
 
     Weights of 1 are plain iteration, which leaves the last walk as residual. The least-squares problem
-    is solved as a correction to that, so the mix is never the worse of the two.
+    is solved as a correction to that, which keeps it stable when the walks are nearly parallel.
     """
     differences = np.eye(len(products))[:-1] - np.eye(len(products))[1:]
     normal = differences @ products @ differences.T

@@ -1,11 +1,8 @@
-"""Handing a value back to all rows of its group when one group may be huge.
+"""Operators for groups that may hold a large share of all rows."""
 
-Rows are salted by their content, and a group's value is copied once for each salt that its rows use. The
-join on group and salt then spreads a huge group over many tasks, at no cost to the small groups.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +21,9 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates over each group to its rows, like a window but without bringing the group together.
 
+    Rows are salted, and a group's totals are copied once for each salt that its rows use. The join on group and
+    salt then spreads a huge group over many tasks, at no cost to the small groups.
+
     Rows with a null key get null totals. With `keep`, a condition on the totals, only the rows of the
     groups that meet it are returned.
     """
@@ -33,3 +33,17 @@ def with_group_totals(
         groups = groups.where(keep)
     copies = groups.withColumn("_salt", F.explode("_salt"))
     return salted.join(copies, [*keys, "_salt"], "left" if keep is None else "inner").select(*rows.columns, *totals)
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each batch of rows that a task reads, without a shuffle.
+
+    A streaming `dropDuplicates` combines nothing before it shuffles, so on its own it would send every copy of
+    a row to one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)

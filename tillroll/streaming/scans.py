@@ -19,9 +19,10 @@ from tillroll.features.scans import (
     with_fate,
 )
 from tillroll.features.visits import merge_visit_days, tally_visit_days
-from tillroll.functions.dates import hour_start, interval, month_label, time_slice
+from tillroll.functions.dates import day_of, hour_start, interval, month_label, time_slice
 from tillroll.functions.numbers import money_sum
 from tillroll.operators.frames import stack
+from tillroll.operators.skew import thin_copies
 from tillroll.operators.timeline import number_sessions
 from tillroll.rules import CUSTOMER, CUTOFF, REJECTED
 from tillroll.sources.batch_tables import BatchLog
@@ -82,7 +83,7 @@ def live_mall_hours(scans: DataFrame, tables: Sources, target: str, cutoff: date
     kept = kept.withColumn("hourStart", hour_start(F.col("createdAt")))
     bills = kept.select(*hour, "response", accepted_amount().alias("amount"))
     totals = (
-        stack([bills, kept.select(*hour, CUSTOMER).dropDuplicates()])
+        stack([bills, thin_copies(kept.select(*hour, CUSTOMER)).dropDuplicates()])
         .groupBy(*hour)
         .agg(
             F.count("response").alias("scans"),
@@ -124,17 +125,18 @@ def live_shopping_trips(scans: DataFrame, tables: Sources, target: str, cutoff:
         )
 
         def within_reach(trips: DataFrame) -> DataFrame:
-            earliest = arrived.agg(F.min("createdAt") - interval(TRIP_GAP)).scalar()
+            first_day = arrived.agg(day_of(F.min("createdAt") - interval(TRIP_GAP))).first()[0]
             customers = arrived.select(CUSTOMER).distinct()
-            return trips.where(F.col("tripEnd") >= earliest).join(customers, CUSTOMER, "left_semi")
+            return trips.where(F.col("endDate") >= first_day).join(customers, CUSTOMER, "left_semi")
 
         if table.last_batch(before=batch) is not None:
             spans = stack([table.read(batch, within_reach).withColumn("stored", F.lit(True)), spans])
-        table.upsert(_trip_changes(spans), batch, removed="merged")
+        # Spark skips Parquet row groups by dates but not by local times, so old trips are told by `endDate`.
+        table.upsert(_trip_changes(spans).withColumn("endDate", day_of(F.col("tripEnd"))), batch, removed="merged")
 
     kept = keep_scans(scans, tables["retailers"], cutoff)
     bills = kept.select(CUSTOMER, "createdAt", accepted_amount().alias("amount"))
-    return LiveTable([for_each_batch(bills, target, apply)], table.read)
+    return LiveTable([for_each_batch(bills, target, apply)], lambda: table.read().drop("endDate"))
 
 
 def _trip_changes(spans: DataFrame) -> DataFrame:
