@@ -9,7 +9,7 @@ from tillroll.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session that retries a failed task, in a zone with daylight saving so that any dependence on it shows."""
+    """A local session that retries a failed task, in a zone whose daylight saving would show any use of it."""
     settings = {
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-Xmn384m -XX:+UseParallelGC -XX:ReservedCodeCacheSize=400m",

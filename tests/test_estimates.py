@@ -5,11 +5,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import exact_page_rank, query, rows_of
+from tests.support import exact_page_rank, query, rows_of, scan, store
 from tillroll.analytics import estimates
 from tillroll.analytics.brands import lookalike_customers
 from tillroll.analytics.malls import retailer_flow_rank
+from tillroll.sources.tables import Sources, open_sources
 
 
 @pytest.fixture(params=["large_sample", "awkward"])
@@ -66,6 +68,20 @@ def test_mall_overlap(spark, source):
         assert 0 <= shared <= either
 
 
+def test_sketches_stay_close_with_more_customers_than_they_can_hold(spark, tables):
+    stored = open_sources(spark, tables(retailers=[store(1)], customer_scans=[scan(1, 1, "2022-08-01")]))
+    number = F.col("number")
+    crowd = stored["customer_scans"].join(spark.range(1_000_000).toDF("number"))
+    crowd = crowd.withColumns({"id": number, "customer_id": number % 800_000, "mall_id": F.floor(number / 500_000)})
+    source = Sources(lambda table: crowd if table == "customer_scans" else stored[table])
+    ((_, _, either, shared),) = rows_of(estimates.approx_mall_overlap(spark, source))
+    assert is_near(either, 800_000, 0.03 * 800_000) and is_near(shared, 200_000, 0.03 * 800_000)
+    assert all(is_near(row[3], 500_000, 0.05 * 500_000) for row in rows_of(estimates.approx_mall_reach(spark, source)))
+    ((_, *active),) = rows_of(estimates.approx_rolling_active(spark, source))
+    assert all(is_near(count, 800_000, 0.05 * 800_000) for count in active)
+    assert rows_of(estimates.approx_heavy_hitters(spark, source)) == [("retailer", 1, 1_000_000)]
+
+
 def test_bill_quantiles(spark, source):
     bills = query(
         """SELECT retailerCategory, list(amount) FROM kept_scans

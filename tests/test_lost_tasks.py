@@ -23,7 +23,9 @@ def failing_once(rows):
     return rows.mapInArrow(read, rows.schema)
 
 
-@pytest.mark.parametrize("job", [source_faults, upsert_scan_activity, redemption_scan_attribution, linked_account_rings])
+@pytest.mark.parametrize(
+    "job", [source_faults, upsert_scan_activity, redemption_scan_attribution, linked_account_rings]
+)
 def test_retried_tasks_lose_and_double_nothing(spark, awkward, job):
     stored = open_sources(spark, awkward)
     flaky = Sources(lambda table: failing_once(stored[table]) if table == "customer_scans" else stored[table])

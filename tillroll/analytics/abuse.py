@@ -10,7 +10,7 @@ from tillroll.features.offers import is_used, read_unlocks
 from tillroll.features.retailers import list_stores
 from tillroll.features.scans import BILL, accepted_amount, at_real_stores, bill_claims, read_accepted, read_kept
 from tillroll.features.visits import risk_flag
-from tillroll.functions.dates import MICROS_PER_HOUR, epoch_micros, time_slice
+from tillroll.functions.dates import MICROS_PER_HOUR, epoch_micros, interval, time_slice
 from tillroll.functions.numbers import money_sum, rounded_rate
 from tillroll.functions.parsing import normalise_code
 from tillroll.operators.frames import named, stack
@@ -27,6 +27,8 @@ FENCE_RANGES = 3
 FENCE_MARGIN = 0.001
 MIN_STORE_BILLS = 10
 
+_VELOCITY_SLICE = timedelta(hours=6)
+
 
 def _risky_customers(kept: DataFrame) -> DataFrame:
     """The customers whose published risk flag is on, with the figures behind it."""
@@ -116,28 +118,30 @@ def duplicate_bill_claims(spark: SparkSession, source: Source, cutoff: date = CU
 def scan_velocity(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -> DataFrame:
     """Each customer's busiest 60 minutes of submissions and the malls they span, to expose bulk scanning.
 
-    Each clock hour is examined on its own, with a copy of the hour before it. The load at a scan is the
-    difference of two running sums, since a sliding frame would add up its whole hour again at every row.
+    Each few hours of a customer are examined on their own, with a copy of the 60 minutes before them. The load at
+    a scan is the difference of two running sums, since a sliding frame would add up its hour again at every row.
     """
-    micros, own_hour = F.col("micros"), time_slice(F.col("createdAt"), timedelta(hours=1))
-    hour = Window.partitionBy(CUSTOMER, "hour")
+    time, micros = F.col("createdAt"), F.col("micros")
+    own_slice, reached_slice = (time_slice(t, _VELOCITY_SLICE) for t in (time, time + interval(timedelta(hours=1))))
+    in_slice = Window.partitionBy(CUSTOMER, "slice")
 
     def scans_until(offset: int) -> Column:
-        return F.zeroifnull(F.sum("scans").over(hour.orderBy(micros).rangeBetween(Window.unboundedPreceding, offset)))
+        frame = in_slice.orderBy(micros).rangeBetween(Window.unboundedPreceding, offset)
+        return F.zeroifnull(F.sum("scans").over(frame))
 
-    load = F.when(F.col("hour") == own_hour, scans_until(0) - scans_until(-MICROS_PER_HOUR))
-    moment = F.struct(*named({"peakScans": F.col("load"), "earliness": -micros, "peakAt": F.col("createdAt")}))
+    load = F.when(F.col("slice") == F.col("ownSlice"), scans_until(0) - scans_until(-MICROS_PER_HOUR))
+    moment = F.struct(*named({"peakScans": F.col("load"), "earliness": -micros, "peakAt": time}))
     age_at_peak = -F.col("peak.earliness") - micros
     return (
         read_kept(open_sources(spark, source), cutoff)
-        .groupBy(CUSTOMER, "createdAt", "mallId")
+        .groupBy(CUSTOMER, time, "mallId")
         .agg(F.count("*").alias("scans"))
-        .withColumn("micros", epoch_micros(F.col("createdAt")))
-        .withColumn("hour", F.explode(F.array(own_hour, own_hour + 1)))
+        .withColumns({"micros": epoch_micros(time), "ownSlice": own_slice})
+        .withColumn("slice", F.explode(F.sequence("ownSlice", reached_slice)))
         .withColumn("load", load)
-        .withColumn("peak", F.max(moment).over(hour))
+        .withColumn("peak", F.max(moment).over(in_slice))
         .where(F.col("peak.peakScans").isNotNull() & age_at_peak.between(0, MICROS_PER_HOUR - 1))
-        .groupBy(CUSTOMER, "hour", "peak.peakScans", "peak.earliness", "peak.peakAt")
+        .groupBy(CUSTOMER, "slice", "peak.peakScans", "peak.earliness", "peak.peakAt")
         .agg(F.count_distinct("mallId").alias("peakMalls"))
         .groupBy(CUSTOMER)
         .agg(F.max(F.struct("peakScans", "earliness", "peakAt", "peakMalls")).alias("peak"))

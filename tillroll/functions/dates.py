@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 _EPOCH = date(1970, 1, 1)
 
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+_MONTHS = "January February March April May June July August September October November December".split()
+
 
 def local_time(moment: date | datetime) -> Column:
     """A literal local time; a date stands for its midnight."""
@@ -46,7 +49,7 @@ def months_apart(later: Column, earlier: Column) -> Column:
 
 def weekday_name(time: Column) -> Column:
     """The full English name of the day of the week."""
-    return F.date_format(day_of(time), "EEEE")
+    return F.get(F.lit(_WEEKDAYS), F.weekday(day_of(time)))
 
 
 def hour_start(time: Column) -> Column:
@@ -73,14 +76,15 @@ def time_slice(time: Column, width: timedelta) -> Column:
 def calendar_columns(time: Column) -> dict[str, Column]:
     """The seven published calendar columns. `Month_Number` is, despite its name, the month's name."""
     day = day_of(time)
+    month_name = F.get(F.lit(_MONTHS), F.month(day) - 1)
     fraction = F.pmod(epoch_micros(time), F.lit(1_000_000))
     clock = F.concat_ws(":", *(_padded(part(time), 2) for part in (F.hour, F.minute, F.second)))
     return {
         "Date": day,
         "Time": F.when(fraction == 0, clock).otherwise(F.concat(clock, F.lit("."), _padded(fraction, 6))),
         "Year": F.year(day),
-        "Month_Number": F.date_format(day, "MMMM"),
-        "Month_Year": F.date_format(day, "MMMM-y"),
+        "Month_Number": month_name,
+        "Month_Year": F.concat(month_name, F.lit("-"), F.year(day)),
         "Week_Number": F.weekofyear(day),
         "Day_of_Week": weekday_name(day),
     }

@@ -43,7 +43,17 @@ def load_scan_export(spark: SparkSession, export: str, target: Target = None) ->
     Values may hold line breaks, so Spark cannot split a file: a large export should come as many files.
     In a file whose lines end in CR LF, Spark reads that pair inside a value as LF.
     """
-    raw = _read_as_text(spark, export)
+    schema = ", ".join(f"{column} string" for column in (*EXPORT_COLUMNS, "malformed_row"))
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, columnNameOfCorruptRecord="malformed_row")
+    raw = reader.csv(export, schema).withColumn("file", F.col("_metadata.file_path"))
+    rows = materialise(_type_or_refuse(raw), "scan-export")
+    sink = open_sink(spark, target)
+    sink.replace(QUARANTINE_TABLE, rows.where(F.col("reason").isNotNull()).select("raw.*", "reason"))
+    return sink.replace(SCANS_TABLE, rows.where(F.col("reason").isNull()).select(*EXPORT_COLUMNS.values()))
+
+
+def _type_or_refuse(raw: DataFrame) -> DataFrame:
+    """Each row's typed columns and, if it is unreadable, the `reason` and its `raw` text."""
     typed = {
         "id": parse_integer(raw["id"]),
         "customer_id": parse_integer(raw["customer_id"]),
@@ -51,19 +61,15 @@ def load_scan_export(spark: SparkSession, export: str, target: Target = None) ->
         "response": parse_integer(raw["response"]).try_cast("int"),
         "mall_id": parse_integer(raw["mall_id"]),
     }
+    text = F.col("raw")
     reason = F.coalesce(
-        F.when(raw["malformed_row"].isNotNull(), "malformed_row"),
-        F.when(raw["id"].isNull(), "missing_id"),
-        *(F.when(raw[column].isNotNull() & value.isNull(), f"bad_{column}") for column, value in typed.items()),
+        F.when(text["malformed_row"].isNotNull(), "malformed_row"),
+        F.when(text["id"].isNull(), "missing_id"),
+        *(F.when(text[name].isNotNull() & F.col(EXPORT_COLUMNS[name]).isNull(), f"bad_{name}") for name in typed),
     )
-    sink = open_sink(spark, target)
-    sink.replace(QUARANTINE_TABLE, raw.withColumn("reason", reason).where(F.col("reason").isNotNull()))
     columns = (typed.get(column, raw[column]).alias(name) for column, name in EXPORT_COLUMNS.items())
-    return sink.replace(SCANS_TABLE, raw.where(reason.isNull()).select(*columns))
-
-
-def _read_as_text(spark: SparkSession, export: str) -> DataFrame:
-    """The export's fields as text, parsed once so that the table and its quarantine see the same rows."""
-    schema = ", ".join(f"{column} string" for column in (*EXPORT_COLUMNS, "malformed_row"))
-    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, columnNameOfCorruptRecord="malformed_row")
-    return materialise(reader.csv(export, schema).withColumn("file", F.col("_metadata.file_path")), "scan-export")
+    return (
+        raw.select(*columns, F.struct(*raw.columns).alias("raw"))
+        .withColumn("reason", reason)
+        .withColumn("raw", F.when(F.col("reason").isNotNull(), text))
+    )
