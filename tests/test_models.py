@@ -17,6 +17,7 @@ from tillroll.models.anomalies import behaviour_anomaly_scores
 from tillroll.models.disputes import dispute_outcome_scores
 from tillroll.models.outlook import churn_scores, spend_forecast
 from tillroll.models.recommendations import brand_recommendations
+from tillroll.models.scorecard import prediction_scorecard
 from tillroll.models.segments import SEGMENT_FEATURES, customer_segments
 from tillroll.models.traffic import mall_traffic_forecast
 from tillroll.models.uplift import coupon_uplift
@@ -161,6 +162,27 @@ def test_equal_customers_share_a_segment(spark, tables):
     assert found == [(number, number % 2) for number in range(20)]
 
 
+def test_the_scorecard_equals_the_same_measures_taken_locally(spark, awkward):
+    def columns(model):
+        return map(np.array, zip(*(row for row in rows_of(model(spark, awkward)) if None not in row)))
+
+    _, days_away, churned, churn = columns(churn_scores)
+    _, _, lost, loss = columns(dispute_outcome_scores)
+    _, previous, spent, forecast = map(on_log_scale, columns(spend_forecast))
+    _, _, scans, naive, expected = columns(mall_traffic_forecast)
+    assert dict(rows_of(prediction_scorecard(spark, awkward).select("predictor", "score"))) == pytest.approx(
+        {
+            "churnScore": area_under_roc(churn, churned),
+            "daysAway": area_under_roc(days_away, churned),
+            "lossScore": area_under_roc(loss, lost),
+            "predictedAmount": np.sqrt(np.mean((forecast - spent) ** 2)),
+            "previousAmount": np.sqrt(np.mean((previous - spent) ** 2)),
+            "predictedScans": np.abs(expected - scans).mean(),
+            "naiveScans": np.abs(naive - scans).mean(),
+        }
+    )
+
+
 def scramble(row):
     return {**row, "bill_total": "777", "retailer_id": "1", "mall_id": 2, "response": 1, "customer_id": 2}
 

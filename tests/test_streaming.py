@@ -14,6 +14,8 @@ from tillroll.sources.schemas import ddl
 from tillroll.sources.tables import open_sources, read_stream
 from tillroll.streaming import engagement, scans
 
+UNLOCK = {"event": "unlock", "id": 5, "customer_id": 9, "coupon_id": 1, "created_at": at("2022-07-01")}
+
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
@@ -112,13 +114,22 @@ def test_a_redemption_takes_its_unlock_out_of_the_expired(spark, tables, tmp_pat
     source = open_sources(spark, tables(coupons=[{"id": 1, "categorization": 1, "end_date": date(2022, 8, 1)}]))
     inbox = Inbox(spark, tmp_path / "inbox", engagement.COUPON_EVENT_SCHEMA)
     live = engagement.live_coupon_funnel(inbox.stream, source, str(tmp_path / "target"))
-    unlock = {"event": "unlock", "id": 5, "customer_id": 9, "coupon_id": 1, "created_at": at("2022-07-01")}
-    for event, funnel in [(unlock, (9, 1, None, 1)), ({"event": "redemption", "id": 5}, (9, 1, 1, None))]:
+    for event, funnel in [(UNLOCK, (9, 1, None, 1)), ({"event": "redemption", "id": 5}, (9, 1, 1, None))]:
         inbox.deliver(coupon_events(event))
         live.catch_up()
         assert rows_of(live.read()) == [funnel]
 
 
+def test_a_coupon_expires_as_days_pass_without_any_event(spark, tables, tmp_path):
+    source = open_sources(spark, tables(coupons=[{"id": 1, "categorization": 1, "end_date": date(2022, 9, 2)}]))
+    inbox = Inbox(spark, tmp_path / "inbox", engagement.COUPON_EVENT_SCHEMA)
+    inbox.deliver(coupon_events(UNLOCK))
+    for today, expired in [(date(2022, 9, 1), None), (date(2022, 9, 2), 1)]:
+        live = engagement.live_coupon_funnel(inbox.stream, source, str(tmp_path / "target"), today=today)
+        live.catch_up()
+        assert rows_of(live.read()) == [(9, 1, None, expired)]
+
+
 @pytest.fixture
 def feed_scans(spark, tables, tmp_path):
     """Starts a job on scans, and returns a function that delivers one batch and gives the table after it."""

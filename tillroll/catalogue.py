@@ -13,7 +13,7 @@ from tillroll.features import (
     scans,
     visits,
 )
-from tillroll.models import anomalies, disputes, outlook, recommendations, segments, traffic, uplift
+from tillroll.models import anomalies, disputes, outlook, recommendations, scorecard, segments, traffic, uplift
 from tillroll.plans import history
 from tillroll.quality import source_audits, table_audits
 
@@ -101,6 +101,7 @@ MODELS = (
     traffic.mall_traffic_forecast,
     uplift.coupon_uplift,
     anomalies.behaviour_anomaly_scores,
+    scorecard.prediction_scorecard,
 )
 
 REPORTS = {report.__name__: report for report in (*FEATURE_REPORTS, *AUDITS, *ANALYSES, *ESTIMATES, *MODELS)}

@@ -62,7 +62,10 @@ def risk_flag(lost_disputes: Column, scans: Column, visit_days: Column) -> Colum
 
 
 def summarise_visits(days: DataFrame) -> DataFrame:
-    """The scan features that follow from a customer's visit days: outcomes, cadence, spend and risk."""
+    """The scan features that follow from a customer's visit days: outcomes, cadence, spend and risk.
+
+    The median comes from the list of a customer's gaps, which has at most one entry per calendar day.
+    """
     totals = (
         with_gaps(days)
         .groupBy(CUSTOMER)

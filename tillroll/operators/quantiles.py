@@ -46,7 +46,8 @@ def rank_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         counts.withColumn("below", in_band)
         .join(bands, [*keys, "band"])
-        .select(*keys, "value", "copies", (F.col("belowBand") + F.col("below")).alias("below"), "total")
+        .withColumn("below", F.col("belowBand") + F.col("below"))
+        .drop("band", "belowBand")
     )
 
 

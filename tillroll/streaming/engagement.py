@@ -1,8 +1,9 @@
 """Live tables over games, app activity, ledgers and coupon events."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.features.counters import total_increments
@@ -37,35 +38,56 @@ def live_coupon_funnel(
 ) -> LiveTable:
     """Each customer's unlocked, used and expired coupons, from events that may repeat and come in any order.
 
-    A stream-to-stream join holds each redemption until its unlock is known. An unlock of an ended coupon
-    counts as expired at once, and its redemption takes that back. Expiry is judged as of `today`, which
-    must stay the same for the life of the table.
+    A stream-to-stream join holds each redemption until its unlock is known. Coupons expire without any event, so
+    each customer's row also keeps its counts by end date, and reading the table judges expiry as of `today`.
     """
-    unlocked, used, expired = counters = funnel_columns("coupon")
     table = keyed_table(events.sparkSession, target, [CUSTOMER])
 
     def apply(changes: DataFrame, batch: int) -> None:
         def of_these_customers(rows: DataFrame) -> DataFrame:
             return rows.join(changes.select(CUSTOMER).distinct(), CUSTOMER, "left_semi")
 
-        so_far = [] if table.last_batch(before=batch) is None else [table.read(batch, of_these_customers)]
-        totals = total_increments([*so_far, changes])
-        table.upsert(totals.withColumns({name: F.nullifzero(name) for name in counters}), batch)
+        counts = [changes]
+        if table.last_batch(before=batch) is not None:
+            counts.append(table.read(batch, of_these_customers).select(CUSTOMER, F.inline("byEndDate")))
+        customers = (
+            stack(counts)
+            .groupBy(CUSTOMER, "endDate")
+            .agg(F.sum("unlocked").alias("unlocked"), F.sum("used").alias("used"))
+            .groupBy(CUSTOMER)
+            .agg(F.collect_list(F.struct("endDate", "unlocked", "used")).alias("byEndDate"))
+        )
+        table.upsert(customers.withColumns(_funnel_counts(today)), batch)
 
     transactions = events.where(F.col("event") == "unlock").withColumn("coupon_redeem_date_time", F.lit(None))
     unlocks = (
         eligible_unlocks(transactions, tables["coupons"], "coupon", cutoff)
-        .select("unlockId", CUSTOMER, (F.col("endDate") <= today).cast("int").alias("ended"))
+        .select("unlockId", CUSTOMER, "endDate")
         .dropDuplicates(["unlockId"])
     )
     redemptions = events.where(F.col("event") == "redemption").select(F.col("id").alias("unlockId")).dropDuplicates()
-    changes = stack(
-        [
-            unlocks.select(CUSTOMER, *named({unlocked: 1, used: 0, expired: F.col("ended")})),
-            unlocks.join(redemptions, "unlockId").select(CUSTOMER, *named({used: 1, expired: -F.col("ended")})),
-        ]
+    steps = [
+        unlocks.select(CUSTOMER, "endDate", *named({"unlocked": 1, "used": 0})),
+        unlocks.join(redemptions, "unlockId").select(CUSTOMER, "endDate", *named({"unlocked": 0, "used": 1})),
+    ]
+    return LiveTable(
+        [for_each_batch(stack(steps), target, apply)],
+        lambda: table.read().select(CUSTOMER, *named(_funnel_counts(today))),
     )
-    return LiveTable([for_each_batch(changes, target, apply)], table.read)
+
+
+def _funnel_counts(today: date) -> dict[str, Column]:
+    """The published coupon columns, from a customer's counts by end date."""
+
+    def total(count: Callable[[Column], Column]) -> Column:
+        return F.nullifzero(F.aggregate("byEndDate", F.lit(0).cast("bigint"), lambda so_far, end: so_far + count(end)))
+
+    unlocked, used, expired = funnel_columns("coupon")
+    return {
+        unlocked: total(lambda end: end["unlocked"]),
+        used: total(lambda end: end["used"]),
+        expired: total(lambda end: F.when(end["endDate"] <= today, end["unlocked"] - end["used"]).otherwise(0)),
+    }
 
 
 def live_click_conversions(
