@@ -20,9 +20,7 @@ from tillroll.quality.source_audits import source_faults
 from tillroll.sources.databases import Database
 from tillroll.sources.operational import STORED_TABLES, operational_sources
 from tillroll.sources.schemas import SchemaError
-from tillroll.sources.sinks import CatalogSink
 from tillroll.sources.strict import SourceFaultError
-from tillroll.sources.tables import Sources
 
 CATEGORIES = [{"id": 1, "category_name": "Books"}]
 
@@ -82,7 +80,7 @@ def test_publishing_from_and_to_a_catalog(spark, awkward):
     spark.sql("CREATE DATABASE loyalty")
     for table in ("customer_scans", "retailers", "categories"):
         spark.read.parquet(f"{awkward}/{table}.parquet").write.saveAsTable(f"loyalty.{table}")
-    publish_scan_activity(spark, Sources.from_catalog(spark, "loyalty"), CatalogSink("loyalty"))
+    publish_scan_activity(spark, "catalog:loyalty", "catalog:loyalty")
     assert_matches_definition(spark.table("loyalty.customerActivity"), "scan_features", awkward)
 
 

@@ -14,7 +14,7 @@ from tillroll.quality.source_audits import source_faults
 from tillroll.session import build_session
 from tillroll.sources.databases import read_database_config
 from tillroll.sources.schemas import SchemaError, ddl
-from tillroll.sources.sinks import FolderSink
+from tillroll.sources.sinks import open_sink
 from tillroll.sources.strict import SourceFaultError
 from tillroll.sources.tables import open_sources, read_stream
 from tillroll.sources.text_export import load_scan_export
@@ -36,8 +36,8 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # How each parameter of a command's function appears on the command line.
 _OPTIONS = {
-    "source": {"required": True, "help": "folder that holds <table>.parquet for each source table"},
-    "target": {"required": True, "help": "folder to write to"},
+    "source": {"required": True, "help": "folder of <table>.parquet files, or catalog:<namespace>"},
+    "target": {"required": True, "help": "folder to write to; for tables replaced whole, also catalog:<namespace>"},
     "config": {"required": True, "help": "JSON file with the JDBC options of the source and target database"},
     "export": {"required": True, "help": "CSV file, or folder of them"},
     "inbox": {"required": True, "help": "folder with one subfolder of arriving Parquet files per stream"},
@@ -68,7 +68,7 @@ def run_report(
 ) -> DataFrame:
     """Compute one report and write it to <target>/<name>."""
     rows = _call(REPORTS[name], spark, source, target=target, cutoff=cutoff, today=today, since=since)
-    return FolderSink(target).replace(name, rows)
+    return open_sink(spark, target).replace(name, rows)
 
 
 def run_stream(

@@ -40,7 +40,7 @@ def merge_store_visits(visits: DataFrame) -> DataFrame:
 def summarise_stores(visits: DataFrame, retailers: DataFrame, categories: DataFrame) -> DataFrame:
     """The scan features that follow from a customer's store tallies: breadth and favourites.
 
-    A customer's tallies are gathered into one row, which the store catalogue keeps small however many scans
+    A customer's tallies are gathered into one row. There is at most one per store and mall, however many scans
     lie behind them. That takes half the work of counting and ranking each kind of label in its own pass.
     """
     ranked = list(PREFERENCE_PREFIXES)

@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bands per factor of e, which makes each about 0.4% wide.
-_BANDS = 256
+# Bands per factor of e, which makes each about 0.02% wide.
+_BANDS = 4096
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -16,6 +16,8 @@ from tillroll.sources.folders import LoopState
 _SIGNATURE_LENGTH = 4
 _ORDERINGS_PER_PASS = 8
 _ITEMS_PER_TILE = 4096
+_MIN_PARTITION_ROWS = 10_000
+_MAX_PARTITION_ROWS = 2_000_000
 
 
 def similar_sets(
@@ -31,9 +33,10 @@ def similar_sets(
     whole pass raises the summed similarity by less than the share `min_gain`.
     """
     state = LoopState(sets.sparkSession, "similar-sets")
+    partitions = _partitions_for(sets)
     known, known_total = [], 0.0
     for first in count(0, _ORDERINGS_PER_PASS):
-        ordered = _sort_by_signature(sets, range(first, first + _ORDERINGS_PER_PASS))
+        ordered = _sort_by_signature(sets, range(first, first + _ORDERINGS_PER_PASS), partitions)
         matches = _match_within_blocks(ordered, neighbours, min_similarity, block)
         best = top_rows(stack([matches, *known]).distinct(), ["id"], [F.desc("similarity"), "other"], neighbours)
         best = state.save(best.drop("rank"))
@@ -43,7 +46,14 @@ def similar_sets(
         known, known_total = [best], total
 
 
-def _sort_by_signature(sets: DataFrame, orderings: range) -> DataFrame:
+def _partitions_for(sets: DataFrame) -> int:
+    """One partition per core, unless they would then be too long for a task or too short for whole blocks."""
+    rows = sets.count() * _ORDERINGS_PER_PASS
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, rows // _MIN_PARTITION_ROWS), rows // _MAX_PARTITION_ROWS + 1)
+
+
+def _sort_by_signature(sets: DataFrame, orderings: range, partitions: int) -> DataFrame:
     """The sets once per ordering, each time sorted by another MinHash signature."""
 
     def min_hash(position: int) -> Column:
@@ -54,7 +64,7 @@ def _sort_by_signature(sets: DataFrame, orderings: range) -> DataFrame:
     return (
         sets.withColumn("ordering", F.explode(F.lit(list(orderings))))
         .withColumns(signature)
-        .repartitionByRange("ordering", *signature)
+        .repartitionByRange(partitions, "ordering", *signature)
         .sortWithinPartitions("ordering", *signature)
         .select("id", "items")
     )

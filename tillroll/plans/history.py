@@ -79,7 +79,7 @@ def backfill_monthly_snapshots(
             writes = [pool.submit(inheritable_thread_target(spark)(write), cutoff) for cutoff in missing]
         for finished_write in writes:
             finished_write.result()
-    partitions = (f"{target}/{folder}" for folder in finished_folders(spark, target))
+    partitions = (f"{target}/{folder}" for folder in finished_folders(spark, target) if folder.startswith("cutoff="))
     history = spark.read.option("basePath", target).parquet(*partitions)
     return history.select(F.col("cutoff").cast("date"), CUSTOMER, *SCAN_FEATURES)
 

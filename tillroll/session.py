@@ -14,6 +14,10 @@ SETTINGS = {
     # Live tables keep their state for good, so it has to live on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM never compiles a longer method, and the wide table's 56 columns would generate some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task can keep one sketch per day or per mall and month in memory, instead of sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Wide plans, loops and streams generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building wide plans.

@@ -56,13 +56,18 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(", ".join(columns)).parquet(path)
 
 
-# What every job reads from: a folder of Parquet tables, or tables opened some other way.
+# What every job reads from: a folder of Parquet tables, "catalog:<namespace>", or tables opened some other way.
 Source = str | Sources
+CATALOG_PREFIX = "catalog:"
 
 
 def open_sources(spark: SparkSession, source: Source) -> Sources:
     """The tables that `source` stands for."""
-    return source if isinstance(source, Sources) else Sources.from_folder(spark, source)
+    if isinstance(source, Sources):
+        return source
+    if source.startswith(CATALOG_PREFIX):
+        return Sources.from_catalog(spark, source.removeprefix(CATALOG_PREFIX))
+    return Sources.from_folder(spark, source)
 
 
 def read_stream(spark: SparkSession, schema: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
