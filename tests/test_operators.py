@@ -135,6 +135,13 @@ def test_pair_counts(spark, rng, tile):
     assert {(first, second): count for first, second, count in rows_of(pairs)} == count_subsets(baskets, [2], 8)
 
 
+def test_pair_counts_over_a_large_catalogue(spark, rng):
+    baskets = [[f"item {number}" for number in rng.sample(range(30_000), 6)] for _ in range(5000)]
+    pairs = count_pairs(spark.createDataFrame(pa.table({"basket": baskets + baskets[:50]})), 2)
+    expected = count_subsets(baskets + baskets[:50], [2], 2)
+    assert {(first, second): count for first, second, count in rows_of(pairs)} == expected
+
+
 def test_frequent_sets_of_every_size(spark, rng):
     baskets = random_baskets(rng)
     found = rows_of(frequent_sets(spark.createDataFrame(pa.table({"basket": baskets})), 4))

@@ -115,38 +115,45 @@ def duplicate_bill_claims(spark: SparkSession, source: Source, cutoff: date = CU
     )
 
 
-def scan_velocity(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -> DataFrame:
-    """Each customer's busiest 60 minutes of submissions and the malls they span, to expose bulk scanning.
+def _hourly_loads(kept: DataFrame) -> DataFrame:
+    """One row per customer, instant and mall with its `load`, the customer's scans in the 60 minutes up to then.
 
-    Each few hours of a customer are examined on their own, with a copy of the 60 minutes before them. The load at
-    a scan is the difference of two running sums, since a sliding frame would add up its hour again at every row.
+    Each `slice` of a few hours is examined on its own, with a copy of the 60 minutes before it; the copies get no
+    load. A load is the difference of two running sums, since a sliding frame would add up its hour at every row.
     """
-    time, micros = F.col("createdAt"), F.col("micros")
+    time = F.col("createdAt")
     own_slice, reached_slice = (time_slice(t, _VELOCITY_SLICE) for t in (time, time + interval(timedelta(hours=1))))
-    in_slice = Window.partitionBy(CUSTOMER, "slice")
+    in_order = Window.partitionBy(CUSTOMER, "slice").orderBy("micros")
 
     def scans_until(offset: int) -> Column:
-        frame = in_slice.orderBy(micros).rangeBetween(Window.unboundedPreceding, offset)
-        return F.zeroifnull(F.sum("scans").over(frame))
+        return F.zeroifnull(F.sum("scans").over(in_order.rangeBetween(Window.unboundedPreceding, offset)))
 
-    load = F.when(F.col("slice") == F.col("ownSlice"), scans_until(0) - scans_until(-MICROS_PER_HOUR))
-    moment = F.struct(*named({"peakScans": F.col("load"), "earliness": -micros, "peakAt": time}))
-    age_at_peak = -F.col("peak.earliness") - micros
     return (
-        read_kept(open_sources(spark, source), cutoff)
-        .groupBy(CUSTOMER, time, "mallId")
+        kept.groupBy(CUSTOMER, time, "mallId")
         .agg(F.count("*").alias("scans"))
         .withColumns({"micros": epoch_micros(time), "ownSlice": own_slice})
         .withColumn("slice", F.explode(F.sequence("ownSlice", reached_slice)))
-        .withColumn("load", load)
-        .withColumn("peak", F.max(moment).over(in_slice))
-        .where(F.col("peak.peakScans").isNotNull() & age_at_peak.between(0, MICROS_PER_HOUR - 1))
-        .groupBy(CUSTOMER, "slice", "peak.peakScans", "peak.earliness", "peak.peakAt")
+        .withColumn("load", F.when(F.col("slice") == F.col("ownSlice"), scans_until(0) - scans_until(-MICROS_PER_HOUR)))
+    )
+
+
+def scan_velocity(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -> DataFrame:
+    """Each customer's busiest 60 minutes of submissions and the malls they span, to expose bulk scanning.
+
+    The peak of each slice is found first, while the scans of its hour are at hand to count their malls.
+    """
+    moment = {"peakScans": F.col("load"), "earliness": -F.col("micros"), "peakAt": F.col("createdAt")}
+    age_at_peak = -F.col("earliness") - F.col("micros")
+    slice_peaks = (
+        _hourly_loads(read_kept(open_sources(spark, source), cutoff))
+        .withColumn("peak", F.max(F.struct(*named(moment))).over(Window.partitionBy(CUSTOMER, "slice")))
+        .select("*", "peak.*")
+        .where(F.col("peakScans").isNotNull() & age_at_peak.between(0, MICROS_PER_HOUR - 1))
+        .groupBy(CUSTOMER, "slice", *moment)
         .agg(F.count_distinct("mallId").alias("peakMalls"))
-        .groupBy(CUSTOMER)
-        .agg(F.max(F.struct("peakScans", "earliness", "peakAt", "peakMalls")).alias("peak"))
-        .select(CUSTOMER, "peak.peakScans", "peak.peakAt", "peak.peakMalls")
     )
+    peaks = slice_peaks.groupBy(CUSTOMER).agg(F.max(F.struct(*moment, "peakMalls")).alias("peak"))
+    return peaks.select(CUSTOMER, "peak.peakScans", "peak.peakAt", "peak.peakMalls")
 
 
 def bill_amount_outliers(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.features.scans import in_malls, read_kept
@@ -19,45 +19,51 @@ _WEEKLY_DECAY = 0.5 ** (1 / 8)
 _POOLED_SCANS = 2000
 
 
+def _weighted_scans() -> Column:
+    return F.sum(F.col("scans") * F.pow(F.lit(_WEEKLY_DECAY), F.floor(F.col("age") / 7)))
+
+
+def _typical_weeks(history: DataFrame) -> DataFrame:
+    """Per mall and `weekday`, the scans to expect and those of the last week, from the daily scans by `age`.
+
+    A weekday is known by the age of its latest day in the history, from 0 to 6.
+    """
+    age = F.col("age")
+    weeks_open = F.greatest((F.max(age) + 1) / 7, F.lit(1.0))
+    weighted_weeks = (1 - F.pow(F.lit(_WEEKLY_DECAY), weeks_open)) / (1 - _WEEKLY_DECAY)
+    malls = history.groupBy("mallId").agg(_weighted_scans().alias("overall"), weighted_weeks.alias("weeks"))
+    weekdays = history.groupBy("mallId", (age % 7).alias("weekday")).agg(
+        _weighted_scans().alias("onWeekday"), F.sum(F.when(age < 7, F.col("scans"))).alias("naiveScans")
+    )
+    all_malls = Window.partitionBy("weekday")
+    pooled_share = F.try_divide(F.sum("onWeekday").over(all_malls), F.sum("overall").over(all_malls))
+    share = (F.col("onWeekday") + _POOLED_SCANS * pooled_share) / (F.col("overall") + _POOLED_SCANS)
+    return (
+        malls.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .join(weekdays, ["mallId", "weekday"], "left")
+        .fillna(0, ["onWeekday", "naiveScans"])
+        .withColumn("predictedScans", F.zeroifnull(F.round(F.col("overall") / F.col("weeks") * share, 4)))
+    )
+
+
 def mall_traffic_forecast(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -> DataFrame:
     """Each mall's daily scans in the last four weeks: forecast from before them, actual, and last week's repeated.
 
     The forecast is the mall's exponentially smoothed weekly level times the weekday's share of a week. The
     shares of a quiet mall are mostly noise, so they are drawn towards those of all malls together.
     """
-    origin = cutoff - timedelta(days=FORECAST_DAYS)
-    age, scans = F.col("age"), F.col("scans")
+    origin = F.lit(cutoff - timedelta(days=FORECAST_DAYS))
     daily = materialise(
         in_malls(read_kept(open_sources(spark, source), cutoff))
-        .groupBy("mallId", F.datediff(F.lit(origin), "visitDate").alias("age"))
+        .groupBy("mallId", F.datediff(origin, "visitDate").alias("age"))
         .agg(F.count("*").alias("scans")),
         "mall-days",
     )
-    weighted = F.sum(scans * F.pow(F.lit(_WEEKLY_DECAY), F.floor(age / 7)))
-    history = daily.where(age >= 0)
-    # A weekday is known by the age of its latest day in the history, from 0 to 6.
-    weekdays = history.groupBy("mallId", (age % 7).alias("weekday")).agg(
-        weighted.alias("onWeekday"), F.sum(F.when(age < 7, scans)).alias("naiveScans")
-    )
-    weeks_open = F.greatest((F.max(age) + 1) / 7, F.lit(1.0))
-    weighted_weeks = (1 - F.pow(F.lit(_WEEKLY_DECAY), weeks_open)) / (1 - _WEEKLY_DECAY)
-    all_malls = Window.partitionBy("weekday")
-    pooled_share = F.try_divide(F.sum("onWeekday").over(all_malls), F.sum("overall").over(all_malls))
-    share = (F.col("onWeekday") + _POOLED_SCANS * pooled_share) / (F.col("overall") + _POOLED_SCANS)
+    ages_ahead = F.sequence(F.col("weekday") - 7, F.lit(-FORECAST_DAYS), F.lit(-7))
     return (
-        history.groupBy("mallId")
-        .agg(weighted.alias("overall"), (weighted / weighted_weeks).alias("level"))
-        .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
-        .join(weekdays, ["mallId", "weekday"], "left")
-        .fillna(0, ["onWeekday", "naiveScans"])
-        .withColumn("predictedScans", F.zeroifnull(F.round(F.col("level") * share, 4)))
-        .withColumn("age", F.explode(F.sequence(F.col("weekday") - 7, F.lit(-FORECAST_DAYS), F.lit(-7))))
+        _typical_weeks(daily.where(F.col("age") >= 0))
+        .withColumn("age", F.explode(ages_ahead))
         .join(daily, ["mallId", "age"], "left")
-        .select(
-            "mallId",
-            F.date_sub(F.lit(origin), age).alias("forecastDate"),
-            F.zeroifnull(scans).alias("actualScans"),
-            "naiveScans",
-            "predictedScans",
-        )
+        .withColumns({"forecastDate": F.date_sub(origin, F.col("age")), "actualScans": F.zeroifnull("scans")})
+        .select("mallId", "forecastDate", "actualScans", "naiveScans", "predictedScans")
     )

@@ -45,6 +45,31 @@ def _study_members(tables: Sources, cutoff: date) -> DataFrame:
     )
 
 
+def _compare_within_bands(members: DataFrame) -> DataFrame:
+    """Per `band` that holds both users and controls: their numbers, their mean spend, and how noisy the contrast is."""
+    user, change = F.col("user"), F.col("nextSpend") - F.col("recentSpend")
+
+    def mean(group: Column, column: str) -> Column:
+        return F.avg(F.when(group, F.col(column)))
+
+    def variance_of_mean_change(group: Column) -> Column:
+        # A group of one has no variance of its own and borrows that of its band.
+        return F.try_divide(F.coalesce(F.var_samp(F.when(group, change)), F.var_samp(change)), F.count_if(group))
+
+    return (
+        members.groupBy("band")
+        .agg(
+            F.count_if(user).alias("users"),
+            F.count_if(~user).alias("controls"),
+            mean(user, "nextSpend").alias("userSpend"),
+            mean(~user, "nextSpend").alias("controlSpend"),
+            (mean(user, "recentSpend") - mean(~user, "recentSpend")).alias("priorGap"),
+            (variance_of_mean_change(user) + variance_of_mean_change(~user)).alias("variance"),
+        )
+        .where((F.col("users") > 0) & (F.col("controls") > 0))
+    )
+
+
 def coupon_uplift(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -> DataFrame:
     """The extra accepted spend per coupon user over the last 90 days, against similar members who used none.
 
@@ -60,29 +85,11 @@ def coupon_uplift(spark: SparkSession, source: Source, cutoff: date = CUTOFF) ->
     interest = [log_scale(F.col(name)) for name in ("memberDays", "earlierUnlocks", "earlierUses", "unlocks")]
     propensity = fit_probability(members, [*cadence_inputs(), *spend_inputs(), *interest, F.col("unlocks") > 0], user)
     band = F.least(F.floor(propensity * PROPENSITY_BANDS) + 1, F.lit(PROPENSITY_BANDS))
-
-    def mean(group: Column, column: str) -> Column:
-        return F.avg(F.when(group, F.col(column)))
-
-    def variance_of_mean_change(group: Column) -> Column:
-        change = F.col("nextSpend") - F.col("recentSpend")
-        return F.try_divide(F.coalesce(F.var_samp(F.when(group, change)), F.var_samp(change)), F.count_if(group))
+    bands = _compare_within_bands(members.withColumns({"band": band.cast("string"), "user": user}))
 
     def per_user(column: str) -> Column:
         return F.sum(F.col(column) * F.col("users")) / F.sum("users")
 
-    bands = (
-        members.groupBy(band.cast("string").alias("band"))
-        .agg(
-            F.count_if(user).alias("users"),
-            F.count_if(~user).alias("controls"),
-            mean(user, "nextSpend").alias("userSpend"),
-            mean(~user, "nextSpend").alias("controlSpend"),
-            (mean(user, "recentSpend") - mean(~user, "recentSpend")).alias("priorGap"),
-            (variance_of_mean_change(user) + variance_of_mean_change(~user)).alias("variance"),
-        )
-        .where((F.col("users") > 0) & (F.col("controls") > 0))
-    )
     return (
         bands.rollup("band")
         .agg(

@@ -1,6 +1,8 @@
 """Which items occur together. Every function takes `basket`, an array of distinct texts, one row per basket."""
 
+import math
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -16,30 +18,30 @@ def count_pairs(baskets: DataFrame, min_baskets: int, tile: int = 1024) -> DataF
     """The pairs `first` < `second` that share at least `min_baskets` baskets, with that number as `baskets`.
 
     No basket is expanded into its pairs. Each task multiplies the item-by-basket matrix of its batch
-    with itself, `tile` items at a time to bound its memory, and Spark adds up the batches' counts. A
-    basket that holds every item costs no more than any other.
+    with itself, `tile` items at a time to bound its memory, and Spark adds up the batches' counts.
     """
 
+    def incidence(entries: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The items of a tile that the `chosen` baskets hold, and their item-by-basket matrix."""
+        item_of, basket_of = entries[:, np.isin(entries[1], chosen)]
+        items, rows = np.unique(item_of, return_inverse=True)
+        matrix = np.zeros((len(items), len(chosen)), np.float32)
+        matrix[rows, np.searchsorted(chosen, basket_of)] = 1
+        return items, matrix
+
     def count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = batch["basket"].flatten()
-            items = pc.unique(entries).sort()
-            item_of = pc.index_in(entries, items).to_numpy()
-            basket_of = pc.list_parent_indices(batch["basket"]).to_numpy()
-
-            def incidence(start: int) -> np.ndarray:
-                inside = (item_of >= start) & (item_of < start + tile)
-                matrix = np.zeros((min(tile, len(items) - start), batch.num_rows), np.float32)
-                matrix[item_of[inside] - start, basket_of[inside]] = 1
-                return matrix
-
-            for upper in range(0, len(items), tile):
-                left = incidence(upper)
-                for lower in range(upper, len(items), tile):
-                    shared = np.triu(left @ left.T, 1) if lower == upper else left @ incidence(lower).T
-                    rows, columns = np.nonzero(shared)
-                    pairs = [items.take(rows + upper), items.take(columns + lower), shared[rows, columns].astype(int)]
-                    yield pa.record_batch(pairs, names=["first", "second", "baskets"])
+            texts = batch["basket"].flatten()
+            names = pc.unique(texts).sort()
+            entries = np.array([pc.index_in(texts, names), pc.list_parent_indices(batch["basket"])])
+            tiles = [entries[:, entries[0] // tile == number] for number in range(math.ceil(len(names) / tile))]
+            for one, other in combinations_with_replacement(tiles, 2):
+                in_both = np.intersect1d(one[1], other[1])
+                (firsts, left), (seconds, right) = incidence(one, in_both), incidence(other, in_both)
+                shared = (left @ right.T).astype(np.int64) * (firsts[:, None] < seconds)
+                rows, columns = np.nonzero(shared)
+                pairs = [names.take(firsts[rows]), names.take(seconds[columns]), shared[rows, columns]]
+                yield pa.record_batch(pairs, names=["first", "second", "baskets"])
 
     return (
         baskets.select("basket")
