@@ -93,6 +93,22 @@ def test_a_loop_keeps_only_its_latest_step(spark):
     assert second.count() == 2 and list(step.parent.iterdir()) == [step]
 
 
+def test_a_loop_goes_on_after_a_step_has_failed(spark):
+    state = LoopState(spark, "loop")
+    first = state.save(spark.range(3))
+    with pytest.raises(Exception, match="stopped midway"):
+        state.save(first.where(F.assert_true(F.col("id") < 2, "stopped midway").isNull()))
+    assert state.save(first).count() == 3
+
+
+def test_batches_count_on_a_cluster_that_leaves_no_success_marks(spark, tmp_path):
+    unmarked = spark.newSession()
+    unmarked.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    log = BatchLog(unmarked, str(tmp_path))
+    log.append(unmarked.range(2), 7)
+    assert log.last_batch() == 7
+
+
 def session_on(master, configured):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": configured}, sparkContext=context)

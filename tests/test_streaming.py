@@ -32,7 +32,9 @@ class Inbox:
         self.stream = read_stream(spark, schema, str(folder), files_per_batch=1)
 
     def deliver(self, rows):
-        pq.write_table(rows, self.folder / f"{uuid.uuid4()}.parquet")
+        hidden = self.folder / ".incoming"
+        pq.write_table(rows, hidden)
+        hidden.rename(self.folder / f"{uuid.uuid4()}.parquet")
 
 
 def shuffled_thirds(rows):
@@ -93,6 +95,21 @@ def test_dropped_scans_reach_the_quarantine_once_with_their_fate(spark, awkward,
     assert (target / "table" / "scanMonth=2022-03").is_dir()
 
 
+def test_a_running_job_takes_in_files_as_they_land(spark, awkward, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", ddl("customer_scans"))
+    live = scans.live_first_claims(inbox.stream, open_sources(spark, awkward), str(tmp_path / "target"))
+    (running,) = live.start(every="100 milliseconds")
+    try:
+        for part in shuffled_thirds(pq.read_table(f"{awkward}/customer_scans.parquet")):
+            inbox.deliver(part)
+            running.processAllAvailable()
+        # A trigger that listed the folder just before the last file landed can end the wait above too early.
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_definition(live.read(), "first_claims", awkward)
+
+
 def coupon_events(*events):
     names = {"event": pa.string(), **dict.fromkeys(["id", "customer_id", "coupon_id"], pa.int64())}
     return pa.Table.from_pylist(list(events), pa.schema({**names, "created_at": pa.timestamp("us")}))

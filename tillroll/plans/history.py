@@ -15,7 +15,7 @@ from tillroll.features.scans import read_kept
 from tillroll.features.visits import risk_flag, tally_visit_days
 from tillroll.operators.frames import fan_out
 from tillroll.rules import CUSTOMER, CUTOFF
-from tillroll.sources.folders import finished_folders, materialise, new_folder
+from tillroll.sources.folders import finished_folders, materialise, new_folder, write_folder
 from tillroll.sources.tables import Source, Sources, open_sources
 
 # The default range of a backfill, and the default earlier run of a comparison.
@@ -73,7 +73,7 @@ def backfill_monthly_snapshots(
         snapshot = _snapshots(open_sources(spark, source), missing)
 
         def write(cutoff: date) -> None:
-            snapshot(cutoff).write.parquet(f"{target}/cutoff={cutoff}", mode="overwrite")
+            write_folder(snapshot(cutoff), f"{target}/cutoff={cutoff}")
 
         with ThreadPoolExecutor(_SNAPSHOTS_AT_ONCE) as pool:
             writes = [pool.submit(inheritable_thread_target(spark)(write), cutoff) for cutoff in missing]

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.operators.frames import stack
 from tillroll.operators.ranking import top_rows
-from tillroll.sources.folders import finished_folders
+from tillroll.sources.folders import finished_folders, write_folder
 
 BATCHES_PER_BASE = 16
 
@@ -54,7 +54,7 @@ class BatchLog:
         if rebase:
             rows = self._fold(stack([rows, self._load(earlier)]))
         kind = "base" if rebase or not earlier else "delta"
-        rows.write.parquet(f"{self._path}/{batch:012d}-{kind}", mode="overwrite")
+        write_folder(rows, f"{self._path}/{batch:012d}-{kind}")
 
     def _folders(self, before: int | None = None) -> list[str]:
         """The finished folders from the latest base on."""

@@ -5,6 +5,7 @@ Intermediate tables are written under `spark.checkpoint.dir`, where they outlive
 
 import tempfile
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,11 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def write_folder(rows: DataFrame, path: str) -> None:
+    """Make `rows` the content of a table's folder and mark it finished, even on a cluster that leaves no marks."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in `parent` whose write ran to its end."""
     storage, markers = _locate(spark, f"{parent}/*/_SUCCESS")
@@ -57,13 +63,15 @@ class LoopState:
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self._folder = new_folder(spark, label)
-        self._steps = 0
+        self._steps = count()
+        self._latest: str | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write the next step and return it, removing the step that this object wrote before it."""
-        saved = _write_and_read(rows, f"{self._folder}/step-{self._steps}")
-        if self._steps:
-            storage, previous = _locate(self._spark, f"{self._folder}/step-{self._steps - 1}")
+        path = f"{self._folder}/step-{next(self._steps)}"
+        saved = _write_and_read(rows, path)
+        if self._latest is not None:
+            storage, previous = _locate(self._spark, self._latest)
             storage.delete(previous, True)
-        self._steps += 1
+        self._latest = path
         return saved
