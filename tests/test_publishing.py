@@ -50,7 +50,7 @@ def interrupt(folder):
 
 
 def test_publishing_replaces_the_table_and_its_faults(spark, tables, awkward, tmp_path, caplog):
-    publish_scan_activity(spark, awkward, str(tmp_path))
+    publish_scan_activity(spark, Path(awkward), tmp_path)
     assert_matches_definition(spark.read.parquet(str(tmp_path / "sourceFaults")), "source_faults", awkward)
     assert "source values are unreadable" in caplog.text
     interrupt(tmp_path / "customerActivity")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from datetime import date
 
@@ -57,7 +58,7 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 # What every job reads from: a folder of Parquet tables, "catalog:<namespace>", or tables opened some other way.
-Source = str | Sources
+Source = str | os.PathLike | Sources
 CATALOG_PREFIX = "catalog:"
 
 
@@ -65,9 +66,10 @@ def open_sources(spark: SparkSession, source: Source) -> Sources:
     """The tables that `source` stands for."""
     if isinstance(source, Sources):
         return source
-    if source.startswith(CATALOG_PREFIX):
-        return Sources.from_catalog(spark, source.removeprefix(CATALOG_PREFIX))
-    return Sources.from_folder(spark, source)
+    address = os.fspath(source)
+    if address.startswith(CATALOG_PREFIX):
+        return Sources.from_catalog(spark, address.removeprefix(CATALOG_PREFIX))
+    return Sources.from_folder(spark, address)
 
 
 def read_stream(spark: SparkSession, schema: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
