@@ -48,7 +48,10 @@ def behaviour_anomaly_scores(
 
 
 def _mean_and_precision(points: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the regularised inverse covariance, from one pass that sums products of coordinates."""
+    """The mean point and the regularised inverse covariance, from one pass that sums products of coordinates.
+
+    What comes back is one sum for each two features, however many customers there are.
+    """
 
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width + 1, width + 1))
