@@ -1,6 +1,7 @@
 """Small helpers for putting frames together."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,3 +26,10 @@ def fan_out(*rows: Mapping[str, object]) -> Column:
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """A few constant rows. Unlike `createDataFrame` on a list, this leaves Spark knowing that they are few."""
     return spark.range(1, numPartitions=1).select(fan_out(*rows))
+
+
+def integer_table(spark: SparkSession, rows: Sequence[Sequence[int]], columns: Sequence[str]) -> DataFrame:
+    """A constant table of whole numbers, too long for one expression per row. Reading it needs no Python worker."""
+    parsed = F.from_json(F.lit(json.dumps(rows, separators=(",", ":"))), "array<array<bigint>>")
+    values = spark.range(1, numPartitions=1).select(F.explode(parsed).alias("row"))
+    return values.select(*(F.col("row")[place].alias(name) for place, name in enumerate(columns)))

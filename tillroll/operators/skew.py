@@ -35,6 +35,17 @@ def with_group_totals(
     return salted.join(copies, [*keys, "_salt"], "left" if keep is None else "inner").select(*rows.columns, *totals)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows` to a `table` with few rows per key, without bringing the rows of a hot key together.
+
+    The table's row is copied once for each salt in use under its key. `how` is "left", "inner" or "left_semi".
+    """
+    salted = rows.withColumn("_salt", salt_of(rows))
+    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    copies = salts.join(table, list(keys)).withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def thin_copies(rows: DataFrame) -> DataFrame:
     """Drop the repeats within each batch of rows that a task reads, without a shuffle.
 

@@ -52,6 +52,14 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
+def pin(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows` in the shared folder. Unlike a table, this also fixes the partition and place of every row."""
+    folder, context = _shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
