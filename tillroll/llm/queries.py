@@ -1,16 +1,21 @@
 """The corpus operators with their production settings, over a folder of `<table>.parquet` tables."""
 
 import os
+import warnings
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import match_benchmark
+from tillroll.llm.licences import scan_licences
 from tillroll.llm.packing import pack_pieces
 from tillroll.llm.pieces import cut_pieces
+from tillroll.llm.pseudonyms import pseudonymise
 from tillroll.llm.sharding import shuffle_into_shards
+from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.token_counts import count_tokens
+from tillroll.llm.toxicity import THRESHOLD, fit_toxicity
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
@@ -18,6 +23,11 @@ END_ID = 2
 COUNTING_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 SHARDS = 24
+FOLDS = 5
+# Spark hides settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.tillroll.pseudonyms.secret"
+
+_PUBLIC_KEY = "public key for trial runs"
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -32,6 +42,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The key in the setting `KEY_SETTING`. Without one, a public key is used, with a warning."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
+    return (key or _PUBLIC_KEY).encode()
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept out of training, so that it can judge the model. A null id is not."""
+    return (F.crc32(doc_id.cast("string").cast("binary")) % FOLDS).eqNullSafe(0)
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~is_held_out(F.col("doc_id")))
+
+
 def packing_manifest(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its ids in place of the ids."""
     pieces = cut_pieces(documents, tokenizer_file(PACKING_TOKENIZER, tokenizer_folder), SEQUENCE_TOKENS, END_ID)
@@ -83,3 +110,30 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id of its group of near duplicates."""
+    grouped = near_duplicates(read_table(spark, folder, "documents"))
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document declares, the most restrictive of their categories, and the evidence."""
+    scanned = scan_licences(read_table(spark, folder, "documents"))
+    return scanned.select("doc_id", "licences", "licence_category", "licence_sentences")
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with pseudonyms for its personal data, and how many and where they are."""
+    rewritten = pseudonymise(read_table(spark, folder, "documents"), pseudonym_key(spark))
+    return rewritten.select("doc_id", "text", F.size("pseudonyms").alias("n_pseudonyms"), "pseudonyms")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, from a model that has not seen the held-out labels."""
+    documents = read_table(spark, folder, "documents")
+    model = fit_toxicity(documents, training_labels(spark, folder))
+    held_out = is_held_out(F.col("doc_id")).alias("held_out")
+    scored = documents.select("doc_id", held_out, model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
