@@ -57,6 +57,7 @@ def merge_sketches(rows: DataFrame, keys: Sequence[str], sketch: str = "sketch")
     return rows.select(*keys, F.explode(sketch).alias(sketch)).distinct()
 
 
-def sketch_as_text(sketch: Column) -> Column:
-    """The sketch as 16 lower-case hexadecimal digits per hash."""
-    return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+def sketch_as_text(sketch: Column, scale: int = SCALE, width: int = SHINGLE_WORDS) -> Column:
+    """`<width>/<scale>:`, which says what the sketch can be compared with, and 16 hexadecimal digits per hash."""
+    digits = F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), "")
+    return F.concat(F.lit(f"{width}/{scale}:"), F.lower(digits))
