@@ -50,7 +50,7 @@ SENTENCES = {
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd_advertising": r"all advertising materials mentioning features or use of this software must display",
-    "bsd_endorsement": r"be used to endorse or promote products derived from this software",
+    "bsd_endorsement": r"to endorse or promote products derived from this software",
     "bsd3_named": rf"{_GRANT} (?:bsd 3 clause|3 clause bsd|new bsd)",
     "bsd2_named": rf"{_GRANT} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "zlib_grant": r"permission is granted to anyone to use this software for any purpose",

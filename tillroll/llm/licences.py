@@ -17,7 +17,7 @@ from tillroll.llm.licence_rules import CATEGORIES, KEYWORDS, RULES, SENTENCES
 UNKNOWN = "unknown"
 
 # A line break alone ends no sentence, since notices are wrapped; a line without words does. "v. 2" is a version.
-_SENTENCE_END = r"(?<! v)[.!?;]\s|\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = r"(?<! v)[.!?]\s|\n[^\p{L}\p{N}\n]*+\n"
 _NOT_DENIED = r"(?<!not |never |n t |no longer |not be )"
 # A sentence that only a weak keyword such as "right" let in is not worth reporting as unknown.
 _SURELY_LEGAL = r"license|copyright|redistribut|warranty"
