@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 LABEL_WEIGHT = 10
 MIN_CORRELATION = 0.3
 
-_MAX_STEPS = 500
+_FIRST_PRECISION = 0.9
+_FOREST_STEPS, _MAX_STEPS = 100, 1000
 _TOLERANCE = 1e-7
 _NO_PARENT = -1
 
@@ -69,19 +70,21 @@ def fit_label_model(tallies: Sequence[tuple[int, int | None, int]], voters: int)
     votes = ballots[:, None] >> np.arange(voters) & 1
     known = labels >= 0
     weights = counts * np.where(known, LABEL_WEIGHT, 1.0)
-    beliefs = np.where(known, labels, 1 - 0.5 ** votes.sum(axis=1))
-    tied = np.zeros((voters, voters), bool)
-    for _ in range(_MAX_STEPS):
-        model = _estimate(votes, np.stack([weights * (1 - beliefs), weights * beliefs]), tied)
+    beliefs = np.where(known, labels, 1 - (1 - _FIRST_PRECISION) ** votes.sum(axis=1))
+    parents = None
+    for step in range(_MAX_STEPS):
+        model = _estimate(votes, np.stack([weights * (1 - beliefs), weights * beliefs]), parents)
         before, beliefs = beliefs, np.where(known, labels, model.posteriors(votes))
         if weights @ np.abs(beliefs - before) <= _TOLERANCE * weights.sum():
             return model._replace(converged=True)
-        tied |= np.abs(model.correlations) >= MIN_CORRELATION
+        # A correlation right at the threshold could make its edge come and go for ever.
+        if step == _FOREST_STEPS:
+            parents = model.parents
     return model
 
 
-def _estimate(votes: np.ndarray, masses: np.ndarray, tied: np.ndarray) -> LabelModel:
-    """The model for `masses[c, b]` documents of class `c` with ballot `b`. Pairs once `tied` stay eligible.
+def _estimate(votes: np.ndarray, masses: np.ndarray, parents: np.ndarray | None) -> LabelModel:
+    """The model for `masses[c, b]` documents of class `c` with ballot `b`, with the given forest or the best one.
 
     Each rate is smoothed by one document that votes like the whole corpus, and the prior by a few clean documents.
     """
@@ -91,8 +94,8 @@ def _estimate(votes: np.ndarray, masses: np.ndarray, tied: np.ndarray) -> LabelM
     scatter = sum((deviation * mass[:, None]).T @ deviation for deviation, mass in zip(deviations, masses))
     spread = np.sqrt(np.diag(scatter) + 1)
     correlations = scatter / np.outer(spread, spread)
-    strengths = np.abs(correlations)
-    parents = _strongest_forest(np.where(tied | (strengths >= MIN_CORRELATION), strengths, 0))
+    if parents is None:
+        parents = _strongest_forest(np.where(np.abs(correlations) >= MIN_CORRELATION, np.abs(correlations), 0))
     above = _parent_votes(votes, parents)
     rates = [(masses @ (votes * (above == vote)) + overall) / (masses @ (above == vote) + 1) for vote in (0, 1)]
     return LabelModel(

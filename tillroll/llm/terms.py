@@ -12,17 +12,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import TextWorker, map_texts
 from tillroll.llm.shingles import SHINGLE_WORDS, WordHasher, shingle_hashes
+from tillroll.operators.ranking import top_rows
 from tillroll.sources.folders import materialise
 
 SHORTEST_STEM, LONGEST_STEM = 4, 8
 MAX_TERMS = 2000
 MIN_HOLDERS = 3
 
+_COPY_HASHES = 4
 _LOOSE_SHARE = 2 / 3
 _WORD = re.compile(r"[^\W_]+")
 
@@ -62,9 +65,9 @@ def gather_evidence(documents: DataFrame, targets: DataFrame, max_examples: int)
     """The terms that go with a high `target`, a probability given by `doc_id`, in a sample of the documents.
 
     The sample is drawn by a hash of the id. Copies count once, or the words of one much-copied text would pass for
-    evidence. What is collected is bounded by `max_examples` and `MAX_TERMS`.
+    evidence. What is collected or broadcast is bounded by `max_examples` and `MAX_TERMS`.
     """
-    examples = materialise(_sample(documents, targets, max_examples), "examples")
+    examples = _without_copies(materialise(_sample(documents, targets, max_examples), "examples"))
     terms = _telling_terms(examples)
     find = TermFinder(terms)
 
@@ -85,28 +88,20 @@ def _sample(documents: DataFrame, targets: DataFrame, max_examples: int) -> Data
     # Thinning first keeps every partition from sending a full sample to the task that picks the final one.
     thinned = targets.where(draw < 2**40 * (2 * max_examples + 100) / max(targets.count(), 1))
     chosen = F.broadcast(thinned.orderBy(draw, "doc_id", "target").limit(max_examples))
-    examples = _first_of(documents.select("doc_id", "text").join(chosen, "doc_id"), F.col("doc_id"))
-    return _first_of(examples, _smallest_shingle(F.col("text")))
+    examples = documents.select("doc_id", "text").join(chosen, "doc_id")
+    return top_rows(examples, ["doc_id"], [F.desc("target"), F.desc("text")], 1).drop("rank")
 
 
-def _first_of(examples: DataFrame, group: Column) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("group").orderBy("doc_id", "target", "text"))
-    return examples.withColumn("group", group).withColumn("place", place).where("place = 1").drop("group", "place")
-
-
-def _smallest_shingle(text: Column) -> Column:
-    """A MinHash of one value, which a text shares with its copies and with most of its near copies."""
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Drop each example that shares one of its few smallest shingle hashes with an earlier one, as near copies do."""
 
     def start() -> TextWorker:
         hash_words = WordHasher()
+        return lambda texts: pc.list_slice(shingle_hashes(hash_words(texts), SHINGLE_WORDS).as_sets(), 0, _COPY_HASHES)
 
-        def smallest(texts: pa.Array) -> pa.Array:
-            shingles = shingle_hashes(hash_words(texts), SHINGLE_WORDS)
-            return pa.array([shingles.of(text).view(np.int64).min(initial=2**63 - 1) for text in range(len(texts))])
-
-        return smallest
-
-    return map_texts(text, start, "bigint")
+    hashes = examples.select("doc_id", F.explode(map_texts(F.col("text"), start, "array<bigint>")).alias("hash"))
+    later = hashes.withColumn("first", F.min("doc_id").over(Window.partitionBy("hash"))).where("first < doc_id")
+    return examples.join(F.broadcast(materialise(later.select("doc_id"), "copies")), "doc_id", "left_anti")
 
 
 def _telling_terms(examples: DataFrame) -> list[str]:
