@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import weighted_sum
 from tillroll.operators.frames import fan_out, stack
-from tillroll.operators.skew import with_group_totals
+from tillroll.operators.skew import look_up, with_group_totals
 from tillroll.sources.folders import LoopState, materialise
 
-_HOPS_PER_STEP = 3
 _WALKS_PER_STEP = 12
 
 
@@ -57,8 +56,7 @@ def trace_roots(parents: DataFrame) -> DataFrame:
 
     Takes one row per node that has a parent. Returns `node`, `parent`, `root` and `depth` for those and
     for the roots; `root` and `depth` are null where the path runs into a circle. Each step jumps along
-    the pointers of the step before, so the reach multiplies. The jumps are joins of two plain shuffles, the
-    form in which adaptive execution splits the partition of an ancestor with very many descendants.
+    the pointers of the step before, so the reach doubles. The descendants of one ancestor never meet in a task.
     """
     ends = fan_out({"node": F.col("node"), "parent": F.col("parent")}, {"node": F.col("parent"), "parent": None})
     has_parent = F.col("parent").isNotNull()
@@ -78,11 +76,9 @@ def trace_roots(parents: DataFrame) -> DataFrame:
             break
         open_before = still_open
         onward = paths.select("node", "ancestor", "depth", "open").toDF("ancestor", "further", "links", "open")
-        moving = paths.where("open")
-        for _ in range(_HOPS_PER_STEP):
-            moving = moving.drop("open").join(onward, "ancestor")
-            depth = (F.col("depth") + F.col("links")).alias("depth")
-            moving = moving.select("node", "parent", F.col("further").alias("ancestor"), depth, "open")
+        moving = look_up(paths.where("open").drop("open"), onward, ["ancestor"], "inner")
+        depth = (F.col("depth") + F.col("links")).alias("depth")
+        moving = moving.select("node", "parent", F.col("further").alias("ancestor"), depth, "open")
         paths = stack([paths.where(~F.col("open")), moving])
     rooted = ~F.col("open")
     return paths.select(

@@ -38,14 +38,22 @@ def with_group_totals(
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` with few rows per key, without bringing the rows of a hot key together.
 
-    The table's row is copied once for each salt in use under its key. `how` is "left", "inner" or "left_semi".
+    A table within the session's broadcast limit is broadcast. Of a larger one, each row is copied once for every
+    salt in use under its key, which reads `rows` twice. `how` is "inner", "left", "left_semi" or "left_anti".
     """
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn("_salt", salt_of(rows))
     salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
     copies = salts.join(table, list(keys)).withColumn("_salt", F.explode("_salt"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def thin_copies(rows: DataFrame) -> DataFrame:
     """Drop the repeats within each batch of rows that a task reads, without a shuffle.
 
