@@ -11,8 +11,9 @@ from tillroll.functions.numbers import log_scale
 from tillroll.models.outlook import HORIZON
 from tillroll.models.regression import fit_probability
 from tillroll.operators.frames import named
+from tillroll.operators.skew import look_up
 from tillroll.rules import CUSTOMER, CUTOFF, DISPUTE_LOST, DISPUTE_WON, DISPUTED, MISSING_RETAILER, REJECTED_DIRECTLY
-from tillroll.sources.folders import materialise
+from tillroll.sources.folders import LoopState, materialise
 from tillroll.sources.tables import Source, open_sources
 
 # The parties to a bill whose record is an input. Each starts with this many disputes lost and as many
@@ -23,8 +24,7 @@ _PRIOR_DISPUTES = {CUSTOMER: 2, "retailerId": 5, "category": 20}
 def _track_record(scans: DataFrame, party: str) -> DataFrame:
     """Per party and day with a dispute: how much they scan and dispute, and how their other disputes ended.
 
-    The day's own outcomes are left out, so no example sees its answer. Joining by party and day also
-    spreads a busy party over many tasks.
+    The day's own outcomes are left out, so no example sees its answer.
     """
     counts = {
         "scans": F.count("*"),
@@ -65,10 +65,9 @@ def dispute_outcome_scores(spark: SparkSession, source: Source, cutoff: date = C
         .select("id", *_PRIOR_DISPUTES, "visitDate", response, amount, "lost", "knownLost"),
         "dispute-scans",
     )
-    disputes = scans.where(response.isin(*DISPUTED))
+    disputes, state = scans.where(response.isin(*DISPUTED)), LoopState(spark, "disputes")
     for party in _PRIOR_DISPUTES:
-        disputes = disputes.join(_track_record(scans, party), [party, "visitDate"])
-    disputes = materialise(disputes, "disputes")
+        disputes = state.save(look_up(disputes, _track_record(scans, party), [party, "visitDate"], "inner"))
     inputs = [
         log_scale(amount),
         log_scale(amount) == 0,

@@ -2,8 +2,13 @@
 
 Predictions are made as of 90 days before the cutoff. The models learn from the same question asked
 another 90 days earlier, whose answers were known by then, so nothing that is predicted leaks in.
+
+A history of under 180 days is cut in half instead. All times are measured in horizons, so what is learned
+over a short horizon carries over to the full one.
 """
 
+import math
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,24 +18,28 @@ from tillroll.features.scans import read_kept
 from tillroll.features.visits import tally_visit_days
 from tillroll.functions.numbers import log_scale, money_sum
 from tillroll.models.regression import fit_probability, fit_value
+from tillroll.operators.frames import fan_out
 from tillroll.rules import CUSTOMER, CUTOFF
 from tillroll.sources.folders import materialise
 from tillroll.sources.tables import Source, open_sources
 
 HORIZON = timedelta(days=90)
 
+# The share of the oldest visits that does not count towards the length of the history.
+_STRAY_SHARE = 0.005
+
 # The largest logarithm that still gives a finite double.
 _MAX_LOG_AMOUNT = 709.0
 
 
-def describe_customers(days: DataFrame, *origins: date) -> DataFrame:
-    """Per `origin` and customer with a visit by its end plus the horizon: their history, and what came next."""
-    age, horizon = F.datediff("origin", "visitDate"), HORIZON.days
+def describe_customers(days: DataFrame, horizons: Mapping[date, timedelta]) -> DataFrame:
+    """Per `origin` and customer with a visit by its end plus its `horizon`: their history, and what came next."""
+    age, horizon = F.datediff("origin", "visitDate"), F.col("horizon")
     past, recent, ahead = age >= 0, age.between(0, horizon - 1), age < 0
     return (
-        days.withColumn("origin", F.explode(F.lit(list(origins))))
+        days.select("*", fan_out(*({"origin": origin, "horizon": span.days} for origin, span in horizons.items())))
         .where(age >= -horizon)
-        .groupBy("origin", CUSTOMER)
+        .groupBy("origin", "horizon", CUSTOMER)
         .agg(
             F.min(F.when(past, age)).alias("daysAway"),
             F.max(F.when(past, age)).alias("daysKnown"),
@@ -49,9 +58,19 @@ def describe_customers(days: DataFrame, *origins: date) -> DataFrame:
 
 def cadence_inputs() -> list[Column]:
     """Model inputs over `describe_customers` that tell whether a customer is still coming."""
-    visits_missed = F.col("daysAway") * F.col("visits") / (F.col("daysKnown") - F.col("daysAway") + 30)
-    freshness = F.exp(-F.col("daysAway") / HORIZON.days)
-    return [*map(log_scale, (F.col("daysKnown"), F.col("visits"), F.col("fadedVisits"), visits_missed)), freshness]
+    away, known = F.col("daysAway") / F.col("horizon"), F.col("daysKnown") / F.col("horizon")
+    visits_missed = away * F.col("visits") / (known - away + 1 / 3)
+    counts = (known * HORIZON.days, F.col("visits"), F.col("fadedVisits"), visits_missed)
+    return [*map(log_scale, counts), F.exp(-away)]
+
+
+def _odds_of_staying_away() -> Column:
+    """The rule of thumb, in log odds: even for one fresh visit, lower for more visits, higher as they age.
+
+    Visits that were `seen` within only a share of a horizon show a rate that is higher by as much.
+    """
+    staleness = 1 - F.exp(-F.col("daysAway") / F.col("horizon"))
+    return staleness - 2 * (log_scale(F.col("fadedVisits")) - math.log(2)) + F.log("seen")
 
 
 def spend_inputs() -> list[Column]:
@@ -61,18 +80,28 @@ def spend_inputs() -> list[Column]:
 
 
 def _learning_and_current(spark: SparkSession, source: Source, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """The customers known two horizons before the cutoff, to learn from, and one horizon before it, to predict."""
-    origins = cutoff - 2 * HORIZON, cutoff - HORIZON
-    days = tally_visit_days(read_kept(open_sources(spark, source), cutoff))
-    customers = materialise(describe_customers(days, *origins).where(F.col("visits") > 0), "customer-outlook")
-    return customers.where(F.col("origin") == origins[0]), customers.where(F.col("origin") == origins[1])
+    """The customers known at the earlier origin, to learn from, and one horizon before the cutoff, to predict."""
+    origin = cutoff - HORIZON
+    days = materialise(tally_visit_days(read_kept(open_sources(spark, source), cutoff)), "visit-days")
+    history = _history_days(days, origin)
+    span = min(HORIZON, timedelta(max(history // 2, 1)))
+    seen = F.when(F.col("origin") == origin, min(history / HORIZON.days, 1.0)).otherwise(1.0)
+    described = describe_customers(days, {origin - span: span, origin: HORIZON}).withColumn("seen", seen)
+    customers = materialise(described.where(F.col("visits") > 0), "customer-outlook")
+    return customers.where(F.col("origin") < origin), customers.where(F.col("origin") == origin)
+
+
+def _history_days(days: DataFrame, origin: date) -> int:
+    """How far the visits reach back from `origin`, a few strays aside. The percentile keeps one count per day."""
+    age = F.datediff(F.lit(origin), "visitDate")
+    return int(days.where(age >= 0).agg(F.zeroifnull(F.percentile(age, 1 - _STRAY_SHARE))).first()[0]) + 1
 
 
 def churn_scores(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -> DataFrame:
     """Each customer's learned chance of not scanning in the next 90 days, beside whether they did stay away."""
     learning, current = _learning_and_current(spark, source, cutoff)
     churned = F.col("nextVisits") == 0
-    score = fit_probability(learning, cadence_inputs(), churned)
+    score = fit_probability(learning, cadence_inputs(), churned, _odds_of_staying_away())
     return current.select(CUSTOMER, "daysAway", churned.cast("int").alias("churned"), score.alias("churnScore"))
 
 
@@ -84,8 +113,10 @@ def spend_forecast(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -
     """
     learning, current = _learning_and_current(spark, source, cutoff)
     spends = F.col("nextSpend") > 0
-    chance = fit_probability(learning, cadence_inputs(), spends)
-    size = fit_value(learning.where(spends), cadence_inputs() + spend_inputs(), log_scale(F.col("nextSpend")))
+    chance = fit_probability(learning, cadence_inputs(), spends, -_odds_of_staying_away())
+    as_before = log_scale(F.greatest("recentSpend", F.col("spend") / F.col("visits")))
+    inputs = [*cadence_inputs(), *spend_inputs(), as_before]
+    size = fit_value(learning.where(spends), inputs, log_scale(F.col("nextSpend")), as_before)
     return current.select(
         CUSTOMER,
         F.col("recentSpend").alias("previousAmount"),

@@ -1,4 +1,8 @@
-"""Fitting linear and logistic models with MLlib, and applying them as plain column expressions."""
+"""Fitting linear and logistic models with MLlib, and applying them as plain column expressions.
+
+A model is fitted as a correction to a `prior`, the caller's rule of thumb. A ridge penalty shrinks that correction and
+fades as examples accumulate, so the same method leads smoothly from the bare rule to a model that the data decide.
+"""
 
 from collections.abc import Sequence
 
@@ -8,45 +12,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import weighted_sum
+from tillroll.operators.frames import literal_rows, named
 
-# A light ridge penalty keeps the fit defined when inputs are constant or repeat one another.
+# The penalty has a part that keeps the fit defined when inputs repeat one another, and a part that fades.
 _RIDGE = 0.01
-
-# With fewer examples than this per input, a constant predicts better than a fit.
-_EXAMPLES_PER_INPUT = 3
+_PRIOR_STRENGTH = 5.0
 
 # The last bits of a fit depend on the order in which tasks finish. Without them, a rerun gives the same model.
 _DECIMALS = 8
 
 
-def fit_probability(examples: DataFrame, inputs: Sequence[Column], outcome: Column) -> Column:
-    """The learned probability of the condition `outcome`, as an expression over the non-null `inputs`.
-
-    Too few examples, or examples that all went the same way, give their smoothed share.
-    """
-    score, count, mean = _fit(examples, inputs, outcome, "binomial")
-    return F.lit((mean * count + 1) / (count + 2)) if score is None else 1 / (1 + F.exp(-score))
+def fit_probability(
+    examples: DataFrame, inputs: Sequence[Column], outcome: Column, prior: Column | float = 0.0
+) -> Column:
+    """The learned probability of the condition `outcome`, over the non-null `inputs`. `prior` is in log odds."""
+    return 1 / (1 + F.exp(-_fit(examples, inputs, outcome, F.lit(prior), "binomial", (0.0, 1.0))))
 
 
-def fit_value(examples: DataFrame, inputs: Sequence[Column], outcome: Column) -> Column:
+def fit_value(examples: DataFrame, inputs: Sequence[Column], outcome: Column, prior: Column | float = 0.0) -> Column:
     """The least-squares estimate of the number `outcome`, as an expression over the non-null `inputs`."""
-    score, _, mean = _fit(examples, inputs, outcome, "gaussian")
-    return F.lit(mean) if score is None else score
+    return _fit(examples, inputs, outcome, F.lit(prior), "gaussian", (-1.0, 1.0))
 
 
 def _fit(
-    examples: DataFrame, inputs: Sequence[Column], outcome: Column, family: str
-) -> tuple[Column | None, int, float]:
-    """The linear score, or None if nothing can be learned, with the number of examples and their mean outcome."""
+    examples: DataFrame, inputs: Sequence[Column], outcome: Column, prior: Column, family: str, even: Sequence[float]
+) -> Column:
+    """The linear score. Two added examples, whose outcomes `even` out, anchor the intercept as the penalty cannot."""
     inputs = [value.cast("double") for value in inputs]
-    vector = array_to_vector(F.array(*inputs))
-    training = examples.select(vector.alias("features"), outcome.cast("double").alias("label")).persist()
+    given = {"features": F.array(*inputs), "label": outcome.cast("double"), "prior": prior.cast("double")}
+    training = examples.select(*named(given)).persist()
     try:
-        count, mean, varies = training.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
-        if not varies or count < _EXAMPLES_PER_INPUT * len(inputs):
-            return None, count, mean or 0.0
-        model = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(training)
-        weights = model.coefficients.toArray().round(_DECIMALS)
-        return weighted_sum(inputs, weights) + round(model.intercept, _DECIMALS), count, mean
+        averages = (F.zeroifnull(F.round(F.avg(F.get("features", place)), 3)) for place in range(len(inputs)))
+        count, *centre = training.agg(F.count("*"), *averages).first()
+        anchors = [{"features": F.lit(centre), "label": label, "prior": 0.0} for label in even]
+        rows = training.union(literal_rows(examples.sparkSession, anchors))
+        penalty = _RIDGE + _PRIOR_STRENGTH / (count + len(anchors))
+        learner = GeneralizedLinearRegression(family=family, regParam=penalty, offsetCol="prior")
+        model = learner.fit(rows.withColumn("features", array_to_vector("features")))
     finally:
         training.unpersist()
+    weights = model.coefficients.toArray().round(_DECIMALS)
+    return prior + weighted_sum(inputs, weights) + round(model.intercept, _DECIMALS)

@@ -1,5 +1,6 @@
 """Behavioural segments of customers, by k-means."""
 
+import logging
 import math
 from datetime import date
 
@@ -19,6 +20,9 @@ SEGMENT_FEATURES = ("totalScanAmount", "userVisitCount", "shoppingInterval", "to
 
 _MIN_PARTITIONS = 8
 _POINTS_PER_PARTITION = 1_000_000
+_MAX_STEPS = 50
+
+logger = logging.getLogger(__name__)
 
 
 def customer_segments(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -> DataFrame:
@@ -41,7 +45,9 @@ def customer_segments(spark: SparkSession, source: Source, cutoff: date = CUTOFF
     points = customers.select(CUSTOMER, array_to_vector(F.array(*coordinates)).alias("features"))
     partitions = max(_MIN_PARTITIONS, math.ceil(count / _POINTS_PER_PARTITION))
     laid_out = points.repartition(partitions, CUSTOMER).sortWithinPartitions(CUSTOMER)
-    model = KMeans(k=SEGMENTS, seed=1, initSteps=4, maxIter=50, tol=0.01).fit(laid_out)
+    model = KMeans(k=SEGMENTS, seed=1, initSteps=4, maxIter=_MAX_STEPS, tol=0.01).fit(laid_out)
+    if model.summary.numIter >= _MAX_STEPS:
+        logger.warning("the segments were still moving after %d steps", _MAX_STEPS)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(CUSTOMER, F.get(numbers, "prediction").alias("segment"))

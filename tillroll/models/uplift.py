@@ -1,5 +1,6 @@
 """How much extra spend coupons cause."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tillroll.functions.dates import day_of, through
 from tillroll.functions.numbers import log_scale
 from tillroll.models.outlook import HORIZON, cadence_inputs, describe_customers, spend_inputs
 from tillroll.models.regression import fit_probability
+from tillroll.operators.frames import named
+from tillroll.operators.quantiles import rank_values, value_at
 from tillroll.rules import CUSTOMER, CUTOFF
 from tillroll.sources.folders import materialise
 from tillroll.sources.tables import Source, Sources, open_sources
@@ -20,6 +23,9 @@ from tillroll.sources.tables import Source, Sources, open_sources
 # Customers are compared within bands of this many equal steps of the chance to use a coupon.
 PROPENSITY_BANDS = 10
 
+# No account counts with more than this quantile of the spenders does.
+SPEND_CAP_QUANTILE = 0.99
+
 
 def _study_members(tables: Sources, cutoff: date) -> DataFrame:
     """Everyone who was a member when the last 90 days began: their habits before, their coupons and spend since."""
@@ -31,7 +37,6 @@ def _study_members(tables: Sources, cutoff: date) -> DataFrame:
         .agg(
             F.count_if(through(F.col("unlockedAt"), origin)).alias("earlierUnlocks"),
             F.count_if(through(redeemed, origin)).alias("earlierUses"),
-            F.count_if(~through(F.col("unlockedAt"), origin)).alias("unlocks"),
             F.count_if(through(redeemed, cutoff) & ~through(redeemed, origin)).alias("uses"),
         )
     )
@@ -39,65 +44,84 @@ def _study_members(tables: Sources, cutoff: date) -> DataFrame:
         read_profiles(tables)
         .where(through(F.col("signupAt"), origin))
         .select(CUSTOMER, F.datediff(F.lit(origin), day_of(F.col("signupAt"))).alias("memberDays"))
-        .join(describe_customers(tally_visit_days(read_kept(tables, cutoff)), origin), CUSTOMER, "left")
+        .join(describe_customers(tally_visit_days(read_kept(tables, cutoff)), {origin: HORIZON}), CUSTOMER, "left")
         .join(coupons, CUSTOMER, "left")
         .fillna(0)
+        .withColumns({"horizon": F.lit(HORIZON.days), "user": F.col("uses") > 0})
     )
 
 
-def _compare_within_bands(members: DataFrame) -> DataFrame:
-    """Per `band` that holds both users and controls: their numbers, their mean spend, and how noisy the contrast is."""
-    user, change = F.col("user"), F.col("nextSpend") - F.col("recentSpend")
+def _spend_cap(members: DataFrame) -> float:
+    spenders = members.select(F.lit(0).alias("everyone"), _larger_spend().alias("spend")).where(F.col("spend") > 0)
+    cap = value_at(F.floor((F.col("total") - 1) * SPEND_CAP_QUANTILE))
+    return rank_values(spenders, ["everyone"], "spend").agg(F.zeroifnull(cap)).first()[0]
+
+
+def _larger_spend() -> Column:
+    return F.greatest(F.abs("recentSpend"), F.abs("nextSpend"))
+
 
-    def mean(group: Column, column: str) -> Column:
-        return F.avg(F.when(group, F.col(column)))
+def _compare_within_bands(members: DataFrame, habits: Sequence[Column], cap: float) -> DataFrame:
+    """Per `band`: its users and controls, their mean spend, how noisy the contrast is, and how their habits differ."""
+    user = F.col("user")
+    before, after = (F.greatest(F.least(name, F.lit(cap)), F.lit(-cap)) for name in ("recentSpend", "nextSpend"))
+    change = after - before
+    spreads = members.agg(*(F.nullifzero(F.round(F.stddev_pop(habit), 9)) for habit in habits)).first()
+
+    def gap(value: Column) -> Column:
+        return F.avg(F.when(user, value)) - F.avg(F.when(~user, value))
 
     def variance_of_mean_change(group: Column) -> Column:
         # A group of one has no variance of its own and borrows that of its band.
         return F.try_divide(F.coalesce(F.var_samp(F.when(group, change)), F.var_samp(change)), F.count_if(group))
 
-    return (
-        members.groupBy("band")
-        .agg(
-            F.count_if(user).alias("users"),
-            F.count_if(~user).alias("controls"),
-            mean(user, "nextSpend").alias("userSpend"),
-            mean(~user, "nextSpend").alias("controlSpend"),
-            (mean(user, "recentSpend") - mean(~user, "recentSpend")).alias("priorGap"),
-            (variance_of_mean_change(user) + variance_of_mean_change(~user)).alias("variance"),
-        )
-        .where((F.col("users") > 0) & (F.col("controls") > 0))
+    return members.groupBy("band").agg(
+        F.count_if(user).alias("users"),
+        F.count_if(~user).alias("others"),
+        F.count_if(_larger_spend() > cap).alias("capped"),
+        F.avg(F.when(user, after)).alias("userMean"),
+        F.avg(F.when(~user, after)).alias("otherMean"),
+        gap(before).alias("gapBefore"),
+        (variance_of_mean_change(user) + variance_of_mean_change(~user)).alias("variance"),
+        F.array(*(gap(habit) / spread for habit, spread in zip(habits, spreads))).alias("habitGaps"),
     )
 
 
 def coupon_uplift(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -> DataFrame:
     """The extra accepted spend per coupon user over the last 90 days, against similar members who used none.
 
-    Members are banded by their learned chance of redeeming a coupon, from their earlier shopping and their
-    interest in offers (Rosenbaum and Rubin, 1984). There is one row per band that holds both users and
-    controls, and the row 'all' weights the bands by their users.
+    Members are banded by their learned chance of redeeming a coupon, from what they did before those days
+    (Rosenbaum and Rubin, 1984). There is one row per band, and the row 'all' weights the bands by their overlap,
+    users times controls over members, so a band with few of either counts for little. Every member is in one band;
+    `unmatched` counts those whose band lacks the other side and so has no estimate.
 
-    `uplift` is `userSpend` less `controlSpend` less `priorGap`, the same difference in the 90 days before.
-    This is an observational estimate: whatever else changed for the users alone is counted in it.
+    `uplift` is `userSpend` less `controlSpend` less `priorGap`, the same difference in the 90 days before. The spend
+    of the `capped` members is cut to the 99th percentile of the spenders. `imbalance` is the widest gap between the
+    two sides in any earlier habit, in standard deviations; above about 0.1 they are not alike. This is an
+    observational estimate: whatever else changed for the users alone is counted in it.
     """
     members = materialise(_study_members(open_sources(spark, source), cutoff), "uplift-members")
-    user = F.col("uses") > 0
-    interest = [log_scale(F.col(name)) for name in ("memberDays", "earlierUnlocks", "earlierUses", "unlocks")]
-    propensity = fit_probability(members, [*cadence_inputs(), *spend_inputs(), *interest, F.col("unlocks") > 0], user)
+    interest = [log_scale(F.col(name)) for name in ("memberDays", "earlierUnlocks", "earlierUses")]
+    habits = [*cadence_inputs(), *spend_inputs(), *interest, (F.col("visits") == 0).cast("int")]
+    propensity = fit_probability(members, habits, F.col("user"))
     band = F.least(F.floor(propensity * PROPENSITY_BANDS) + 1, F.lit(PROPENSITY_BANDS))
-    bands = _compare_within_bands(members.withColumns({"band": band.cast("string"), "user": user}))
-
-    def per_user(column: str) -> Column:
-        return F.sum(F.col(column) * F.col("users")) / F.sum("users")
-
-    return (
-        bands.rollup("band")
-        .agg(
-            F.sum("users").alias("couponUsers"),
-            F.sum("controls").alias("controls"),
-            *(per_user(column).alias(column) for column in ("userSpend", "controlSpend", "priorGap")),
-            (per_user("userSpend") - per_user("controlSpend") - per_user("priorGap")).alias("uplift"),
-            (F.sqrt(F.sum(F.col("variance") * F.pow("users", 2))) / F.sum("users")).alias("standardError"),
-        )
-        .fillna({"band": "all"})
-    )
+    bands = _compare_within_bands(members.withColumn("band", band.cast("string")), habits, _spend_cap(members))
+    size = F.col("users") + F.col("others")
+    overlap = F.col("users") / size * F.col("others")
+
+    def weighted(value: Column) -> Column:
+        return F.try_divide(F.sum(value * overlap), F.sum(overlap))
+
+    report = {
+        "couponUsers": F.sum("users"),
+        "controls": F.sum("others"),
+        "unmatched": F.sum(F.when(overlap == 0, size).otherwise(0)),
+        "capped": F.sum("capped"),
+        "userSpend": weighted(F.col("userMean")),
+        "controlSpend": weighted(F.col("otherMean")),
+        "priorGap": weighted(F.col("gapBefore")),
+        "uplift": weighted(F.col("userMean") - F.col("otherMean") - F.col("gapBefore")),
+        "standardError": F.try_divide(F.sqrt(F.sum(F.col("variance") * overlap**2)), F.sum(overlap)),
+        "imbalance": F.greatest(*(F.abs(weighted(F.get("habitGaps", place))) for place in range(len(habits)))),
+    }
+    return bands.rollup("band").agg(*named(report)).fillna({"band": "all"})
