@@ -71,7 +71,8 @@ def frequent_brand_sets(spark: SparkSession, source: Source, cutoff: date = CUTO
 def lookalike_customers(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -> DataFrame:
     """Up to five customers who shop at nearly the same stores as each customer, to widen campaign audiences.
 
-    `similarity` is the exact share of their stores that both use. The search may miss a few neighbours.
+    `similarity` is the exact share of their stores that both use. The search may miss a few neighbours, but
+    measures how many, and gives the same audience on every run.
     """
     stores = _baskets(open_sources(spark, source), cutoff, "retailerId").where(F.size("basket") >= MIN_STORES)
     sets = materialise(stores.toDF("id", "items"), "store-sets")

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,13 @@ def _count_votes(baskets: DataFrame, brands: DataFrame) -> DataFrame:
 
 def _best_of_each_tile(customers: DataFrame, votes: DataFrame, depth: int) -> DataFrame:
     """For each customer and tile, the `depth` untried candidates with the highest sum of votes."""
+    votes_at_once = VOTES_PER_TILE
+
+    def best_places(totals: np.ndarray) -> np.ndarray:
+        """Votes are whole numbers, so a fraction that grows with the place breaks their ties without disorder."""
+        order = np.arange(totals.shape[1]) / totals.shape[1] - totals
+        best = np.argpartition(order, min(depth, totals.shape[1]) - 1, axis=1)[:, :depth]
+        return np.take_along_axis(best, np.take_along_axis(order, best, axis=1).argsort(axis=1), axis=1)
 
     def score(block: pa.Table, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("customers", "descending"), ("candidate", "ascending")])
@@ -87,13 +95,15 @@ def _best_of_each_tile(customers: DataFrame, votes: DataFrame, depth: int) -> Da
         names = pc.unique(pa.concat_arrays([voters, baskets.flatten()]))
         matrix = np.zeros((len(names), tile.num_rows))
         matrix[pc.index_in(voters, names).to_numpy(), pc.list_parent_indices(ballots).to_numpy()] = weights.to_numpy()
-        ends = np.cumsum(baskets.value_lengths().to_numpy())
+        tried = pc.index_in(baskets.flatten(), names).to_numpy()
+        bounds = np.append(0, np.cumsum(baskets.value_lengths().to_numpy()))
         places = np.zeros((block.num_rows, min(depth, tile.num_rows)), int)
         scores = np.zeros(places.shape)
-        for row, tried in enumerate(np.split(pc.index_in(baskets.flatten(), names).to_numpy(), ends)[:-1]):
-            totals = matrix[tried].sum(axis=0)
-            places[row] = np.argsort(-totals, kind="stable")[:depth]
-            scores[row] = totals[places[row]]
+        firsts = np.unique(bounds[:-1] * tile.num_rows // votes_at_once, return_index=True)[1]
+        for first, end in pairwise([*firsts, block.num_rows] if tile.num_rows else []):
+            totals = np.add.reduceat(matrix[tried[bounds[first] : bounds[end]]], bounds[first:end] - bounds[first])
+            places[first:end] = best_places(totals)
+            scores[first:end] = np.take_along_axis(totals, places[first:end], axis=1)
         untried = scores >= 0
         return pa.table(
             {

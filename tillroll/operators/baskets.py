@@ -1,5 +1,6 @@
-"""Which items occur together. Every function takes `basket`, an array of distinct texts, one row per basket."""
+"""Which items occur together. Every function takes `basket`, an array of distinct items, one row per basket."""
 
+import json
 import math
 from collections.abc import Iterator
 from itertools import combinations_with_replacement
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import stack
-from tillroll.sources.folders import materialise
+from tillroll.operators.skew import look_up
+from tillroll.sources.folders import LoopState, materialise
 
 
 def count_pairs(baskets: DataFrame, min_baskets: int, tile: int = 1024) -> DataFrame:
@@ -31,9 +33,9 @@ def count_pairs(baskets: DataFrame, min_baskets: int, tile: int = 1024) -> DataF
 
     def count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["basket"].flatten()
-            names = pc.unique(texts).sort()
-            entries = np.array([pc.index_in(texts, names), pc.list_parent_indices(batch["basket"])])
+            held = batch["basket"].flatten()
+            names = pc.unique(held).sort()
+            entries = np.array([pc.index_in(held, names), pc.list_parent_indices(batch["basket"])])
             tiles = [entries[:, entries[0] // tile == number] for number in range(math.ceil(len(names) / tile))]
             for one, other in combinations_with_replacement(tiles, 2):
                 in_both = np.intersect1d(one[1], other[1])
@@ -43,10 +45,11 @@ def count_pairs(baskets: DataFrame, min_baskets: int, tile: int = 1024) -> DataF
                 pairs = [names.take(firsts[rows]), names.take(seconds[columns]), shared[rows, columns]]
                 yield pa.record_batch(pairs, names=["first", "second", "baskets"])
 
+    kind = baskets.schema["basket"].dataType.elementType.simpleString()
     return (
         baskets.select("basket")
         .where(F.size("basket") > 1)
-        .mapInArrow(count_in_batches, "first string, second string, baskets bigint")
+        .mapInArrow(count_in_batches, f"first {kind}, second {kind}, baskets bigint")
         .groupBy("first", "second")
         .agg(F.sum("baskets").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
@@ -54,29 +57,53 @@ def count_pairs(baskets: DataFrame, min_baskets: int, tile: int = 1024) -> DataF
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """Every sorted set of two or more `items` that at least `min_baskets` baskets hold, with that number.
+    """Every sorted set of two or more `items`, which are texts, that at least `min_baskets` baskets hold.
 
-    Sets grow one item per pass. A basket extends only the frequent sets that it holds, and only by items
-    that are frequent together with each member. Just the counts are shuffled, whereas FP-growth would
-    gather all baskets of an item in one task's memory. `baskets` is read once per pass.
+    The items that are frequent alone are numbered and the others removed, which loses no set. There are at most as
+    many as all baskets' items divided by `min_baskets`.
+
+    Sets then grow one item per pass, and each pass is saved. A basket extends only the frequent sets that it holds,
+    and only by later items that are frequent together with each member. FP-growth would instead gather all baskets of
+    an item in one task's memory.
     """
-    pairs = materialise(count_pairs(baskets, min_baskets), "frequent-pairs")
+    singles = baskets.select(F.explode("basket").alias("item")).groupBy("item").count()
+    names = singles.where(F.col("count") >= min_baskets).toArrow()["item"].combine_chunks().sort()
+    coded = materialise(_number_items(baskets, names), "coded-baskets")
+    pairs = materialise(count_pairs(coded, min_baskets), "frequent-pairs")
     partners = pairs.groupBy(F.col("first").alias("last")).agg(F.collect_list("second").alias("partners"))
 
     def extend(held: DataFrame) -> DataFrame:
-        return (
-            held.join(partners, "last")
-            .select("items", F.array_intersect("rest", "partners").alias("rest"))
-            .withColumn("last", F.explode("rest"))
-            .withColumn("items", F.array_append("items", F.col("last")))
-        )
-
-    singles = baskets.select(F.col("basket").alias("rest"), F.explode("basket").alias("last"))
-    held = extend(singles.withColumn("items", F.array("last")))
+        """Each set with each of the `rest` of its basket, and what then remains."""
+        later = F.slice("rest", F.col("place") + 2, F.size("rest"))
+        extended = held.select("*", F.posexplode("rest").alias("place", "last"))
+        return extended.select(F.array_append("items", F.col("last")).alias("items"), "last", later.alias("rest"), "copies")
+
+    def narrow(held: DataFrame) -> DataFrame:
+        met = look_up(held.where(F.size("rest") > 0), partners, ["last"], "inner")
+        return met.select("items", F.array_intersect("rest", "partners").alias("rest"), "copies")
+
+    state = LoopState(baskets.sparkSession, "held-sets")
+    alike = coded.where(F.size("basket") > 2).groupBy(F.sort_array("basket").alias("rest"))
+    held = state.save(alike.agg(F.count("*").alias("copies"), F.array().cast("array<int>").alias("items")))
+    frequent = extend(narrow(extend(held)))
     levels = [pairs.select(F.array("first", "second").alias("items"), "baskets")]
     while not levels[-1].isEmpty():
-        candidates = extend(held)
-        counts = candidates.groupBy("items").agg(F.count("*").alias("baskets"))
+        candidates = extend(state.save(narrow(frequent).where(F.size("rest") > 0)))
+        counts = candidates.groupBy("items").agg(F.sum("copies").alias("baskets"))
         levels.append(materialise(counts.where(F.col("baskets") >= min_baskets), "frequent-sets"))
-        held = candidates.join(levels[-1], "items", "left_semi")
-    return stack(levels)
+        frequent = look_up(candidates, levels[-1].select("items"), ["items"], "left_semi")
+    spelt = F.from_json(F.lit(json.dumps(names.to_pylist())), "array<string>")
+    return stack(levels).withColumn("items", F.transform("items", lambda code: F.get(spelt, code)))
+
+
+def _number_items(baskets: DataFrame, names: pa.Array) -> DataFrame:
+    """Each basket as the positions of its items in `names`, without the items that are not there."""
+
+    @F.arrow_udf("array<int>")
+    def positions(lists: pa.Array) -> pa.Array:
+        codes = pc.index_in(lists.flatten(), names)
+        kept_before = np.append(0, np.cumsum(codes.is_valid()))
+        bounds = kept_before[np.append(0, np.cumsum(lists.value_lengths()))]
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), codes.drop_null())
+
+    return baskets.select(positions("basket").alias("basket"))

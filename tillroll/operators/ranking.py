@@ -5,7 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import fan_out
+from tillroll.operators.frames import fan_out, integer_table
+from tillroll.sources.folders import pin
+
+_PLACE_BITS = 33
 
 
 def count_labels(rows: DataFrame, keys: Sequence[str], levels: Mapping[str, Column], weight: Column) -> DataFrame:
@@ -33,3 +36,21 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     """The first `count` rows of each group, with their `rank`. Spark trims each group before it shuffles."""
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("rank") <= count)
+
+
+def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `position`, from 0, along an `order` without ties, sorting in parallel.
+
+    Spark samples the edges of its partitions, but positions depend on the rows alone. One count per partition is
+    collected and broadcast.
+    """
+    ordered = pin(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    starts, total = [], 0
+    for partition, size in sorted(ordered.groupBy(F.spark_partition_id()).count().collect()):
+        starts.append((partition, total - (partition << _PLACE_BITS)))
+        total += size
+    return (
+        ordered.withColumns({"_partition": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
+        .join(F.broadcast(integer_table(rows.sparkSession, starts, ["_partition", "_shift"])), "_partition")
+        .select(*rows.columns, (F.col("position") + F.col("_shift")).alias("position"))
+    )

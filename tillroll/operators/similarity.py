@@ -1,101 +1,114 @@
 """Nearest neighbours among sets, by Jaccard similarity."""
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import stack
-from tillroll.operators.ranking import top_rows
-from tillroll.sources.folders import LoopState
+from tillroll.operators.ranking import number_rows, top_rows
+from tillroll.sources.folders import LoopState, materialise
+
+PROBES = 1000
 
 _SIGNATURE_LENGTH = 4
 _ORDERINGS_PER_PASS = 8
 _ITEMS_PER_TILE = 4096
-_MIN_PARTITION_ROWS = 10_000
-_MAX_PARTITION_ROWS = 2_000_000
+_MAX_BLOCK = 2048
+_MATCHES = "id bigint, other bigint, similarity double"
+
+logger = logging.getLogger(__name__)
+
+Matcher = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def similar_sets(
-    sets: DataFrame, neighbours: int, min_similarity: float, min_gain: float = 0.05, block: int = 256
+    sets: DataFrame, neighbours: int, min_similarity: float, min_recall: float = 0.95, block: int = 256
 ) -> DataFrame:
     """For each `id` with its non-empty, distinct integer `items`: up to `neighbours` rows of `other`, `similarity`.
 
-    Sorting by a MinHash signature brings similar sets close together. The sorted list is read in blocks,
+    Sorting by a MinHash signature brings similar sets close together. The sorted list is cut into blocks,
     and each set keeps its best matches within its block. Unlike hash buckets, the blocks are equally large
-    however popular an item is and however many sets are alike, so the work grows linearly.
+    however popular an item is and however many sets are alike, so a pass grows linearly.
 
-    Similarities are exact, but a neighbour can be missed. The search goes on with fresh orderings until a
-    whole pass raises the summed similarity by less than the share `min_gain`.
+    Similarities are exact, but a neighbour can be missed. So `PROBES` sets, drawn by a hash of their id, are first
+    compared with all sets. Passes with fresh orderings and wider blocks go on until the search has found the share
+    `min_recall` of the probes' summed similarity. The result depends on the data alone.
     """
-    state = LoopState(sets.sparkSession, "similar-sets")
-    partitions = _partitions_for(sets)
-    known, known_total = [], 0.0
-    for first in count(0, _ORDERINGS_PER_PASS):
-        ordered = _sort_by_signature(sets, range(first, first + _ORDERINGS_PER_PASS), partitions)
-        matches = _match_within_blocks(ordered, neighbours, min_similarity, block)
-        best = top_rows(stack([matches, *known]).distinct(), ["id"], [F.desc("similarity"), "other"], neighbours)
-        best = state.save(best.drop("rank"))
-        total = best.agg(F.sum("similarity")).first()[0] or 0.0
-        if total <= known_total * (1 + min_gain):
-            return best
-        known, known_total = [best], total
+    match = _matcher(neighbours, min_similarity)
 
+    def best_of(matches: DataFrame) -> DataFrame:
+        return top_rows(matches, ["id"], [F.desc("similarity"), "other"], neighbours).drop("rank")
 
-def _partitions_for(sets: DataFrame) -> int:
-    """One partition per core, unless they would then be too long for a task or too short for whole blocks."""
-    rows = sets.count() * _ORDERINGS_PER_PASS
-    cores = sets.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, rows // _MIN_PARTITION_ROWS), rows // _MAX_PARTITION_ROWS + 1)
+    def total(matches: DataFrame) -> float:
+        return matches.agg(F.zeroifnull(F.round(F.sum("similarity"), 6))).first()[0]
+
+    probes = materialise(sets.select("id", "items").orderBy(F.xxhash64("id"), "id").limit(PROBES), "probes")
+    attainable = total(best_of(_match_with_all(probes.toArrow(), sets, match)))
+    state, size, known = LoopState(sets.sparkSession, "similar-sets"), max(sets.count(), 1), []
+    for first in count(0, _ORDERINGS_PER_PASS):
+        ordered = _number_by_signature(sets, range(first, first + _ORDERINGS_PER_PASS))
+        blocks = ordered.select("id", "items", "ordering", F.expr(f"position % {size} div {block}").alias("block"))
+        matches = blocks.groupBy("ordering", "block").applyInArrow(lambda members: match(members, members), _MATCHES)
+        best = state.save(best_of(stack([matches, *known]).distinct()))
+        found = total(best.join(F.broadcast(probes), "id", "left_semi"))
+        logger.info("the probes have %.1f of their attainable similarity of %.1f", found, attainable)
+        if found >= min_recall * attainable:
+            return best
+        known, block = [best], min(2 * block, _MAX_BLOCK)
 
 
-def _sort_by_signature(sets: DataFrame, orderings: range, partitions: int) -> DataFrame:
-    """The sets once per ordering, each time sorted by another MinHash signature."""
+def _number_by_signature(sets: DataFrame, orderings: range) -> DataFrame:
+    """The sets once per `ordering`, each time sorted by another MinHash signature, with their overall `position`."""
 
     def min_hash(position: int) -> Column:
         return F.array_min(F.transform("items", lambda item: F.hash("ordering", F.lit(position), item)))
 
     signature = {f"hash{position}": min_hash(position) for position in range(_SIGNATURE_LENGTH)}
     signature["tieBreak"] = F.hash("ordering", "id")
-    return (
-        sets.withColumn("ordering", F.explode(F.lit(list(orderings))))
-        .withColumns(signature)
-        .repartitionByRange(partitions, "ordering", *signature)
-        .sortWithinPartitions("ordering", *signature)
-        .select("id", "items")
-    )
-
-
-def _match_within_blocks(ordered: DataFrame, neighbours: int, min_similarity: float, block: int) -> DataFrame:
-    """Each set's best matches among the `block` consecutive sets around it, from one matrix product per block."""
-
-    def similarities(items: pa.ListArray) -> np.ndarray:
-        sizes = pc.list_value_length(items).to_numpy()
-        set_of = np.repeat(np.arange(len(items)), sizes)
-        distinct, item_of = np.unique(items.flatten().to_numpy(), return_inverse=True)
-        shared = np.zeros((len(items), len(items)))
-        for start in range(0, len(distinct), _ITEMS_PER_TILE):
-            inside = (item_of >= start) & (item_of < start + _ITEMS_PER_TILE)
-            incidence = np.zeros((len(items), min(_ITEMS_PER_TILE, len(distinct) - start)), np.float32)
-            incidence[set_of[inside], item_of[inside] - start] = 1
-            shared += incidence @ incidence.T
-        return shared / (sizes[:, None] + sizes - shared)
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    signed = sets.select("id", "items", F.explode(F.lit(list(orderings))).alias("ordering")).withColumns(signature)
+    return number_rows(signed, ["ordering", *signature, "id"])
+
+
+def _match_with_all(probes: pa.Table, sets: DataFrame, match: Matcher) -> DataFrame:
+    def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, block):
-                # Where one ordering ends and the next begins, a block can hold a set twice.
-                ids, places = np.unique(batch["id"].slice(start, block).to_numpy(), return_index=True)
-                similarity = similarities(batch["items"].take(start + places))
-                np.fill_diagonal(similarity, -1)
-                nearest = np.argsort(-similarity, axis=1, kind="stable")[:, :neighbours]
-                scores = np.take_along_axis(similarity, nearest, axis=1)
-                rows, places = np.nonzero(scores >= min_similarity)
-                found = [ids[rows], ids[nearest[rows, places]], scores[rows, places]]
-                yield pa.record_batch(found, names=["id", "other", "similarity"])
-
-    return ordered.mapInArrow(match, "id bigint, other bigint, similarity double")
+            for start in range(0, batch.num_rows, _MAX_BLOCK):
+                yield from match(probes, pa.table(batch.slice(start, _MAX_BLOCK))).to_batches()
+
+    return sets.select("id", "items").mapInArrow(match_batches, _MATCHES)
+
+
+def _matcher(neighbours: int, min_similarity: float) -> Matcher:
+    """A function that gives each set of one table its best matches in another, from one matrix product."""
+
+    def incidence(items: pa.ListArray, tile: np.ndarray) -> np.ndarray:
+        values = items.flatten().to_numpy()
+        inside = np.isin(values, tile)
+        matrix = np.zeros((len(items), len(tile)), np.float32)
+        matrix[items.value_parent_indices().to_numpy()[inside], np.searchsorted(tile, values[inside])] = 1
+        return matrix
+
+    def similarities(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+        common = np.intersect1d(left.flatten(), right.flatten())
+        shared = np.zeros((len(left), len(right)))
+        for start in range(0, len(common), _ITEMS_PER_TILE):
+            tile = common[start : start + _ITEMS_PER_TILE]
+            shared += incidence(left, tile) @ incidence(right, tile).T
+        return shared / (left.value_lengths().to_numpy()[:, None] + right.value_lengths().to_numpy() - shared)
+
+    def match(seekers: pa.Table, others: pa.Table) -> pa.Table:
+        others = others.sort_by("id")
+        ids, other_ids = seekers["id"].to_numpy(), others["id"].to_numpy()
+        similarity = similarities(seekers["items"].combine_chunks(), others["items"].combine_chunks())
+        similarity[ids[:, None] == other_ids] = -1
+        nearest = np.argsort(-similarity, axis=1, kind="stable")[:, :neighbours]
+        scores = np.take_along_axis(similarity, nearest, axis=1)
+        rows, places = np.nonzero(scores >= min_similarity)
+        return pa.table({"id": ids[rows], "other": other_ids[nearest[rows, places]], "similarity": scores[rows, places]})
+
+    return match
