@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.features.preferences import PREFERENCE_COLUMNS, tally_store_visits
+from tillroll.features.preferences import PREFERENCE_COLUMNS, merge_store_visits, tally_store_visits
 from tillroll.features.scan_activity import SCAN_FEATURES, features_from_tallies
 from tillroll.features.scans import read_kept
 from tillroll.features.visits import risk_flag, tally_visit_days
@@ -44,8 +44,8 @@ def _snapshots(tables: Sources, cutoffs: Sequence[date]) -> Callable[[date], Dat
     store_visits = materialise(tally_store_visits(kept, "countsFrom"), "store-visits")
 
     def snapshot(cutoff: date) -> DataFrame:
-        so_far = days.where(F.col("visitDate") <= cutoff), store_visits.where(F.col("countsFrom") <= cutoff)
-        return features_from_tallies(*so_far, tables)
+        stores_so_far = merge_store_visits(store_visits.where(F.col("countsFrom") <= cutoff))
+        return features_from_tallies(days.where(F.col("visitDate") <= cutoff), stores_so_far, tables)
 
     return snapshot
 

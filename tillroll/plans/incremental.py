@@ -1,83 +1,112 @@
-"""Bringing published tables up to date by rewriting only the rows that new and late scans touch.
+"""Bringing published tables up to date from the scans that have arrived since the last run.
 
-Touched rows are recomputed from their scans instead of being added to, so applying an increment twice
-does no harm. Each run is the table's batch numbered by its cutoff day.
+A run is the batch numbered by its cutoff day, and must start after that day has ended. It *settles* the scans that
+were created and received by then: their tallies are stored, and no later run reads them again. Scans received later,
+or at an unknown time, count in the table at once but are read again next time. Touched rows are rebuilt from the
+tallies of earlier runs and the arrivals, so repeating a run does no harm.
+
+If the scans are partitioned by `received_on`, the day of `received_at`, a run opens only the new partitions.
 """
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.features.preferences import tally_store_visits
-from tillroll.features.scan_activity import SCAN_FEATURES, features_from_tallies, summarise_scans
-from tillroll.features.scans import accepted_amount, in_malls, read_kept
-from tillroll.features.visits import tally_visit_days
+from tillroll.features.scan_activity import SCAN_FEATURES
+from tillroll.features.scans import accepted_amount, in_malls, keep_scans
+from tillroll.features.stored_tallies import TALLIED_COLUMNS, StoredTallies
 from tillroll.functions.dates import day_of, through
 from tillroll.functions.numbers import money_sum
-from tillroll.rules import CUSTOMER, CUTOFF
-from tillroll.sources.batch_tables import KeyedTable
+from tillroll.operators.frames import named, stack
+from tillroll.rules import CUSTOMER, CUTOFF, NO_CUTOFF
+from tillroll.sources.batch_tables import BUCKETS, BatchLog, KeyedTable, Partitioning
 from tillroll.sources.folders import materialise, new_folder
+from tillroll.sources.sinks import FolderSink
 from tillroll.sources.tables import Source, Sources, open_sources
 
 # The day as of which a scan table that does not exist yet is first published, before the merge.
 FIRST_CUTOFF = date(2022, 7, 31)
 
 _MALL_DAY = ["scanDate", "mallId"]
+_BY_FOUR_WEEKS = Partitioning.by_time("scanDate", 28)
 
 
 def _batch_of(day: date) -> int:
     return int(f"{day:%Y%m%d}")
 
 
-def _day_of_batch(batch: int) -> date:
-    return datetime.strptime(str(batch), "%Y%m%d").date()
+def _previous_run(table: KeyedTable, tallies: StoredTallies | BatchLog, cutoff: date) -> date | None:
+    """The cutoff of the run before this one. Tallies are written last, so they tell whether it ran to its end."""
+    batch, latest = _batch_of(cutoff), table.last_batch() or 0
+    if latest > batch:
+        raise ValueError(f"the table is already at {latest} and cannot go back to {batch}")
+    previous = table.last_batch(before=batch) or None
+    if tallies.last_batch(before=batch) != previous:
+        raise ValueError(f"the run for {previous} stopped midway; repeat it before going on")
+    return previous and datetime.strptime(str(previous), "%Y%m%d").date()
+
 
+def _arrivals(tables: Sources, target: str, previous: date | None, cutoff: date) -> DataFrame:
+    """A working table of the kept scans through `cutoff` that the `previous` run left unsettled, with `settled`.
 
-def _arrived_by(day: date) -> Column:
-    """Whether a run at the end of `day` is sure to have counted the scan."""
-    return F.coalesce(through(F.col("createdAt"), day) & through(F.col("receivedAt"), day), F.lit(False))
+    This is the only read of the scans. Those that were received by the cutoff but are dated after it are set aside
+    in `target` for the next run.
+    """
+    scans = keep_scans(tables.scans_received_after(previous), tables["retailers"], NO_CUTOFF)
+    scans = scans.select(*TALLIED_COLUMNS, "receivedAt")
+    if previous is not None:
+        scans = stack([scans, scans.sparkSession.read.schema(scans.schema).parquet(f"{target}/postdated/{previous}")])
+    scans = materialise(scans, "arrivals")
+    received, due = through(F.col("receivedAt"), cutoff).eqNullSafe(True), F.col("visitDate") <= cutoff
+    FolderSink(f"{target}/postdated").replace(str(cutoff), scans.where(received & ~due))
+    return scans.where(due).withColumn("settled", received)
 
 
 def upsert_scan_activity(
-    spark: SparkSession, source: Source, target: str | None = None, cutoff: date = CUTOFF, since: date = FIRST_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    cutoff: date = CUTOFF,
+    since: date = FIRST_CUTOFF,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge the customers with new or late scans into the scan table at `target`, and return it as read back.
 
     `changeType` says whether this run inserted or updated a customer, or left them unchanged. A table
     that does not exist yet is first written from the scans that had arrived by the end of `since`.
     """
-    tables = open_sources(spark, source)
-    table = KeyedTable(spark, target or new_folder(spark, "scan-activity"), [CUSTOMER])
-    kept = read_kept(tables, cutoff)
-    if table.last_batch() is None:
-        if since >= cutoff:
-            raise ValueError(f"the first table, of {since}, must be older than the cutoff {cutoff}")
-        first = summarise_scans(kept.where(_arrived_by(since)), tables)
-        table.upsert(first.withColumns({"change": F.lit("inserted"), "changedOn": F.lit(since)}), _batch_of(since))
-    _merge_customers(table, kept, tables, cutoff)
-    change_type = F.when(F.col("changedOn") == cutoff, F.col("change")).otherwise("unchanged")
-    return table.read().select(CUSTOMER, *SCAN_FEATURES, change_type.alias("changeType"))
+    tables, target = open_sources(spark, source), target or new_folder(spark, "scan-activity")
+    table = KeyedTable(spark, f"{target}/table", [CUSTOMER], Partitioning.by_hash([CUSTOMER], buckets))
+    tallies = StoredTallies(spark, target, table.partitioning)
 
+    def merge(arrivals: DataFrame, day: date) -> None:
+        batch = _batch_of(day)
+        changes = _with_change(tallies.features_with(arrivals, batch, tables), table, arrivals, batch)
+        table.upsert(changes.withColumn("changedOn", F.lit(day)), batch)
+        tallies.add(arrivals.where("settled"), batch)
 
-def _merge_customers(table: KeyedTable, kept: DataFrame, tables: Sources, cutoff: date) -> None:
-    batch = _batch_of(cutoff)
-    previous = table.last_batch(before=batch)
+    if tallies.last_batch() is None:
+        if since >= cutoff:
+            raise ValueError(f"the first table, of {since}, must be older than the cutoff {cutoff}")
+        merge(_arrivals(tables, target, None, since).where("settled"), since)
+    previous = _previous_run(table, tallies, cutoff)
     if previous is None:
         raise ValueError(f"the table holds no run before {cutoff} to merge into")
-    arrivals = kept.where(~_arrived_by(_day_of_batch(previous)))
-    touched = materialise(arrivals.select(CUSTOMER).distinct(), "touched-customers")
+    merge(_arrivals(tables, target, previous, cutoff), cutoff)
+    change_type = F.when(F.col("changedOn") == cutoff, F.col("change")).otherwise("unchanged")
+    return table.read().select(CUSTOMER, *SCAN_FEATURES, change_type.alias("changeType"))
 
-    def only_touched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, CUSTOMER, "left_semi")
 
-    # Spark moves these joins below the tallies when it can broadcast the customers. When it cannot,
-    # they shuffle tallies and not the scans of a busy account.
-    fresh = features_from_tallies(only_touched(tally_visit_days(kept)), only_touched(tally_store_visits(kept)), tables)
-    old = table.read(before=batch, narrow=only_touched).select(CUSTOMER, F.col("scanCount").alias("oldCount"))
+def _with_change(fresh: DataFrame, table: KeyedTable, arrivals: DataFrame, batch: int) -> DataFrame:
+    """The `fresh` rows that differ from the table before `batch`, each with its kind of `change`."""
+    if table.last_batch(before=batch) is None:
+        return fresh.withColumn("change", F.lit("inserted"))
+    customers = arrivals.select(CUSTOMER).distinct()
+    old = table.read(batch, table.partitioning.touched_by(arrivals), lambda rows: rows.join(customers, CUSTOMER, "semi"))
     change = F.when(F.col("oldCount").isNull(), "inserted").when(F.col("oldCount") != F.col("scanCount"), "updated")
-    changes = fresh.join(old, CUSTOMER, "left").withColumns({"change": change, "changedOn": F.lit(cutoff)})
-    table.upsert(changes.where(F.col("change").isNotNull()).drop("oldCount"), batch)
+    compared = fresh.join(old.select(CUSTOMER, F.col("scanCount").alias("oldCount")), CUSTOMER, "left")
+    return compared.withColumn("change", change).where(F.col("change").isNotNull()).drop("oldCount")
 
 
 def restate_daily_mall_totals(
@@ -88,22 +117,35 @@ def restate_daily_mall_totals(
     A table that does not exist yet is first written from the scans that arrived on their own day. Then
     each day and mall that has gained a scan is added or restated, however long ago it was.
     """
-    table = KeyedTable(spark, target or new_folder(spark, "mall-totals"), _MALL_DAY)
-    late = F.coalesce(day_of(F.col("receivedAt")) > F.col("visitDate"), F.lit(False))
-    scans = in_malls(read_kept(open_sources(spark, source), cutoff))
-    scans = scans.withColumns({"scanDate": F.col("visitDate"), "late": late})
+    target, batch = target or new_folder(spark, "mall-totals"), _batch_of(cutoff)
+    table = KeyedTable(spark, f"{target}/table", _MALL_DAY, _BY_FOUR_WEEKS)
+    settled = BatchLog(spark, f"{target}/settled", _BY_FOUR_WEEKS, _add_totals)
+    previous = _previous_run(table, settled, cutoff)
+    scans = _as_totals(in_malls(_arrivals(open_sources(spark, source), target, previous, cutoff)))
     if table.last_batch() is None:
-        table.upsert(_mall_totals(scans.where(~F.col("late"))), batch=0)
-    # Partial aggregation leaves next to nothing to shuffle here, so totals are compared instead of arrivals.
-    stated = table.read(before=_batch_of(cutoff))
-    table.upsert(_mall_totals(scans).join(stated, [*_MALL_DAY, "scans"], "left_anti"), _batch_of(cutoff))
+        table.upsert(_add_totals(scans.where(F.col("lateScans") == 0)), batch=0)
+    periods = _BY_FOUR_WEEKS.touched_by(scans)
+    totals = _add_totals(stack([scans, settled.read(batch, periods)]) if previous else scans)
+    table.upsert(totals.join(table.read(batch, periods), [*_MALL_DAY, "scans"], "left_anti"), batch)
+    settled.append(_add_totals(scans.where("settled")), batch)
     return table.read()
 
 
-def _mall_totals(scans: DataFrame) -> DataFrame:
-    return scans.groupBy(*_MALL_DAY).agg(
-        F.count("*").alias("scans"),
-        F.count_if("late").alias("lateScans"),
-        money_sum(accepted_amount()).alias("acceptedAmount"),
-        money_sum(F.when(F.col("late"), accepted_amount())).alias("lateAmount"),
+def _as_totals(scans: DataFrame) -> DataFrame:
+    """Each scan as what it adds to its day and mall."""
+    late = (day_of(F.col("receivedAt")) > F.col("visitDate")).eqNullSafe(True)
+    shares = {
+        "scanDate": F.col("visitDate"),
+        "scans": 1,
+        "lateScans": late.cast("int"),
+        "acceptedAmount": accepted_amount(),
+        "lateAmount": F.when(late, accepted_amount()),
+    }
+    return scans.select("mallId", "settled", *named(shares))
+
+
+def _add_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*_MALL_DAY).agg(
+        *(F.sum(name).alias(name) for name in ("scans", "lateScans")),
+        *(money_sum(F.col(name)).alias(name) for name in ("acceptedAmount", "lateAmount")),
     )

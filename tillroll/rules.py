@@ -10,6 +10,9 @@ CUSTOMER = "customerId"
 CUTOFF = date(2022, 8, 17)
 TODAY = date(2022, 9, 1)
 
+# Live tables count everything that arrives, whatever its date.
+NO_CUTOFF = date.max
+
 # The response codes of a scan.
 DISPUTE_OPEN = 0
 ACCEPTED_DIRECTLY = 1

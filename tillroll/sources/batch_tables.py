@@ -1,111 +1,181 @@
-"""Parquet tables that change one numbered batch at a time.
+"""Partitioned Parquet tables that change one numbered batch at a time.
 
-Each batch is a folder of its own, which counts once Spark has marked it finished. A batch that stops
-midway is invisible, and writing the same number again replaces it, so increments can be retried and
-replayed without loss or doubles. A batch costs what it changes, not the size of the table.
+A batch writes its rows into a folder of its own and then a short list of the *runs*, one folder each, that make up
+every partition from then on. It counts once that list is there. So a batch that stops midway is invisible, and writing
+the same number again takes its place, which lets increments be retried and replayed without loss or doubles.
 
-To keep reads short, a batch is now and then written as a new *base* that holds the whole table. Older
-folders are no longer read from then on; `superseded_folders` lists them for housekeeping.
+A batch costs what it changes. It opens and rewrites only partitions that it touches, and there it merges the latest
+runs with each other; an older run joins in only when they have grown as large as it is. Nothing is ever overwritten or
+deleted here: `superseded_folders` lists what is no longer read.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.frames import stack
 from tillroll.operators.ranking import top_rows
-from tillroll.sources.folders import finished_folders, write_folder
+from tillroll.sources.folders import file_sizes, list_folder, read_text, write_text
 
-BATCHES_PER_BASE = 16
+BUCKETS = 16
+RUNS_PER_MERGE = 4
+
+_PARTITION = "partition"
+_CONTENTS = "_contents.json"
 
 Transform = Callable[[DataFrame], DataFrame]
+# For each partition the folder and the bytes of its runs, oldest first.
+_Runs = dict[str, list[tuple[str, int]]]
+
+
+class Partitioning(NamedTuple):
+    """How rows are divided: an SQL expression for the number of their partition, which is never null."""
+
+    sql: str = "0"
+
+    @classmethod
+    def by_hash(cls, columns: Sequence[str], buckets: int = BUCKETS) -> "Partitioning":
+        return cls(f"pmod(xxhash64({', '.join(columns)}), {buckets})")
+
+    @classmethod
+    def by_time(cls, column: str, days: int) -> "Partitioning":
+        return cls(f"floor(unix_date(cast({column} AS date)) / {days})")
+
+    def number(self) -> Column:
+        return F.expr(self.sql)
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The partitions of `rows`. The buckets or the calendar bound their number."""
+        return [number for (number,) in rows.select(self.number()).distinct().collect()]
+
+
+class _Contents(NamedTuple):
+    batch: int
+    folder: str
+    schema: dict
+    partitioning: str
+    runs: _Runs
 
 
 class BatchLog:
-    """An append-only table. With `fold`, which shrinks rows without changing their meaning, it is rebased."""
+    """An append-only table. `fold` shrinks the rows of merged runs without changing their meaning."""
 
     def __init__(
-        self, spark: SparkSession, path: str, fold: Transform | None = None, batches_per_base: int = BATCHES_PER_BASE
+        self, spark: SparkSession, path: str, partitioning: Partitioning = Partitioning(), fold: Transform | None = None
     ):
+        self.partitioning = partitioning
         self._spark = spark
         self._path = path
-        self._fold = fold
-        self._batches_per_base = batches_per_base
-        self._schema: StructType | None = None
+        self._fold = fold or (lambda rows: rows)
 
     def last_batch(self, before: int | None = None) -> int | None:
         """The number of the latest finished batch, or None."""
-        return max(map(_number, self._folders(before)), default=None)
+        contents = _contents(self._spark, self._path, before)
+        return contents and contents.batch
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of the finished batches, or of those numbered below `before`."""
-        return self._load(self._folders(before))
+    def read(self, before: int | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of the finished batches, or of those numbered below `before`, in all or the given `partitions`."""
+        contents = _contents(self._spark, self._path, before)
+        if contents is None:
+            raise FileNotFoundError(f"{self._path} holds no finished batch")
+        wanted = contents.runs if partitions is None else map(str, partitions)
+        runs = (run for partition in wanted for run in contents.runs.get(partition, []))
+        return self._load(runs, StructType.fromJson(contents.schema))
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write `rows` as batch number `batch`, which is new or repeats the latest."""
-        folders = self._folders()
-        if folders and batch < _number(folders[-1]):
-            raise ValueError(f"{self._path} is already at batch {_number(folders[-1])} and cannot go back to {batch}")
-        earlier = self._folders(before=batch)
-        rebase = self._fold is not None and len(earlier) >= self._batches_per_base
-        self._schema = rows.schema
-        if rebase:
-            rows = self._fold(stack([rows, self._load(earlier)]))
-        kind = "base" if rebase or not earlier else "delta"
-        write_folder(rows, f"{self._path}/{batch:012d}-{kind}")
-
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The finished folders from the latest base on."""
-        names = [name for name in finished_folders(self._spark, self._path) if before is None or _number(name) < before]
-        return names[_latest_base(names) :]
-
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"{self._path} holds no finished batch")
-        reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
-        return reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
-
-
-def _number(folder: str) -> int:
-    return int(folder.partition("-")[0])
-
-
-def _latest_base(folders: Sequence[str]) -> int:
-    return max((index for index, name in enumerate(folders) if name.endswith("-base")), default=0)
+        latest, earlier = self.last_batch(), _contents(self._spark, self._path, before=batch)
+        if latest is not None and batch < latest:
+            raise ValueError(f"{self._path} is already at batch {latest} and cannot go back to {batch}")
+        if earlier and earlier.partitioning != self.partitioning.sql:
+            raise ValueError(f"{self._path} is partitioned by {earlier.partitioning}, not by {self.partitioning.sql}")
+        attempts = [attempt for number, attempt, _ in _batch_folders(self._spark, self._path) if number == batch]
+        folder = f"{batch:012d}-{max(attempts, default=0) + 1}"
+
+        runs, merging = dict(earlier.runs if earlier else {}), []
+        for partition, new in self._write(rows, f"{folder}/new").items():
+            chain = runs.get(partition, []) + new
+            kept = _runs_to_keep([size for _, size in chain])
+            runs[partition], merging = chain[:kept], merging + chain[kept:]
+        if merging:
+            for partition, merged in self._write(self._fold(self._load(merging, rows.schema)), f"{folder}/merged").items():
+                runs[partition] += merged
+        contents = _Contents(batch, folder, rows.schema.jsonValue(), self.partitioning.sql, runs)
+        write_text(self._spark, f"{self._path}/{folder}/{_CONTENTS}", json.dumps(contents._asdict()))
+
+    def _write(self, rows: DataFrame, folder: str) -> _Runs:
+        numbered = rows.withColumn(_PARTITION, self.partitioning.number()).hint("rebalance", _PARTITION)
+        numbered.write.partitionBy(_PARTITION).parquet(f"{self._path}/{folder}")
+        sizes = file_sizes(self._spark, f"{self._path}/{folder}/{_PARTITION}=*/*.parquet")
+        return {name.partition("=")[2]: [(f"{folder}/{name}", size)] for name, size in sizes.items()}
+
+    def _load(self, runs: Iterable[tuple[str, int]], schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{folder}" for folder, _ in runs))
+
+
+def _runs_to_keep(sizes: Sequence[int]) -> int:
+    """How many of a partition's oldest runs stay as they are. Each row is thus rewritten about log(batches) times."""
+    outgrown = (place for place in range(len(sizes) - RUNS_PER_MERGE + 1) if sizes[place] <= sum(sizes[place + 1 :]))
+    return next(outgrown, len(sizes))
+
+
+def _batch_folders(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
+    """The batch, attempt and name of each folder, latest first."""
+    names = (name for name in list_folder(spark, path) if name.count("-") == 1 and name.replace("-", "").isdigit())
+    return sorted(((*map(int, name.split("-")), name) for name in names), reverse=True)
+
+
+def _contents(spark: SparkSession, path: str, before: int | None = None) -> _Contents | None:
+    for batch, _, name in _batch_folders(spark, path):
+        if (before is None or batch < before) and (text := read_text(spark, f"{path}/{name}/{_CONTENTS}")):
+            return _Contents(**json.loads(text))
+    return None
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders of the table at `path` that neither a reader nor a replay of the latest batch needs any more."""
-    earlier = finished_folders(spark, path)[:-1]
-    return [f"{path}/{name}" for name in earlier[: _latest_base(earlier)]]
+    latest = _contents(spark, path)
+    previous = latest and _contents(spark, path, before=latest.batch)
+    if not previous:
+        return []
+    needed = {run.partition("/")[0] for runs in previous.runs.values() for run, _ in runs}
+    older = (name for batch, _, name in _batch_folders(spark, path) if batch < previous.batch)
+    return sorted(f"{path}/{name}" for name in older if name not in needed)
 
 
 class KeyedTable:
-    """A table with one row per key, changed by upserts. The row of the latest batch is the current one."""
+    """A table with one row per key, changed by upserts. The row of the latest batch is the current one.
+
+    All rows of a key must fall into one partition. A reader need not know the `partitioning`.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], batches_per_base: int = BATCHES_PER_BASE):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partitioning: Partitioning | None = None):
+        self.partitioning = partitioning or Partitioning.by_hash(keys)
         self._keys = keys
-        self._log = BatchLog(spark, path, self._current, batches_per_base)
+        self._log = BatchLog(spark, path, self.partitioning, self._latest)
 
     def last_batch(self, before: int | None = None) -> int | None:
         """The number of the latest finished batch, or None."""
         return self._log.last_batch(before)
 
-    def read(self, before: int | None = None, narrow: Transform | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before batch `before`.
+    def read(
+        self, before: int | None = None, partitions: Collection[int] | None = None, narrow: Transform | None = None
+    ) -> DataFrame:
+        """The current rows, or the rows as they were before batch `before`, in all or the given `partitions`.
 
         `narrow` drops stored rows before the latest of each key is picked, which spares shuffling the
-        rest of the table. When it keeps one row of a key, it must also keep the later ones.
+        rest. When it keeps one row of a key, it must also keep the later ones.
         """
-        stored = self._log.read(before)
-        return self._current(narrow(stored) if narrow else stored).drop("_batch", "_removed")
+        stored = self._log.read(before, partitions)
+        return self._latest(narrow(stored) if narrow else stored).where(~F.col("_removed")).drop("_batch", "_removed")
 
     def upsert(self, rows: DataFrame, batch: int, removed: str | None = None) -> None:
         """Insert or replace `rows`, at most one per key. Rows whose column `removed` is true delete their key."""
         flagged = rows.withColumnRenamed(removed, "_removed") if removed else rows.withColumn("_removed", F.lit(False))
         self._log.append(flagged.withColumn("_batch", F.lit(batch).cast("bigint")), batch)
 
-    def _current(self, stored: DataFrame) -> DataFrame:
-        return top_rows(stored, self._keys, [F.desc("_batch")], 1).where(~F.col("_removed")).drop("rank")
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        return top_rows(stored, self._keys, [F.desc("_batch")], 1).drop("rank")

@@ -5,6 +5,8 @@ Intermediate tables are written under `spark.checkpoint.dir`, where they outlive
 
 import tempfile
 import uuid
+from collections import Counter
+from contextlib import closing
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +28,10 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def write_folder(rows: DataFrame, path: str) -> None:
+def write_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Make `rows` the content of a table's folder and mark it finished, even on a cluster that leaves no marks."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
+    rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
@@ -37,6 +40,45 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in storage.globStatus(markers) or ())
 
 
+def same_folder(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two addresses differ only in how they are spelt."""
+    first, second = (storage.makeQualified(path) for storage, path in (_locate(spark, one), _locate(spark, other)))
+    return first.equals(second)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names in the folder `path`; none if there is no such folder."""
+    storage, entries = _locate(spark, f"{path}/*")
+    return [entry.getPath().getName() for entry in storage.globStatus(entries) or ()]
+
+
+def file_sizes(spark: SparkSession, pattern: str) -> Counter[str]:
+    """The bytes of the files that match `pattern`, by the name of the folder that they lie in."""
+    storage, files = _locate(spark, pattern)
+    sizes = Counter()
+    for file in storage.globStatus(files) or ():
+        sizes[file.getPath().getParent().getName()] += file.getLen()
+    return sizes
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file, which appears whole or not at all."""
+    storage, draft = _locate(spark, f"{path}.draft")
+    with closing(storage.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not storage.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"could not create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    storage, file = _locate(spark, path)
+    if not storage.exists(file):
+        return None
+    with closing(storage.open(file)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path for `path`, so that local, HDFS and object-store paths work alike."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

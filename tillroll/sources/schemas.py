@@ -6,6 +6,9 @@ the jobs assume nothing: any value may be null, any link may dangle and any code
 
 from pyspark.sql import DataFrame
 
+# The scans may also be partitioned by this column, the day of `received_at`.
+ARRIVAL_DAY = "received_on"
+
 _TIME = "timestamp_ntz"
 _OFFER = {"id": "bigint", "categorization": "int", "end_date": "date"}
 

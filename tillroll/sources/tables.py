@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import through
-from tillroll.sources.schemas import conform
+from tillroll.sources.schemas import ARRIVAL_DAY, conform
 
 
 class Sources:
@@ -35,6 +35,25 @@ class Sources:
             self._opened[table] = conform(table, self._open_table(table))
         return self._opened[table]
 
+    def whole(self, table: str) -> DataFrame:
+        """The table with its undeclared columns too."""
+        rows = self._open_table(table)
+        conform(table, rows)
+        return rows
+
+    def scans_received_after(self, day: date | None) -> DataFrame:
+        """The scans received after `day` or at an unknown time; all of them if `day` is None.
+
+        Spark skips no files by a local time, so where the table has the partition column `received_on`, that is
+        tested too.
+        """
+        scans = self.whole("customer_scans")
+        if day is not None:
+            scans = scans.where(F.col("received_at").isNull() | ~through(F.col("received_at"), day))
+            if ARRIVAL_DAY in scans.columns:
+                scans = scans.where(F.col(ARRIVAL_DAY).isNull() | (F.col(ARRIVAL_DAY) > day))
+        return conform("customer_scans", scans)
+
     def as_of(self, day: date) -> Sources:
         """The tables as they stood at the end of `day`: later and undated rows gone, later redemptions undone."""
 

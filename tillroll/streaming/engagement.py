@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.features.counters import total_increments
@@ -12,9 +12,10 @@ from tillroll.features.offers import eligible_unlocks, funnel_columns
 from tillroll.features.scans import keep_scans
 from tillroll.functions.dates import interval, time_slice
 from tillroll.operators.frames import named, stack
+from tillroll.operators.skew import look_up
 from tillroll.operators.timeline import greatest_until
-from tillroll.rules import CUSTOMER, CUTOFF, TODAY
-from tillroll.sources.batch_tables import BatchLog
+from tillroll.rules import CUSTOMER, NO_CUTOFF
+from tillroll.sources.batch_tables import BUCKETS, BatchLog, Partitioning
 from tillroll.sources.folders import LoopState
 from tillroll.sources.tables import Sources
 from tillroll.streaming.live_table import LiveTable, for_each_batch, keyed_table, live_aggregate
@@ -25,23 +26,31 @@ COUPON_EVENT_SCHEMA = "event string, id bigint, customer_id bigint, coupon_id bi
 # How long after a click a purchase is credited to it.
 CONVERSION_WINDOW = timedelta(hours=24)
 
+_SLICES_PER_PARTITION = 7
+
 
 def live_engagement_counters(
-    plays: DataFrame, activity: DataFrame, ledger: DataFrame, target: str, cutoff: date = CUTOFF
+    plays: DataFrame,
+    activity: DataFrame,
+    ledger: DataFrame,
+    target: str,
+    cutoff: date = NO_CUTOFF,
+    buckets: int = BUCKETS,
 ) -> LiveTable:
     """One row of game, contest, app, gem and referral counters per customer, from three streams."""
-    return live_aggregate(total_increments(engagement_increments(plays, activity, ledger, cutoff)), target, [CUSTOMER])
+    totals = total_increments(engagement_increments(plays, activity, ledger, cutoff))
+    return live_aggregate(totals, target, [CUSTOMER], Partitioning.by_hash([CUSTOMER], buckets))
 
 
 def live_coupon_funnel(
-    events: DataFrame, tables: Sources, target: str, cutoff: date = CUTOFF, today: date = TODAY
+    events: DataFrame, tables: Sources, target: str, cutoff: date = NO_CUTOFF, buckets: int = BUCKETS
 ) -> LiveTable:
     """Each customer's unlocked, used and expired coupons, from events that may repeat and come in any order.
 
     A stream-to-stream join holds each redemption until its unlock is known. Coupons expire without any event, so
-    each customer's row also keeps its counts by end date, and reading the table judges expiry as of `today`.
+    each customer's row keeps its counts by end date, and expiry is judged when the table is read.
     """
-    table = keyed_table(events.sparkSession, target, [CUSTOMER])
+    table = keyed_table(events.sparkSession, target, [CUSTOMER], Partitioning.by_hash([CUSTOMER], buckets))
 
     def apply(changes: DataFrame, batch: int) -> None:
         def of_these_customers(rows: DataFrame) -> DataFrame:
@@ -49,7 +58,8 @@ def live_coupon_funnel(
 
         counts = [changes]
         if table.last_batch(before=batch) is not None:
-            counts.append(table.read(batch, of_these_customers).select(CUSTOMER, F.inline("byEndDate")))
+            stored = table.read(batch, table.partitioning.touched_by(changes), of_these_customers)
+            counts.append(stored.select(CUSTOMER, F.inline("byEndDate")))
         customers = (
             stack(counts)
             .groupBy(CUSTOMER, "endDate")
@@ -57,7 +67,7 @@ def live_coupon_funnel(
             .groupBy(CUSTOMER)
             .agg(F.collect_list(F.struct("endDate", "unlocked", "used")).alias("byEndDate"))
         )
-        table.upsert(customers.withColumns(_funnel_counts(today)), batch)
+        table.upsert(customers, batch)
 
     transactions = events.where(F.col("event") == "unlock").withColumn("coupon_redeem_date_time", F.lit(None))
     unlocks = (
@@ -70,10 +80,13 @@ def live_coupon_funnel(
         unlocks.select(CUSTOMER, "endDate", *named({"unlocked": 1, "used": 0})),
         unlocks.join(redemptions, "unlockId").select(CUSTOMER, "endDate", *named({"unlocked": 0, "used": 1})),
     ]
-    return LiveTable(
-        [for_each_batch(stack(steps), target, apply)],
-        lambda: table.read().select(CUSTOMER, *named(_funnel_counts(today))),
-    )
+    writer = for_each_batch(stack(steps), target, apply)
+    return LiveTable([writer], lambda: read_coupon_funnel(events.sparkSession, target))
+
+
+def read_coupon_funnel(spark: SparkSession, target: str, today: date | None = None) -> DataFrame:
+    """The funnels that `live_coupon_funnel` keeps in `target`, with expiry as of `today` or the current date."""
+    return keyed_table(spark, target, [CUSTOMER]).read().select(CUSTOMER, *named(_funnel_counts(today or date.today())))
 
 
 def _funnel_counts(today: date) -> dict[str, Column]:
@@ -91,25 +104,29 @@ def _funnel_counts(today: date) -> dict[str, Column]:
 
 
 def live_click_conversions(
-    scans: DataFrame, activity: DataFrame, tables: Sources, target: str, cutoff: date = CUTOFF
+    scans: DataFrame, activity: DataFrame, tables: Sources, target: str, cutoff: date = NO_CUTOFF
 ) -> LiveTable:
     """Each accepted scan with the customer's last notification click in the day before it, if there is one.
 
     A stream-to-stream join would pair every purchase with every click of that day. Here both go to a log,
     and each batch runs an as-of join for its own purchases and for the stored ones that its clicks can reach.
+    The log is partitioned by time, and a batch reads only the days next to those of its own rows.
     """
-    table = keyed_table(scans.sparkSession, target, ["scanId"])
-    log = BatchLog(scans.sparkSession, f"{target}/purchases_and_clicks")
-    working = LoopState(scans.sparkSession, "conversion-candidates")
+    spark = scans.sparkSession
+    table = keyed_table(spark, target, ["scanId"], Partitioning.by_time("createdAt", 28))
+    log = BatchLog(spark, f"{target}/purchases_and_clicks", Partitioning(f"floor(slice / {_SLICES_PER_PARTITION})"))
+    working = LoopState(spark, "conversion-candidates")
     time, is_click = F.col("createdAt"), F.col("scanId").isNull()
 
     def apply(arrived: DataFrame, batch: int) -> None:
+        slices = {own + step for (own,) in arrived.select("slice").distinct().collect() for step in (-1, 0, 1)}
+        partitions = {number // _SLICES_PER_PARTITION for number in slices}
+        nearby = F.col("slice").isin(slices)
         log.append(arrived, batch)
-        recent = F.col("slice") >= F.lit(arrived.agg(F.min("slice") - 1).first()[0])
-        clicks = log.read().where(is_click & recent)
+        clicks = log.read(partitions=partitions).where(is_click & nearby)
         purchases = _soon_after(arrived.where(~is_click), clicks)
         if log.last_batch(before=batch) is not None:
-            stored = log.read(before=batch).where(~is_click & recent)
+            stored = log.read(batch, partitions).where(~is_click & nearby)
             purchases = stack([_soon_after(stored, arrived.where(is_click)), purchases])
         candidates = working.save(purchases)
         matched = greatest_until(candidates, clicks, CUSTOMER, "createdAt", "createdAt", {"clickAt": time})
@@ -129,12 +146,7 @@ def live_click_conversions(
 
 def _soon_after(purchases: DataFrame, clicks: DataFrame) -> DataFrame:
     """The purchases that follow one of their customer's `clicks` within the same slice of time or the next."""
-    reach = (
-        clicks.groupBy(CUSTOMER, "slice")
-        .agg(F.min("createdAt").alias("firstClick"))
-        .select(F.col(CUSTOMER).alias("clicker"), "firstClick", "slice")
-        .withColumn("reached", F.explode(F.array("slice", F.col("slice") + 1)))
-        .drop("slice")
-    )
-    same_slice = (F.col(CUSTOMER) == F.col("clicker")) & (F.col("slice") == F.col("reached"))
-    return purchases.join(reach, same_slice & (F.col("createdAt") >= F.col("firstClick")), "left_semi")
+    reached = F.explode(F.array("slice", F.col("slice") + 1)).alias("slice")
+    reach = clicks.select(CUSTOMER, "createdAt", reached).groupBy(CUSTOMER, "slice").agg(F.min("createdAt").alias("first"))
+    clicked = look_up(purchases, reach, [CUSTOMER, "slice"], "inner")
+    return clicked.where(F.col("createdAt") >= F.col("first")).drop("first")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.sources.batch_tables import KeyedTable
+from tillroll.sources.batch_tables import KeyedTable, Partitioning
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,11 @@ class LiveTable:
                 query.stop()
 
 
-def keyed_table(spark: SparkSession, target: str, keys: Sequence[str]) -> KeyedTable:
-    """The table that a job keeps in its `target` folder, beside its checkpoint. Other sessions can read it too."""
-    return KeyedTable(spark, f"{target}/table", keys)
+def keyed_table(
+    spark: SparkSession, target: str, keys: Sequence[str], partitioning: Partitioning | None = None
+) -> KeyedTable:
+    """The table that a job keeps in its `target` folder, beside its checkpoint."""
+    return KeyedTable(spark, f"{target}/table", keys, partitioning)
 
 
 def _checkpointed(rows: DataFrame, target: str) -> DataStreamWriter:
@@ -53,7 +55,7 @@ def for_each_batch(rows: DataFrame, target: str, apply: Callable[[DataFrame, int
     return _checkpointed(rows, target).foreachBatch(apply_cached)
 
 
-def live_aggregate(totals: DataFrame, target: str, keys: Sequence[str]) -> LiveTable:
+def live_aggregate(totals: DataFrame, target: str, keys: Sequence[str], partitioning: Partitioning) -> LiveTable:
     """A table of a streaming aggregation by `keys`. Spark keeps the state, and each batch upserts what changed."""
-    table = keyed_table(totals.sparkSession, target, keys)
+    table = keyed_table(totals.sparkSession, target, keys, partitioning)
     return LiveTable([_checkpointed(totals, target).outputMode("update").foreachBatch(table.upsert)], table.read)

@@ -2,12 +2,10 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.features.preferences import merge_store_visits, tally_store_visits
 from tillroll.features.retailers import with_category
-from tillroll.features.scan_activity import features_from_tallies
 from tillroll.features.scans import (
     BILL,
     KEPT_COLUMNS,
@@ -18,22 +16,27 @@ from tillroll.features.scans import (
     keep_scans,
     with_fate,
 )
-from tillroll.features.visits import merge_visit_days, tally_visit_days
-from tillroll.functions.dates import day_of, hour_start, interval, month_label, time_slice
+from tillroll.features.stored_tallies import TALLIED_COLUMNS, StoredTallies
+from tillroll.functions.dates import hour_start, interval, month_label, time_slice
 from tillroll.functions.numbers import money_sum
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import thin_copies
 from tillroll.operators.timeline import number_sessions
-from tillroll.rules import CUSTOMER, CUTOFF, REJECTED
-from tillroll.sources.batch_tables import BatchLog
+from tillroll.rules import CUSTOMER, NO_CUTOFF, REJECTED
+from tillroll.sources.batch_tables import BUCKETS, Partitioning
 from tillroll.sources.tables import Sources
 from tillroll.streaming.live_table import LiveTable, for_each_batch, keyed_table, live_aggregate
 
 # A longer pause between two scans starts a new trip.
 TRIP_GAP = timedelta(hours=2)
 
+MALL_HOUR = ("mallId", "hourStart")
 
-def live_kept_scans(scans: DataFrame, tables: Sources, target: str, cutoff: date = CUTOFF) -> LiveTable:
+_STORED_TRIP = (CUSTOMER, "tripStart", "week")
+_WEEK = timedelta(weeks=1)
+
+
+def live_kept_scans(scans: DataFrame, tables: Sources, target: str, cutoff: date = NO_CUTOFF) -> LiveTable:
     """Append kept scans to `<target>/table`, by month, and the others with their fate to `<target>/quarantine`."""
     kept = with_category(keep_scans(scans, tables["retailers"], cutoff), tables["categories"])
     kept = kept.select(*KEPT_COLUMNS, month_label(F.col("createdAt")).alias("scanMonth"))
@@ -49,42 +52,33 @@ def live_kept_scans(scans: DataFrame, tables: Sources, target: str, cutoff: date
     )
 
 
-def live_scan_activity(scans: DataFrame, tables: Sources, target: str, cutoff: date = CUTOFF) -> LiveTable:
-    """The 25 scan features per customer, recomputed after each batch for the customers in it.
-
-    A median and a ranking cannot be updated from their old values, so each batch adds its day and store
-    tallies to two logs. The features of its customers are then rebuilt from their tallies, not their scans.
-    """
-    spark = scans.sparkSession
-    table = keyed_table(spark, target, [CUSTOMER])
-    days = BatchLog(spark, f"{target}/visit_days", merge_visit_days)
-    store_visits = BatchLog(spark, f"{target}/store_visits", merge_store_visits)
+def live_scan_activity(
+    scans: DataFrame, tables: Sources, target: str, cutoff: date = NO_CUTOFF, buckets: int = BUCKETS
+) -> LiveTable:
+    """The 25 scan features per customer, rebuilt after each batch for the customers in it, from their tallies."""
+    table = keyed_table(scans.sparkSession, target, [CUSTOMER], Partitioning.by_hash([CUSTOMER], buckets))
+    tallies = StoredTallies(scans.sparkSession, target, table.partitioning)
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        days.append(tally_visit_days(arrived), batch)
-        store_visits.append(tally_store_visits(arrived), batch)
-        customers = arrived.select(CUSTOMER).distinct()
-        their_days, their_stores = (log.read().join(customers, CUSTOMER, "left_semi") for log in (days, store_visits))
-        table.upsert(features_from_tallies(merge_visit_days(their_days), their_stores, tables), batch)
-
-    needed = (CUSTOMER, "createdAt", "visitDate", "response", "accepted", "amount", "retailerId", "mallId")
-    kept = keep_scans(scans, tables["retailers"], cutoff).select(*needed)
+        table.upsert(tallies.features_with(arrived, batch, tables), batch)
+        tallies.add(arrived, batch)
+
+    kept = keep_scans(scans, tables["retailers"], cutoff).select(*TALLIED_COLUMNS)
     return LiveTable([for_each_batch(kept, target, apply)], table.read)
 
 
-def live_mall_hours(scans: DataFrame, tables: Sources, target: str, cutoff: date = CUTOFF) -> LiveTable:
+def live_mall_hours(scans: DataFrame, tables: Sources, target: str, cutoff: date = NO_CUTOFF) -> LiveTable:
     """Bills, distinct customers, rejections and accepted spend per mall and clock hour.
 
     A customer's first scan of the hour passes a de-duplication and counts them. The state thus holds one
     small row per customer and hour, and never a set of all customers of a busy mall.
     """
-    hour = ["mallId", "hourStart"]
     kept = in_malls(keep_scans(scans, tables["retailers"], cutoff))
     kept = kept.withColumn("hourStart", hour_start(F.col("createdAt")))
-    bills = kept.select(*hour, "response", accepted_amount().alias("amount"))
+    bills = kept.select(*MALL_HOUR, "response", accepted_amount().alias("amount"))
     totals = (
-        stack([bills, thin_copies(kept.select(*hour, CUSTOMER)).dropDuplicates()])
-        .groupBy(*hour)
+        stack([bills, thin_copies(kept.select(*MALL_HOUR, CUSTOMER)).dropDuplicates()])
+        .groupBy(*MALL_HOUR)
         .agg(
             F.count("response").alias("scans"),
             F.count(CUSTOMER).alias("customers"),
@@ -92,10 +86,12 @@ def live_mall_hours(scans: DataFrame, tables: Sources, target: str, cutoff: date
             money_sum(F.col("amount")).alias("acceptedAmount"),
         )
     )
-    return live_aggregate(totals, target, hour)
+    return live_aggregate(totals, target, MALL_HOUR, Partitioning.by_time("hourStart", 28))
 
 
-def live_first_claims(scans: DataFrame, tables: Sources, target: str, cutoff: date = CUTOFF) -> LiveTable:
+def live_first_claims(
+    scans: DataFrame, tables: Sources, target: str, cutoff: date = NO_CUTOFF, buckets: int = BUCKETS
+) -> LiveTable:
     """Who claimed each bill first, and how often it was claimed. An earlier scan that arrives late takes over."""
     register = (
         bill_claims(keep_scans(scans, tables["retailers"], cutoff))
@@ -103,16 +99,17 @@ def live_first_claims(scans: DataFrame, tables: Sources, target: str, cutoff: da
         .agg(F.min(F.struct("createdAt", "id", CUSTOMER)).alias("first"), F.count("*").alias("claims"))
         .select(*BILL, F.col("first.id").alias("scanId"), f"first.{CUSTOMER}", "first.createdAt", "claims")
     )
-    return live_aggregate(register, target, BILL)
+    return live_aggregate(register, target, BILL, Partitioning.by_hash(BILL, buckets))
 
 
-def live_shopping_trips(scans: DataFrame, tables: Sources, target: str, cutoff: date = CUTOFF) -> LiveTable:
+def live_shopping_trips(scans: DataFrame, tables: Sources, target: str, cutoff: date = NO_CUTOFF) -> LiveTable:
     """Each customer's scans grouped into trips. A late scan can lengthen a trip or join two into one.
 
     Spark's session windows need a watermark or rewrite their whole result, so each batch is merged with the
-    stored trips of its customers instead.
+    stored trips instead. A trip is stored under every week that it touches, and a batch reads only the weeks
+    within reach of its scans.
     """
-    table = keyed_table(scans.sparkSession, target, [CUSTOMER, "tripStart"])
+    table = keyed_table(scans.sparkSession, target, _STORED_TRIP, Partitioning("week"))
 
     def apply(arrived: DataFrame, batch: int) -> None:
         # Scans within one slice of the gap's length always share a trip.
@@ -123,20 +120,28 @@ def live_shopping_trips(scans: DataFrame, tables: Sources, target: str, cutoff:
             money_sum(F.col("amount")).alias("acceptedAmount"),
             F.lit(False).alias("stored"),
         )
-
-        def within_reach(trips: DataFrame) -> DataFrame:
-            first_day = arrived.agg(day_of(F.min("createdAt") - interval(TRIP_GAP))).first()[0]
-            customers = arrived.select(CUSTOMER).distinct()
-            return trips.where(F.col("endDate") >= first_day).join(customers, CUSTOMER, "left_semi")
-
         if table.last_batch(before=batch) is not None:
-            spans = stack([table.read(batch, within_reach).withColumn("stored", F.lit(True)), spans])
-        # Spark skips Parquet row groups by dates but not by local times, so old trips are told by `endDate`.
-        table.upsert(_trip_changes(spans).withColumn("endDate", day_of(F.col("tripEnd"))), batch, removed="merged")
+            reach = _per_week(spans, TRIP_GAP).select(CUSTOMER, "week").distinct()
+            weeks = table.partitioning.touched_by(reach)
+            nearby = table.read(batch, weeks, lambda trips: trips.join(reach, reach.columns, "left_semi"))
+            spans = stack([nearby.drop("week").distinct().withColumn("stored", F.lit(True)), spans])
+        table.upsert(_per_week(_trip_changes(spans)), batch, removed="merged")
 
     kept = keep_scans(scans, tables["retailers"], cutoff)
     bills = kept.select(CUSTOMER, "createdAt", accepted_amount().alias("amount"))
-    return LiveTable([for_each_batch(bills, target, apply)], lambda: table.read().drop("endDate"))
+    return LiveTable([for_each_batch(bills, target, apply)], lambda: read_shopping_trips(scans.sparkSession, target))
+
+
+def read_shopping_trips(spark: SparkSession, target: str) -> DataFrame:
+    """The trips that `live_shopping_trips` keeps in `target`, once each."""
+    stored = keyed_table(spark, target, _STORED_TRIP).read()
+    return stored.where(F.col("week") == time_slice(F.col("tripStart"), _WEEK)).drop("week")
+
+
+def _per_week(trips: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
+    """Each trip once for every `week` that it, lengthened by `margin` at both ends, touches."""
+    ends = F.col("tripStart") - interval(margin), F.col("tripEnd") + interval(margin)
+    return trips.withColumn("week", F.explode(F.sequence(*(time_slice(end, _WEEK) for end in ends))))
 
 
 def _trip_changes(spans: DataFrame) -> DataFrame:
