@@ -15,7 +15,7 @@ from tillroll.features import (
 )
 from tillroll.models import anomalies, disputes, outlook, recommendations, scorecard, segments, traffic, uplift
 from tillroll.plans import history
-from tillroll.quality import source_audits, table_audits
+from tillroll.quality import drift, referral_audit, source_audits, table_audits
 
 FEATURE_REPORTS = (
     retailers.retailer_dimension,
@@ -49,6 +49,7 @@ AUDITS = (
     source_audits.orphan_keys,
     table_audits.profile_coverage,
     table_audits.feature_column_profile,
+    referral_audit.referral_credit_audit,
 )
 
 ANALYSES = (
@@ -104,4 +105,8 @@ MODELS = (
     scorecard.prediction_scorecard,
 )
 
-REPORTS = {report.__name__: report for report in (*FEATURE_REPORTS, *AUDITS, *ANALYSES, *ESTIMATES, *MODELS)}
+MONITORS = (drift.feature_drift,)
+
+REPORTS = {
+    report.__name__: report for report in (*FEATURE_REPORTS, *AUDITS, *ANALYSES, *ESTIMATES, *MODELS, *MONITORS)
+}

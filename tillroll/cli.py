@@ -5,11 +5,12 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalogue import REPORTS
-from tillroll.plans import history, incremental, publish
+from tillroll.plans import history, incremental, privacy, publish, timeline
 from tillroll.quality.source_audits import source_faults
 from tillroll.session import build_session
 from tillroll.sources.databases import read_database_config
@@ -50,6 +51,9 @@ _OPTIONS = {
     "full": {"action": "store_true", "help": "publish the wide table, not only the scan features"},
     "redo": {"action": "store_true", "help": "replace finished partitions in the range too"},
     "every": {"help": "keep running, with a batch this often, such as '1 minute' (default: catch up and stop)"},
+    "buckets": {"type": int, "help": "partitions of a table that is divided by key; fixed by its first run"},
+    "retain_from": {"required": True, "help": "erase closed accounts with no activity on or after this day", **_DAY},
+    "secret_file": {"required": True, "help": "file that holds the secret behind the pseudonyms"},
     "files_per_batch": {"type": int, "help": "take at most this many files into one batch"},
 }
 
@@ -63,6 +67,14 @@ def publish_database(
     return publish.publish_from_database(spark, *read_database_config(config), cutoff, today, strict, full)
 
 
+def publish_partner_extract(
+    spark: SparkSession, source: str, target: str, cutoff: date, today: date, secret_file: str
+) -> DataFrame:
+    """Replace the extract for outside analysts, which has pseudonyms and no rare traits."""
+    secret = Path(secret_file).read_text(encoding="utf-8").strip()
+    return privacy.pseudonymised_partner_extract(spark, source, target, cutoff, today, secret)
+
+
 def run_report(
     spark: SparkSession, name: str, source: str, target: str, cutoff: date, today: date, since: date | None = None
 ) -> DataFrame:
@@ -77,15 +89,15 @@ def run_stream(
     source: str,
     inbox: str,
     target: str,
-    today: date,
     every: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Keep one live table current from the files that arrive in the inbox."""
     job, feeds = LIVE_TABLES[name]
     schemas = {feed: engagement.COUPON_EVENT_SCHEMA if feed == "coupon_events" else ddl(feed) for feed in feeds}
     streams = [read_stream(spark, schema, f"{inbox}/{feed}", files_per_batch) for feed, schema in schemas.items()]
-    live = _call(job, *streams, tables=open_sources(spark, source), target=target, cutoff=date.max, today=today)
+    live = _call(job, *streams, tables=open_sources(spark, source), target=target, buckets=buckets)
     if every is None:
         live.catch_up()
     else:
@@ -100,6 +112,9 @@ COMMANDS = {
     "merge": incremental.upsert_scan_activity,
     "restate": incremental.restate_daily_mall_totals,
     "backfill": history.backfill_monthly_snapshots,
+    "timeline": timeline.publish_customer_timeline,
+    "partner-extract": publish_partner_extract,
+    "purge": privacy.purge_closed_accounts,
     "faults": source_faults,
     "load-export": load_scan_export,
     "report": run_report,

@@ -103,3 +103,32 @@ def number_sessions(spans: DataFrame, key: str, start: str, end: str, gap: timed
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("_opens", F.col(start) - reached > interval(gap))
     return marked.withColumn("session", F.count_if("_opens").over(in_order)).drop("_opens")
+
+
+def number_events(events: DataFrame, key: str, time: str, details: Sequence[str]) -> DataFrame:
+    """Each event's key, `time` and `details` with its `number` from 1 in that order, and the time before, `previousAt`.
+
+    Keys and times must not be null. Equal events are counted before anything is sorted, and numbered afterwards.
+    """
+    tallies = events.groupBy(key, time, *details).agg(F.count("*").alias("_copies"))
+    tallies = tallies.withColumn("_slice", F.zeroifnull(time_slice(F.col(time), SLICE)))
+    by_slice = Window.partitionBy(key).orderBy("_slice")
+    carried_in = (
+        tallies.groupBy(key, "_slice")
+        .agg(F.sum("_copies").alias("_size"), F.max(time).alias("_last"))
+        .withColumns({"_ahead": F.sum("_size").over(by_slice) - F.col("_size"), "_last": F.lag("_last").over(by_slice)})
+    )
+    in_slice = Window.partitionBy(key, "_slice").orderBy(time, *details)
+    copy = F.col("_copy")
+    return (
+        tallies.withColumns({"_through": F.sum("_copies").over(in_slice), "_before": F.lag(time).over(in_slice)})
+        .join(carried_in, [key, "_slice"])
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+        .select(
+            key,
+            time,
+            *details,
+            (F.col("_ahead") + F.col("_through") - F.col("_copies") + copy).alias("number"),
+            F.when(copy > 1, F.col(time)).otherwise(F.coalesce("_before", "_last")).alias("previousAt"),
+        )
+    )

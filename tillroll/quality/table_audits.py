@@ -32,10 +32,15 @@ def profile_coverage(spark: SparkSession, source: Source, cutoff: date = CUTOFF)
     )
 
 
+def count_values(table: DataFrame, columns: list[str]) -> DataFrame:
+    """A working table of each numeric column's distinct values, null included: `feature`, `value` and `copies`."""
+    cells = table.select(*(F.col(name).cast("double") for name in columns)).unpivot([], columns, "feature", "value")
+    return materialise(cells.groupBy("feature", "value").agg(F.count("*").alias("copies")), "value-counts")
+
+
 def profile_columns(table: DataFrame, columns: list[str]) -> DataFrame:
     """One row per numeric column: its filled, null and zero rows, and its exact range, mean and median."""
-    cells = table.select(*(F.col(name).cast("double") for name in columns)).unpivot([], columns, "feature", "value")
-    counts = materialise(cells.groupBy("feature", "value").agg(F.count("*").alias("copies")), "value-counts")
+    counts = count_values(table, columns)
     value, copies = F.col("value"), F.col("copies")
 
     def rows_where(condition: Column) -> Column:
