@@ -6,6 +6,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -13,8 +14,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillroll.definitions import definition, standalone
+from tillroll.sources import folders
 from tillroll.sources.schemas import SCHEMAS
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -131,6 +135,36 @@ def assert_distributed(rows):
     assert not re.search(r"Exchange SinglePartition.*\n(?!.*Aggregate)", plan)
 
 
+@contextmanager
+def every_step_distributed():
+    """Hold each working table that is written meanwhile to `assert_distributed`."""
+    write = folders._write_and_read
+
+    def checked(rows, path):
+        assert_distributed(rows)
+        return write(rows, path)
+
+    with patch.object(folders, "_write_and_read", checked):
+        yield
+
+
+def data_files(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+@contextmanager
+def unreadable(files):
+    """Spoil the given files for a while, so that whoever opens one fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"spoilt for the test")
+    yield
+    for path, content in contents.items():
+        assert path.read_bytes() == b"spoilt for the test"
+        path.write_bytes(content)
+
+
 def frame(spark, rows, schema):
     """A DataFrame of tuples, passed through Arrow so that local times stay as they are."""
     names, kinds = zip(*(column.split() for column in schema.split(", ")))

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_matches_definition
 from tillroll.cli import COMMANDS, main
-from tillroll.streaming.live_table import keyed_table
+from tillroll.streaming.readers import read_live_table
 
 CUTOFF = ["--cutoff", "2022-08-17"]
 
@@ -39,5 +39,5 @@ def test_stream(spark, awkward, tmp_path):
     (inbox / "customer_scans").mkdir(parents=True)
     shutil.copy(f"{awkward}/customer_scans.parquet", inbox / "customer_scans")
     assert main(["stream", "mall_hours", "--source", awkward, "--inbox", str(inbox), "--target", target]) == 0
-    hours = keyed_table(spark, target, ["mallId", "hourStart"]).read()
+    hours = read_live_table(spark, "mall_hours", target)
     assert_matches_definition(hours.where("hourStart < '2022-08-18'"), "mall_hours", awkward)

@@ -2,21 +2,25 @@
 
 import pytest
 
-from tests.support import assert_distributed, assert_matches_definition, settings
+from tests.support import assert_distributed, assert_matches_definition, every_step_distributed, settings
 from tillroll.catalogue import ANALYSES, AUDITS, ESTIMATES, FEATURE_REPORTS, MODELS
 from tillroll.features.activity import activity_features
 
 
 @pytest.mark.parametrize("report", [*FEATURE_REPORTS, *AUDITS, *ANALYSES])
 def test_is_distributed_and_matches_its_definition(spark, any_source, report):
-    rows = report(spark, any_source)
+    with every_step_distributed():
+        rows = report(spark, any_source)
     assert_distributed(rows)
     assert_matches_definition(rows, report.__name__, any_source)
 
 
 @pytest.mark.parametrize("report", [*ESTIMATES, *MODELS])
-def test_estimates_and_models_give_no_rows_for_no_input(spark, empty, report):
-    assert report(spark, empty).collect() == []
+def test_estimates_and_models_are_distributed_and_give_no_rows_for_no_input(spark, empty, report):
+    with every_step_distributed():
+        rows = report(spark, empty)
+    assert_distributed(rows)
+    assert rows.collect() == []
 
 
 def test_results_do_not_depend_on_session_settings(spark, awkward):

@@ -8,19 +8,22 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_rows
-from tests.support import assert_same_table, at, by_key, query, rows_of, run_sql, scan, settings, store
+from tests.support import NO_BROADCAST, assert_same_table, at, by_key, query, rows_of, run_sql, scan, settings, store
 from tillroll.catalogue import MODELS
 from tillroll.definitions import definition
 from tillroll.models.anomalies import behaviour_anomaly_scores
 from tillroll.models.disputes import dispute_outcome_scores
 from tillroll.models.outlook import churn_scores, spend_forecast
 from tillroll.models.recommendations import brand_recommendations
+from tillroll.models.regression import fit_probability
 from tillroll.models.scorecard import prediction_scorecard
 from tillroll.models.segments import SEGMENT_FEATURES, customer_segments
 from tillroll.models.traffic import mall_traffic_forecast
 from tillroll.models.uplift import coupon_uplift
+from tillroll.sources.tables import Sources, open_sources
 
 HELD_OUT_FROM = at("2022-05-20")
 
@@ -50,6 +53,38 @@ def test_spend_forecast_beats_the_last_period_and_any_constant(spark, realistic)
     assert np.mean((predicted - actual) ** 2) < min(np.mean((previous - actual) ** 2), np.var(actual))
 
 
+@pytest.mark.parametrize("first_day", ["2022-02-19", "2022-04-15"])
+def test_outlooks_hold_on_a_short_history(spark, large_sample, first_day):
+    whole = open_sources(spark, large_sample)
+    recent = whole["customer_scans"].where(F.to_date("created_at") >= date.fromisoformat(first_day))
+    source = Sources(lambda table: recent if table == "customer_scans" else whole[table])
+    _, days_away, churned, scores = zip(*rows_of(churn_scores(spark, source)))
+    assert area_under_roc(scores, churned) > area_under_roc(days_away, churned) - 0.02
+    assert abs(np.mean(scores) - np.mean(churned)) < 0.1
+    test_spend_forecast_beats_the_last_period_and_any_constant(spark, source)
+
+
+def test_a_fit_moves_gradually_from_its_prior_to_the_data(spark):
+    odd = F.col("id") % 2
+
+    def chance_if_odd(examples):
+        return spark.range(1, 2).select(fit_probability(spark.range(examples), [odd] * 5, odd == 1, -1.0)).first()[0]
+
+    chances = [chance_if_odd(examples) for examples in (0, 2, 4, 8, 14, 16, 40, 400)]
+    assert chances[0] == pytest.approx(1 / (1 + math.e)) and chances[-1] > 0.95
+    assert all(0 < step < 0.2 for step in np.diff(chances))
+
+
+def test_dispute_scores_are_the_same_when_busy_parties_are_split(spark, tables):
+    rng = random.Random(1)
+    flood = [scan(10_000 + number, 1, "2022-05-01", rng.choice([0, 3, 4])) for number in range(1500)]
+    rows = awkward_rows(seed=3)
+    source = tables(**{**rows, "customer_scans": rows["customer_scans"] + flood})
+    with settings(spark, NO_BROADCAST):
+        salted = dispute_outcome_scores(spark, source).toArrow()
+    assert_same_table(dispute_outcome_scores(spark, source), salted)
+
+
 def test_outlooks_report_the_facts_exactly(spark, awkward):
     facts = query(
         """SELECT customerId, min(age) FILTER (age >= 0) AS daysAway, (min(age) >= 0)::INT,
@@ -217,7 +252,7 @@ def test_a_single_customer_is_enough_to_run(spark, tables, model):
         assert all(math.isfinite(value) for value in row if isinstance(value, float))
 
 
-def test_uplift_recovers_a_planted_effect_despite_self_selection(spark, tables):
+def test_uplift_recovers_a_planted_effect_despite_self_selection_and_a_giant_account(spark, tables):
     rng, scans, unlocks = random.Random(5), [], []
     for customer in range(2000):
         habit = rng.choice([100, 1000])
@@ -227,6 +262,7 @@ def test_uplift_recovers_a_planted_effect_despite_self_selection(spark, tables):
         used = at("2022-07-01") if uses_coupon else None
         unlock = {"id": customer, "customer_id": customer, "coupon_id": 1, "created_at": at("2022-06-01")}
         unlocks.append({**unlock, "coupon_redeem_date_time": used})
+    scans += [scan(len(scans) + number, 0, "2022-07-02", total="1e6") for number in range(2000)]
     source = tables(
         customer_users=[{"id": customer, "created_at": at("2021-01-01")} for customer in range(2000)],
         retailers=[store(1)],
@@ -235,7 +271,8 @@ def test_uplift_recovers_a_planted_effect_despite_self_selection(spark, tables):
         coupon_transactions=unlocks,
     )
     overall = by_key(coupon_uplift(spark, source), "band")["all"]
-    assert overall.couponUsers + overall.controls > 1950
+    assert overall.couponUsers + overall.controls == 2000 and overall.unmatched < 50
+    assert 1 <= overall.capped <= 20 and overall.imbalance < 0.1
     assert overall.standardError < 2
     assert abs(overall.uplift - 50) < 4 * overall.standardError
 
@@ -243,8 +280,11 @@ def test_uplift_recovers_a_planted_effect_despite_self_selection(spark, tables):
 def test_uplift_bands_add_up_on_odd_input(spark, awkward):
     bands = by_key(coupon_uplift(spark, awkward), "band")
     overall = bands.pop("all")
-    weighted = sum(band.uplift * band.couponUsers for band in bands.values())
-    assert overall.uplift * overall.couponUsers == pytest.approx(weighted)
+    for name in ("couponUsers", "controls", "unmatched"):
+        assert overall[name] == sum(band[name] for band in bands.values())
+    matched = [band for band in bands.values() if not band.unmatched]
+    overlaps = [band.couponUsers * band.controls / (band.couponUsers + band.controls) for band in matched]
+    assert overall.uplift == pytest.approx(np.average([band.uplift for band in matched], weights=overlaps))
 
 
 def test_an_odd_combination_of_ordinary_values_scores_highest(spark, tables):

@@ -11,12 +11,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, exact_page_rank, frame, rows_of
+from tests.support import NO_BROADCAST, at, exact_page_rank, frame, rows_of, settings
 from tillroll.operators.baskets import count_pairs, frequent_sets
 from tillroll.operators.graphs import connected_components, link_members, page_rank, trace_roots
 from tillroll.operators.quantiles import exact_quantiles, rank_values
 from tillroll.operators.similarity import similar_sets
-from tillroll.operators.skew import with_group_totals
+from tillroll.operators.skew import look_up, with_group_totals
 from tillroll.operators.timeline import consecutive_pairs, greatest_until, least_since
 
 
@@ -85,6 +85,24 @@ def test_group_totals_reach_every_row(spark):
     assert Counter(row[1:] for row in rows_of(sized)) == {(0, 2000): 2000, (1, 2): 2, (None, None): 1}
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_equals_a_join_and_spreads_its_hot_key(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    rows, table = spark.range(30_000).withColumn("key", key), spark.range(0, 30_000, 2).toDF("key")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        found = look_up(rows, table, ["key"], how)
+        assert rows_of(found) == rows_of(rows.join(table, "key", how))
+        sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.3 * np.mean(sizes)
+
+
+def test_roots_of_a_huge_tree_without_broadcasts(spark):
+    parents = spark.range(1, 20_000).select(F.col("id").alias("node"), F.floor(F.log10("id")).alias("parent"))
+    with settings(spark, NO_BROADCAST):
+        found = rows_of(trace_roots(parents).groupBy("root", "depth").count())
+    assert found == [(0, 0, 1), (0, 1, 9), (0, 2, 19_990)]
+
+
 def test_components_of_a_long_chain_a_big_group_and_a_circle(spark, rng):
     chain, crowd, circle = rng.sample(range(300), 300), list(range(1000, 1500)), [-5, 2**62, 700, -5]
     groups = [*pairwise(chain), crowd, *pairwise(circle), [9000, 9000]]
@@ -159,3 +177,14 @@ def test_a_crowd_of_equal_sets_gets_its_neighbours_without_all_pairs(spark):
     assert Counter(number for number, _, _ in found[2:]) == dict.fromkeys(range(3000), 5)
     assert len(set(found)) == len(found)
     assert all(number != other and similarity == 1 for number, other, similarity in found[2:])
+
+
+def test_the_search_goes_on_until_it_reaches_its_recall_and_does_not_depend_on_the_cluster(spark, rng):
+    sets = [set(rng.sample(range(60), rng.randint(3, 8))) for _ in range(1500)]
+    rows = spark.createDataFrame(pa.table({"id": range(len(sets)), "items": list(map(sorted, sets))}))
+    shares = (sorted(len(one & other) / len(one | other) for other in sets if other is not one) for one in sets)
+    attainable = sum(share for ranked in shares for share in ranked[-5:] if share >= 0.25)
+    found = rows_of(similar_sets(rows, 5, 0.25, block=16))
+    assert sum(similarity for _, _, similarity in found) > 0.94 * attainable
+    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        assert rows_of(similar_sets(rows.repartition(5), 5, 0.25, block=16)) == found

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, settings
+from tests.support import NO_BROADCAST, plan_of, settings
 from tillroll.features.activity import activity_features
 from tillroll.features.scan_activity import scan_features
 from tillroll.features.scans import keep_scans, kept_scans
@@ -12,8 +12,6 @@ from tillroll.features.visits import tally_visit_days, visit_day_gaps
 from tillroll.rules import CUTOFF
 from tillroll.sources.tables import open_sources
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 def test_the_wide_table_stays_in_the_jvm(spark, sample):
     assert not re.search("Python|Arrow|Pandas", plan_of(activity_features(spark, sample)))

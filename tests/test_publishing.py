@@ -1,8 +1,10 @@
 """The batch jobs: what they write, and that they can be repeated and resumed."""
 
 import json
+import re
 import uuid
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,17 +12,31 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_definition, assert_same_table, at, rows_of, scan, store
+from tests.support import (
+    assert_matches_definition,
+    assert_same_table,
+    at,
+    data_files,
+    every_step_distributed,
+    plan_of,
+    rows_of,
+    scan,
+    store,
+    unreadable,
+)
 from tillroll.cli import main
 from tillroll.features.scan_activity import scan_features
 from tillroll.plans.history import backfill_monthly_snapshots, month_ends
 from tillroll.plans.incremental import restate_daily_mall_totals, upsert_scan_activity
+from tillroll.plans.privacy import purge_closed_accounts
 from tillroll.plans.publish import publish_full_activity, publish_scan_activity
+from tillroll.plans.timeline import publish_customer_timeline
 from tillroll.quality.source_audits import source_faults
 from tillroll.sources.databases import Database
-from tillroll.sources.operational import STORED_TABLES, operational_sources
+from tillroll.sources.operational import STORED_TABLES, operational_sources, query_table
 from tillroll.sources.schemas import SchemaError
 from tillroll.sources.strict import SourceFaultError
+from tillroll.sources.tables import Sources, open_sources
 
 CATEGORIES = [{"id": 1, "category_name": "Books"}]
 
@@ -34,19 +50,19 @@ CATEGORIES = [{"id": 1, "category_name": "Books"}]
         (upsert_scan_activity, "upsert_scan_activity"),
         (restate_daily_mall_totals, "restate_daily_mall_totals"),
         (backfill_monthly_snapshots, "backfill_monthly_snapshots"),
+        (publish_customer_timeline, "customer_timeline"),
+        (purge_closed_accounts, "purge_closed_accounts"),
     ],
 )
 def test_the_table_matches_its_definition(spark, any_source, job, name):
-    assert_matches_definition(job(spark, any_source), name, any_source)
-
-
-def data_files(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+    with every_step_distributed():
+        assert_matches_definition(job(spark, any_source), name, any_source)
 
 
 def interrupt(folder):
     """Leave a written folder as a run would that stopped just before its end."""
-    (folder / "_SUCCESS").unlink()
+    for marker in folder.glob("_*"):
+        marker.unlink()
 
 
 def test_publishing_replaces_the_table_and_its_faults(spark, tables, awkward, tmp_path, caplog):
@@ -67,6 +83,23 @@ def test_strict_mode_stops_before_anything_is_written(spark, awkward, tmp_path,
     assert not list(tmp_path.iterdir())
 
 
+def test_a_job_that_fails_in_its_last_stage_leaves_the_published_tables(spark, awkward, tmp_path, monkeypatch):
+    publish_scan_activity(spark, awkward, tmp_path)
+    files = data_files(tmp_path)
+    failing = scan_features(spark, awkward).where(F.assert_true(F.col("scanCount") < 5, "stopped midway").isNull())
+    monkeypatch.setattr("tillroll.plans.publish.scan_features", lambda *arguments: failing)
+    with pytest.raises(Exception, match="stopped midway"):
+        publish_scan_activity(spark, awkward, tmp_path)
+    assert data_files(tmp_path) == files
+
+
+def test_the_timeline_is_stored_by_month_and_replaced_whole(spark, awkward, tmp_path):
+    publish_customer_timeline(spark, awkward, tmp_path)
+    assert (tmp_path / "customerTimeline" / "eventMonth=2022-08").is_dir()
+    publish_customer_timeline(spark, awkward, tmp_path, date(2020, 12, 31))
+    assert [path.name for path in tmp_path.glob("customerTimeline/event*")] == ["eventMonth=2020-12"]
+
+
 def test_a_missing_or_mistyped_column_stops_the_job(spark, tables, tmp_path):
     source = tables()
     scans = pq.read_table(f"{source}/customer_scans.parquet").drop_columns(["mall_id", "response"])
@@ -100,6 +133,16 @@ def test_publishing_between_databases(spark, awkward, new_database, tmp_path):
                 rows = rows.where(F.col(column) == value)
             source.overwrite(stored.name, rows.select(*stored.stored_names()).toDF(*stored.stored_names().values()))
     assert source.read(spark, "customerScans", "id").rdd.getNumPartitions() == 3
+    in_time = "*LessThanOrEqual(createdAt,2022-08-17T23:59:59.999999)"
+    pushed = {
+        "customer_scans": [in_time, "*Not(EqualTo(response,6))"],
+        **dict.fromkeys(["customer_fcm", "coupon_transactions", "reward_transactions", "game_plays"], [in_time]),
+        "ledger_entries": ["*EqualTo(type,2)", "*Not(EqualTo(debitType,1))", "*EqualTo(creditType,12)"],
+        "coupons": ["*EqualTo(categorization,1)"],
+    }
+    for table, conditions in pushed.items():
+        plan = plan_of(query_table(spark, source, table, date(2022, 8, 17)))
+        assert all(condition in plan for condition in conditions), plan
     config = tmp_path / "databases.json"
     config.write_text(json.dumps({"source": {**source.options, "connections": 3}, "target": target.options}))
     dates = ["--cutoff", "2022-08-17", "--today", "2022-09-01"]
@@ -160,12 +203,16 @@ def test_merges_write_only_changed_customers_and_can_be_repeated(spark, tables,
 
     merged = [(1, 1, "unchanged"), (2, 2, "updated"), (3, 1, "inserted"), (4, 1, "unchanged"), (5, 1, "inserted")]
     assert merge() == merged
-    old_table, increment = sorted(tmp_path.iterdir())
+    old_table, increment = sorted((tmp_path / "table").iterdir())
     assert sorted(pq.read_table(increment)["customerId"].to_pylist()) == [2, 3, 5]
     old_files = data_files(old_table)
     assert merge() == merged
-    interrupt(increment)
-    assert merge() == merged
+    for stored in ("store_visits", "visit_days", "table"):
+        for attempt in (tmp_path / stored).glob("*20220817-*"):
+            interrupt(attempt)
+        with pytest.raises(ValueError, match="stopped midway"):
+            merge(cutoff=date(2022, 8, 31))
+        assert merge() == merged
     later = merge(cutoff=date(2022, 8, 31))
     assert [row for row in later if row[2] != "unchanged"] == [(4, 2, "updated")] and len(later) == 5
     assert data_files(old_table) == old_files
@@ -176,7 +223,7 @@ def test_merges_write_only_changed_customers_and_can_be_repeated(spark, tables,
 def test_restating_touches_only_days_with_late_scans_and_can_be_repeated(spark, tables, tmp_path):
     source = tables(retailers=[store(1)], customer_scans=ARRIVALS)
     restated = rows_of(restate_daily_mall_totals(spark, source, str(tmp_path)))
-    _, increment = sorted(tmp_path.iterdir())
+    _, increment = sorted((tmp_path / "table").iterdir())
     changed = rows_of(pq.read_table(increment, columns=["scanDate", "mallId", "scans", "lateScans"]))
     assert changed == [(date(2022, 7, 1), 1, 2, 1), (date(2022, 7, 5), 2, 1, 1)]
     assert rows_of(restate_daily_mall_totals(spark, source, str(tmp_path))) == restated
@@ -184,6 +231,22 @@ def test_restating_touches_only_days_with_late_scans_and_can_be_repeated(spark,
     assert later == [*restated, (date(2022, 8, 20), 1, 1, 0, 10, 0)]
 
 
+@pytest.mark.parametrize("job", [upsert_scan_activity, restate_daily_mall_totals])
+def test_a_later_merge_opens_no_old_partition_and_equals_a_rebuild(spark, awkward, tmp_path, job):
+    source, target = tmp_path / "source", str(tmp_path / "target")
+    scans = spark.read.parquet(f"{awkward}/customer_scans.parquet").withColumn("received_on", F.to_date("received_at"))
+    scans.write.partitionBy("received_on").parquet(str(source))
+    others, partitioned = open_sources(spark, awkward), spark.read.parquet(str(source))
+    tables = Sources(lambda table: partitioned if table == "customer_scans" else others[table])
+    assert re.search(r"PartitionFilters: \[[^]]*received_on", plan_of(tables.scans_received_after(date(2022, 7, 31))))
+
+    job(spark, tables, target, date(2022, 7, 17), **({"since": date(2022, 3, 12)} if job is upsert_scan_activity else {}))
+    for previous, cutoff in pairwise([date(2022, 7, 17), date(2022, 7, 30), date(2022, 8, 17)]):
+        with unreadable(path for path in data_files(source) if path.parent.name <= f"received_on={previous}"):
+            merged = job(spark, tables, target, cutoff).drop("changeType")
+    assert_matches_definition(merged, "scan_features" if job is upsert_scan_activity else job.__name__, awkward)
+
+
 def test_month_ends():
     ends = month_ends(date(2023, 12, 31), date(2024, 3, 30))
     assert ends == [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)]

@@ -4,11 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, rows_of
-from tillroll.sources.batch_tables import BatchLog, KeyedTable, superseded_folders
+from tests.support import at, data_files, frame, rows_of, unreadable
+from tillroll.sources.batch_tables import BatchLog, KeyedTable, Partitioning, superseded_folders
 from tillroll.sources.folders import LoopState, new_folder
 from tillroll.sources.text_export import QUARANTINE_TABLE, load_scan_export
 
@@ -53,8 +54,8 @@ def test_an_export_with_other_columns_is_refused(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_keyed_table_follows_upserts_and_removals_across_new_bases(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], batches_per_base=2), {}
+def test_a_keyed_table_follows_upserts_and_removals_across_merges(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], Partitioning()), {}
     for batch, changes in enumerate([{1: 10, 2: 20}, {2: 21, 3: 30}, {1: None}, {}, {1: 12, 3: None}, {2: None}]):
         before = sorted(expected.items())
         rows = frame(spark, list(changes.items()), "key int, value int").withColumn("gone", F.col("value").isNull())
@@ -63,9 +64,28 @@ def test_a_keyed_table_follows_upserts_and_removals_across_new_bases(spark, tmp_
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert rows_of(table.read()) == sorted(expected.items())
         assert batch == 0 or rows_of(table.read(before=batch)) == before
-    assert [path.name.endswith("base") for path in sorted(tmp_path.iterdir())] == [True, False] * 3
+    assert list(tmp_path.glob("*/merged"))
     assert rows_of(KeyedTable(spark, str(tmp_path), ["key"]).read()) == [(1, 12)]
-    assert superseded_folders(spark, str(tmp_path)) == [str(path) for path in sorted(tmp_path.iterdir())[:4]]
+    superseded = superseded_folders(spark, str(tmp_path))
+    assert superseded == [str(path) for path in sorted(tmp_path.iterdir())[:8]]
+    with unreadable(path for folder in superseded for path in data_files(folder)):
+        assert rows_of(table.read()) == [(1, 12)] and rows_of(table.read(before=5)) == [(1, 12), (2, 21)]
+
+
+def test_batches_neither_read_nor_rewrite_other_partitions_or_a_large_old_run(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], Partitioning("id % 4"))
+    table.upsert(spark.range(100_000).withColumn("value", F.xxhash64("id")), 0)
+    first_files = data_files(tmp_path)
+    with unreadable(first_files):
+        for batch in range(1, 21):
+            table.upsert(frame(spark, [(4 * batch, batch)], "id bigint, value bigint"), batch)
+    later_files = data_files(tmp_path).keys() - first_files
+    assert {path.parent.name for path in later_files} == {"partition=0"}
+    assert sum(pq.read_metadata(path).num_rows for path in later_files) < 100
+    assert len(table.read(partitions=[0]).inputFiles()) <= 5
+    assert table.read().count() == 100_000 and table.read().where("id / 4 = value").count() == 20
+    with pytest.raises(ValueError, match="is partitioned by"):
+        KeyedTable(spark, str(tmp_path), ["id"]).upsert(table.read(), 21)
 
 
 def test_a_batch_that_fails_stays_invisible(spark, tmp_path):
@@ -80,10 +100,10 @@ def test_a_batch_that_fails_stays_invisible(spark, tmp_path):
 
 
 def test_a_folded_log_keeps_its_totals(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")), batches_per_base=2)
-    for batch in range(4):
+    log = BatchLog(spark, str(tmp_path), fold=lambda rows: rows.agg(F.sum("id").alias("id")))
+    for batch in range(5):
         log.append(spark.range(batch, batch + 1), batch)
-    assert rows_of(log.read()) == [(3,), (3,)]
+    assert rows_of(log.read()) == [(4,), (6,)]
 
 
 def test_a_loop_keeps_only_its_latest_step(spark):

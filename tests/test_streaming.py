@@ -8,11 +8,25 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_definition, at, rows_of, run_sql, scan, settings, store
+from tests.support import (
+    NO_BROADCAST,
+    arrow_table,
+    assert_matches_definition,
+    at,
+    data_files,
+    rows_of,
+    run_sql,
+    scan,
+    settings,
+    store,
+    unreadable,
+)
 from tillroll.definitions import standalone
+from tillroll.rules import CUTOFF, TODAY
 from tillroll.sources.schemas import ddl
 from tillroll.sources.tables import open_sources, read_stream
 from tillroll.streaming import engagement, scans
+from tillroll.streaming.readers import read_live_table
 
 UNLOCK = {"event": "unlock", "id": 5, "customer_id": 9, "coupon_id": 1, "created_at": at("2022-07-01")}
 
@@ -80,14 +94,17 @@ def test_the_final_table_matches_its_definition(spark, awkward, tmp_path, job, f
         for table in feeds
     }
     static = [open_sources(spark, awkward)] if "customer_scans" in feeds else []
-    live = job(*(inbox.stream for inbox in deliveries), *static, str(tmp_path / "target"))
-    run_with_a_stop(live, tmp_path / "target", deliveries)
+    live = job(*(inbox.stream for inbox in deliveries), *static, str(tmp_path / "target"), CUTOFF)
+    with settings(spark, NO_BROADCAST):
+        run_with_a_stop(live, tmp_path / "target", deliveries)
     assert_matches_definition(live.read(), name, awkward)
+    published = read_live_table(spark, job.__name__.removeprefix("live_"), str(tmp_path / "target"))
+    assert_matches_definition(published, name, awkward)
 
 
 def test_dropped_scans_reach_the_quarantine_once_with_their_fate(spark, awkward, tmp_path):
     inbox, target = Inbox(spark, tmp_path / "inbox", ddl("customer_scans")), tmp_path / "target"
-    live = scans.live_kept_scans(inbox.stream, open_sources(spark, awkward), str(target))
+    live = scans.live_kept_scans(inbox.stream, open_sources(spark, awkward), str(target), CUTOFF)
     run_with_a_stop(live, target, {inbox: shuffled_thirds(pq.read_table(f"{awkward}/customer_scans.parquet"))})
     dropped = "-- uses: scan_fates\nSELECT id, bill_total, fate FROM scan_fates WHERE fate NOT LIKE '%accepted'"
     quarantine = spark.read.parquet(str(target / "quarantine")).select("id", "bill_total", "fate")
@@ -97,7 +114,7 @@ def test_dropped_scans_reach_the_quarantine_once_with_their_fate(spark, awkward,
 
 def test_a_running_job_takes_in_files_as_they_land(spark, awkward, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", ddl("customer_scans"))
-    live = scans.live_first_claims(inbox.stream, open_sources(spark, awkward), str(tmp_path / "target"))
+    live = scans.live_first_claims(inbox.stream, open_sources(spark, awkward), str(tmp_path / "target"), CUTOFF)
     (running,) = live.start(every="100 milliseconds")
     try:
         for part in shuffled_thirds(pq.read_table(f"{awkward}/customer_scans.parquet")):
@@ -122,9 +139,9 @@ def test_the_coupon_funnel_counts_repeated_and_early_events_once(spark, awkward,
         if row["coupon_redeem_date_time"]:
             events.append({"event": "redemption", "id": row["id"], "created_at": row["coupon_redeem_date_time"]})
     inbox, target = Inbox(spark, tmp_path / "inbox", engagement.COUPON_EVENT_SCHEMA), tmp_path / "target"
-    live = engagement.live_coupon_funnel(inbox.stream, open_sources(spark, awkward), str(target))
+    live = engagement.live_coupon_funnel(inbox.stream, open_sources(spark, awkward), str(target), CUTOFF)
     run_with_a_stop(live, target, {inbox: shuffled_thirds(coupon_events(*events, *events[::3]))})
-    assert_matches_definition(live.read(), "coupon_features", awkward)
+    assert_matches_definition(read_live_table(spark, "coupon_funnel", str(target), TODAY), "coupon_features", awkward)
 
 
 def test_a_redemption_takes_its_unlock_out_of_the_expired(spark, tables, tmp_path):
@@ -141,10 +158,10 @@ def test_a_coupon_expires_as_days_pass_without_any_event(spark, tables, tmp_path
     source = open_sources(spark, tables(coupons=[{"id": 1, "categorization": 1, "end_date": date(2022, 9, 2)}]))
     inbox = Inbox(spark, tmp_path / "inbox", engagement.COUPON_EVENT_SCHEMA)
     inbox.deliver(coupon_events(UNLOCK))
-    for today, expired in [(date(2022, 9, 1), None), (date(2022, 9, 2), 1)]:
-        live = engagement.live_coupon_funnel(inbox.stream, source, str(tmp_path / "target"), today=today)
-        live.catch_up()
-        assert rows_of(live.read()) == [(9, 1, None, expired)]
+    engagement.live_coupon_funnel(inbox.stream, source, str(tmp_path / "target")).catch_up()
+    for today, expired in [(date(2022, 9, 1), None), (date(2022, 9, 2), 1), (None, 1)]:
+        funnels = read_live_table(spark, "coupon_funnel", str(tmp_path / "target"), today)
+        assert rows_of(funnels) == [(9, 1, None, expired)]
 
 
 @pytest.fixture
@@ -182,3 +199,27 @@ def test_late_scans_move_the_first_scan_and_clear_the_risk_flag(feed_scans):
     assert rows_of(table.select(columns)) == [(1, at("2022-08-10"), 1), (2, at("2022-08-11"), 0)]
     table = deliver(*(scan(10 + day, 1, f"2022-07-0{day}") for day in (1, 2, 3)))
     assert rows_of(table.select(columns)) == [(1, at("2022-07-01"), 0), (2, at("2022-08-11"), 0)]
+
+
+def test_a_job_with_default_arguments_counts_a_scan_of_today(feed_scans):
+    assert feed_scans(scans.live_mall_hours)(scan(1, 1, date.today().isoformat())).first().scans == 1
+
+
+def test_many_batches_leave_the_files_of_other_customers_unopened(feed_scans, tmp_path):
+    deliver = feed_scans(scans.live_scan_activity)
+    deliver(scan(0, 2, "2022-07-01"))
+    with unreadable(data_files(tmp_path / "target")):
+        for day in range(1, 18):
+            deliver(scan(day, 1, f"2022-07-{day:02}"))
+    table = deliver(scan(99, 2, "2022-07-02"))
+    assert rows_of(table.select("customerId", "userVisitCount", "totalScanAmount")) == [(1, 17, 170), (2, 2, 20)]
+
+
+def test_a_late_scan_does_not_reopen_the_weeks_since(feed_scans, tmp_path):
+    deliver = feed_scans(scans.live_shopping_trips)
+    deliver(scan(1, 1, "2022-07-18"))
+    with unreadable(data_files(tmp_path / "target")):
+        deliver(scan(2, 1, "2022-06-15 23:00"), scan(3, 1, "2022-08-15"))
+    # Stored weeks begin on Thursdays, so this scan carries the trip into a second one.
+    trips = deliver(scan(4, 1, "2022-06-16 01:00")).select("tripStart", "scans")
+    assert rows_of(trips) == [(at("2022-06-15 23:00"), 2), (at("2022-07-18"), 1), (at("2022-08-15"), 1)]
