@@ -41,7 +41,8 @@ NOTICES = [
     ("RELEASED UNDER THE MIT LICENCE", ["MIT"], "permissive"),
     ("Text is available under the Creative Commons Attribution-ShareAlike 4.0 License.", ["CC-BY-SA-4.0"], "copyleft"),
     ("License: MIT\nPictures: CC BY-NC 3.0\nLicense: MIT", ["MIT", "CC-BY-NC-3.0"], "non_commercial"),
-    ("All rights reserved. Released under the MIT License.", ["All-Rights-Reserved", "MIT"], "proprietary"),
+    ("All rights reserved. Released under the MIT License.", ["MIT"], "permissive"),
+    ("Released under the MIT License. Logo: all rights reserved.", ["MIT", "All-Rights-Reserved"], "proprietary"),
     ("This file is not licensed under the MIT License.", [], "unknown"),
     ("Licensed under the Made-Up Public License 7.", [], "unknown"),
     ("Turn right at MIT, and ask permission to see the Apache helicopter.", [], "none"),
