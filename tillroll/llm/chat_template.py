@@ -22,16 +22,20 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
-def render_conversations(turns: DataFrame, keys: Sequence[str], trained_role: str = TRAINED_ROLE) -> DataFrame:
-    """One row per conversation: `keys`, the formatted `text`, and `loss_spans`.
-
-    `turns` has `keys`, a distinct `position`, `role` and `text`; a null role or text is empty. The spans are the `start`
-    from 0 and `length`, in code points, of each text of the `trained_role`, without the markers around it.
+def render_conversations(
+    turns: DataFrame, keys: Sequence[str], carried: Sequence[str] = (), trained_role: str = TRAINED_ROLE
+) -> DataFrame:
+    """One row per conversation: `keys`, the `carried` columns, the formatted `text`, and `loss_spans`.
+
+    `turns` has those columns, equal within a conversation, and a distinct `position`, `role` and `text`. A null role or
+    text is empty. The spans are the `start` from 0 and `length`, in code points, of each text of the `trained_role`,
+    without the markers around it.
     """
     role = F.coalesce("role", F.lit(""))
     heading, body = F.col("heading"), F.col("body")
     parts = turns.select(
         F.struct(*keys).alias("key"),
+        *carried,
         "position",
         (role == trained_role).alias("trained"),
         F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n")).alias("heading"),
@@ -42,13 +46,14 @@ def render_conversations(turns: DataFrame, keys: Sequence[str], trained_role: st
     span = F.struct((body_end - F.length(body)).alias("start"), F.length(body).cast("bigint").alias("length"))
     turn = F.struct("position", F.concat(heading, body, F.lit(TURN_END)).alias("text"))
     return (
-        parts.select("key", turn.alias("turn"), F.when(F.col("trained"), span).alias("span"))
+        parts.select("key", *carried, turn.alias("turn"), F.when(F.col("trained"), span).alias("span"))
         .groupBy("key")
         .agg(
+            *(F.any_value(name).alias(name) for name in carried),
             F.array_join(F.sort_array(F.collect_list("turn"))["text"], "").alias("text"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
-        .select("key.*", "text", "loss_spans")
+        .select("key.*", *carried, "text", "loss_spans")
     )
 
 

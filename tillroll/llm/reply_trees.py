@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.chat_template import render_conversations
+from tillroll.operators.frames import stack
 from tillroll.operators.skew import look_up
 from tillroll.sources.folders import materialise
 
-PATH_COLUMNS = ("tree_id", "branch", "leaf_id", "path_score")
-
 
 def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """One row per chosen path: the `PATH_COLUMNS` of `best_paths`, and what `render_conversations` gives."""
-    return render_conversations(best_paths(messages, branches), PATH_COLUMNS)
+    """One row for each of the `best_paths`, with the columns that describe it and those of `render_conversations`."""
+    return render_conversations(best_paths(messages, branches), ["tree_id", "branch"], ["leaf_id", "path_score"])
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -32,8 +31,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     whose ancestors form a circle, are on no path.
     """
     nodes = materialise(_distinct_messages(messages), "messages")
-    jumps = _jump_tables(nodes)
-    leaves = jumps[-1].where(F.col("up").isNull()).join(_parents(nodes), ["tree", "node"], "left_anti")
+    rooted, jumps = _climb(nodes)
+    leaves = rooted.join(_parents(nodes), ["tree", "node"], "left_anti")
     order = Window.partitionBy("tree").orderBy(F.desc("path_score"), F.desc("length"), "node")
     chosen = (
         leaves.withColumn("path_score", F.col("score") / F.col("length"))
@@ -43,10 +42,10 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     )
     path = ["tree", "branch", "leaf_id", "path_score"]
     members = chosen.select(*path, "node", "position")
-    for level, jump in reversed(list(enumerate(jumps[:-1]))):
+    for level, jump in reversed(list(enumerate(jumps))):
         here = F.struct("node", "position")
         above = F.struct(F.col("up").alias("node"), (F.col("position") - 2**level).alias("position"))
-        reached = members.join(jump.select("tree", "node", "up"), ["tree", "node"])
+        reached = members.join(jump, ["tree", "node"], "left")
         members = reached.select(*path, F.inline(F.array(here, above))).where(F.col("position") >= 0)
     turns = members.join(nodes, ["tree", "node"])
     return turns.select("tree.tree_id", *path[1:], "position", "role", "text")
@@ -78,26 +77,33 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def _parents(nodes: DataFrame) -> DataFrame:
-    return nodes.groupBy("tree", F.col("up").alias("node")).count().where(F.col("count") > 0)
+    return nodes.select("tree", F.col("up").alias("node")).distinct()
 
 
-def _jump_tables(nodes: DataFrame) -> list[DataFrame]:
-    """Table k gives each node its ancestor 2**k steps `up`, and the `length` and `score` of the path below that one.
+def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Every node that has a root, with the `length` and `score` of its path; and the pointers of each step.
 
-    In the last table, `up` is null for every node that has a root.
+    Table k of the pointers gives the nodes that lie deep enough their ancestor 2**k steps `up`. A node leaves the
+    loop once it has reached its root, so a few deep trees do not make the others pay for their steps.
     """
-    jumps = [nodes.select("tree", "node", "up", F.lit(1).cast("bigint").alias("length"), "score")]
-    open_before, still_open = None, jumps[-1].where(F.col("up").isNotNull()).count()
-    # Depths leave no gaps, so once a step brings no path to its root, the rest never get there.
-    while still_open not in (0, open_before):
-        onward = jumps[-1].toDF("tree", "up", "further", "more_length", "more_score")
-        doubled = look_up(jumps[-1], onward, ["tree", "up"]).select(
+    at_root = F.col("up").isNull()
+    paths = nodes.select("tree", "node", "up", F.lit(1).cast("bigint").alias("length"), "score")
+    rooted, jumps, climbing_before = [], [], None
+    while True:
+        rooted.append(paths.where(at_root))
+        climbing = paths.where(~at_root)
+        still_climbing = climbing.count()
+        # Depths leave no gaps, so once a step brings no path to its root, the rest never get there.
+        if still_climbing in (0, climbing_before):
+            return stack(rooted), jumps
+        climbing_before = still_climbing
+        jumps.append(climbing.select("tree", "node", "up"))
+        onward = stack([climbing, *rooted]).toDF("tree", "up", "further", "more_length", "more_score")
+        doubled = look_up(climbing, onward, ["tree", "up"]).select(
             "tree",
             "node",
             F.col("further").alias("up"),
-            (F.col("length") + F.coalesce("more_length", F.lit(0))).alias("length"),
-            (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
+            (F.col("length") + F.zeroifnull("more_length")).alias("length"),
+            (F.col("score") + F.zeroifnull("more_score")).alias("score"),
         )
-        jumps.append(materialise(doubled, "reply-jumps"))
-        open_before, still_open = still_open, jumps[-1].where(F.col("up").isNotNull()).count()
-    return jumps
+        paths = materialise(doubled, "reply-paths")
