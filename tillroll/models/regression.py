@@ -16,7 +16,7 @@ from tillroll.operators.frames import literal_rows, named
 
 # The penalty has a part that keeps the fit defined when inputs repeat one another, and a part that fades.
 _RIDGE = 0.01
-_PRIOR_STRENGTH = 5.0
+_PRIOR_STRENGTH = 20.0
 
 # The last bits of a fit depend on the order in which tasks finish. Without them, a rerun gives the same model.
 _DECIMALS = 8
