@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.chat_template import render_conversations
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import look_up
-from tillroll.sources.folders import materialise
+from tillroll.sources.folders import LoopState, materialise
 
 
 def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -22,9 +22,9 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """The messages on each tree's best `branches` paths from a root to a leaf, or on all paths if that is None.
 
-    `messages` has `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`; other columns are ignored. The result
-    has `tree_id`, `branch` from 1, `leaf_id`, `path_score`, `position` from 0 at the root, `role` and `text`. Paths rank
-    by their mean score, then the longer, then the smaller leaf id.
+    `messages` has `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`; other columns are ignored. The
+    result has `tree_id`, `branch` from 1, `leaf_id`, `path_score`, `position` from 0 at the root, `role` and `text`.
+    Paths rank by their mean score, then the longer, then the smaller leaf id.
 
     A null or NaN score is 0. A message whose parent is null or missing is a root, and the null `tree_id` is a tree like
     any other. Of messages that share an id, the one with the highest score counts. Messages without an id, and those
@@ -32,7 +32,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """
     nodes = materialise(_distinct_messages(messages), "messages")
     rooted, jumps = _climb(nodes)
-    leaves = rooted.join(_parents(nodes), ["tree", "node"], "left_anti")
+    replies = nodes.groupBy("tree", F.col("up").alias("node")).agg(F.count("*").alias("replies"))
+    leaves = rooted.join(replies, ["tree", "node"], "left").where(F.col("replies").isNull())
     order = Window.partitionBy("tree").orderBy(F.desc("path_score"), F.desc("length"), "node")
     chosen = (
         leaves.withColumn("path_score", F.col("score") / F.col("length"))
@@ -41,11 +42,11 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         .withColumns({"leaf_id": F.col("node"), "position": F.col("length") - 1})
     )
     path = ["tree", "branch", "leaf_id", "path_score"]
-    members = chosen.select(*path, "node", "position")
+    members, state = chosen.select(*path, "node", "position"), LoopState(messages.sparkSession, "path-members")
     for level, jump in reversed(list(enumerate(jumps))):
         here = F.struct("node", "position")
         above = F.struct(F.col("up").alias("node"), (F.col("position") - 2**level).alias("position"))
-        reached = members.join(jump, ["tree", "node"], "left")
+        reached = state.save(members).join(jump, ["tree", "node"], "left")
         members = reached.select(*path, F.inline(F.array(here, above))).where(F.col("position") >= 0)
     turns = members.join(nodes, ["tree", "node"])
     return turns.select("tree.tree_id", *path[1:], "position", "role", "text")
@@ -76,10 +77,6 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     return nodes.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
 
 
-def _parents(nodes: DataFrame) -> DataFrame:
-    return nodes.select("tree", F.col("up").alias("node")).distinct()
-
-
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Every node that has a root, with the `length` and `score` of its path; and the pointers of each step.
 
