@@ -23,7 +23,7 @@ from tillroll.sources.folders import materialise
 
 SHORTEST_STEM, LONGEST_STEM = 4, 8
 MAX_TERMS = 2000
-MIN_HOLDERS = 3
+MIN_HOLDERS = 4
 
 _COPY_HASHES = 4
 _LOOSE_SHARE = 2 / 3
