@@ -3,6 +3,7 @@
 A word is a run of letters and digits in any script. Case, punctuation and spacing do not matter.
 """
 
+import re
 import sys
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ SHINGLE_WORDS = 5
 # Any odd multipliers do: they can be inverted modulo 2**64.
 _LETTER_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
+_WINDOW_CHARACTERS = 1 << 18
+_SPACE = re.compile(r"\s")
 _UNSEEN = np.iinfo(np.uint32).max
 
 
@@ -49,15 +52,28 @@ class WordHasher:
 
     def __call__(self, texts: pa.Array) -> Hashes:
         strings = texts.to_pylist()
-        letters = self._fold(np.frombuffer(" ".join(["", *strings]).encode("utf-32-le"), np.uint32))
+        joined, first = " ".join(["", *strings]), 0
+        starts, hashes = [np.empty(0, int)], [np.empty(0, np.uint64)]
+        while first < len(joined):
+            space = _SPACE.search(joined, first + _WINDOW_CHARACTERS)
+            end = space.start() if space else len(joined)
+            places, values = self._hash_words(joined[first:end])
+            starts.append(first + places)
+            hashes.append(values)
+            first = end
+        text_starts = np.cumsum([0, *(len(string) + 1 for string in strings)])
+        return Hashes(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), text_starts))
+
+    def _hash_words(self, window: str) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word starts, and its hash. The window begins with white space."""
+        letters = self._fold(np.frombuffer(window.encode("utf-32-le"), np.uint32))
         inside = letters > 0
         starts = np.flatnonzero(inside[1:] > inside[:-1]) + 1
         if len(letters) > len(self._powers):
             self._powers = np.full(len(letters), _LETTER_BASE, np.uint64).cumprod()
             self._inverses = np.full(len(letters), pow(_LETTER_BASE, -1, 2**64), np.uint64).cumprod()
         sums = np.add.reduceat(letters * self._powers[: len(letters)], starts)
-        text_starts = np.cumsum([0, *(len(string) + 1 for string in strings)])
-        return Hashes(_scramble(sums * self._inverses[starts]), np.searchsorted(starts, text_starts))
+        return starts, _scramble(sums * self._inverses[starts])
 
     def _fold(self, points: np.ndarray) -> np.ndarray:
         """The lower case of each letter or digit, and 0 for any other code point."""
