@@ -1,5 +1,7 @@
 """Licence notices in their public wording, with made-up holders and surroundings."""
 
+import re
+
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_no_python, documents, prose, with_columns
 from tests.support import frame, rows_of
 from tillroll.llm.licence_rules import RULES, SENTENCES
@@ -14,7 +16,7 @@ BSD_2 = """/* Copyright (c) 2001 Ann Example. All rights reserved.
  *    notice, this list of conditions and the following disclaimer.
  * 2. Redistributions in binary form must reproduce the above copyright notice.
 """
-BSD_3 = f"{BSD_2} * 3. The name of the author may not be used to endorse or promote products derived from this software."
+BSD_3 = f"{BSD_2} * 3. The author's name may not be used to endorse or promote products derived from this software."
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files, subject to the following conditions:
 
@@ -63,7 +65,7 @@ def test_the_evidence_lists_known_and_unknown_sentences_in_order(spark):
 
 
 def test_rules_name_known_sentences_only():
-    assert {name for _, _, steps in RULES for name in steps.replace("?", "").replace("|", " ").split()} <= set(SENTENCES)
+    assert {name for _, _, steps in RULES for name in re.findall(r"\w+", steps)} <= set(SENTENCES)
 
 
 def test_odd_rows(spark):

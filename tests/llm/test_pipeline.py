@@ -22,7 +22,8 @@ def folder(spark, tmp_path):
 
 
 def table(spark, rows):
-    return with_columns(frame(spark, [(*row, None, None, row[1] and len(row[1]) or None) for row in rows], COLUMNS), EXTRA)
+    full_rows = [(doc_id, text, None, None, len(text) if text else None) for doc_id, text in rows]
+    return with_columns(frame(spark, full_rows, COLUMNS), EXTRA)
 
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, folder):

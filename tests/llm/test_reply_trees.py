@@ -36,7 +36,8 @@ def test_paths_equal_a_walk_from_every_leaf(spark, branches):
     parents |= {(20, node): node - 1 for node in range(33)} | {(21, node): min(node - 1, 0) for node in range(300)}
     messages = [(*key, parent, "user", str(key), float(rng.randrange(3))) for key, parent in parents.items()]
     paths = best_paths(frame(spark, messages, MESSAGES), branches)
-    assert rows_of(paths.select("tree_id", "branch", "leaf_id", "position", "text")) == walk_every_leaf(messages, branches)
+    found = rows_of(paths.select("tree_id", "branch", "leaf_id", "position", "text"))
+    assert found == walk_every_leaf(messages, branches)
 
 
 def test_the_best_reply_is_formatted_with_its_mask(spark):
@@ -84,7 +85,7 @@ def test_any_role_and_text_can_be_read_back_and_none_forges_a_turn(spark):
 
 
 def test_tied_repeated_and_null_turns_all_count(spark):
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, 0, "user", "z")]
+    rows = [(1, turn, "user", text) for turn, text in [(None, "last"), (5, "b"), (5, "a"), (5, "a"), (0, "z")]]
     paths = best_paths(chain_turns(frame(spark, rows, TURNS)))
     assert rows_of(paths.select("position", "text")) == list(enumerate(["z", "a", "a", "b", "last"]))
 

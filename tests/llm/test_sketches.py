@@ -35,8 +35,8 @@ def test_a_sketch_does_not_depend_on_its_neighbours_case_or_punctuation(spark):
 
 def test_containment_between_very_unequal_texts(spark):
     passage, book = prose(1, 800), prose(2, 100_000)
-    half = " ".join(passage.split()[:400])
-    pairs = [(passage, f"{book} {passage}"), (passage, f"{half} {book}"), (passage, book), (f"{book} {passage}", passage)]
+    half, quoting = " ".join(passage.split()[:400]), f"{book} {passage}"
+    pairs = [(passage, quoting), (passage, f"{half} {book}"), (passage, book), (quoting, passage)]
     assert likeness(spark, pairs) == [1, pytest.approx(0.5, abs=0.15), 0, pytest.approx(0.008, abs=0.004)]
 
 

@@ -64,7 +64,8 @@ def test_labels_teach_stems_of_another_language_and_copies_mislead_nothing(spark
 
 
 def test_odd_rows_and_labels(spark):
-    rows = [*enumerate([*corpus(["idiot", "scum", "vile", "damn"], 200), *ODD_TEXTS]), *[(1, "scum"), (None, "fine")] * 2]
+    texts = [*corpus(["idiot", "scum", "vile", "damn"], 200), *ODD_TEXTS]
+    rows = [*enumerate(texts), *[(1, "scum"), (None, "fine")] * 2]
     table = with_columns(frame(spark, rows, DOCUMENTS), ["toxic", "target", "ballot", "score"])
     labels = frame(spark, [(0, 1), (0, 1), (2, 0), (2, 1), (3, None), (None, 1), (9999, 1), (4, 0)], LABELS)
     kept = drop_toxic(table, fit_toxicity(table, with_columns(labels, ["text", "target"])))

@@ -46,8 +46,8 @@ def match_benchmark(
 ) -> DataFrame:
     """Add `matches` to each document: the `item_id` and exact `containment` of every item it contains, by id.
 
-    `benchmark` has `item_id` and `text`. An item of fewer than `width` words must occur as a whole phrase, and one
-    without words matches nothing. Repeated items are listed once; null ids are carried along on both sides.
+    `benchmark` has an integer `item_id` and `text`. An item of fewer than `width` words must occur as a whole phrase,
+    and one without words matches nothing. Repeated items are listed once; null ids are carried along on both sides.
 
     The corpus is never shuffled. The benchmark goes to the tasks in blocks of about `block_bytes`, and each block
     takes one pass over the corpus.

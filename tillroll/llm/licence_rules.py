@@ -29,7 +29,9 @@ _GRANT = (
 _GNU_GRANT = r"redistribute it and or modify it under the terms of the gnu"
 _BY_THE_FSF = r"general public license(?: as published by the free software foundation)?(?: either)? version"
 _COMMONS = r"(?:cc by|creative commons attribution)"
-_NON_COMMERCIAL, _SHARE_ALIKE, _NO_DERIVATIVES = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv[a-z]+)"
+_NON_COMMERCIAL = r"(?:nc|non ?commercial)"
+_SHARE_ALIKE = r"(?:sa|share ?alike)"
+_NO_DERIVATIVES = r"(?:nd|no ?deriv[a-z]+)"
 _GPL = r"(?:gnu )?(?:gpl|general public license(?: gpl)?)"
 _LGPL = r"(?:gnu )?(?:lgpl|(?:lesser|library) general public license(?: lgpl)?)"
 _AGPL = r"(?:gnu )?(?:agpl|affero general public license(?: agpl)?)"
@@ -105,8 +107,8 @@ _COMMONS_LICENCES = {
 # From the freest to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "proprietary")
 
-# Licence, category and its sentences in order, where "|" separates alternatives and "?" marks an optional one. Where two
-# rules match at the same place, the earlier one counts.
+# Licence, category and its sentences in order, where "|" separates alternatives and "?" marks an optional one.
+# Where two rules match at the same place, the earlier one counts.
 _GRANTS = [
     ("MIT", "permissive", "mit_grant mit_condition"),
     ("MIT-0", "permissive", "mit_grant as_is"),

@@ -42,7 +42,8 @@ def _name(name: str, permute: KeyedPermutation, tweak: str) -> str:
     lower = [character.lower() for character in name]
     alphabets = [next((letters for letters in _ADDRESS_ALPHABETS if one in letters), [one]) for one in lower]
     image = permute.symbols(lower, alphabets, tweak)
-    return "".join(old if new == old.lower() else new.upper() if old.isupper() else new for old, new in zip(name, image))
+    cased = (old if new == old.lower() else new.upper() if old.isupper() else new for old, new in zip(name, image))
+    return "".join(cased)
 
 
 def _iban(match: re.Match, permute: KeyedPermutation) -> str | None:
@@ -51,7 +52,8 @@ def _iban(match: re.Match, permute: KeyedPermutation) -> str | None:
     country, check, account = compact[:2], compact[2:4], compact[4:]
     if len(compact) < 15 or check != _iban_check(country, account):
         return None
-    account = "".join(permute.symbols(account, [digits if one in digits else ascii_uppercase for one in account], "iban"))
+    alphabets = [digits if one in digits else ascii_uppercase for one in account]
+    account = "".join(permute.symbols(account, alphabets, "iban"))
     return _refill(match[0], "[^ ]", country + _iban_check(country, account) + account)
 
 

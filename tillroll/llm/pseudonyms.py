@@ -51,7 +51,8 @@ def _rewrite(documents: DataFrame, key: bytes, step: int) -> DataFrame:
         return pa.array(results, _ARROW_RESULT)
 
     rewritten = documents.withColumn("pseudonyms", map_texts(F.col("text"), lambda: rewrite, _RESULT))
-    return rewritten.withColumns({"text": F.coalesce("pseudonyms.text", "text"), "pseudonyms": F.col("pseudonyms.spans")})
+    result = F.col("pseudonyms")
+    return rewritten.withColumns({"text": F.coalesce(result["text"], "text"), "pseudonyms": result["spans"]})
 
 
 def rewrite_text(text: str, permute: KeyedPermutation) -> tuple[str, list[tuple[int, int, str]]]:

@@ -96,7 +96,7 @@ def _fit_logistic(evidence: Evidence) -> tuple[np.ndarray, float]:
     """Logistic regression on soft targets with weights of at least 0, by damped Newton steps on one weight at a time.
 
     The bias is the log odds of the examples without any term. Each weight is drawn towards the odds ratio of its term
-    alone: abusive words come in company, and a plain fit would share the weight out until a single one no longer counts.
+    alone: abusive words come in company, and a plain fit would spread the weight until one alone no longer counts.
     """
     targets, holders = evidence.targets, evidence.holders
     plain = np.ones(len(targets), bool)
