@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, data_files, frame, rows_of, unreadable
 from tillroll.sources.batch_tables import BatchLog, KeyedTable, Partitioning, superseded_folders
-from tillroll.sources.folders import LoopState, new_folder
+from tillroll.sources.folders import LoopState, materialise, new_folder, releasing_working_folders
 from tillroll.sources.text_export import QUARANTINE_TABLE, load_scan_export
 
 HEADER = "id,customer_id,created_at,response,bill_total,retailer_id,mall_id"
@@ -113,6 +113,14 @@ def test_a_loop_keeps_only_its_latest_step(spark):
     assert second.count() == 2 and list(step.parent.iterdir()) == [step]
 
 
+def test_only_the_working_tables_made_meanwhile_are_released(spark):
+    earlier = materialise(spark.range(3), "earlier")
+    with releasing_working_folders(spark):
+        folder = Path(urlparse(materialise(earlier, "later").inputFiles()[0]).path).parent
+        assert folder.is_dir()
+    assert not folder.exists() and earlier.count() == 3
+
+
 def test_a_loop_goes_on_after_a_step_has_failed(spark):
     state = LoopState(spark, "loop")
     first = state.save(spark.range(3))

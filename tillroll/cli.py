@@ -14,6 +14,7 @@ from tillroll.plans import history, incremental, privacy, publish, timeline
 from tillroll.quality.source_audits import source_faults
 from tillroll.session import build_session
 from tillroll.sources.databases import read_database_config
+from tillroll.sources.folders import releasing_working_folders
 from tillroll.sources.schemas import SchemaError, ddl
 from tillroll.sources.sinks import open_sink
 from tillroll.sources.strict import SourceFaultError
@@ -147,8 +148,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if the sources were refused, else 0."""
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = build_session(f"tillroll {options['command']}")
     try:
-        _call(COMMANDS[options["command"]], build_session(f"tillroll {options['command']}"), **options)
+        with releasing_working_folders(spark):
+            _call(COMMANDS[options["command"]], spark, **options)
     except (SchemaError, SourceFaultError) as refusal:
         logger.error("%s", refusal)
         return 1

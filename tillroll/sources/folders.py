@@ -6,15 +6,35 @@ Intermediate tables are written under `spark.checkpoint.dir`, where they outlive
 import tempfile
 import uuid
 from collections import Counter
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+_to_release: ContextVar[list[str]] = ContextVar("working folders")
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that nothing has used yet."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _to_release.get([]).append(path)
+    return path
+
+
+@contextmanager
+def releasing_working_folders(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the working folders that this thread has made meanwhile. Write all results before that."""
+    made: list[str] = []
+    outer = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for path in made:
+            storage, folder = _locate(spark, path)
+            storage.delete(folder, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
