@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.features.activity import read_profiles
@@ -12,7 +12,8 @@ from tillroll.features.scans import in_malls, read_accepted, read_kept
 from tillroll.features.visits import REPEAT_VISITS, summarise_visits, tally_visit_days
 from tillroll.functions.dates import day_of, month_of, months_apart, through
 from tillroll.functions.numbers import money_sum
-from tillroll.operators.timeline import least_since
+from tillroll.operators.frames import named
+from tillroll.operators.skew import look_up
 from tillroll.rules import CUSTOMER, CUTOFF
 from tillroll.sources.folders import materialise
 from tillroll.sources.tables import Source, open_sources
@@ -117,14 +118,22 @@ def activation_funnel(spark: SparkSession, source: Source, cutoff: date = CUTOFF
     tables = open_sources(spark, source)
     members = read_profiles(tables).where(through(F.col("signupAt"), cutoff)).select(CUSTOMER, "signupAt")
     first_scan = {"scanAt": F.col("createdAt")}
-    scanned = least_since(members, read_accepted(tables, cutoff), CUSTOMER, "signupAt", "createdAt", first_scan)
+    scanned = _least_since(members, read_accepted(tables, cutoff), "signupAt", "createdAt", first_scan)
     unlocked, redeemed = F.col("unlockedAt"), F.col("redeemedAt")
     firsts = {"unlockAt": unlocked, "redeemAt": F.when((redeemed >= unlocked) & through(redeemed, cutoff), redeemed)}
     unlocks = read_unlocks(tables, cutoff, ("coupon",))
-    funnel = least_since(materialise(scanned, "first-scans"), unlocks, CUSTOMER, "scanAt", "unlockedAt", firsts)
+    funnel = _least_since(materialise(scanned, "first-scans"), unlocks, "scanAt", "unlockedAt", firsts)
     return funnel.withColumn("stepsDone", F.size(F.array_compact(F.array(*first_scan, *firsts))))
 
 
+def _least_since(members: DataFrame, events: DataFrame, since: str, time: str, values: dict[str, Column]) -> DataFrame:
+    """Add to each member the least of each value among their events from `since` on. Nothing is sorted."""
+    narrow = events.select(CUSTOMER, time, *named(values))
+    met = look_up(narrow, members.select(CUSTOMER, since).dropna(), [CUSTOMER], "inner")
+    least = met.where(F.col(time) >= F.col(since)).groupBy(CUSTOMER).agg(*(F.min(name).alias(name) for name in values))
+    return members.join(least, CUSTOMER, "left")
+
+
 def uninstall_impact(spark: SparkSession, source: Source, cutoff: date = CUTOFF) -> DataFrame:
     """Accepted scans and spend in the 30 days before and after each first uninstall that has 30 days after it."""
     tables = open_sources(spark, source)
