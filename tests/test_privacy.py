@@ -2,7 +2,6 @@
 
 import hmac
 from collections import Counter
-from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq

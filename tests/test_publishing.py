@@ -240,7 +240,8 @@ def test_a_later_merge_opens_no_old_partition_and_equals_a_rebuild(spark, awkwar
     tables = Sources(lambda table: partitioned if table == "customer_scans" else others[table])
     assert re.search(r"PartitionFilters: \[[^]]*received_on", plan_of(tables.scans_received_after(date(2022, 7, 31))))
 
-    job(spark, tables, target, date(2022, 7, 17), **({"since": date(2022, 3, 12)} if job is upsert_scan_activity else {}))
+    first_table = {"since": date(2022, 3, 12)} if job is upsert_scan_activity else {}
+    job(spark, tables, target, date(2022, 7, 17), **first_table)
     for previous, cutoff in pairwise([date(2022, 7, 17), date(2022, 7, 30), date(2022, 8, 17)]):
         with unreadable(path for path in data_files(source) if path.parent.name <= f"received_on={previous}"):
             merged = job(spark, tables, target, cutoff).drop("changeType")

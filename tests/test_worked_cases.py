@@ -46,11 +46,12 @@ def test_a_reward_ending_today_has_expired_and_a_late_redemption_counts(report):
 
 
 def test_reminders_cover_tomorrow_to_two_weeks_ahead(report):
+    rows = [(customer, offer, "2022-08-01", None) for customer in (1, 2) for offer in range(5)]
     found = report(
         "expiring_offer_audience",
         customer_users=[{"id": 1, "is_active": 1}, {"id": 2, "is_active": 0}],
         coupons=offers(*(date(2022, 9, day) for day in (1, 2, 15, 16))),
-        coupon_transactions=unlocks("coupon", *((who, what, "2022-08-01", None) for who in (1, 2) for what in range(5))),
+        coupon_transactions=unlocks("coupon", *rows),
     )
     assert found == [(1, "coupon", 2, 1, date(2022, 9, 2), 1, None), (1, "coupon", 3, 1, date(2022, 9, 15), 14, None)]
 
@@ -89,13 +90,15 @@ def test_mean_intervals_round_half_to_even_and_need_three_visits(report):
     days = {1: (1, 3, 6), 2: (1, 4, 8), 3: (1, 2)}
     rows = [(customer, f"2022-08-0{day}") for customer, own in days.items() for day in own]
     rows += [(4, "2022-08-01"), (4, "2022-08-02", 2), (4, "2022-08-03", 4)]
-    assert report("repeat_visitor_intervals", customer_scans=scans(*rows)) == [(1, 3, 3, 2), (2, 3, 3, 4), (4, 3, 1, None)]
+    found = report("repeat_visitor_intervals", customer_scans=scans(*rows))
+    assert found == [(1, 3, 3, 2), (2, 3, 3, 4), (4, 3, 1, None)]
 
 
 def test_gaps_are_calendar_days_between_accepted_scans(report):
     times = ["2022-08-01 23:59", "2022-08-02 00:01", "2022-08-02 00:01"]
     rows = scans(*((1, time) for time in times), (1, "2022-08-05", 2), (1, "2022-08-09"))
-    assert [(row[0], row[3]) for row in report("accepted_scan_gaps", customer_scans=rows)] == [(1, 0), (2, 1), (3, 0), (5, 7)]
+    gaps = [(row[0], row[3]) for row in report("accepted_scan_gaps", customer_scans=rows)]
+    assert gaps == [(1, 0), (2, 1), (3, 0), (5, 7)]
 
 
 def test_regularity_needs_half_a_month_and_may_exceed_a_hundred(report):

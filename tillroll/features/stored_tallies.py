@@ -9,7 +9,6 @@ from tillroll.features.preferences import merge_store_visits, tally_store_visits
 from tillroll.features.scan_activity import features_from_tallies
 from tillroll.features.visits import merge_visit_days, tally_visit_days
 from tillroll.operators.frames import stack
-from tillroll.operators.skew import look_up
 from tillroll.rules import CUSTOMER
 from tillroll.sources.batch_tables import BatchLog, Partitioning
 from tillroll.sources.tables import Sources
@@ -40,14 +39,15 @@ class StoredTallies:
     def features_with(self, kept: DataFrame, batch: int, tables: Sources) -> DataFrame:
         """The features of the customers in `kept`, over those scans and all that were added before `batch`.
 
-        Only the partitions of these customers are read.
+        Only the partitions of these customers are read. A busy account is no hot key here: each of its few runs has
+        at most one row per day, or per store and mall.
         """
         customers, partitions = kept.select(CUSTOMER).distinct(), self._partitioning.touched_by(kept)
 
         def so_far(new: DataFrame, log: BatchLog) -> DataFrame:
             if log.last_batch(before=batch) is None:
                 return new
-            return stack([new, look_up(log.read(batch, partitions), customers, [CUSTOMER], "left_semi")])
+            return stack([new, log.read(batch, partitions).join(customers, CUSTOMER, "left_semi")])
 
         days, store_visits = (so_far(tally(kept), log) for tally, log in self._logs.items())
         return features_from_tallies(merge_visit_days(days), merge_store_visits(store_visits), tables)

@@ -76,7 +76,7 @@ def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
         """Each set with each of the `rest` of its basket, and what then remains."""
         later = F.slice("rest", F.col("place") + 2, F.size("rest"))
         extended = held.select("*", F.posexplode("rest").alias("place", "last"))
-        return extended.select(F.array_append("items", F.col("last")).alias("items"), "last", later.alias("rest"), "copies")
+        return extended.withColumns({"items": F.array_append("items", F.col("last")), "rest": later}).drop("place")
 
     def narrow(held: DataFrame) -> DataFrame:
         met = look_up(held.where(F.size("rest") > 0), partners, ["last"], "inner")

@@ -109,6 +109,7 @@ def _matcher(neighbours: int, min_similarity: float) -> Matcher:
         nearest = np.argsort(-similarity, axis=1, kind="stable")[:, :neighbours]
         scores = np.take_along_axis(similarity, nearest, axis=1)
         rows, places = np.nonzero(scores >= min_similarity)
-        return pa.table({"id": ids[rows], "other": other_ids[nearest[rows, places]], "similarity": scores[rows, places]})
+        found = [ids[rows], other_ids[nearest[rows, places]], scores[rows, places]]
+        return pa.table(found, names=["id", "other", "similarity"])
 
     return match

@@ -22,7 +22,6 @@ from tillroll.operators.frames import named, stack
 from tillroll.rules import CUSTOMER, CUTOFF, NO_CUTOFF
 from tillroll.sources.batch_tables import BUCKETS, BatchLog, KeyedTable, Partitioning
 from tillroll.sources.folders import materialise, new_folder
-from tillroll.sources.sinks import FolderSink
 from tillroll.sources.tables import Source, Sources, open_sources
 
 # The day as of which a scan table that does not exist yet is first published, before the merge.
@@ -55,11 +54,12 @@ def _arrivals(tables: Sources, target: str, previous: date | None, cutoff: date)
     """
     scans = keep_scans(tables.scans_received_after(previous), tables["retailers"], NO_CUTOFF)
     scans = scans.select(*TALLIED_COLUMNS, "receivedAt")
+    postdated = BatchLog(scans.sparkSession, f"{target}/postdated", Partitioning("run"))
     if previous is not None:
-        scans = stack([scans, scans.sparkSession.read.schema(scans.schema).parquet(f"{target}/postdated/{previous}")])
+        scans = stack([scans, postdated.read(partitions=[_batch_of(previous)]).drop("run")])
     scans = materialise(scans, "arrivals")
     received, due = through(F.col("receivedAt"), cutoff).eqNullSafe(True), F.col("visitDate") <= cutoff
-    FolderSink(f"{target}/postdated").replace(str(cutoff), scans.where(received & ~due))
+    postdated.append(scans.where(received & ~due).withColumn("run", F.lit(_batch_of(cutoff))), _batch_of(cutoff))
     return scans.where(due).withColumn("settled", received)
 
 
@@ -102,8 +102,8 @@ def _with_change(fresh: DataFrame, table: KeyedTable, arrivals: DataFrame, batch
     """The `fresh` rows that differ from the table before `batch`, each with its kind of `change`."""
     if table.last_batch(before=batch) is None:
         return fresh.withColumn("change", F.lit("inserted"))
-    customers = arrivals.select(CUSTOMER).distinct()
-    old = table.read(batch, table.partitioning.touched_by(arrivals), lambda rows: rows.join(customers, CUSTOMER, "semi"))
+    customers, partitions = arrivals.select(CUSTOMER).distinct(), table.partitioning.touched_by(arrivals)
+    old = table.read(batch, partitions, lambda rows: rows.join(customers, CUSTOMER, "left_semi"))
     change = F.when(F.col("oldCount").isNull(), "inserted").when(F.col("oldCount") != F.col("scanCount"), "updated")
     compared = fresh.join(old.select(CUSTOMER, F.col("scanCount").alias("oldCount")), CUSTOMER, "left")
     return compared.withColumn("change", change).where(F.col("change").isNotNull()).drop("oldCount")

@@ -153,7 +153,7 @@ def _due_accounts(tables: Sources, retain_from: date) -> DataFrame:
         is_recent = reduce(or_, (~through(F.col(name), retain_from - timedelta(1)) for name in times))
         return tables[table].where(is_recent).select(F.col(column).alias("account"), F.lit(False).alias("due"))
 
-    closed = tables["customer_users"].where(F.col("is_active") == 0).select(*named({"account": F.col("id"), "due": True}))
+    closed = tables["customer_users"].where(F.col("is_active") == 0).select("id", F.lit(True)).toDF("account", "due")
     signs = stack([closed, *(recent(table, column) for table, column in _CUSTOMER_COLUMNS if column != "referred_id")])
     return signs.groupBy("account").agg(F.bool_and("due").alias("due")).where("due")
 
@@ -162,7 +162,8 @@ def _erase(rows: DataFrame, columns: list[str], due: DataFrame, whole_rows: bool
     erased = rows
     for column in columns:
         marked, kept = look_up(erased, due.toDF(column, "_due"), [column]), F.col("_due").isNull()
-        erased = (marked.where(kept) if whole_rows else marked.withColumn(column, F.when(kept, F.col(column)))).drop("_due")
+        marked = marked.where(kept) if whole_rows else marked.withColumn(column, F.when(kept, F.col(column)))
+        erased = marked.drop("_due")
     return erased.select(*(f"`{name}`" for name in rows.columns))
 
 

@@ -18,8 +18,9 @@ WITH cells(sourceTable, sourceColumn, account, latest) AS (
     FROM cells LEFT JOIN due ON due.id = account
 ), links(sourceTable, sourceColumn) AS (
     VALUES ('customer_users', 'id'), ('customer_scans', 'customer_id'), ('customer_fcm', 'customer_id'),
-           ('coupon_transactions', 'customer_id'), ('reward_transactions', 'customer_id'), ('game_plays', 'customer_id'),
-           ('app_activity', 'user_id'), ('ledger_entries', 'customer_id'), ('ledger_entries', 'referred_id')
+           ('coupon_transactions', 'customer_id'), ('reward_transactions', 'customer_id'),
+           ('game_plays', 'customer_id'), ('app_activity', 'user_id'),
+           ('ledger_entries', 'customer_id'), ('ledger_entries', 'referred_id')
 )
 SELECT sourceTable, sourceColumn, count(*) FILTER (erased) AS erasedRows,
        count(DISTINCT account) FILTER (erased) AS erasedAccounts, count(*) FILTER (stays) AS rowsAfter,

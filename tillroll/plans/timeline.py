@@ -41,7 +41,7 @@ def read_events(tables: Sources, cutoff: date) -> DataFrame:
             events(tables["ledger_entries"], "customer_id", "created_at", entry_kind, own_id, F.col("entry_value")),
         ]
     )
-    return stacked.where(F.col(CUSTOMER).isNotNull() & F.col("eventType").isNotNull() & through(F.col("eventAt"), cutoff))
+    return stacked.dropna(subset=[CUSTOMER, "eventType"]).where(through(F.col("eventAt"), cutoff))
 
 
 def publish_customer_timeline(

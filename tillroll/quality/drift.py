@@ -22,7 +22,7 @@ _SIDES = ("old", "new")
 
 
 def feature_drift(spark: SparkSession, source: Source, cutoff: date = CUTOFF, since: date | None = None) -> DataFrame:
-    """Each numeric feature as it stood on `cutoff` against `since`, by default 365 days earlier; see `measure_drift`."""
+    """Each numeric feature on `cutoff` against `since`, by default 365 days earlier; see `measure_drift`."""
     tables = open_sources(spark, source)
     old, new = (point_in_time_features(spark, tables, day) for day in (since or cutoff - timedelta(365), cutoff))
     return measure_drift(old, new, numeric_features(new))

@@ -5,7 +5,8 @@ WITH shoppers AS (
     SELECT customer_id, entry_value, spend,
            CASE WHEN referred_id IS NULL THEN 'unnamed'
                 WHEN referred_id = customer_id THEN 'self'
-                WHEN row_number() OVER claims > 1 THEN if(first(customer_id) OVER claims = customer_id, 'repeat', 'rival')
+                WHEN row_number() OVER claims > 1
+                    THEN if(first(customer_id) OVER claims = customer_id, 'repeat', 'rival')
                 WHEN spend IS NULL THEN 'idle' ELSE 'sound' END AS class
     FROM ledger_entries LEFT JOIN shoppers USING (referred_id)
     WHERE ledger = 'points' AND credit_type = 12 AND customer_id IS NOT NULL AND id IS NOT NULL

@@ -101,7 +101,8 @@ class BatchLog:
             kept = _runs_to_keep([size for _, size in chain])
             runs[partition], merging = chain[:kept], merging + chain[kept:]
         if merging:
-            for partition, merged in self._write(self._fold(self._load(merging, rows.schema)), f"{folder}/merged").items():
+            folded = self._fold(self._load(merging, rows.schema))
+            for partition, merged in self._write(folded, f"{folder}/merged").items():
                 runs[partition] += merged
         contents = _Contents(batch, folder, rows.schema.jsonValue(), self.partitioning.sql, runs)
         write_text(self._spark, f"{self._path}/{folder}/{_CONTENTS}", json.dumps(contents._asdict()))

@@ -146,7 +146,7 @@ def live_click_conversions(
 
 def _soon_after(purchases: DataFrame, clicks: DataFrame) -> DataFrame:
     """The purchases that follow one of their customer's `clicks` within the same slice of time or the next."""
-    reached = F.explode(F.array("slice", F.col("slice") + 1)).alias("slice")
-    reach = clicks.select(CUSTOMER, "createdAt", reached).groupBy(CUSTOMER, "slice").agg(F.min("createdAt").alias("first"))
+    reached = clicks.withColumn("slice", F.explode(F.array("slice", F.col("slice") + 1)))
+    reach = reached.groupBy(CUSTOMER, "slice").agg(F.min("createdAt").alias("first"))
     clicked = look_up(purchases, reach, [CUSTOMER, "slice"], "inner")
     return clicked.where(F.col("createdAt") >= F.col("first")).drop("first")
