@@ -22,6 +22,7 @@ ODD_TEXTS = [
     "non breaking   em　wide \u0085 next \x1c sep",
     "ÉCOLE école İstanbul STRASSE straße ΣΟΦΟΣ",
     "😀 👩‍👩‍👧 日本語のテキスト 𝔘𝔫𝔦 � ﻿ é",
+    "ÿ þ × ÷ Žluťoučký кошка Ёж soft\u00adhyphen \uffff",
     "nul\0byte and ▁marks▁▁ <s> </s> <unk> <0x41> <|endoftext|> end",
     "it's they're I'll 'tis don't 12,345.67 a1b2",
 ]

@@ -1,6 +1,8 @@
 """Running Python over a column of texts in slices of bounded size."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -9,30 +11,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 18
-MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 150
+GROUP_SLICES, GROUP_SLICE_BYTES = 24, 1 << 21
 
 TextWorker = Callable[[pa.Array], pa.Array]
+GroupWorker = Callable[[list[pa.Array]], Iterable[pa.Array]]
 
 
-def map_texts(text: Column, start: Callable[[], TextWorker], returns: str, slice_bytes: int = SLICE_BYTES) -> Column:
+def map_texts(text: Column, start: Callable[[], TextWorker], returns: str) -> Column:
     """A column computed from `text` by the worker that `start` makes, once in each task that has rows.
 
-    The worker sees no nulls, and at most `slice_bytes` of text at a time unless one text alone is longer.
+    The worker sees no nulls, and at most `SLICE_BYTES` of text at a time unless one text alone is longer.
     """
+    return map_groups(text, lambda: partial(map, start()), returns, 1, SLICE_BYTES)
+
+
+def map_groups(
+    text: Column,
+    start: Callable[[], GroupWorker],
+    returns: str,
+    slices: int = GROUP_SLICES,
+    slice_bytes: int = GROUP_SLICE_BYTES,
+) -> Column:
+    """Like `map_texts`, for a worker that shares work between several slices and gives a result for each."""
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        worker = None
-        for batch in batches:
+        worker, waiting = None, (part for batch in batches for part in slice_texts(batch, slice_bytes))
+        while group := list(islice(waiting, slices)):
             worker = worker or start()
-            yield from map(worker, _slices(batch.cast(pa.large_string()).fill_null(""), slice_bytes))
+            yield from worker(group)
 
-    return F.arrow_udf(over_texts, returns)(text.cast("string"))
+    return F.arrow_udf(over_texts, returns)(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def _slices(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
-    bounds = utf8_bytes(texts)[1]
-    first = 0
+def slice_texts(texts: pa.Array, limit: int) -> Iterator[pa.LargeStringArray]:
+    """Consecutive slices of at most `limit` bytes, or of one longer text."""
+    texts = texts.cast(pa.large_string())
+    bounds, first = utf8_bytes(texts)[1], 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1)
         yield texts[first:last]
@@ -47,37 +61,28 @@ def utf8_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Segments(NamedTuple):
-    """Texts cut into segments. Text `i` consists of `distinct[code]` for each of `codes[bounds[i]:bounds[i + 1]]`."""
+    """A slice of texts as the numbers of their segments. Those of text `i` are `codes[bounds[i]:bounds[i + 1]]`."""
 
-    distinct: list[str]
     codes: np.ndarray
     bounds: np.ndarray
 
 
-def cut_segments(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> Segments:
-    """Cut the texts given by `utf8_bytes` before every byte that `cuts` marks."""
-    marks = np.append(cuts, True)
-    marks[bounds] = True
-    offsets = np.flatnonzero(marks)
-    segments = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
-    coded = segments.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Segments(distinct, coded.indices.to_numpy(), np.searchsorted(offsets, bounds))
-
-
-class Memo:
-    """Remembers what `compute` gave for each segment, and starts afresh when that takes about `MEMO_BYTES`."""
-
-    def __init__(self, compute: Callable[[list[str]], Sequence]):
-        self._compute = compute
-        self._known: dict = {}
-        self._bytes = 0
-
-    def __call__(self, segments: list[str]) -> list:
-        if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        known = self._known
-        new = [segment for segment in segments if segment not in known]
-        known.update(zip(new, self._compute(new)))
-        self._bytes += _MEMO_ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return [known[segment] for segment in segments]
+def cut_segments(
+    slices: Iterable[pa.Array], find_cuts: Callable[[pa.Array], np.ndarray]
+) -> tuple[pa.Array, list[Segments]]:
+    """Cut texts before every byte that `find_cuts` marks. Returns all distinct segments, and each slice."""
+    vocabularies, coded = [], []
+    for texts in slices:
+        data, bounds = utf8_bytes(texts)
+        marks = np.append(find_cuts(texts), True)
+        marks[bounds] = True
+        offsets = np.flatnonzero(marks)
+        segments = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        within_slice = segments.dictionary_encode()
+        vocabularies.append(within_slice.dictionary)
+        coded.append(Segments(np.array(within_slice.indices), np.searchsorted(offsets, bounds)))
+    overall = pa.concat_arrays(vocabularies).dictionary_encode()
+    renumberings = np.split(overall.indices.to_numpy(), np.cumsum(list(map(len, vocabularies))))
+    for (codes, _), renumbering in zip(coded, renumberings):
+        codes[:] = renumbering[codes]
+    return overall.dictionary, coded

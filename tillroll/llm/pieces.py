@@ -12,12 +12,18 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Memo, TextWorker, cut_segments, map_texts, utf8_bytes
+from tillroll.llm.batches import GroupWorker, cut_segments, map_groups, slice_texts, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 1 << 21
-_SEGMENTS_PER_CALL = 512
+_BYTES_PER_CALL = 4096
+# Words of Latin and Cyrillic letters, which the pattern of a byte-level tokenizer leaves in one part.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-žА-я]+$"
+# A byte-level model spells each byte as its own code point, except the unprintable ones, which it numbers from 256.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.array([256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)], "<u2")
+# No UTF-8 text holds this byte, so no merge has been learned across it.
+_BREAK = 0xFF
 _PIECES = "array<struct<start: bigint, ids: binary>>"
 _ARROW_PIECES = pa.list_(pa.struct([("start", pa.int64()), ("ids", pa.binary())]))
 
@@ -39,20 +45,23 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str | os.PathLike, capacity
         edges = [0, *range((count - 1) % capacity + 1, count + 1, capacity)]
         return [(first, ids[first * width : last * width]) for first, last in pairwise(edges)]
 
-    def start() -> TextWorker:
+    def as_pieces(encoded: list[bytes]) -> pa.Array:
+        return pa.array([cut(ids + ending) for ids in encoded], _ARROW_PIECES)
+
+    def start() -> GroupWorker:
         encode = Encoder(definition)
-        return lambda texts: pa.array([cut(ids + ending) for ids in encode(texts)], _ARROW_PIECES)
+        return lambda slices: map(as_pieces, encode(slices))
 
-    pieces = map_texts(F.col("text"), start, _PIECES, _SLICE_BYTES)
+    pieces = map_groups(F.col("text"), start, _PIECES)
     return documents.select("doc_id", F.posexplode(pieces).alias("piece", "cut")).select(
         "doc_id", "piece", "cut.start", (F.length("cut.ids") / width).cast("bigint").alias("length"), "cut.ids"
     )
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives, but has it encode each distinct word only once.
+    """Gives the ids that the tokenizer gives, but has it encode each distinct word of a group of texts only once.
 
-    A byte-level tokenizer first splits its text by a fixed pattern and then encodes the parts on their own. Texts are
+    A byte-level tokenizer first splits its text by a fixed pattern and then hands each part to its model. Texts are
     cut here only where that pattern is sure to split. Other kinds of tokenizer get the texts uncut.
     """
 
@@ -60,41 +69,66 @@ class Encoder:
         self._tokenizer = tokenizer = tokenizers.Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
-        self._splits_by_pattern = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-        )
+        self._bare_model = tokenizers.Tokenizer(tokenizer.model)
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._ids_of = Memo(lambda segments: list(self._encode(segments)))
-
-    def __call__(self, texts: pa.LargeStringArray) -> list[bytes]:
+        self._by_words = _is_plain_byte_level(tokenizer) and not any(token.strip().isalpha() for token in self._added)
+
+    def __call__(self, slices: list[pa.Array]) -> Iterator[list[bytes]]:
+        """For each slice, the ids of its texts."""
+        distinct, coded = cut_segments(slices, self._find_cuts)
+        plain = np.asarray(pc.match_substring_regex(distinct, _PLAIN_WORD)) & self._by_words
+        encoded = [
+            *map(self._encode_texts, slice_texts(distinct.filter(~plain), _BYTES_PER_CALL)),
+            *map(self._encode_words, slice_texts(distinct.filter(plain), _BYTES_PER_CALL)),
+        ]
+        places = np.argsort(np.argsort(plain, kind="stable"))
+        ids = pa.chunked_array(encoded, pa.large_binary()).combine_chunks().take(places)
+        for codes, bounds in coded:
+            by_text = pa.LargeListArray.from_arrays(bounds, ids.take(codes))
+            yield pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _find_cuts(self, texts: pa.Array) -> np.ndarray:
+        """A text that holds an added token is left whole."""
         data, bounds = utf8_bytes(texts)
-        cuts = _sure_splits(data, bounds) & self._splits_by_pattern
-        for token in self._added:
+        cuts, content = _sure_splits(data, bounds) & self._by_words, data.tobytes()
+        for token in (token for token in self._added if token.encode() in content):
             for text in np.flatnonzero(pc.match_substring(texts, token)):
                 cuts[bounds[text] : bounds[text + 1]] = False
-        segments = cut_segments(data, bounds, cuts)
-        ids = pa.array(self._ids_of(segments.distinct), pa.large_binary()).take(segments.codes)
-        by_text = pa.LargeListArray.from_arrays(segments.bounds, ids)
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _encode(self, segments: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(segments), _SEGMENTS_PER_CALL):
-            some = segments[first : first + _SEGMENTS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, ID_TYPE).tobytes()
-            edges = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            yield from (ids[begin:end] for begin, end in pairwise(edges.tolist()))
+        return cuts
+
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encoded], pa.large_binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words need no splitting, so they go straight to the model, all in one call with breaks between."""
+        data, bounds = utf8_bytes(words)
+        spelt = _SPELLING[np.insert(data, bounds[1:], _BREAK)].tobytes().decode("utf-16-le")
+        ids = np.array(self._bare_model.encode_batch_fast([spelt])[0].ids, ID_TYPE)
+        breaks = np.flatnonzero(ids == self._tokenizer.token_to_id(chr(_BREAK)))
+        offsets = np.append(0, breaks - np.arange(len(words))) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, breaks))]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+
+def _is_plain_byte_level(tokenizer: tokenizers.Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
+    return (
+        tokenizer.normalizer is None
+        and isinstance(tokenizer.model, tokenizers.models.BPE)
+        and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not (splitter.add_prefix_space or tokenizer.model.ignore_merges)
+        and tokenizer.token_to_id(chr(_BREAK)) is not None
+    )
 
 
 def _sure_splits(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Marks each space that a visible character follows, and each other ASCII character after an ASCII letter."""
+    """Marks a space before a visible character, other ASCII after an ASCII letter, and a letter that begins a line."""
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     # Beyond ASCII, white space begins with one of the bytes C2, E1, E2 and E3.
-    visible = (data > ord(" ")) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
+    visible, single = (data > ord(" ")) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3)), data < 0x80
     word_begins = (data == ord(" ")) & np.roll(visible, -1)
     word_begins[bounds[bounds > 0] - 1] = False
-    return word_begins | (np.roll(letter, 1) & ~letter & (data < 0x80))
+    line_begins = letter & np.roll(data == ord("\n"), 1) & np.roll(visible & single, 2)
+    return word_begins | line_begins | (np.roll(letter, 1) & ~letter & single)

@@ -6,6 +6,7 @@ initial symbols minus the number of merges.
 """
 
 import os
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 from typing import NamedTuple
@@ -16,10 +17,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Memo, TextWorker, cut_segments, map_texts, utf8_bytes
+from tillroll.llm.batches import SLICE_BYTES, GroupWorker, cut_segments, map_groups, slice_texts, utf8_bytes
 
 _SPACE_MARK = "▁"
-_SLICE_BYTES = 1 << 21
 
 
 class MergeTable(NamedTuple):
@@ -37,25 +37,34 @@ def count_tokens(documents: DataFrame, model_file: str | os.PathLike) -> DataFra
     such as `<s>` inside a text are ordinary characters. Nothing is shuffled.
 
     No merge can cross a place where two characters meet that are adjacent in no piece. Texts are cut at those
-    places, and a task merges each distinct segment once.
+    places, and each distinct segment of a group of texts is merged once.
     """
     model = Path(model_file).read_bytes()
     table = read_merge_table(model)
 
-    def start() -> TextWorker:
-        normalise = sentencepiece.SentencePieceProcessor(model_proto=model).normalize
-        count_segments = Memo(lambda segments: [count_segment(segment, table) for segment in segments])
+    def find_cuts(texts: pa.Array) -> np.ndarray:
+        data = utf8_bytes(texts)[0]
+        return table.separates.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
 
-        def count(texts: pa.Array) -> pa.Array:
-            normalised = [normalise(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
-            data, bounds = utf8_bytes(pa.array(normalised, pa.large_string()))
-            segments = cut_segments(data, bounds, table.separates.take(np.roll(data, 1).astype(np.uint16) << 8 | data))
-            counts = np.array(count_segments(segments.distinct), np.int64)[segments.codes]
-            return pa.array(np.diff(np.append(0, counts.cumsum())[segments.bounds]))
+    def count_each(segments: pa.Array) -> Iterator[int]:
+        for some in slice_texts(segments, SLICE_BYTES):
+            yield from (count_segment(segment, table) for segment in some.to_numpy(zero_copy_only=False))
+
+    def start() -> GroupWorker:
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+        def normalise(texts: pa.Array) -> pa.Array:
+            spaced = [processor.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
+            return pa.array(spaced, pa.large_string())
+
+        def count(slices: list[pa.Array]) -> Iterator[pa.Array]:
+            distinct, coded = cut_segments(map(normalise, slices), find_cuts)
+            counts = np.fromiter(count_each(distinct), np.int64)
+            return (pa.array(np.diff(np.append(0, counts[codes].cumsum())[bounds])) for codes, bounds in coded)
 
         return count
 
-    return documents.withColumn("n_tokens", map_texts(F.col("text"), start, "bigint", _SLICE_BYTES))
+    return documents.withColumn("n_tokens", map_groups(F.col("text"), start, "bigint"))
 
 
 def read_merge_table(model: bytes) -> MergeTable:
