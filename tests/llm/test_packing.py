@@ -11,11 +11,10 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, noise, prose, strings, with_columns
 from tests.support import assert_distributed, frame, rows_of
-from tillroll.llm import batches
 from tillroll.llm.packing import assemble_sequences, pack_pieces
 from tillroll.llm.packing_plan import plan_layouts
 from tillroll.llm.pieces import Encoder, cut_pieces
-from tillroll.llm.queries import PACKING_TOKENIZER, packed_documents, packing_manifest, read_table, tokenizer_file
+from tillroll.llm.queries import PACKING_TOKENIZER, cut_documents, packed_documents, read_table, tokenizer_file
 
 PIECES = "doc_id bigint, piece int, length bigint"
 
@@ -36,11 +35,12 @@ def assert_gapless(packed, capacity):
 
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "word_bpe_49k.json"])
-def test_encoding_word_by_word_gives_the_ids_of_the_library(name, monkeypatch):
-    monkeypatch.setattr(batches, "MEMO_BYTES", 50_000)
+def test_encoding_word_by_word_gives_the_ids_of_the_library(name):
     encode = Encoder(tokenizer_file(name).read_text(encoding="utf-8"))
-    for texts in (ODD_TEXTS, noise(1, 6000), [""], [prose(1, 5000), "x" * 5000], noise(2, 100)):
-        assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(strings(texts))] == library_ids(texts, name)
+    slices = [ODD_TEXTS, noise(1, 6000), [""], [prose(1, 5000), "x" * 5000], noise(2, 100)]
+    for texts, encoded in zip(slices, encode(list(map(strings, slices))), strict=True):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == library_ids(texts, name)
+    assert list(encode([strings(["", ""])])) == [[b"", b""]]
 
 
 @pytest.mark.parametrize("seed", range(30))
@@ -69,7 +69,7 @@ def test_sequences_hold_every_token_of_odd_rows(spark):
     packed = pack_pieces(pieces, 16)
     assert_distributed(packed)
     assert_gapless(packed, 16)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
     placed = Counter(
         (row.doc_id, row.start, *sequences[row.sequence_id][row.offset : row.offset + row.length])
         for row in packed.where("row = 'row' AND lane = 'lane'").collect()
@@ -93,7 +93,7 @@ def test_an_impossible_length_is_refused(spark, length):
 
 
 def test_an_empty_table(spark):
-    assert packing_manifest(documents(spark, [])).collect() == []
+    assert pack_pieces(cut_documents(documents(spark, [])), 1024).collect() == []
 
 
 def test_the_sample_corpus(spark, sample):
@@ -106,5 +106,6 @@ def test_the_sample_corpus(spark, sample):
     for doc_id, own in zip(ids, tokens):
         assert sum(length for _, _, length, _ in pieces[doc_id]) == len(own)
         for place, (piece, start, length, checksum) in enumerate(pieces[doc_id]):
-            assert (piece, checksum) == (place, zlib.crc32(own[start : start + length])) and (length == 1024 or not piece)
+            assert (piece, checksum) == (place, zlib.crc32(own[start : start + length]))
+            assert length == 1024 or piece == 0
     assert assert_gapless(packed, 1024) <= math.ceil(sum(map(len, tokens)) / 1024 * 1.003)

@@ -59,15 +59,15 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(~is_held_out(F.col("doc_id")))
 
 
-def packing_manifest(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids in place of the ids."""
-    pieces = cut_pieces(documents, tokenizer_file(PACKING_TOKENIZER, tokenizer_folder), SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def cut_documents(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The pieces of the documents, for sequences of `SEQUENCE_TOKENS`."""
+    return cut_pieces(documents, tokenizer_file(PACKING_TOKENIZER, tokenizer_folder), SEQUENCE_TOKENS, END_ID)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """The packing manifest of all documents."""
-    return packing_manifest(read_table(spark, folder, "documents"), tokenizer_folder)
+    """Where each piece of each document goes, with a checksum of its ids in place of the ids."""
+    pieces = cut_documents(read_table(spark, folder, "documents"), tokenizer_folder)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
@@ -137,3 +137,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = is_held_out(F.col("doc_id")).alias("held_out")
     scored = documents.select("doc_id", held_out, model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def packing_manifest(documents: DataFrame) -> DataFrame:
+    """The same places and checksums as `packed_documents`, for any documents."""
+    return pack_pieces(cut_documents(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
