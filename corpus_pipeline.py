@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import drop_contaminated
+from tillroll.llm.packing import pack_pieces
 from tillroll.llm.pseudonyms import pseudonymise
-from tillroll.llm.queries import packing_manifest, pseudonym_key, read_table, training_labels
+from tillroll.llm.queries import SEQUENCE_TOKENS, cut_documents, pseudonym_key, read_table, training_labels
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.llm.toxicity import drop_toxic, fit_toxicity
 from tillroll.sources.folders import materialise
@@ -32,7 +33,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with pseudonyms in its text. Where the text changes, `n_chars` follows; a null text stays null."""
+    """Keep every row, with pseudonyms in its text. `n_chars` follows a changed text, and a null text stays null."""
     rewritten = pseudonymise(docs.select(F.struct("*").alias("row"), "text"), pseudonym_key(spark))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -41,8 +42,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. An empty text is a piece of one token."""
-    return packing_manifest(docs)
+    """Every piece of every row, with its token ids, their checksum and its place. An empty text has one token."""
+    return pack_pieces(cut_documents(docs).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
 STAGES = [
