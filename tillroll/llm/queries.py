@@ -137,8 +137,3 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = is_held_out(F.col("doc_id")).alias("held_out")
     scored = documents.select("doc_id", held_out, model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
-
-
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """The same places and checksums as `packed_documents`, for any documents."""
-    return pack_pieces(cut_documents(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
