@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, noise, prose, strings, with_columns
 from tests.support import assert_distributed, frame, rows_of
+from tests.test_lost_tasks import failing_once
 from tillroll.llm.packing import assemble_sequences, pack_pieces
 from tillroll.llm.packing_plan import plan_layouts
 from tillroll.llm.pieces import Encoder, cut_pieces
@@ -86,6 +87,11 @@ def test_copies_of_one_row_each_get_a_place(spark):
     assert assert_gapless(packed, 10) == 3000
 
 
+def test_places_do_not_depend_on_the_layout_of_the_input_or_on_retried_tasks(spark):
+    pieces = frame(spark, [(number, 0, number % 60 + 1) for number in range(5000)], PIECES)
+    assert rows_of(pack_pieces(failing_once(pieces.orderBy("length")), 64)) == rows_of(pack_pieces(pieces, 64))
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_an_impossible_length_is_refused(spark, length):
     with pytest.raises(ValueError, match="between 1 and 10"):

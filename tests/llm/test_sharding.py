@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_no_python, documents, prose, with_columns
 from tests.support import assert_distributed, frame, rows_of
+from tests.test_lost_tasks import failing_once
 from tillroll.llm.queries import document_shards, read_table
 from tillroll.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 
@@ -65,6 +66,11 @@ def test_fewer_rows_than_shards(spark, count):
     assert_exact_shards(sharded, 24)
 
 
+def test_retried_tasks_lose_and_double_nothing(spark):
+    rows = spark.range(5000, numPartitions=4)
+    assert rows_of(shuffle_into_shards(failing_once(rows), 3)) == rows_of(shuffle_into_shards(rows, 3))
+
+
 def test_writing_shards(spark, tmp_path):
     write_shards(shuffle_into_shards(spark.range(100), 3), str(tmp_path / "shards"))
     assert_exact_shards(spark.read.parquet(str(tmp_path / "shards")), 3)

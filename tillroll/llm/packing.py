@@ -24,7 +24,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = GROUPS, small_sh
     `pieces` has `doc_id`, `piece` and `length`, as from `cut_pieces`. Ids may be null or repeated, and every row gets a
     place of its own. A length that is null or not between 1 and `capacity` is an error.
 
-    What is collected and broadcast is bounded by the capacity, `groups` and the number of shuffle partitions.
+    With distinct ids, the places do not depend on the order or partitioning of the input. What is collected and
+    broadcast is bounded by the capacity, `groups` and the number of shuffle partitions.
     """
     keyed = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("doc_id", "piece").alias("draw"))
     stored = materialise(keyed, "pieces")
@@ -79,15 +80,18 @@ def _runs(layouts: Sequence[Layout]) -> Iterator[tuple[int, ...]]:
 def _number_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Add `number`, from 0 within each length. A length is split into lanes in proportion to its share of the pieces.
 
-    The lane also depends on the row's place in its stored file, so that rows with one id are spread as well.
+    The lane follows from a piece's ids. Only where so many rows repeat those that they alone would overfill a lane are
+    they spread by their place in the stored files.
     """
     spark = pieces.sparkSession
     lane_rows = sum(histogram.values()) / (int(spark.conf.get("spark.sql.shuffle.partitions")) * _LANES_PER_TASK)
     lanes = [(length, math.ceil(count / lane_rows)) for length, count in histogram.items()]
+    floods = pieces.groupBy("draw").count().where(F.col("count") > max(lane_rows, 1)).collect()
+    spread = F.when(F.col("draw").isin([flood.draw for flood in floods]), F.col("row_index"))
     laned = (
         pieces.select("*", "_metadata.file_name", "_metadata.row_index")
         .join(F.broadcast(integer_table(spark, lanes, ["length", "lanes"])), "length")
-        .withColumn("lane", F.pmod(F.xxhash64("draw", "row_index"), F.col("lanes")))
+        .withColumn("lane", F.pmod(F.xxhash64("draw", spread), F.col("lanes")))
     )
     ahead = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     starts = laned.groupBy("length", "lane").count().select("length", "lane", ahead.alias("ahead"))
