@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, noise, prose, shingles
 from tests.support import frame, rows_of
-from tillroll.llm.sketches import containment, merge_sketches, scaled_sketch, sketch_as_text
+from tillroll.llm.sketches import containment, merge_sketches, merged_containment, scaled_sketch, sketch_as_text
 
 
 def sketches(spark, texts, scale):
@@ -52,6 +52,17 @@ def test_merged_sketches_are_the_sketch_of_the_whole(spark):
     assert [row[1] for row in rows_of(merge_sketches(table, ["source"]))] == sketches(spark, [" ".join(words)], 8)[0]
 
 
+def test_containment_of_sources_in_a_collection(spark):
+    def sketched(rows):
+        return frame(spark, rows, "source string, text string").withColumn("sketch", scaled_sketch(F.col("text")))
+
+    crawl = merge_sketches(sketched([("crawl", prose(number, 1000)) for number in range(50)]), [])
+    seeds = {"mirror": (1, 2, 2), None: (3, 103), "fresh": (104,)}
+    sources = sketched([(source, prose(number, 1000)) for source, numbers in seeds.items() for number in numbers])
+    found = rows_of(merged_containment(merge_sketches(sources, ["source"]), crawl, ["source"]))
+    assert found == [(None, pytest.approx(0.5, abs=0.1)), ("fresh", 0), ("mirror", 1)]
+
+
 def test_the_text_form(spark):
     shown = spark.range(1).select(sketch_as_text(F.lit([10, 2**60]).cast("array<bigint>"))).first()[0]
     assert shown == "5/8:000000000000000a1000000000000000"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import TextWorker, map_texts
 from tillroll.llm.shingles import SHINGLE_WORDS, WordHasher, shingle_hashes
+from tillroll.operators.skew import look_up
 
 SCALE = 8
 
@@ -57,6 +58,17 @@ def merge_sketches(rows: DataFrame, keys: Sequence[str], sketch: str = "sketch")
     return rows.select(*keys, F.explode(sketch).alias(sketch)).distinct()
 
 
+def merged_containment(merged: DataFrame, whole: DataFrame, keys: Sequence[str], sketch: str = "sketch") -> DataFrame:
+    """For each group of `merged`, the estimated `containment` of its shingles in the collection `whole`.
+
+    Both come from `merge_sketches`, the second without keys. A group whose sketch is empty has no row.
+    """
+    hashes = merged.select(F.struct(*keys).alias("group"), F.col(sketch).alias("hash"))
+    found = look_up(hashes, whole.select(F.col(sketch).alias("hash"), F.lit(True).alias("shared")), ["hash"])
+    share = (F.count("shared") / F.count("*")).alias("containment")
+    return found.groupBy("group").agg(share).select("group.*", "containment")
+
+
 def sketch_as_text(sketch: Column, scale: int = SCALE, width: int = SHINGLE_WORDS) -> Column:
     """`<width>/<scale>:`, which says what the sketch can be compared with, and 16 hexadecimal digits per hash."""
     digits = F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), "")
