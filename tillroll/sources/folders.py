@@ -69,7 +69,10 @@ def same_folder(spark: SparkSession, one: str, other: str) -> bool:
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names in the folder `path`; none if there is no such folder."""
     storage, entries = _locate(spark, f"{path}/*")
-    return [entry.getPath().getName() for entry in storage.globStatus(entries) or ()]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.globStatus(entries))
+    # One call into the JVM, however many batches a table has.
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n") if paths else ""
+    return [line.rpartition("/")[2] for line in listing.splitlines()]
 
 
 def file_sizes(spark: SparkSession, pattern: str) -> Counter[str]:
