@@ -30,6 +30,7 @@ _SAMPLES_PER_SHARD = 48
 _SHARD_POINTS = (4096, 2_000_000)
 _SHINGLES_AT_ONCE = 2**16 - 1
 _BATCHES_AT_ONCE = 25
+_PARTS_PER_TILE = 2
 
 
 def simhash(text: Column, width: int = SHINGLE_WORDS) -> Column:
@@ -100,11 +101,13 @@ def drop_near_duplicates(
     A repeated row stays once. A null id loses to any other, and rows that share an id are judged by their own texts.
     """
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    # Fields come back from Parquet as nullable, and a join key of any other type would cost a second shuffle.
+    identity = identity.cast(documents.select(identity).schema.toNullable()[0].dataType)
     rows = documents.select(F.struct("*").alias("row"), identity.alias("doc_id"), "text")
     keepers = near_duplicates(rows, width, max_distance).where(F.col("doc_id") == F.col("component_id"))
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row").cast("string"))))
     distinct = rows.select("row", "doc_id", copy.alias("copy")).where(F.col("copy") == 1)
-    return distinct.join(keepers, "doc_id", "left_semi").select("row.*")
+    return distinct.join(keepers.select("doc_id").distinct(), "doc_id").select("row.*")
 
 
 def _links(points: DataFrame, radius: int, shard_points: int | None) -> DataFrame:
@@ -131,15 +134,19 @@ def _links(points: DataFrame, radius: int, shard_points: int | None) -> DataFram
 
 
 def _shard(points: DataFrame, trees: Sequence[VantageTree], parts: Mapping[tuple[int, int], int]) -> DataFrame:
-    """Each fingerprint under every `tree` and `leaf` that it reaches, and every `tile` of a leaf that has parts."""
+    """Each fingerprint under every `tree` and `leaf` that it reaches, and there every `tile` that holds its part.
+
+    A leaf that is not listed in `parts` has just enough of them for a single tile.
+    """
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, _BATCHES_AT_ONCE)):
             fingerprints = _unsigned(pa.Table.from_batches(some)["fingerprint"])
             for number, tree in enumerate(trees):
-                for leaf, members in tree.route(fingerprints):
-                    heading = {"tree": [number], "leaf": [leaf], "parts": [parts.get((number, leaf), 2)]}
-                    yield pa.record_batch({**heading, "members": [members.view(np.int64)]})
+                leaves, members = zip(*tree.route(fingerprints))
+                counts = [parts.get((number, leaf), _PARTS_PER_TILE) for leaf in leaves]
+                columns = [[number] * len(leaves), leaves, counts, [some.view(np.int64) for some in members]]
+                yield pa.record_batch(list(map(pa.array, columns)), names=["tree", "leaf", "parts", "members"])
 
     routed = points.select("fingerprint").mapInArrow(route, "tree long, leaf long, parts long, members array<long>")
     count = F.col("parts")
