@@ -2,19 +2,22 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 18
-GROUP_SLICES, GROUP_SLICE_BYTES = 24, 1 << 21
+GROUP_SLICES, GROUP_SLICE_BYTES = 48, 1 << 20
+
+# Spark's default batches of 64 MB would be held several times over, outside the heap and again in Python.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 TextWorker = Callable[[pa.Array], pa.Array]
-GroupWorker = Callable[[list[pa.Array]], Iterable[pa.Array]]
+GroupWorker = Callable[[Iterable[pa.Array]], Iterable[pa.Array]]
 
 
 def map_texts(text: Column, start: Callable[[], TextWorker], returns: str) -> Column:
@@ -32,13 +35,19 @@ def map_groups(
     slices: int = GROUP_SLICES,
     slice_bytes: int = GROUP_SLICE_BYTES,
 ) -> Column:
-    """Like `map_texts`, for a worker that shares work between several slices and gives a result for each."""
+    """Like `map_texts`, for a worker that shares work between several slices and gives a result for each.
+
+    Where the session sets no size for its Arrow batches, this sets a small one.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         worker, waiting = None, (part for batch in batches for part in slice_texts(batch, slice_bytes))
-        while group := list(islice(waiting, slices)):
+        for first in waiting:
             worker = worker or start()
-            yield from worker(group)
+            yield from worker(chain([first], islice(waiting, slices - 1)))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, returns)(F.coalesce(text.cast("string"), F.lit("")))
 

@@ -1,7 +1,7 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -73,7 +73,7 @@ class Encoder:
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._by_words = _is_plain_byte_level(tokenizer) and not any(token.strip().isalpha() for token in self._added)
 
-    def __call__(self, slices: list[pa.Array]) -> Iterator[list[bytes]]:
+    def __call__(self, slices: Iterable[pa.Array]) -> Iterator[list[bytes]]:
         """For each slice, the ids of its texts."""
         distinct, coded = cut_segments(slices, self._find_cuts)
         plain = np.asarray(pc.match_substring_regex(distinct, _PLAIN_WORD)) & self._by_words

@@ -6,7 +6,7 @@ initial symbols minus the number of merges.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 from typing import NamedTuple
@@ -57,7 +57,7 @@ def count_tokens(documents: DataFrame, model_file: str | os.PathLike) -> DataFra
             spaced = [processor.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
             return pa.array(spaced, pa.large_string())
 
-        def count(slices: list[pa.Array]) -> Iterator[pa.Array]:
+        def count(slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
             distinct, coded = cut_segments(map(normalise, slices), find_cuts)
             counts = np.fromiter(count_each(distinct), np.int64)
             return (pa.array(np.diff(np.append(0, counts[codes].cumsum())[bounds])) for codes, bounds in coded)
