@@ -29,7 +29,7 @@ def render_conversations(
 
     `turns` has those columns, equal within a conversation, and a distinct `position`, `role` and `text`. A null role or
     text is empty. The spans are the `start` from 0 and `length`, in code points, of each text of the `trained_role`,
-    without the markers around it.
+    without the markers around it. Only one conversation is ever gathered, into the row that it becomes.
     """
     role = F.coalesce("role", F.lit(""))
     heading, body = F.col("heading"), F.col("body")
