@@ -51,7 +51,7 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 
 
 def is_held_out(doc_id: Column) -> Column:
-    """Whether a document's label is kept out of training, so that it can judge the model. A null id is not."""
+    """Whether a document's label is kept out of training, so that it can test the model. A null id is not."""
     return (F.crc32(doc_id.cast("string").cast("binary")) % FOLDS).eqNullSafe(0)
 
 
