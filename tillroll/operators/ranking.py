@@ -38,7 +38,7 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return ranked.where(F.col("rank") <= count)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `position`, from 0, along an `order` without ties, sorting in parallel.
 
     Spark samples the edges of its partitions, but positions depend on the rows alone. One count per partition is
