@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, assert_no_python, prose, with_columns
-from tests.support import assert_distributed, frame, rows_of
+from tests.support import assert_distributed, frame, plan_of, rows_of
 from tillroll.llm.chat_template import read_trained_texts, read_turns
-from tillroll.llm.reply_trees import best_paths, chain_turns, format_reply_trees
+from tillroll.llm.reply_trees import best_paths, chain_turns, format_conversations, format_reply_trees
 
 MESSAGES = "tree_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -49,7 +49,8 @@ def test_the_best_reply_is_formatted_with_its_mask(spark):
     assert rows_of(formatted) == [(1, 1, 3, 2.0, text, [{"start": text.index("Olá"), "length": 3}])]
 
 
-def test_odd_messages(spark):
+@pytest.mark.parametrize("other_trees", [0, 100], ids=["crowded", "ordinary"])
+def test_odd_messages(spark, other_trees):
     messages = [
         *[(None, 1, None, "user", "root", float("nan"))] * 2,
         (None, 2, 1, None, "worse twin", 1.0),
@@ -60,10 +61,12 @@ def test_odd_messages(spark):
         (1, 3, 2, "user", "below the circle", 9.0),
         (1, 4, 4, "user", "own parent", 9.0),
         (1, 5, 99, "user", "orphan", None),
+        *((2 + tree, 1, None, "user", "alone", 0.0) for tree in range(other_trees)),
     ]
     table = with_columns(frame(spark, messages, MESSAGES), ["tree", "node", "up", "branch", "position"])
     paths = rows_of(best_paths(table, None).select("tree_id", "position", "text", "path_score"))
-    assert paths == [(None, 0, "root", 1), (None, 1, None, 1), (1, 0, "orphan", 0)]
+    alone = [(2 + tree, 0, "alone", 0) for tree in range(other_trees)]
+    assert paths == [(None, 0, "root", 1), (None, 1, None, 1), (1, 0, "orphan", 0), *alone]
 
 
 def test_any_role_and_text_can_be_read_back_and_none_forges_a_turn(spark):
@@ -90,5 +93,15 @@ def test_tied_repeated_and_null_turns_all_count(spark):
     assert rows_of(paths.select("position", "text")) == list(enumerate(["z", "a", "a", "b", "last"]))
 
 
+def test_the_texts_of_ordinary_conversations_are_shuffled_once(spark):
+    said = [(None, "last"), (1, "b"), (1, None), (1, "b")]
+    rows = [(number, turn, "user", text) for turn, text in said for number in [None, *range(40)]]
+    formatted = format_conversations(frame(spark, rows, TURNS))
+    assert plan_of(formatted).count("Exchange") == 2, "one for the texts and one for their places"
+    text = "".join(f"<|im_start|>user\n{text}<|im_end|>\n" for text in ["", "b", "b", "last"])
+    assert rows_of(formatted.select("tree_id", "text")) == [(number, text) for number in [None, *range(40)]]
+
+
 def test_an_empty_table(spark):
+    assert format_conversations(frame(spark, [], TURNS)).collect() == []
     assert format_reply_trees(frame(spark, [], MESSAGES)).collect() == []

@@ -33,27 +33,28 @@ def render_conversations(
     """
     role = F.coalesce("role", F.lit(""))
     heading, body = F.col("heading"), F.col("body")
+    group = [f"key_{number}" for number in range(len(keys))]
     parts = turns.select(
-        F.struct(*keys).alias("key"),
+        *(F.col(name).alias(key) for name, key in zip(keys, group)),
         *carried,
         "position",
         (role == trained_role).alias("trained"),
         F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n")).alias("heading"),
         escape(F.coalesce("text", F.lit(""))).alias("body"),
     )
-    so_far = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(group).orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     body_end = F.sum(F.length(heading) + F.length(body) + len(TURN_END)).over(so_far) - len(TURN_END)
     span = F.struct((body_end - F.length(body)).alias("start"), F.length(body).cast("bigint").alias("length"))
     turn = F.struct("position", F.concat(heading, body, F.lit(TURN_END)).alias("text"))
     return (
-        parts.select("key", *carried, turn.alias("turn"), F.when(F.col("trained"), span).alias("span"))
-        .groupBy("key")
+        parts.select(*group, *carried, turn.alias("turn"), F.when(F.col("trained"), span).alias("span"))
+        .groupBy(group)
         .agg(
             *(F.any_value(name).alias(name) for name in carried),
             F.array_join(F.sort_array(F.collect_list("turn"))["text"], "").alias("text"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
-        .select("key.*", *carried, "text", "loss_spans")
+        .toDF(*keys, *carried, "text", "loss_spans")
     )
 
 

@@ -3,23 +3,40 @@
 Self-joins double the reach of each message's pointer towards its root, and add up the scores on the way, so a tree of
 depth d takes about log2(d) steps. The leaves are then ranked, and only the chosen paths are spelt out, by following the
 same pointers. Texts take no part in any of this, and every step is written to shared storage.
+
+The texts are then shuffled once, to the task that formats their tree. Only those of a tree that is too large for one
+task take a second shuffle: first by message, to meet the paths, and then by path.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.chat_template import render_conversations
 from tillroll.operators.frames import stack
-from tillroll.operators.skew import look_up
+from tillroll.operators.ranking import number_rows, top_rows
+from tillroll.operators.skew import look_up, with_group_totals
 from tillroll.sources.folders import LoopState, materialise
 
+_NODE = ["tree", "node"]
+_PATH = ("branch", "leaf_id", "path_score")
+_TURN = ("tree_id", *_PATH, "position", "role", "text")
+
 
-def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+def format_reply_trees(messages: DataFrame, branches: int | None = 1, links: DataFrame | None = None) -> DataFrame:
     """One row for each of the `best_paths`, with the columns that describe it and those of `render_conversations`."""
-    return render_conversations(best_paths(messages, branches), ["tree_id", "branch"], ["leaf_id", "path_score"])
+    parts = _path_turns(messages, branches, links)
+    return stack(render_conversations(turns, ["tree_id", "branch"], ["leaf_id", "path_score"]) for turns in parts)
+
+
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """`format_reply_trees` for conversations that are stored turn by turn; see `chain_turns`."""
+    sizes = turns.groupBy(F.col("conv_id").alias("tree_id")).count()
+    numbers = F.explode(F.sequence(F.lit(1), F.col("count").cast("int")))
+    links = _answering_the_last(sizes.select("tree_id", numbers.alias("message_id")))
+    return format_reply_trees(chain_turns(turns), links=links)
 
 
-def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+def best_paths(messages: DataFrame, branches: int | None = 1, links: DataFrame | None = None) -> DataFrame:
     """The messages on each tree's best `branches` paths from a root to a leaf, or on all paths if that is None.
 
     `messages` has `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`; other columns are ignored. The
@@ -29,27 +46,11 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     A null or NaN score is 0. A message whose parent is null or missing is a root, and the null `tree_id` is a tree like
     any other. Of messages that share an id, the one with the highest score counts. Messages without an id, and those
     whose ancestors form a circle, are on no path.
+
+    `messages` is read once for the shape of the trees and again for the texts. `links`, the same rows without `role`
+    and `text`, can take the place of the first read.
     """
-    nodes = materialise(_distinct_messages(messages), "messages")
-    rooted, jumps = _climb(nodes)
-    replies = nodes.groupBy("tree", F.col("up").alias("node")).agg(F.count("*").alias("replies"))
-    leaves = rooted.join(replies, ["tree", "node"], "left").where(F.col("replies").isNull())
-    order = Window.partitionBy("tree").orderBy(F.desc("path_score"), F.desc("length"), "node")
-    chosen = (
-        leaves.withColumn("path_score", F.col("score") / F.col("length"))
-        .withColumn("branch", F.row_number().over(order))
-        .where(F.lit(True) if branches is None else F.col("branch") <= branches)
-        .withColumns({"leaf_id": F.col("node"), "position": F.col("length") - 1})
-    )
-    path = ["tree", "branch", "leaf_id", "path_score"]
-    members, state = chosen.select(*path, "node", "position"), LoopState(messages.sparkSession, "path-members")
-    for level, jump in reversed(list(enumerate(jumps))):
-        here = F.struct("node", "position")
-        above = F.struct(F.col("up").alias("node"), (F.col("position") - 2**level).alias("position"))
-        reached = state.save(members).join(jump, ["tree", "node"], "left")
-        members = reached.select(*path, F.inline(F.array(here, above))).where(F.col("position") >= 0)
-    turns = members.join(nodes, ["tree", "node"])
-    return turns.select("tree.tree_id", *path[1:], "position", "role", "text")
+    return stack(_path_turns(messages, branches, links))
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
@@ -57,24 +58,92 @@ def chain_turns(turns: DataFrame) -> DataFrame:
 
     Every row is a message. Null turns come last, and rows of the same turn are ordered by role and then text.
     """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, text))
-    numbered = turns.select(F.col("conv_id").alias("tree_id"), number.alias("message_id"), "role", "text")
+    rows = turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
+    role, text = F.coalesce("role", F.lit("")), F.col("text")
+    number = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), role, text))
+    return _answering_the_last(rows.select("tree_id", number.alias("message_id"), "role", "text"))
+
+
+def _answering_the_last(numbered: DataFrame) -> DataFrame:
     return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
+def _path_turns(messages: DataFrame, branches: int | None, links: DataFrame | None) -> list[DataFrame]:
+    """The turns of the ordinary trees, which are partitioned by tree, and those of the crowded ones."""
+    best = F.min(F.struct((-F.col("score")).alias("cost"), "score", "up")).alias("best")
+    twins = _as_nodes(messages if links is None else links).groupBy(_NODE)
+    distinct = twins.agg(best, F.count("*").alias("rows")).select("tree", "node", "best.up", "best.score", "rows")
+    nodes = materialise(distinct, "reply-links")
+    places = _spell_out_paths(nodes, branches).withColumn("tree_id", F.col("tree.tree_id"))
+    texts, crowded = _as_nodes(messages, "tree_id", "role", "text"), _is_crowded(nodes)
+    return [
+        _fill_by_tree(places.where(~crowded), texts.where(~crowded)),
+        _fill_by_message(places.where(crowded), texts.where(crowded)),
+    ]
+
+
+def _as_nodes(messages: DataFrame, *carried: str) -> DataFrame:
     # Inside a struct, a null id equals itself in a join.
-    nodes = messages.where(F.col("message_id").isNotNull()).select(
+    return messages.where(F.col("message_id").isNotNull()).select(
         F.struct("tree_id").alias("tree"),
         F.col("message_id").alias("node"),
         F.col("parent_id").alias("up"),
         F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
-        "role",
-        "text",
+        *carried,
     )
-    copy = F.row_number().over(Window.partitionBy("tree", "node").orderBy(F.desc("score"), "up", "role", "text"))
-    return nodes.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+
+
+def _is_crowded(nodes: DataFrame) -> Column:
+    """Whether a `tree_id` has more than a task's share of all rows. There are fewer such trees than tasks."""
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = (nodes.agg(F.sum("rows")).first()[0] or 0) / tasks
+    sizes = nodes.groupBy(F.xxhash64("tree.tree_id").alias("mark")).agg(F.sum("rows").alias("rows"))
+    return F.xxhash64("tree_id").isin([tree.mark for tree in sizes.where(F.col("rows") > share).collect()])
+
+
+def _twin_order() -> list[Column | str]:
+    return [F.desc("score"), "up", "role", "text"]
+
+
+def _fill_by_tree(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Sort each message before its places and copy it to them. A join would partition by message, not by tree."""
+    both = stack(rows.drop("tree").repartition("tree_id") for rows in (texts, places))
+    order = Window.partitionBy("tree_id", "node").orderBy(F.asc_nulls_first("position"), *_twin_order())
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = both.withColumns({name: F.first(name).over(so_far) for name in ("role", "text")})
+    return filled.where(F.col("position").isNotNull()).select(*_TURN)
+
+
+def _fill_by_message(places: DataFrame, texts: DataFrame) -> DataFrame:
+    return look_up(places, top_rows(texts.drop("tree_id"), _NODE, _twin_order(), 1), _NODE, "inner").select(*_TURN)
+
+
+def _spell_out_paths(nodes: DataFrame, branches: int | None) -> DataFrame:
+    """The `node` at each `position` of each chosen path."""
+    rooted, jumps = _climb(nodes)
+    replies = nodes.groupBy("tree", F.col("up").alias("node")).agg(F.count("*").alias("replies"))
+    leaves = rooted.join(replies, _NODE, "left").where(F.col("replies").isNull())
+    chosen = _rank_leaves(leaves.withColumn("path_score", F.col("score") / F.col("length")), branches)
+    ends = chosen.withColumns({"leaf_id": F.col("node"), "position": F.col("length") - 1})
+    state = LoopState(nodes.sparkSession, "path-members")
+    members = state.save(ends.select("tree", *_PATH, "node", "position"))
+    for level, jump in reversed(list(enumerate(jumps))):
+        here = F.struct("node", "position")
+        above = F.struct(F.col("up").alias("node"), (F.col("position") - 2**level).alias("position"))
+        # Unless the branches are limited, any number of paths may run through one message.
+        reached = look_up(members, jump, _NODE) if branches is None else members.join(jump, _NODE, "left")
+        doubled = reached.select("tree", *_PATH, F.inline(F.array(here, above)))
+        members = state.save(doubled.where(F.col("position") >= 0))
+    return members
+
+
+def _rank_leaves(leaves: DataFrame, branches: int | None) -> DataFrame:
+    """The chosen leaves with their `branch`. No task sorts all the leaves of a tree."""
+    order = [F.desc("path_score"), F.desc("length"), "node"]
+    if branches is not None:
+        return top_rows(leaves, ["tree"], order, branches).withColumnRenamed("rank", "branch")
+    numbered = with_group_totals(number_rows(leaves, ["tree", *order]), ["tree"], {"first": F.min("position")})
+    return numbered.withColumn("branch", (F.col("position") - F.col("first") + 1).cast("int"))
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
