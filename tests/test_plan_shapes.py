@@ -4,11 +4,11 @@ import re
 
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, plan_of, settings
+from tests.support import NO_BROADCAST, plan_of, rows_of, settings
 from tillroll.features.activity import activity_features
 from tillroll.features.scan_activity import scan_features
-from tillroll.features.scans import keep_scans, kept_scans
-from tillroll.features.visits import tally_visit_days, visit_day_gaps
+from tillroll.features.scans import keep_scans, kept_scans, with_fate
+from tillroll.features.visits import visit_day_gaps
 from tillroll.rules import CUTOFF
 from tillroll.sources.tables import open_sources
 
@@ -49,13 +49,20 @@ def test_unused_features_are_not_computed(spark, sample):
 def test_a_hot_retailer_is_split_when_the_stores_are_too_large_to_broadcast(spark, sample):
     tables = open_sources(spark, sample)
     scans = tables["customer_scans"].withColumn("retailer_id", F.when(F.col("id") % 2 == 0, F.col("retailer_id")))
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.shuffle.partitions": "32",
-    }
-    with settings(spark, NO_BROADCAST | small_partitions):
-        days = tally_visit_days(keep_scans(scans.repartition(8), tables["retailers"], CUTOFF))
-        days.collect()
-        assert "skew=true" in plan_of(days)
+    for clean in (keep_scans, with_fate):
+        broadcast = rows_of(clean(scans, tables["retailers"], CUTOFF))
+        with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+            shuffled = clean(scans, tables["retailers"], CUTOFF)
+            assert "Exchange hashpartitioning(retailerId" in plan_of(shuffled) and rows_of(shuffled) == broadcast
+            sizes = [size for _, size in shuffled.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 8 and max(sizes) < sum(sizes) / 4
+
+
+def test_a_stream_of_scans_meets_stores_that_are_too_large_to_broadcast(spark, sample, tmp_path):
+    tables = open_sources(spark, sample)
+    scans, (inbox, kept, progress) = tables["customer_scans"], (str(tmp_path / name) for name in ("in", "out", "log"))
+    scans.write.parquet(inbox)
+    with settings(spark, NO_BROADCAST):
+        stream = keep_scans(spark.readStream.schema(scans.schema).parquet(inbox), tables["retailers"], CUTOFF)
+        stream.writeStream.trigger(availableNow=True).start(kept, checkpointLocation=progress).awaitTermination()
+    assert rows_of(spark.read.parquet(kept)) == rows_of(keep_scans(scans, tables["retailers"], CUTOFF))

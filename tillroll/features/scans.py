@@ -14,6 +14,7 @@ from tillroll.features.retailers import is_placeholder, list_stores, with_catego
 from tillroll.functions.dates import calendar_columns, day_of, through
 from tillroll.functions.parsing import is_blank, normalise_code, parse_amount, parse_integer
 from tillroll.operators.frames import fan_out, named
+from tillroll.operators.skew import join_catalogue
 from tillroll.rules import ACCEPTED, CUSTOMER, CUTOFF, EXCLUDED, MISSING_RETAILER
 from tillroll.sources.strict import stop_on_faults
 from tillroll.sources.tables import Source, Sources, open_sources
@@ -61,7 +62,7 @@ def keep_scans(scans: DataFrame, retailers: DataFrame, cutoff: date) -> DataFram
         normalise_code(F.col("bill_number")).alias("billNumber"),
         F.col("received_at").alias("receivedAt"),
     )
-    return cleaned.join(list_stores(retailers), "retailerId")
+    return join_catalogue(cleaned, list_stores(retailers), "retailerId", spread_by="id")
 
 
 def read_kept(tables: Sources, cutoff: date) -> DataFrame:
@@ -100,13 +101,15 @@ def with_fate(scans: DataFrame, retailers: DataFrame, cutoff: date) -> DataFrame
         F.when(F.col("created_at").isNull(), "no_time")
         .when(~through(F.col("created_at"), cutoff), "after_cutoff")
         .when(F.col("response").isNull() | (F.col("response") == EXCLUDED), "excluded_response")
-        .when(F.col("retailerId").isNull(), "unknown_retailer")
+        .when(F.col("knownRetailer").isNull(), "unknown_retailer")
         .when(F.col("customer_id").isNull(), "no_customer")
         .when(F.col("response").isin(*ACCEPTED), "accepted")
         .otherwise("not_accepted")
     )
-    known = list_stores(retailers).select("retailerId")
-    return scans.join(known, _retailer_id() == F.col("retailerId"), "left").select(*scans.columns, fate.alias("fate"))
+    known = list_stores(retailers).select("retailerId", F.lit(True).alias("knownRetailer"))
+    parsed = scans.withColumn("retailerId", _retailer_id())
+    matched = join_catalogue(parsed, known, "retailerId", spread_by="id", how="left")
+    return matched.select(*scans.columns, fate.alias("fate"))
 
 
 def find_scan_faults(scans: DataFrame, cutoff: date) -> DataFrame:

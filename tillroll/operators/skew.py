@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.frames import named
 
 SALTS = 1024
+CATALOGUE_COPIES = 64
 
 
 def salt_of(rows: DataFrame) -> Column:
@@ -49,6 +50,19 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_catalogue(rows: DataFrame, catalogue: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Like `look_up`, for a table or stream that is far larger than its `catalogue` and is read only once.
+
+    A catalogue beyond the session's broadcast limit is copied `CATALOGUE_COPIES` times, and the rows of each key are
+    dealt over the copies by a hash of their column `spread_by`.
+    """
+    if _fits_broadcast(catalogue):
+        return rows.join(F.broadcast(catalogue), key, how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(CATALOGUE_COPIES)).cast("int"))
+    copies = catalogue.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(CATALOGUE_COPIES - 1))))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
