@@ -37,6 +37,15 @@ def referral(customer, referred, day="2022-01-01", **more):
     return {**credit, "customer_id": customer, "referred_id": referred, **more}
 
 
+def test_a_store_counts_once_however_many_malls_its_scans_name(spark, tables):
+    rows = [(1, "2022-01-01", 1, "5", "2", mall) for mall in [None, *range(300)]]
+    rows += [(1, "2022-01-02", 1, "5", "1", 7)] * 300 + [(2, "2022-01-02", 1, "5", "1", None)]
+    source = tables(retailers=[store(1, "Alder"), store(2, "Birch")], customer_scans=scans(*rows))
+    features = REPORTS["scan_features"](spark, source)
+    found = features.select("customerId", "numberMalls", "totalRetailers", "preferredretailer1", "preferredretailer2")
+    assert rows_of(found) == [(1, 300, 2, "Birch", "Alder"), (2, 0, 1, "Alder", None)]
+
+
 def test_a_reward_ending_today_has_expired_and_a_late_redemption_counts(report):
     rows = [(1, 1, "2022-08-17 23:59:59", None), (1, 2, "2022-08-01", None), (1, 3, "2022-08-01", None)]
     rows += [(2, 1, "2022-08-01", "2022-12-24"), (3, 1, "2022-08-18", None), (4, 9, "2022-08-01", None)]

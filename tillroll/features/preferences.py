@@ -9,12 +9,15 @@ from tillroll.features.retailers import list_stores, with_category
 from tillroll.features.scans import read_accepted
 from tillroll.functions.arrays import count_different, heaviest_first
 from tillroll.functions.dates import weekday_name
+from tillroll.operators.frames import fan_out
 from tillroll.operators.ranking import count_labels, rank_labels
+from tillroll.operators.skew import join_catalogue
 from tillroll.rules import CUSTOMER, CUTOFF, PREFERENCE_DEPTH
 from tillroll.sources.tables import Source, open_sources
 
 # Published counts of distinct values, and the column that each counts. Categories count as raw list texts.
-BREADTH_COLUMNS = {"numberMalls": "mallId", "totalCategories": "retailerCategoryId", "totalRetailers": "retailerId"}
+_STORE_BREADTH = {"totalCategories": "retailerCategoryId", "totalRetailers": "retailerId"}
+BREADTH_COLUMNS = {"numberMalls": "mallId", **_STORE_BREADTH}
 
 # The columns whose favourites are published, and how those are named. The irregular spelling is the table's.
 PREFERENCE_PREFIXES = {"retailerCategory": "preferredCategory", "retailerName": "preferredretailer"}
@@ -40,19 +43,28 @@ def merge_store_visits(visits: DataFrame) -> DataFrame:
 def summarise_stores(visits: DataFrame, retailers: DataFrame, categories: DataFrame) -> DataFrame:
     """The scan features that follow from a customer's store tallies: breadth and favourites.
 
-    A customer's tallies are gathered into one row. There is at most one per store and mall, however many scans
-    lie behind them. That takes half the work of counting and ranking each kind of label in its own pass.
+    A customer's tallies are gathered into one row, which is less work than counting and ranking each kind of label in
+    its own pass. That row has at most one entry per store of the catalogue. No catalogue bounds the malls that scans
+    may name, so those are counted and not gathered.
     """
     ranked = list(PREFERENCE_PREFIXES)
-    tallies = F.col("tallies")
+    tallies, store = F.col("tallies"), F.struct(*_STORE_BREADTH.values(), *ranked)
+    store_or_mall = fan_out({"store": store, "mallId": None}, {"store": None, "mallId": F.col("mallId")})
     return (
-        with_category(visits.join(list_stores(retailers), "retailerId"), categories)
+        with_category(join_catalogue(visits, list_stores(retailers), "retailerId", spread_by=CUSTOMER), categories)
         .repartition(CUSTOMER)
+        .select(CUSTOMER, "scans", store_or_mall)
+        .groupBy(CUSTOMER, "store", "mallId")
+        .agg(F.sum("scans").alias("scans"))
         .groupBy(CUSTOMER)
-        .agg(F.collect_list(F.struct(*BREADTH_COLUMNS.values(), *ranked, "scans")).alias("tallies"))
+        .agg(
+            F.count("mallId").alias("numberMalls"),
+            F.collect_list(F.col("store").withField("scans", F.col("scans"))).alias("tallies"),
+        )
         .select(
             CUSTOMER,
-            *(count_different(tallies[column]).alias(name) for name, column in BREADTH_COLUMNS.items()),
+            "numberMalls",
+            *(count_different(tallies[column]).alias(name) for name, column in _STORE_BREADTH.items()),
             *(heaviest_first(tallies[column], tallies["scans"]).alias(column) for column in ranked),
         )
         .withColumns({name: F.get(column, place - 1) for name, (column, place) in PREFERENCE_COLUMNS.items()})
