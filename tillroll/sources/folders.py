@@ -60,6 +60,11 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in storage.globStatus(markers) or ())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    storage, located = _locate(spark, path)
+    return storage.exists(located)
+
+
 def same_folder(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two addresses differ only in how they are spelt."""
     first, second = (storage.makeQualified(path) for storage, path in (_locate(spark, one), _locate(spark, other)))
