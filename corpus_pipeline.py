@@ -3,18 +3,33 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables. All but
 the last return the columns that they were given, extra ones included. Every stage reads whole texts, takes a null text
 for an empty one, and gives an empty result for an empty table.
+
+As a command: `spark-submit corpus_pipeline.py --help`.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import drop_contaminated
-from tillroll.llm.packing import pack_pieces
+from tillroll.llm.packing import assemble_sequences, pack_pieces
 from tillroll.llm.pseudonyms import pseudonymise
-from tillroll.llm.queries import SEQUENCE_TOKENS, cut_documents, pseudonym_key, read_table, training_labels
+from tillroll.llm.queries import (
+    KEY_SETTING,
+    SEQUENCE_TOKENS,
+    SHARDS,
+    cut_documents,
+    pseudonym_key,
+    read_table,
+    training_labels,
+)
+from tillroll.llm.sharding import shuffle_into_shards, write_shards
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.llm.toxicity import drop_toxic, fit_toxicity
-from tillroll.sources.folders import materialise
+from tillroll.session import build_session
+from tillroll.sources.folders import exists, materialise, releasing_working_folders
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +76,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def write_training_set(spark: SparkSession, source: str, target: str, shards: int = SHARDS, seed: int = 0) -> None:
+    """Run all stages over the tables in `source`, and write the shuffled sequences as shards of the new `target`.
+
+    Nothing is computed if `target` exists or if there is no secret for the pseudonyms. The working tables, which hold
+    the personal data as it was, are removed at the end.
+    """
+    if not spark.conf.get(KEY_SETTING, None):
+        raise ValueError(f"set {KEY_SETTING}, or anyone could undo the pseudonyms")
+    if exists(spark, target):
+        raise FileExistsError(f"{target} exists; name a new folder")
+    with releasing_working_folders(spark):
+        write_shards(shuffle_into_shards(assemble_sequences(run(spark, source)), shards, seed), target)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled shards of training sequences.")
+    parser.add_argument("--source", required=True, help="folder of documents, labels and benchmark, as <table>.parquet")
+    parser.add_argument("--target", required=True, help="new folder for the shards")
+    parser.add_argument("--shards", type=int, default=SHARDS, help="number of shards (default: %(default)s)")
+    parser.add_argument("--seed", type=int, default=0, help="seed of the shuffle (default: %(default)s)")
+    options = vars(parser.parse_args(arguments))
+    write_training_set(build_session("corpus pipeline"), **options)
+
+
+if __name__ == "__main__":
+    main()
