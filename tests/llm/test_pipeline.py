@@ -1,10 +1,16 @@
 """The pipeline, stage by stage. Abuse and personal data are made up for the tests."""
 
+from collections import Counter
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import prose, with_columns
 from tests.support import frame, rows_of
+from tillroll.llm.pieces import ID_TYPE
+from tillroll.llm.queries import KEY_SETTING, PACKING_TOKENIZER, tokenizer_file
 from tillroll.sources.folders import materialise
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -52,6 +58,27 @@ def test_an_empty_corpus(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []
 
 
+def test_the_command_writes_shards_without_personal_data_and_needs_a_secret_and_a_new_folder(spark, folder, request):
+    rows = [(number, f"{prose(number, 80)} ann@example.org") for number in range(40)]
+    table(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    arguments = ["--source", folder, "--target", f"{folder}/training", "--shards", "3"]
+    with pytest.raises(ValueError, match=KEY_SETTING):
+        corpus_pipeline.main(arguments)
+    spark.conf.set(KEY_SETTING, "made-up key")
+    request.addfinalizer(lambda: spark.conf.unset(KEY_SETTING))
+    corpus_pipeline.main(arguments)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(arguments)
+
+    sequences = spark.read.parquet(f"{folder}/training").collect()
+    sizes = Counter(sequence.shard for sequence in sequences)
+    assert sorted(sizes) == [0, 1, 2] and max(sizes.values()) - min(sizes.values()) <= 1
+    assert sorted(doc_id for sequence in sequences for doc_id in sequence.doc_ids) == list(range(40))
+    ids = np.frombuffer(b"".join(sequence.ids for sequence in sequences), ID_TYPE)
+    text = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER))).decode(ids.tolist())
+    assert text.count("@") == 40 and "ann@example.org" not in text and prose(7, 80) in text
+
+
 def test_the_sample_corpus(spark, sample):
     packed = corpus_pipeline.run(spark, sample)
     assert 700 < packed.select("doc_id").distinct().count() < 900
