@@ -3,8 +3,8 @@
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import combinations, pairwise
-from operator import ge, le
+from itertools import combinations, groupby, pairwise
+from operator import ge, itemgetter, le
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from tillroll.operators.graphs import connected_components, link_members, page_r
 from tillroll.operators.quantiles import exact_quantiles, rank_values
 from tillroll.operators.similarity import similar_sets
 from tillroll.operators.skew import look_up, with_group_totals
-from tillroll.operators.timeline import consecutive_pairs, greatest_until, least_since
+from tillroll.operators.timeline import consecutive_pairs, greatest_until, least_since, number_events
 
 
 @pytest.fixture
@@ -79,6 +79,31 @@ def test_consecutive_pairs_cross_slices_and_blocks_of_ids(spark, rng):
     assert rows_of(pairs) == sorted((a[0], a[2], b[2]) for a, b in pairwise(sorted(rows)) if a[0] == b[0])
 
 
+@pytest.mark.parametrize(("crowd", "changes"), [(0, {}), (30, {}), (30, NO_BROADCAST), (1000, {})])
+def test_event_numbers_run_on_through_quiet_and_crowded_months(spark, rng, crowd, changes):
+    edges = [at(text) for text in ("1969-12-31 23:30", "2022-02-28 23:59:59.999999", "2022-03-01", "2022-06-01")]
+    times = [*(random_time(rng) for _ in range(150)), *edges * 6]
+    rows = [(rng.choice([1] * 8 + [2]), time, rng.choice([None, 1, 2])) for time in times]
+    rows += [(1, at("2022-03-13 02:20"), None)] * 40 + [(3, edges[2], 1)]
+    events = frame(spark, rows, "key int, time timestamp_ntz, x int")
+    expected = [
+        (*event, number, before and before[1], f"{event[1]:%Y-%m}")
+        for _, own in groupby(rows_of(events), itemgetter(0))
+        for number, (before, event) in enumerate(pairwise([None, *own]), 1)
+    ]
+    with settings(spark, changes):
+        assert rows_of(number_events(events, "key", "time", ["x"], crowd)) == expected
+
+
+def test_a_crowded_month_is_numbered_in_many_tasks(spark):
+    time = F.lit("2022-05-01").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("id").cast("int"))
+    events = spark.range(20_000).withColumns({"key": F.lit(1), "time": time})
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        right = number_events(events, "key", "time", ["id"], crowd=1000).where("number = id + 1")
+        sizes = [size for _, size in right.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and len(sizes) == 8 and max(sizes) < sum(sizes) / 4
+
+
 def test_group_totals_reach_every_row(spark):
     rows = [(number, 0) for number in range(2000)] + [(1, 1), (1, 1), (2, None)]
     sized = with_group_totals(frame(spark, rows, "id int, team int"), ["team"], {"size": F.count("*")})

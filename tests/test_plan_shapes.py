@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on a large cluster."""
 
 import re
+from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from tillroll.features.activity import activity_features
 from tillroll.features.scan_activity import scan_features
 from tillroll.features.scans import keep_scans, kept_scans, with_fate
 from tillroll.features.visits import visit_day_gaps
+from tillroll.plans.timeline import publish_customer_timeline
 from tillroll.rules import CUTOFF
 from tillroll.sources.tables import open_sources
 
@@ -42,6 +44,15 @@ def test_scans_are_tallied_before_anything_is_shuffled_by_customer(spark, sample
     ]
 
 
+def test_the_timeline_is_numbered_and_laid_out_by_month_in_one_shuffle_of_the_events(spark, sample):
+    sink = Mock(spec=["replace"])
+    publish_customer_timeline(spark, sample, sink)
+    plan = re.sub(r"#\d+L?| ASC NULLS FIRST", "", plan_of(sink.replace.call_args.args[1]))
+    of_events, *of_totals = re.findall(r"Exchange \w+partitioning\((.*), \d+\)", plan)
+    assert of_events == "month, customerId, _slice"
+    assert of_totals == ["customerId", "month, customerId, _slice"]
+
+
 def test_unused_features_are_not_computed(spark, sample):
     assert plan_of(scan_features(spark, sample).select("customerId", "isRisky")).count("customer_scans") == 1
 

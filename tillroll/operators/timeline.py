@@ -11,11 +11,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import interval, time_slice
+from tillroll.functions.dates import interval, month_label, time_slice
 from tillroll.operators.frames import named, stack
-from tillroll.operators.skew import salt_of
+from tillroll.operators.skew import look_up, salt_of
+from tillroll.sources.folders import materialise
 
 SLICE = timedelta(hours=1)
+CROWD = 100_000
 _ID_BLOCK_BITS = 16
 
 
@@ -105,30 +107,35 @@ def number_sessions(spans: DataFrame, key: str, start: str, end: str, gap: timed
     return marked.withColumn("session", F.count_if("_opens").over(in_order)).drop("_opens")
 
 
-def number_events(events: DataFrame, key: str, time: str, details: Sequence[str]) -> DataFrame:
+def number_events(events: DataFrame, key: str, time: str, details: Sequence[str], crowd: int = CROWD) -> DataFrame:
     """Each event's key, `time` and `details` with its `number` from 1 in that order, and the time before, `previousAt`.
 
-    Keys and times must not be null. Equal events are counted before anything is sorted, and numbered afterwards.
+    Keys and times must not be null. The events are read several times but shuffled only once. They come out with
+    their `month` and in order of it, so they can be stored by month as they are.
+
+    A slice is a key's whole month, unless that has more than `crowd` events and is cut into hours. It is opened by one
+    extra row, which stands for the key's earlier events: it weighs as much as all of them and has the time of the last.
     """
-    tallies = events.groupBy(key, time, *details).agg(F.count("*").alias("_copies"))
-    tallies = tallies.withColumn("_slice", F.zeroifnull(time_slice(F.col(time), SLICE)))
-    by_slice = Window.partitionBy(key).orderBy("_slice")
+    rows = events.select(key, time, *details, month_label(F.col(time)).alias("month"))
+    totals, is_crowded = [F.count("*").alias("_size"), F.max(time).alias("_last")], F.col("_size") > crowd
+    months = materialise(rows.groupBy("month", key).agg(*totals), "months")
+    crowded = materialise(months.where(is_crowded).drop("_last"), "crowded-months")
+    sliced = look_up(rows, crowded, ["month", key])
+    sliced = sliced.withColumn("_slice", F.when(is_crowded, time_slice(F.col(time), SLICE)))
+    place, ahead = ["month", key, "_slice"], F.col("_ahead")
+    slices_passed = Window.partitionBy(key).orderBy("_last").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        tallies.groupBy(key, "_slice")
-        .agg(F.sum("_copies").alias("_size"), F.max(time).alias("_last"))
-        .withColumns({"_ahead": F.sum("_size").over(by_slice) - F.col("_size"), "_last": F.lag("_last").over(by_slice)})
+        stack([months.where(~is_crowded), sliced.where(is_crowded).groupBy(*place).agg(*totals)])
+        .withColumns({"_ahead": F.sum("_size").over(slices_passed), time: F.max("_last").over(slices_passed)})
+        .where(ahead.isNotNull())
+        .select(*place, time, ahead)
     )
-    in_slice = Window.partitionBy(key, "_slice").orderBy(time, *details)
-    copy = F.col("_copy")
+    in_slice = Window.partitionBy(*place).orderBy(time, *details)
+    number = F.sum(F.coalesce(ahead, F.lit(1))).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        tallies.withColumns({"_through": F.sum("_copies").over(in_slice), "_before": F.lag(time).over(in_slice)})
-        .join(carried_in, [key, "_slice"])
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-        .select(
-            key,
-            time,
-            *details,
-            (F.col("_ahead") + F.col("_through") - F.col("_copies") + copy).alias("number"),
-            F.when(copy > 1, F.col(time)).otherwise(F.coalesce("_before", "_last")).alias("previousAt"),
-        )
+        stack([sliced.drop("_size"), carried_in])
+        .repartitionByRange(*place)
+        .withColumns({"number": number, "previousAt": F.lag(time).over(in_slice)})
+        .where(ahead.isNull())
+        .select(key, time, *details, "number", "previousAt", "month")
     )

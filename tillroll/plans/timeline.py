@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.features.devices import read_tokens
 from tillroll.features.offers import read_unlocks
 from tillroll.features.scans import read_kept
-from tillroll.functions.dates import month_label, through
+from tillroll.functions.dates import through
 from tillroll.operators.frames import fan_out, stack
 from tillroll.operators.timeline import number_events
 from tillroll.rules import CREDIT, CUSTOMER, CUTOFF, DEBIT
@@ -27,13 +27,15 @@ def read_events(tables: Sources, cutoff: date) -> DataFrame:
 
     own_id, entry_type = F.col("id"), F.col("entry_type")
     scan_kind = F.when(F.col("accepted"), "scan_accepted").otherwise("scan_not_accepted")
+    # Adding zero takes the sign off a bill total of '-0'.
+    amount = F.col("amount") + 0.0
     steps = fan_out({"step": "_unlock", "time": F.col("unlockedAt")}, {"step": "_redeem", "time": F.col("redeemedAt")})
     offer_steps = read_unlocks(tables, cutoff).select("*", steps)
     token_kind = F.when(F.col("uninstalled"), "uninstall").otherwise("token")
     entry_kind = F.concat("ledger", F.when(entry_type == CREDIT, "_credit").when(entry_type == DEBIT, "_debit"))
     stacked = stack(
         [
-            events(read_kept(tables, cutoff), CUSTOMER, "createdAt", scan_kind, own_id, F.col("amount")),
+            events(read_kept(tables, cutoff), CUSTOMER, "createdAt", scan_kind, own_id, amount),
             events(offer_steps, CUSTOMER, "time", F.concat("offerKind", "step"), F.col("unlockId")),
             events(read_tokens(tables, cutoff), CUSTOMER, "createdAt", token_kind),
             events(tables["game_plays"], "customer_id", "created_at", F.col("game"), own_id),
@@ -54,6 +56,6 @@ def publish_customer_timeline(
     """
     details = ["eventType", "sourceId", "eventValue"]
     numbered = number_events(read_events(open_sources(spark, source), cutoff), CUSTOMER, "eventAt", details)
-    rows = numbered.select(CUSTOMER, F.col("number").alias("eventNo"), "eventAt", *details, "previousAt")
-    by_month = rows.withColumn("eventMonth", month_label(F.col("eventAt"))).hint("rebalance", "eventMonth")
+    rows = numbered.withColumnsRenamed({"number": "eventNo", "month": "eventMonth"})
+    by_month = rows.select(CUSTOMER, "eventNo", "eventAt", *details, "previousAt", "eventMonth")
     return open_sink(spark, target).replace(TIMELINE_TABLE, by_month, "eventMonth").drop("eventMonth")
